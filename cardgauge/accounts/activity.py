@@ -1,6 +1,6 @@
 """Attributes that come down to sums over windows: counts, amounts, shares, means and deviations."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,24 +9,48 @@ from cardgauge.accounts.family import Family, merged
 from cardgauge.auths.feed import IS_APPROVED, IS_DECIDED, IS_DECLINED, check_failed
 from cardgauge.cards.crossref import ACCOUNT
 from cardgauge.functions.codes import CRYPTO_CONDITION, HOME_COUNTRY, ONLINE_ENTRY_MODE, WORLD_TIER
-from cardgauge.functions.expressions import named, sums
+from cardgauge.functions.expressions import aliased, named, sums
 from cardgauge.functions.money import amount_deviation, deviation, mean_amount, ratio, squared
 from cardgauge.functions.windows import LOOK_BACK_DAYS, WINDOWS, amounts, counts, per_window, total
 
 FINE_WINDOWS = (1, 2, 7, 30, 60, 90)
 VOLATILITY_WINDOWS = (30, 60, 90)
 
+# Every window and comparison period ends at one of these ages.
+_BAND_ENDS = (1, 2, 7, 14, 30, 60, 90)
+
+# Spark stops compiling an aggregation into one loop at 100 columns, and an attribute may need two.
+_ATTRIBUTES_PER_LOOP = 50
+
 
 def sum_measures(auths: DataFrame, families: Sequence[Family]) -> DataFrame:
-    """Compute the attributes of ``families`` in one aggregation."""
+    """Compute ``families`` from their measures summed over windows.
+
+    Where there are many attributes, the few measures are first summed per band of ages, so that the
+    wide aggregation sees at most eight rows per account.
+    """
+    measures = merged(family.measures for family in families)
+    attributes = merged(family.attributes for family in families)
+    if len(attributes) > _ATTRIBUTES_PER_LOOP:
+        band = " ".join(f"WHEN age <= {end} THEN {end}" for end in _BAND_ENDS)
+        rows = _subtotals(auths, f"CASE {band} END", measures)
+    else:
+        rows = auths.selectExpr(ACCOUNT, "age", *aliased(measures))
+    return rows.groupBy(ACCOUNT).agg(*named(attributes))
+
+
+def sum_days(auths: DataFrame, families: Sequence[Family]) -> DataFrame:
+    """Compute ``families`` from each measure's daily total and, as ``<measure>_squared``, that total's square."""
     measures = merged(family.measures for family in families)
-    age = f"CASE WHEN age < 0 THEN 0 WHEN age <= {LOOK_BACK_DAYS} THEN age END"
-    rows = auths.select(ACCOUNT, *named({"age": age} | measures))
-    if any(family.by_day for family in families):
-        # That leaves at most 92 rows per account, so gathering them is safe, and it is cheaper
-        # than shuffling the far wider partial results of the aggregation that follows.
-        rows = rows.groupBy(ACCOUNT, "age").agg(*sums(measures)).repartition(ACCOUNT)
-    return rows.groupBy(ACCOUNT).agg(*named(merged(family.attributes for family in families)))
+    days = _subtotals(auths, f"if(age BETWEEN 1 AND {LOOK_BACK_DAYS}, age, NULL)", measures)
+    with_squares = days.selectExpr("*", *aliased({f"{name}_squared": squared(name) for name in measures}))
+    return with_squares.groupBy(ACCOUNT).agg(*named(merged(family.attributes for family in families)))
+
+
+def _subtotals(auths: DataFrame, age: str, measures: Mapping[str, str]) -> DataFrame:
+    """The ``measures`` per account and value of ``age``, of which there are so few that gathering them is safe."""
+    rows = auths.selectExpr(ACCOUNT, f"{age} AS age", *aliased(measures))
+    return rows.groupBy(ACCOUNT, "age").agg(*sums(measures)).repartition(ACCOUNT)
 
 
 def _kind(name: str, condition: str) -> dict[str, str]:
@@ -157,17 +181,16 @@ SPEND_TRENDS = Family(
 )
 
 
-def _daily_deviation(measure: str, days: int) -> str:
+def _daily_deviation(measure: str, unit: int, days: int) -> str:
     """The deviation of a daily total over all ``days``; idle days add to neither sum, so they need no rows."""
-    spread = deviation(str(days), total(measure, days, youngest=1), total(squared(measure), days, youngest=1))
-    return f"if({total('tickets', days, youngest=1)} > 0, {spread}, NULL)"
+    spread = deviation(str(days), total(measure, days), total(f"{measure}_squared", days))
+    return f"if({total('tickets', days)} > 0, {spread} / {unit}, NULL)"
 
 
 DAILY_VOLATILITY = Family(
-    sum_measures,
+    sum_days,
     reads=("outcome",),
-    measures=_SALES,
-    attributes=per_window("sale_per_day_std", partial(_daily_deviation, "tickets"), VOLATILITY_WINDOWS)
-    | per_window("sale_amt_per_day_std", lambda days: f"{_daily_deviation('sale_cents', days)} / 100", VOLATILITY_WINDOWS),
-    by_day=True,
+    measures={name: _SALES[name] for name in ("tickets", "sale_cents")},
+    attributes=per_window("sale_per_day_std", partial(_daily_deviation, "tickets", 1), VOLATILITY_WINDOWS)
+    | per_window("sale_amt_per_day_std", partial(_daily_deviation, "sale_cents", 100), VOLATILITY_WINDOWS),
 )

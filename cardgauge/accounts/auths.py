@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardgauge.accounts.family import Family
-from cardgauge.auths.feed import AuthFeed
+from cardgauge.auths.feed import AuthSource
 from cardgauge.cards.crossref import ACCOUNT, TOKEN
 from cardgauge.functions.expressions import age_on
 from cardgauge.functions.money import cents
@@ -30,7 +30,7 @@ def columns_read_by(families: Sequence[Family]) -> list[str]:
     return [TOKEN, "tran_date", "tran_amount", *(column for family in families for column in family.reads)]
 
 
-def recent_auths(feed: AuthFeed, live_tokens: DataFrame, run_day: date, families: Sequence[Family]) -> DataFrame:
+def recent_auths(feed: AuthSource, live_tokens: DataFrame, run_day: date, families: Sequence[Family]) -> DataFrame:
     """The rows and columns that ``families`` need, assigned to accounts.
 
     Older and undated authorisations matter only in that their account gets a row. They are

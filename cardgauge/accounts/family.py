@@ -21,7 +21,6 @@ class Family:
         attributes: Output columns, as aggregates over what ``compute`` prepares.
         measures: Values of one authorisation that the attributes add up.
         horizon: The greatest age that can matter.
-        by_day: Whether the attributes need the measures summed per day first.
     """
 
     compute: Callable[[DataFrame, Sequence["Family"]], DataFrame]
@@ -29,7 +28,6 @@ class Family:
     attributes: Mapping[str, str]
     measures: Mapping[str, str] = field(default_factory=dict)
     horizon: int = LOOK_BACK_DAYS
-    by_day: bool = False
 
 
 def merged(mappings: Iterable[Mapping[str, str]]) -> dict[str, str]:

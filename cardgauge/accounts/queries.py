@@ -12,7 +12,8 @@ from cardgauge.accounts.family import Family, compute_families
 from cardgauge.accounts.score import SCORED_FAMILIES, with_rule_score
 from cardgauge.accounts.state import ACCOUNT_STATE, LIFETIME_TOTALS
 from cardgauge.auths.feed import AuthFeed
-from cardgauge.cards.crossref import ACCOUNT, TOKEN, live_accounts, live_tokens_from_feeds
+from cardgauge.auths.jobs import load_auth_ledger
+from cardgauge.cards.crossref import ACCOUNT, TOKEN, all_accounts, live_accounts, live_tokens_from_feeds
 from cardgauge.cards.jobs import (
     build_applications,
     build_cross_reference,
@@ -26,11 +27,11 @@ from cardgauge.claims.queries import store_cases
 from cardgauge.claims.totals import claim_totals, reported
 from cardgauge.customers.jobs import load_customer_losses
 from cardgauge.customers.queries import store_losses
-from cardgauge.functions.expressions import named
+from cardgauge.functions.expressions import aliased
 from cardgauge.merchants.jobs import load_gibberish_scores, stored_gibberish_scores
 from cardgauge.operators.cleaning import clean_strings
 from cardgauge.operators.joins import join_one_to_one, lookup, union_all
-from cardgauge.plans.run import Run, side_by_side
+from cardgauge.plans.run import Run, in_order, on_previous_run_day, side_by_side
 from cardgauge.plans.trial import RUN_DAY, trial_name, trial_run
 from cardgauge.risk.jobs import load_bin6_velocity
 from cardgauge.run_days import previous_run_day, run_days_between
@@ -137,7 +138,7 @@ def account_lifetime_totals(spark: SparkSession, data_dir: str, run_day: date =
     """Each account's approved and declined authorisations and its payments over its whole history."""
     run = trial_run(spark, data_dir, run_day)
     auths = AuthFeed.of(run).authorisations([TOKEN, *lifetime.TOTALS_READ], loaded_before=run.day)
-    return lifetime.add_moments([lifetime.card_moments(auths, _live_tokens(run))]).select(ACCOUNT, *named(lifetime.TOTALS))
+    return lifetime.account_totals(auths, _live_tokens(run))
 
 
 def account_last_ten(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
@@ -148,22 +149,24 @@ def account_last_ten(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
     ever_used = feed.copies(loaded_before=run.day).select(TOKEN).distinct()
     accounts = lookup(ever_used, tokens, TOKEN).select(ACCOUNT).distinct()
     listed = join_one_to_one(accounts, [lifetime.most_recent(auths)], ACCOUNT)
-    return listed.select(ACCOUNT, *named(lifetime.SLOT_ATTRIBUTES))
+    return listed.selectExpr(ACCOUNT, *aliased(lifetime.SLOT_ATTRIBUTES))
 
 
 def account_caller_checks(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Passed and failed caller identity checks per account and method."""
     run = trial_run(spark, data_dir, run_day)
     load_cross_reference(run)
-    return servicing.caller_checks(run.feed("call_events"), stored_cross_reference(run), run.day)
+    xref = stored_cross_reference(run)
+    return servicing.with_counts(all_accounts(xref), servicing.caller_checks(run.feed("call_events"), xref, run.day))
 
 
 def account_maintenance_counts(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Address, phone, PIN, card and other changes per account, each kind as a list of five window counts."""
     run = trial_run(spark, data_dir, run_day)
     load_cross_reference(run)
-    counted = servicing.maintenance_counts(run.feed("maintenance_events"), stored_cross_reference(run), run.day)
-    return servicing.as_window_lists(counted)
+    xref = stored_cross_reference(run)
+    counted = servicing.maintenance_counts(run.feed("maintenance_events"), xref, run.day)
+    return servicing.as_window_lists(servicing.with_counts(all_accounts(xref), counted))
 
 
 def account_card_rollup(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
@@ -204,7 +207,7 @@ def account_history_load(spark: SparkSession, data_dir: str, run_day: date = RUN
 def account_timeboxed_load(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """An overview of the stored 1- to 90-day attributes."""
     run = trial_run(spark, data_dir, run_day)
-    side_by_side(store_cases, load_gibberish_scores, load_bin6_velocity)(run)
+    side_by_side(store_cases, load_gibberish_scores, _store_auths)(run)
     jobs.load_timeboxed(run)
     return _overview(run, tables.ACCOUNT_TIMEBOXED, _WINDOW_OVERVIEW + _SURROUNDINGS_OVERVIEW)
 
@@ -212,7 +215,7 @@ def account_timeboxed_load(spark: SparkSession, data_dir: str, run_day: date = R
 def account_delta_load(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The account state reached by advancing the previous run day's, with each score's slots as one list."""
     run = trial_run(spark, data_dir, run_day)
-    store_cases(run)
+    side_by_side(store_cases, load_auth_ledger)(run)
     _seed_and_advance(run)
     slots = {name: [f"{name}_{slot}" for slot in lifetime.SLOTS] for name in ("last_vaa", "last_r3", "last_ems")}
     hidden = ["moments", "as_of_date", *(column for columns in slots.values() for column in columns)]
@@ -228,7 +231,7 @@ def account_delta_catch_up(
 ) -> DataFrame:
     """The lifetime totals of every run day missed since ``last_stored_day``, each advanced from the one before."""
     run = trial_run(spark, data_dir, run_day)
-    load_cross_reference(run)
+    side_by_side(load_cross_reference, load_auth_ledger)(run)
     LIFETIME_TOTALS.seed(run.on(last_stored_day))
     LIFETIME_TOTALS.catch_up(run)
     return union_all(
@@ -275,17 +278,14 @@ def rule_scores(run: Run) -> DataFrame:
 
 def store_daily_accounts(run: Run) -> None:
     """Fill an empty warehouse with the day's wide account rows and everything they are made from."""
-    side_by_side(_store_precursors, load_bin6_velocity)(run)
+    side_by_side(_store_auths, _store_precursors)(run)
     side_by_side(jobs.load_timeboxed, _seed_and_advance, load_customer_losses)(run)
     jobs.load_daily_accounts(run)
 
 
+_store_auths = in_order(load_auth_ledger, load_bin6_velocity)
 _store_precursors = side_by_side(store_cases, load_gibberish_scores, load_statements, load_applications)
-
-
-def _seed_and_advance(run: Run) -> None:
-    ACCOUNT_STATE.seed(run.on(previous_run_day(run.day)))
-    ACCOUNT_STATE.advance(run)
+_seed_and_advance = in_order(on_previous_run_day(ACCOUNT_STATE.seed), ACCOUNT_STATE.advance)
 
 
 def _live_tokens(run: Run) -> DataFrame:

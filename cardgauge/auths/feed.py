@@ -4,17 +4,26 @@ The feed has no ids and sends rows again, sometimes days later and padded differ
 are equal once cleaned are one authorisation, which belongs to the day it was first loaded.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardgauge.functions.codes import OUTCOME_TRANCODES
-from cardgauge.functions.expressions import classify, day_literal
-from cardgauge.functions.text import TIME_PATTERN, fingerprint, matches, read_as, zero_padded
-from cardgauge.operators.cleaning import clean_strings
+from cardgauge.functions.expressions import aliased, classify, day_literal
+from cardgauge.functions.text import (
+    DATE_PATTERN,
+    TIME_PATTERN,
+    cleaned,
+    fingerprint,
+    matches,
+    packed,
+    read_as,
+    zero_padded,
+)
 from cardgauge.plans.run import Run
 from cardgauge.run_days import days_before
 from cardgauge.sources.schemas import FEEDS
@@ -23,38 +32,44 @@ IS_APPROVED = "outcome = 'approved'"
 IS_DECLINED = "outcome = 'declined'"
 IS_DECIDED = "outcome IN ('approved', 'declined')"
 
-AUTH_COLUMNS = """card_token tran_date tran_ts outcome trancode tran_amount total_pay_amt merchant_id merchant_name
+AUTH_COLUMNS = tuple(
+    """card_token tran_date tran_ts outcome trancode tran_amount total_pay_amt merchant_id merchant_name
     mcc country_cd entry_mode special_cond ecom_ind ucaf_cd aav_ctrl card_tier cvv2_outcome avs_outcome
     vaa_score r3_score ems_score strategy""".split()
+)
 
-_IDENTITY = [column for column in FEEDS["card_auths"] if column != "as_of_date"]
+_TEXT_FIELDS = [name for name, data_type in FEEDS["card_auths"].items() if data_type == "string"]
+_NUMBER_FIELDS = [name for name in FEEDS["card_auths"] if name not in (*_TEXT_FIELDS, "as_of_date")]
 
+_DAY = "'20', trim(date_yy), '-', trim(date_mm), '-', trim(date_dd)"
+_MOMENT = f"concat({_DAY}, ' ', trim(time_hh), ':', trim(time_mm), ':', trim(time_ss))"
 
-def check_failed(outcome: str) -> str:
-    """Whether a security-code or address check has the code 1, with or without leading zeros."""
-    return f"trim(LEADING '0' FROM {outcome}) = '1'"
+# Each authorisation column from a raw row. Impossible dates and times become null.
+_CLEAN = {name: cleaned(name) if name in _TEXT_FIELDS else name for name in AUTH_COLUMNS} | {
+    "tran_date": read_as(f"concat({_DAY})", "date"),
+    "tran_ts": f"try_cast(if({matches(_MOMENT, f'{DATE_PATTERN} {TIME_PATTERN}')}, {_MOMENT}, NULL) AS TIMESTAMP_NTZ)",
+    "outcome": classify("trim(trancode)", OUTCOME_TRANCODES, "other"),
+    "entry_mode": zero_padded(cleaned("entry_mode"), 2),
+}
 
+# Each raw text field in the form that all copies of an authorisation agree on.
+_COMPARABLE = {name: f"trim({name})" for name in _TEXT_FIELDS} | {"entry_mode": _CLEAN["entry_mode"]}
 
-def clean_auths(raw: DataFrame) -> DataFrame:
-    """Clean, date and classify each raw row, and give it the ``auth_id`` that its resent copies share.
 
-    Works row by row, and so on streams too. Impossible dates and times become null.
-    """
-    day = "concat('20', date_yy, '-', date_mm, '-', date_dd)"
-    time = "concat(time_hh, ':', time_mm, ':', time_ss)"
-    moment = f"try_cast(concat({day}, ' ', {time}) AS TIMESTAMP_NTZ)"
-    return (
-        clean_strings(raw)
-        .withColumn("entry_mode", F.expr(zero_padded("entry_mode", 2)))
-        .selectExpr(
-            "*",
-            f"{fingerprint(_IDENTITY)} AS auth_id",
-            f"{classify('trancode', OUTCOME_TRANCODES, 'other')} AS outcome",
-            f"{read_as(day, 'date')} AS tran_date",
-        )
-        .selectExpr("*", f"if(tran_date IS NOT NULL AND {matches(time, TIME_PATTERN)}, {moment}, NULL) AS tran_ts")
-        .selectExpr("auth_id", *AUTH_COLUMNS, "as_of_date")
-    )
+class AuthSource(Protocol):
+    """Where jobs get authorisations: the raw feed, or the ledger that is kept of it."""
+
+    def authorisations(
+        self,
+        columns: Iterable[str] = AUTH_COLUMNS,
+        where: str = "true",
+        loaded_from: date | None = None,
+        loaded_before: date | None = None,
+    ) -> DataFrame:
+        """The ``columns`` and as_of_date of each authorisation that meets ``where`` and was first loaded then."""
+
+    def copies(self, loaded_before: date | None = None) -> DataFrame:
+        """Each authorisation at least once, for uses that repeats cannot change."""
 
 
 @dataclass(frozen=True)
@@ -68,38 +83,67 @@ class AuthFeed:
     def of(cls, run: Run) -> "AuthFeed":
         return cls(run.feed("card_auths"), run.config.resend_horizon_days)
 
-    def copies(self, loaded_from: date | None = None, loaded_before: date | None = None) -> DataFrame:
-        """The cleaned rows of some load days with resent copies left in, for uses that repeats cannot change."""
-        return clean_auths(_loaded_between(self.raw, loaded_from, loaded_before))
-
     def authorisations(
         self,
-        columns: Iterable[str] = tuple(AUTH_COLUMNS),
+        columns: Iterable[str] = AUTH_COLUMNS,
         where: str = "true",
         loaded_from: date | None = None,
         loaded_before: date | None = None,
     ) -> DataFrame:
         """One row per authorisation that meets ``where`` and was first loaded in the given days.
 
-        This is the largest shuffle of every job, so callers name the ``columns`` they need, and
-        ``where`` is applied before it. Earlier loads are read only to recognise what was resent.
+        This is the largest shuffle of a job, so callers name the ``columns`` they need, and ``where``
+        is applied before it. Earlier loads are read only to recognise what was resent.
         """
         bounded = loaded_from is not None and self.resend_horizon_days is not None
         read_from = days_before(loaded_from, self.resend_horizon_days) if bounded else None
-        first_loads = once_each(self.copies(read_from, loaded_before).where(where), columns)
-        return _loaded_between(first_loads, loaded_from, None)
+        kept = list(dict.fromkeys(columns))
+        once_each = _first_loads(loaded_between(self.raw, read_from, loaded_before), kept, where)
+        return loaded_between(once_each, loaded_from, None).selectExpr(*kept, "as_of_date")
 
+    def copies(self, loaded_before: date | None = None) -> DataFrame:
+        """The cleaned rows under their own load day, with resent copies left in. Nothing is shuffled."""
+        return clean_auths(loaded_between(self.raw, None, loaded_before))
 
-def once_each(copies: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Collapse cleaned ``copies`` to one row per authorisation: ``columns`` and the earliest as_of_date."""
-    kept = list(dict.fromkeys(columns))
-    first_loads = copies.groupBy(*dict.fromkeys(["auth_id", *kept])).agg(F.expr("min(as_of_date) AS as_of_date"))
-    return first_loads.selectExpr(*kept, "as_of_date")
 
+def clean_auths(raw: DataFrame) -> DataFrame:
+    """Clean, date and classify each raw row, and give it the ``auth_id`` that its resent copies share.
 
-def _loaded_between(rows: DataFrame, first: date | None, before: date | None) -> DataFrame:
+    Works row by row, and so on streams too.
+    """
+    return _with_auth_id(_clean(raw, AUTH_COLUMNS))
+
+
+def identified_auths(raw: DataFrame) -> DataFrame:
+    """``clean_auths`` with only the first copy of each authorisation."""
+    return _with_auth_id(_first_loads(raw, AUTH_COLUMNS))
+
+
+def check_failed(outcome: str) -> str:
+    """Whether a security-code or address check has the code 1, with or without leading zeros."""
+    return f"{outcome} = '1' OR ({outcome} LIKE '0%1' AND {matches(outcome, '0+1')})"
+
+
+def loaded_between(rows: DataFrame, first: date | None, before: date | None) -> DataFrame:
+    """The rows loaded from ``first`` until the day before ``before``; either end may be open."""
     if first is not None:
         rows = rows.where(f"as_of_date >= {day_literal(first)}")
     if before is not None:
         rows = rows.where(f"as_of_date < {day_literal(before)}")
     return rows
+
+
+def _clean(raw: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """All authorisation columns, and as ``remainder`` the text that tells rows apart besides ``kept``."""
+    remainder = packed(value for name, value in _COMPARABLE.items() if name not in kept)
+    return raw.selectExpr(*aliased(_CLEAN | {"remainder": remainder}), "as_of_date")
+
+
+def _first_loads(raw: DataFrame, kept: Sequence[str], where: str = "true") -> DataFrame:
+    identity = dict.fromkeys([*kept, *_NUMBER_FIELDS, "remainder"])
+    return _clean(raw, kept).where(where).groupBy(*identity).agg(F.expr("min(as_of_date) AS as_of_date"))
+
+
+def _with_auth_id(auths: DataFrame) -> DataFrame:
+    fields = [name for name in AUTH_COLUMNS if name in FEEDS["card_auths"]]
+    return auths.selectExpr(f"{fingerprint([*fields, 'remainder'])} AS auth_id", *AUTH_COLUMNS, "as_of_date")

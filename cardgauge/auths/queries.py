@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from cardgauge.auths import jobs
 from cardgauge.auths.audit import feed_audit
 from cardgauge.auths.feed import AuthFeed
+from cardgauge.auths.ledger import AuthLedger
 from cardgauge.functions.expressions import named
 from cardgauge.functions.money import cents, from_cents
 from cardgauge.plans.trial import RUN_DAY, trial_name, trial_run
+from cardgauge.run_days import previous_run_day
 from cardgauge.sources.scratch import stage
 
 
@@ -19,6 +21,14 @@ def auth_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return AuthFeed.of(trial_run(spark, data_dir)).authorisations()
 
 
+def auth_ledger_load(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """The ledger of authorisations after starting it on the previous run day and adding the new loads."""
+    run = trial_run(spark, data_dir, run_day)
+    jobs.load_auth_ledger(run.on(previous_run_day(run.day)))
+    jobs.load_auth_ledger(run)
+    return AuthLedger.of(run).authorisations()
+
+
 def auth_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resent, undated, late and early authorisations per load day."""
     return feed_audit(AuthFeed.of(trial_run(spark, data_dir)))

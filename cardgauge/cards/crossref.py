@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from cardgauge.functions.codes import OPEN_STATUS, PLACEHOLDER_ACCOUNT, WRITTEN_OFF_STATUS
 from cardgauge.functions.text import read_as, zero_padded
 from cardgauge.operators.cleaning import clean_strings
-from cardgauge.operators.joins import attach_all, lookup
+from cardgauge.operators.joins import lookup, null_safe_join, union_all, unmatched_keys
 
 ACCOUNT = "orig_account_nbr"
 CARD = "current_account_nbr"
@@ -39,10 +39,13 @@ def cross_reference(accounts: DataFrame, tokens: DataFrame, identities: DataFram
         "card_activation_flag",
         "logical_application_key",
     )
+    vault = clean_strings(tokens).where(f"{CARD} IS NOT NULL")
     holders = clean_strings(identities).where(f"match_score >= {CONFIDENT_MATCH_SCORE}").select(CARD, CUSTOMER)
-    known_cards = attach_all(clean_strings(tokens).distinct(), holders.distinct(), CARD)
+    # Two left joins in the manner of attach_all, with the unmatched numbers found straight from the feeds.
+    held = lookup(vault.distinct(), union_all([holders.distinct(), unmatched_keys(vault, holders, CARD)]), CARD)
+    listed = null_safe_join(cards.distinct(), union_all([held, unmatched_keys(cards, vault, CARD)]), CARD)
     details = [column for column in cards.columns if column not in (CARD, ACCOUNT)]
-    return attach_all(cards.distinct(), known_cards, CARD).select(CUSTOMER, CARD, ACCOUNT, TOKEN, *details)
+    return listed.selectExpr(CUSTOMER, CARD, ACCOUNT, TOKEN, *details)
 
 
 def account_tokens(xref: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Jobs that store the claim tables."""
+"""Jobs that store the claim tables, and the investigations made from them."""
 
 from pyspark.sql import DataFrame
 
 from cardgauge import tables
+from cardgauge.auths.feed import AuthFeed
+from cardgauge.auths.ledger import known_auths
 from cardgauge.cards.jobs import stored_cross_reference
+from cardgauge.claims import investigations
 from cardgauge.claims.cases import claim_cases, claim_charges
+from cardgauge.claims.rings import linked_groups
+from cardgauge.claims.totals import same_day_claims
 from cardgauge.plans.run import Run
 
 
@@ -25,3 +30,33 @@ def latest_claim_cases(run: Run) -> DataFrame:
 def load_claim_charges(run: Run) -> int:
     """Store the fraudulent charges of the latest stored claim cases."""
     return run.store(tables.CLAIM_CHARGES, claim_charges(run.feed("claim_transactions"), latest_claim_cases(run)))
+
+
+def report_same_day_claims(run: Run) -> int:
+    """Store the customers who reported fraud on several of their accounts on one day."""
+    return run.store(tables.SAME_DAY_CLAIMS, same_day_claims(run.stored(tables.CLAIM_CASES), run.day))
+
+
+def report_matched_charges(run: Run) -> int:
+    """Store each fraudulent charge with the authorisation that most likely approved it."""
+    matched = investigations.match_charges(run.stored(tables.CLAIM_CHARGES), AuthFeed.of(run))
+    return run.store(tables.MATCHED_CHARGES, matched)
+
+
+def report_common_points(run: Run) -> int:
+    """Store the merchants whose visitors were unusually often reported for fraud elsewhere."""
+    cases, charges = run.stored(tables.CLAIM_CASES), run.stored(tables.CLAIM_CHARGES)
+    merchants = investigations.common_points_of_purchase(known_auths(run), cases, charges, run.day)
+    return run.store(tables.COMMON_POINTS, merchants)
+
+
+def report_takeovers(run: Run) -> int:
+    """Store the rush-card requests that closely follow a change of contact details."""
+    xref, cases = stored_cross_reference(run), run.stored(tables.CLAIM_CASES)
+    attempts = investigations.takeover_attempts(run.feed("maintenance_events"), xref, cases, run.day)
+    return run.store(tables.TAKEOVERS, attempts)
+
+
+def report_linked_groups(run: Run) -> int:
+    """Store each account's group of accounts linked through shared holders."""
+    return run.store(tables.LINKED_GROUPS, linked_groups(stored_cross_reference(run), run.stored(tables.CLAIM_CASES)))

@@ -36,6 +36,7 @@ JOBS: dict[str, Job] = {
     "database_snapshot_import": cards.import_snapshots,
     "auth_landing": auths.land_auths,
     "auth_partition_reload": auths.reload_auths,
+    "auth_ledger_load": auths.load_auth_ledger,
     "claim_case_load": claims.load_claim_cases,
     "claim_transaction_load": claims.load_claim_charges,
     "customer_loss_load": customers.load_customer_losses,
@@ -61,6 +62,17 @@ JOBS: dict[str, Job] = {
     "account_daily_load": accounts.load_daily_accounts,
     "claim_propensity_model": models.load_claim_propensity,
     "auth_fraud_classifier": models.load_auth_fraud_scores,
+    "rule_score_backtest": models.report_score_backtest,
+    "customer_same_day_claims": claims.report_same_day_claims,
+    "claim_auth_match": claims.report_matched_charges,
+    "common_point_of_purchase": claims.report_common_points,
+    "takeover_sequences": claims.report_takeovers,
+    "linked_account_groups": claims.report_linked_groups,
+    "gibberish_threshold_sweep": merchants.report_threshold_sweep,
+    "merchant_distinct_cards_approx": merchants.report_distinct_cards,
+    "mcc_amount_percentiles_approx": merchants.report_amount_percentiles,
+    "auth_feed_audit": auths.report_feed_audit,
+    "key_integrity_audit": quality.report_key_integrity,
     "table_reconciliation": quality.reconcile_tables,
     "reconciliation_statistics": quality.store_statistics,
     "reconciliation_summary": quality.summarise_reconciliations,

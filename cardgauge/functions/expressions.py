@@ -32,9 +32,14 @@ def classify(column: str, classes: Mapping[str, Iterable[str]], otherwise: str)
     return f"CASE {branches} ELSE '{otherwise}' END"
 
 
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """Arguments for ``selectExpr`` from a mapping of output name to expression."""
+    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
-    """Columns for ``select`` or ``agg`` from a mapping of output name to expression."""
-    return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
+    """Columns for ``agg`` from a mapping of output name to expression."""
+    return [F.expr(expression) for expression in aliased(expressions)]
 
 
 def sums(columns: Iterable[str]) -> list[Column]:

@@ -50,5 +50,12 @@ def amount_deviation(count: str, total: str, squares: str) -> str:
 
 
 def rounded(number: str, decimals: int = 2) -> str:
-    """Half away from zero. Going through six decimals first keeps 1.00499999999 from missing its half."""
-    return f"round(round({number}, 6), {decimals})"
+    """Half away from zero, to six decimals first, which keeps 1.00499999999 from missing its half.
+
+    The two steps together round up from 1.0049995 on, so one comparison does both. Spark's ``round``
+    builds a BigDecimal from the text of each value, which dominates the cost of a row with 150 amounts.
+    """
+    step = 10 ** (7 - decimals)
+    below = f"rint(abs({number}) * 1e{decimals} - 0.5D)"
+    goes_up = f"abs({number}) >= ({below} * {step} + {step // 2 - 5}) / 1e7"
+    return f"(signum({number}) * ({below} + int({goes_up})) / 1e{decimals} + 0D)"

@@ -39,11 +39,15 @@ def zero_padded(text: str, width: int) -> str:
     return f"if(length({text}) < {width}, lpad({text}, {width}, '0'), {text})"
 
 
-def fingerprint(values: Iterable[str]) -> str:
-    """A 32-byte SHA-256 identity for rows that have no id, from their cleaned values.
+def packed(values: Iterable[str]) -> str:
+    """Several values as one key, which is far cheaper to group by than many columns. Null counts as empty.
 
-    Finding repeats by it shuffles 32 bytes instead of the whole row. The separator is a byte that
-    UTF-8 text cannot contain, so different rows never run together into the same text.
+    The separator is a byte that UTF-8 text cannot contain, so different rows never run together.
     """
     parts = ", ".join(f"coalesce(string({value}), '')" for value in values)
-    return f"unhex(sha2(concat_ws(string(X'FF'), {parts}), 256))"
+    return f"concat_ws(string(X'FF'), {parts})"
+
+
+def fingerprint(values: Iterable[str]) -> str:
+    """A 16-byte identity for rows that have no id: the first half of the SHA-256 of their cleaned values."""
+    return f"unhex(left(sha2({packed(values)}, 256), 32))"

@@ -9,6 +9,7 @@ from cardgauge.auths.feed import IS_APPROVED, IS_DECIDED, AuthFeed
 from cardgauge.cards.crossref import TOKEN
 from cardgauge.functions.expressions import age_on, named
 from cardgauge.functions.windows import LOOK_BACK_DAYS, per_window
+from cardgauge.run_days import days_before
 
 # 2^14 registers give a standard error of 0.8%; small merchants are stored sparsely and counted all but exactly.
 SKETCH_PRECISION = 14
@@ -37,8 +38,8 @@ def distinct_cards(sketches: DataFrame, run_day: date) -> DataFrame:
         "cards", lambda days: f"coalesce(hll_sketch_estimate(hll_union_agg(cards) FILTER (WHERE age <= {days})), 0)"
     )
     return (
-        sketches.selectExpr("merchant_id", "cards", f"{age_on(run_day, 'tran_date')} AS age")
-        .where(f"age BETWEEN 1 AND {LOOK_BACK_DAYS}")
+        sketches.where(F.col("tran_date").between(days_before(run_day, LOOK_BACK_DAYS), days_before(run_day, 1)))
+        .selectExpr("merchant_id", "cards", f"{age_on(run_day, 'tran_date')} AS age")
         .groupBy("merchant_id")
         .agg(*named(estimates | {"active_days": "bigint(size(collect_set(age)))"}))
     )

@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardgauge.cards.crossref import TOKEN
 from cardgauge.functions.expressions import named
 from cardgauge.functions.money import ratio
-from cardgauge.operators.joins import join_one_to_one
+from cardgauge.operators.joins import join_one_to_one, null_safe_join
 
 ALPHABET = string.ascii_lowercase + " "
 
@@ -32,9 +33,9 @@ _SIZE = len(ALPHABET)
 def train_model(documents: DataFrame) -> DataFrame:
     """The count and log probability of all 729 character pairs in the English ``documents``."""
     seen = _count_pairs(documents.where("lang = 'en' AND text IS NOT NULL").select("text"))
-    unseen = documents.sparkSession.range(0, _SIZE * _SIZE, numPartitions=1).selectExpr("id AS pair", "0L AS pair_count")
+    every_pair = documents.sparkSession.range(0, _SIZE * _SIZE, numPartitions=1)
     counts = (
-        seen.unionByName(unseen)
+        seen.unionByName(every_pair.selectExpr("id AS pair", "0L AS pair_count"))
         .groupBy(
             F.expr(f"substr('{ALPHABET}', pair DIV {_SIZE} + 1, 1) AS first_char"),
             F.expr(f"substr('{ALPHABET}', pair % {_SIZE} + 1, 1) AS second_char"),
@@ -55,7 +56,8 @@ def score_names(rows: DataFrame, model: DataFrame, threshold: float) -> DataFram
     table = ", ".join(f"{log_probs[first, second]!r}D" for first in ALPHABET for second in ALPHABET)
     letters = "split(lower(regexp_replace(merchant_name, '[^A-Za-z ]', '')), '')"
     pairs = "size(letters) - 1"
-    log_sum = f"aggregate(sequence(1, {pairs}), 0D, (sum, at) -> sum + array({table})[letters[at - 1] * {_SIZE} + letters[at]])"
+    log_prob = f"array({table})[letters[at - 1] * {_SIZE} + letters[at]]"
+    log_sum = f"aggregate(sequence(1, {pairs}), 0D, (sum, at) -> sum + {log_prob})"
     return (
         rows.selectExpr("*", f"transform({letters}, letter -> instr('{ALPHABET}', letter) - 1) AS letters")
         .selectExpr(*rows.columns, f"if({pairs} > 0, exp({log_sum} / ({pairs})), 1D) AS plausibility")
@@ -64,6 +66,12 @@ def score_names(rows: DataFrame, model: DataFrame, threshold: float) -> DataFram
     )
 
 
+def score_card_names(auths: DataFrame, model: DataFrame, threshold: float) -> DataFrame:
+    """``score_names`` for each pair of token and name in ``auths``. A name is scored once for all its cards."""
+    scores = score_names(auths.select("merchant_name").distinct(), model, threshold)
+    return null_safe_join(auths.select(TOKEN, "merchant_name").distinct(), scores, "merchant_name")
+
+
 def flagged_names(scores: DataFrame) -> DataFrame:
     """Each merchant name that was flagged on any card, once."""
     return scores.where("gibberish_flag").select("merchant_name").distinct()

@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame
 
 from cardgauge import tables
-from cardgauge.auths.feed import AuthFeed
-from cardgauge.cards.crossref import TOKEN
+from cardgauge.auths.feed import AuthFeed, loaded_between
 from cardgauge.functions.windows import LOOK_BACK_DAYS
-from cardgauge.merchants.baselines import card_sketches
-from cardgauge.merchants.gibberish import score_names, train_model
+from cardgauge.merchants.baselines import amount_percentiles, card_sketches, distinct_cards
+from cardgauge.merchants.gibberish import score_card_names, threshold_sweep, train_model
 from cardgauge.plans.run import Run
 from cardgauge.run_days import days_before
 
 
 def load_gibberish_scores(run: Run) -> int:
     """Train the name model and store the score of each merchant name on each card of the last 90 days."""
-    recent = AuthFeed.of(run).copies(days_before(run.day, LOOK_BACK_DAYS), run.day)
-    names = recent.select(TOKEN, "merchant_name").distinct()
-    scores = score_names(names, train_model(run.feed("documents")), run.config.gibberish_threshold)
+    recent = loaded_between(AuthFeed.of(run).copies(), days_before(run.day, LOOK_BACK_DAYS), run.day)
+    scores = score_card_names(recent, train_model(run.feed("documents")), run.config.gibberish_threshold)
     return run.warehouse.snapshot(tables.GIBBERISH_SCORES).write(scores, run.config.write_mode)
 
 
@@ -26,5 +24,31 @@ def stored_gibberish_scores(run: Run) -> DataFrame:
 
 def load_card_sketches(run: Run) -> int:
     """Store sketches of the cards per merchant and date for the loads since the last stored run day."""
-    covered_until = max((day for day in run.warehouse.daily(tables.CARD_SKETCHES).days() if day < run.day), default=None)
-    return run.store(tables.CARD_SKETCHES, card_sketches(AuthFeed.of(run).copies(covered_until, run.day), run.day))
+    earlier = [day for day in run.warehouse.daily(tables.CARD_SKETCHES).days() if day < run.day]
+    loaded = loaded_between(AuthFeed.of(run).copies(), max(earlier, default=None), run.day)
+    return run.store(tables.CARD_SKETCHES, card_sketches(loaded, run.day))
+
+
+def build_distinct_cards(run: Run) -> DataFrame:
+    """Sketches stored long ago still count, since a load may hold rows that are dated far ahead."""
+    return distinct_cards(run.warehouse.daily(tables.CARD_SKETCHES).read_range(last=run.day), run.day)
+
+
+def build_threshold_sweep(run: Run) -> DataFrame:
+    return threshold_sweep(stored_gibberish_scores(run), run.stored(tables.CLAIM_CHARGES))
+
+
+def report_distinct_cards(run: Run) -> int:
+    """Bring the card sketches up to date and store each merchant's estimated number of different cards."""
+    load_card_sketches(run)
+    return run.store(tables.DISTINCT_CARDS, build_distinct_cards(run))
+
+
+def report_threshold_sweep(run: Run) -> int:
+    """Store how many names each gibberish threshold flags, and how many of those were disputed."""
+    return run.store(tables.THRESHOLD_SWEEP, build_threshold_sweep(run))
+
+
+def report_amount_percentiles(run: Run) -> int:
+    """Store the typical and extreme approved amounts of each merchant category."""
+    return run.store(tables.AMOUNT_PERCENTILES, amount_percentiles(AuthFeed.of(run)))

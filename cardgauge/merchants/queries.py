@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardgauge import tables
 from cardgauge.auths.feed import AuthFeed
 from cardgauge.claims.queries import store_cases_and_charges
 from cardgauge.merchants import baselines, gibberish, jobs
@@ -28,14 +27,14 @@ def gibberish_threshold_sweep(spark: SparkSession, data_dir: str, run_day: date
     """How many names each gibberish threshold flags, with precision and recall against disputed names."""
     run = trial_run(spark, data_dir, run_day)
     side_by_side(jobs.load_gibberish_scores, store_cases_and_charges)(run)
-    return gibberish.threshold_sweep(jobs.stored_gibberish_scores(run), run.stored(tables.CLAIM_CHARGES))
+    return jobs.build_threshold_sweep(run)
 
 
 def merchant_distinct_cards_approx(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The estimated number of different cards per merchant and window, from the stored daily sketches."""
     run = trial_run(spark, data_dir, run_day)
     jobs.load_card_sketches(run)
-    return baselines.distinct_cards(run.warehouse.daily(tables.CARD_SKETCHES).read_range(last=run.day), run.day)
+    return jobs.build_distinct_cards(run)
 
 
 def mcc_amount_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

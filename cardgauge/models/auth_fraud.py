@@ -11,13 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardgauge.auths.feed import IS_APPROVED, IS_DECLINED, AuthFeed, check_failed
+from cardgauge.auths.feed import IS_APPROVED, IS_DECLINED, AuthSource, check_failed
 from cardgauge.cards.crossref import ACCOUNT, IS_REAL_ACCOUNT, TOKEN
 from cardgauge.claims.cases import CASE
 from cardgauge.claims.investigations import MATCH_REACH
 from cardgauge.claims.totals import once_per, reported
 from cardgauge.functions.codes import HOME_COUNTRY, ONLINE_ENTRY_MODE
-from cardgauge.functions.expressions import age_on, named, sums
+from cardgauge.functions.expressions import age_on, aliased, named, sums
 from cardgauge.functions.money import cents, from_cents, ratio
 from cardgauge.models.logistic import fit_probability
 from cardgauge.operators.joins import lookup, union_all
@@ -62,7 +62,9 @@ FEATURES = {
 }
 
 
-def score_approvals(feed: AuthFeed, xref: DataFrame, cases: DataFrame, charges: DataFrame, run_day: date) -> DataFrame:
+def score_approvals(
+    feed: AuthSource, xref: DataFrame, cases: DataFrame, charges: DataFrame, run_day: date
+) -> DataFrame:
     """Every approval loaded before the run day with its ``fraud_probability``, label and ``period``."""
     examples = stage(labelled_examples(feed, xref, cases, charges, run_day))
     probability = fit_probability(examples.where("period = 'training'"), list(FEATURES), "is_disputed", regParam=1e-4)
@@ -70,7 +72,9 @@ def score_approvals(feed: AuthFeed, xref: DataFrame, cases: DataFrame, charges:
     return examples.select(*shown, probability.alias("fraud_probability"))
 
 
-def labelled_examples(feed: AuthFeed, xref: DataFrame, cases: DataFrame, charges: DataFrame, run_day: date) -> DataFrame:
+def labelled_examples(
+    feed: AuthSource, xref: DataFrame, cases: DataFrame, charges: DataFrame, run_day: date
+) -> DataFrame:
     """One row per approval with all ``FEATURES``; a feature that cannot be computed is 0."""
     owners = xref.where(IS_REAL_ACCOUNT).groupBy(TOKEN).agg(F.min(ACCOUNT).alias(ACCOUNT))
     auths = stage(lookup(feed.authorisations(_READ, loaded_before=run_day), owners, TOKEN, "left"))
@@ -89,7 +93,7 @@ def labelled_examples(feed: AuthFeed, xref: DataFrame, cases: DataFrame, charges
     }
     features = {name: f"coalesce(double({expression}), 0)" for name, expression in FEATURES.items()}
     labelled = lookup(approvals, _disputed_purchases(known_charges, purchase), purchase, "left")
-    return labelled.select(*purchase, ACCOUNT, "tran_ts", *named(outcome | features))
+    return labelled.selectExpr(*purchase, ACCOUNT, "tran_ts", *aliased(outcome | features))
 
 
 def review_curve(scored: DataFrame) -> DataFrame:

@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame
 
 from cardgauge import tables
-from cardgauge.auths.feed import AuthFeed
-from cardgauge.cards.crossref import live_tokens
+from cardgauge.auths.ledger import known_auths
+from cardgauge.cards.crossref import ACCOUNT, live_tokens
 from cardgauge.cards.jobs import stored_cross_reference
+from cardgauge.claims.jobs import latest_claim_cases
 from cardgauge.models.auth_fraud import score_approvals
-from cardgauge.models.propensity import claim_propensity
+from cardgauge.models.propensity import backtest, claim_propensity
 from cardgauge.plans.run import Run
 
 
 def build_claim_propensity(run: Run) -> DataFrame:
     tokens = live_tokens(stored_cross_reference(run))
-    return claim_propensity(AuthFeed.of(run), tokens, run.stored(tables.CLAIM_CASES), run.day)
+    return claim_propensity(known_auths(run), tokens, run.stored(tables.CLAIM_CASES), run.day)
 
 
 def build_auth_fraud_scores(run: Run) -> DataFrame:
     cases, charges = run.stored(tables.CLAIM_CASES), run.stored(tables.CLAIM_CHARGES)
-    return score_approvals(AuthFeed.of(run), stored_cross_reference(run), cases, charges, run.day)
+    return score_approvals(known_auths(run), stored_cross_reference(run), cases, charges, run.day)
 
 
 def load_claim_propensity(run: Run) -> int:
@@ -29,3 +30,9 @@ def load_claim_propensity(run: Run) -> int:
 def load_auth_fraud_scores(run: Run) -> int:
     """Store each approval's probability of being fraud."""
     return run.store(tables.AUTH_FRAUD_SCORES, build_auth_fraud_scores(run))
+
+
+def report_score_backtest(run: Run) -> int:
+    """Store how well a past run day's stored rule scores foretold the claims of the next 30 days."""
+    scores = run.stored(tables.ACCOUNTS).select(ACCOUNT, "rule_score")
+    return run.store(tables.SCORE_BACKTEST, backtest(scores, latest_claim_cases(run), run.day))

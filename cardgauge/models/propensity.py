@@ -8,10 +8,10 @@ from cardgauge.accounts import activity
 from cardgauge.accounts.auths import recent_auths
 from cardgauge.accounts.family import compute_families
 from cardgauge.accounts.score import SCORES
-from cardgauge.auths.feed import AuthFeed
+from cardgauge.auths.feed import AuthSource
 from cardgauge.cards.crossref import ACCOUNT
 from cardgauge.claims.totals import claim_totals, once_per, reported
-from cardgauge.functions.expressions import named
+from cardgauge.functions.expressions import aliased, named
 from cardgauge.functions.money import from_cents, ratio
 from cardgauge.models.logistic import fit_probability
 from cardgauge.operators.joins import join_one_to_one
@@ -25,7 +25,7 @@ FEATURES = ("declined_cnt_30d", "inquiry_cnt_30d", "sale_per_day_30d", "cvv2_fai
 WEIGHT_PENALTY = 0.005
 
 
-def claim_propensity(feed: AuthFeed, live_tokens: DataFrame, cases: DataFrame, run_day: date) -> DataFrame:
+def claim_propensity(feed: AuthSource, live_tokens: DataFrame, cases: DataFrame, run_day: date) -> DataFrame:
     """Each active account's ``claim_probability``, learnt on the last run day whose outcome is fully known."""
     training_day = previous_run_day(days_before(run_day, OUTCOME_DAYS))
     examples = join_one_to_one(
@@ -40,7 +40,8 @@ def claim_propensity(feed: AuthFeed, live_tokens: DataFrame, cases: DataFrame, r
 def later_claims(cases: DataFrame, day: date) -> DataFrame:
     """The accounts that reported fraud in the 30 days from ``day`` on, with those cases' number and net cents."""
     later = reported(cases, day + timedelta(days=OUTCOME_DAYS), since=day)
-    return once_per(later, [ACCOUNT]).groupBy(ACCOUNT).agg(*named({"later_cases": "count(*)", "net_cents": "sum(net_cents)"}))
+    totals = {"later_cases": "count(*)", "net_cents": "sum(net_cents)"}
+    return once_per(later, [ACCOUNT]).groupBy(ACCOUNT).agg(*named(totals))
 
 
 def backtest(scores: DataFrame, cases: DataFrame, scored_on: date) -> DataFrame:
@@ -53,16 +54,17 @@ def backtest(scores: DataFrame, cases: DataFrame, scored_on: date) -> DataFrame:
         for score in SCORES
     )
     claim_rate = ratio("claimed_cnt", "account_cnt")
+    rates = {"claim_rate": claim_rate, "lift": ratio(claim_rate, "overall_rate")}
     return (
         join_one_to_one(scores, [later_claims(cases, scored_on)], ACCOUNT)
         .agg(*named({"scores": f"array({per_score})", "overall_rate": ratio("count(later_cases)", "count(*)")}))
         .selectExpr("inline(scores)", "overall_rate")
-        .selectExpr("* EXCEPT (overall_rate)", f"{claim_rate} AS claim_rate", f"{ratio(claim_rate, 'overall_rate')} AS lift")
+        .selectExpr("* EXCEPT (overall_rate)", *aliased(rates))
     )
 
 
-def _features(feed: AuthFeed, live_tokens: DataFrame, cases: DataFrame, day: date) -> DataFrame:
+def _features(feed: AuthSource, live_tokens: DataFrame, cases: DataFrame, day: date) -> DataFrame:
     families = (activity.VELOCITY, activity.VERIFICATION_FAILURES)
     attributes = compute_families(recent_auths(feed, live_tokens, day, families), families)
     known = join_one_to_one(attributes, [claim_totals(reported(cases, day))], ACCOUNT)
-    return known.select(ACCOUNT, *named({feature: f"log1p(coalesce({feature}, 0))" for feature in FEATURES}))
+    return known.selectExpr(ACCOUNT, *aliased({feature: f"log1p(coalesce({feature}, 0))" for feature in FEATURES}))

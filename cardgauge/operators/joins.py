@@ -30,19 +30,28 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Keys, how: str = "inner")
 
     Only an inner join can also split a key that is hot in ``dimension``; see ``attach_all``.
     """
-    has_key = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in _as_list(on))
     if how in ("inner", "semi"):
-        rows = rows.where(has_key)
-    return null_safe_join(rows, dimension.where(has_key), on, how)
+        rows = rows.where(_has_key(on))
+    return null_safe_join(rows, dimension.where(_has_key(on)), on, how)
 
 
 def attach_all(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
     """A left join for keys that may have any number of ``partners``.
 
-    Spark cannot split the right side of a left join, so matched and unmatched rows are found apart.
+    Spark cannot split the right side of a left join. Giving each unmatched key an empty partner
+    makes it an inner join, of which both sides can be split.
     """
-    unmatched = lookup(rows, partners.select(*_as_list(on)).distinct(), on, "anti")
-    return union_all([lookup(rows, partners, on), unmatched])
+    padded = union_all([partners.where(_has_key(on)), unmatched_keys(rows, partners, on)])
+    return null_safe_join(rows, padded, on)
+
+
+def unmatched_keys(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
+    """The distinct keys of ``rows`` that match none of ``partners``, null keys included."""
+    keys = [quoted(key) for key in _as_list(on)]
+    wanted = rows.selectExpr(*keys, "false AS _found")
+    found = partners.where(_has_key(on)).selectExpr(*keys, "true AS _found")
+    outcomes = wanted.union(found).groupBy(*keys).agg(F.expr("any(_found) AS _found"))
+    return outcomes.where("NOT _found").drop("_found")
 
 
 def join_one_to_one(base: DataFrame, parts: Iterable[DataFrame], on: Keys) -> DataFrame:
@@ -55,5 +64,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def _has_key(keys: Keys) -> str:
+    return " AND ".join(f"{quoted(key)} IS NOT NULL" for key in _as_list(keys))
+
+
 def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)

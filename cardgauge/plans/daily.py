@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from cardgauge import tables
 from cardgauge.accounts.jobs import load_daily_accounts, load_timeboxed
 from cardgauge.accounts.state import ACCOUNT_STATE
+from cardgauge.auths.jobs import load_auth_ledger
 from cardgauge.cards.jobs import load_applications, load_cross_reference, load_statements
 from cardgauge.claims.jobs import load_claim_cases, load_claim_charges
 from cardgauge.customers.jobs import load_customer_losses
@@ -48,7 +49,9 @@ def _advance_state(run: Run) -> None:
     ACCOUNT_STATE.advance(run)
 
 
-_load_from_feeds = side_by_side(load_cross_reference, load_statements, load_applications, load_gibberish_scores)
+_load_from_feeds = side_by_side(
+    load_auth_ledger, load_cross_reference, load_statements, load_applications, load_gibberish_scores
+)
 
 STEPS = (
     Step(1, "account_xref_load", tables.CROSS_REFERENCE, _load_from_feeds),
@@ -72,7 +75,8 @@ class Journal:
 
     def record(self, step: Step, outcome: str) -> None:
         log.info("step %d (%s) %s", step.number, step.name, outcome)
-        self.events.append({"at": datetime.now(UTC).isoformat(), "step": step.number, "job": step.name, "outcome": outcome})
+        now = datetime.now(UTC).isoformat()
+        self.events.append({"at": now, "step": step.number, "job": step.name, "outcome": outcome})
         self._file.write_text("".join(f"{json.dumps(event)}\n" for event in self.events))
 
     def next_step(self) -> int:

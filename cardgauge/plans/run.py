@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cardgauge.config import Config, require
-from cardgauge.run_days import parse_run_day
+from cardgauge.run_days import parse_run_day, previous_run_day
 from cardgauge.sources.catalog import PARTITION
 from cardgauge.sources.feeds import read_feed
 from cardgauge.sources.schemas import FEEDS
@@ -63,6 +63,11 @@ def in_order(*jobs: Job) -> Job:
     return run_all
 
 
+def on_previous_run_day(job: Job) -> Job:
+    """``job``, run for the run day before the one it is given."""
+    return lambda run: job(run.on(previous_run_day(run.day)))
+
+
 def side_by_side(*jobs: Job) -> Job:
     """One job that submits independent ``jobs`` at once, so that one's last tasks leave no cores idle."""
 

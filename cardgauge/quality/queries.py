@@ -70,7 +70,8 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _statement_pair(data_dir: str, name: str, qa_month: str, dev_month: str) -> TablePair:
     statements = Source(path=f"{data_dir}/card_statements.parquet")
-    return TablePair(name, statements, statements, [CARD], _COMPARED, {"file_month": qa_month}, {"file_month": dev_month})
+    partitions = {"qa_partition": {"file_month": qa_month}, "dev_partition": {"file_month": dev_month}}
+    return TablePair(name, statements, statements, [CARD], _COMPARED, **partitions)
 
 
 def _months(run: Run) -> list[str]:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardgauge.functions.expressions import named, one_of
-from cardgauge.functions.text import cleaned
+from cardgauge.functions.expressions import aliased, one_of
+from cardgauge.operators.cleaning import clean_strings
 
 # Shown for the side that lacks a column: column not found, data type not found.
 NO_COLUMN = "CNF"
@@ -24,9 +24,8 @@ def columns_of(table: DataFrame) -> DataFrame:
 def read_description(spark: SparkSession, path: str) -> DataFrame:
     """The columns in the saved output of DESCRIBE, where partition columns are listed twice."""
     lines = spark.read.csv(path, schema="column_name string, data_type string", sep="|")
-    columns = lines.select(*named({"column_name": cleaned("column_name"), "data_type": f"lower({cleaned('data_type')})"}))
-    described = columns.where(f"NOT {one_of('column_name', _HEADINGS)}")
-    return described.groupBy("column_name").agg(F.min("data_type").alias("data_type"))
+    described = clean_strings(lines).where(f"NOT {one_of('column_name', _HEADINGS)}")
+    return described.groupBy("column_name").agg(F.min(F.lower("data_type")).alias("data_type"))
 
 
 def schema_differences(qa_columns: DataFrame, dev_columns: DataFrame) -> DataFrame:
@@ -40,5 +39,5 @@ def schema_differences(qa_columns: DataFrame, dev_columns: DataFrame) -> DataFra
         qa_columns.alias("qa")
         .join(dev_columns.alias("dev"), F.expr("qa.column_name = dev.column_name"), "full")
         .where("NOT (qa.column_name <=> dev.column_name AND qa.data_type <=> dev.data_type)")
-        .select(*named(shown))
+        .selectExpr(*aliased(shown))
     )

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardgauge.functions.expressions import named, quoted
+from cardgauge.functions.expressions import aliased, named, quoted
 from cardgauge.operators.joins import lookup, null_safe_join, union_all
 
 # A key with more differing pairs than this is cut into blocks that separate tasks write out.
@@ -54,7 +54,7 @@ class Comparison:
             .where(f"NOT ({self._has_key} AND _shared = 1 AND _qa_versions = 1 AND _dev_versions = 1)")
             .selectExpr(
                 *self._key,
-                f"CASE WHEN NOT ({self._is_matched()}) THEN 'only' WHEN {pairable} THEN 'paired' ELSE 'ambiguous' END AS _kind",
+                f"if({self._is_matched()}, if({pairable}, 'paired', 'ambiguous'), 'only') AS _kind",
                 f"least(_qa_versions, _qa_versions * _dev_versions DIV {PAIRS_PER_BLOCK} + 1) AS _blocks",
             )
         )
@@ -83,7 +83,7 @@ class Comparison:
 
     def _side(self, versions: DataFrame, side: str) -> DataFrame:
         values = {f"{side}_{column}": quoted(column) for column in self.columns}
-        return versions.where(f"_{side}_rows > 0").select(*self._key, "_kind", "_blocks", *named(values))
+        return versions.where(f"_{side}_rows > 0").selectExpr(*self._key, "_kind", "_blocks", *aliased(values))
 
     def _per_key(self) -> DataFrame:
         sizes = {
@@ -117,27 +117,28 @@ def column_changes(
     )
     qa = lookup(unambiguous.selectExpr(*keys, "_version AS qa_version", "_row AS qa"), steps, "qa_version")
     pairs = qa.join(unambiguous.selectExpr(*keys, "_version AS dev_version", "_row AS dev"), [*key, "dev_version"])
-    per_column = [F.struct(F.lit(column).alias("column_name"), *named(_change_counts(column))) for column in columns]
     # The steps are added without values, so that one with no key to compare still gets its rows.
     return (
         union_all([pairs, steps])
         .groupBy("qa_version", "dev_version")
-        .agg(F.array(*per_column).alias("changes"))
+        .agg(F.array(*map(_change_counts, columns)).alias("changes"))
         .selectExpr("qa_version", "dev_version", "inline(changes)")
     )
 
 
-def _change_counts(column: str) -> dict[str, str]:
+def _change_counts(column: str) -> Column:
     old, new = f"qa.{quoted(column)}", f"dev.{quoted(column)}"
-    return {
-        "compared_keys": "count(qa)",
-        "changed_keys": f"count_if(NOT {old} <=> {new})",
-        "became_null": f"count_if({old} IS NOT NULL AND {new} IS NULL)",
-        "was_null": f"count_if({old} IS NULL AND {new} IS NOT NULL)",
-    }
+    return F.struct(
+        F.lit(column).alias("column_name"),
+        F.count("qa").alias("compared_keys"),
+        F.expr(f"count_if(NOT {old} <=> {new})").alias("changed_keys"),
+        F.expr(f"count_if({old} IS NOT NULL AND {new} IS NULL)").alias("became_null"),
+        F.expr(f"count_if({old} IS NULL AND {new} IS NOT NULL)").alias("was_null"),
+    )
 
 
 def _comparable(side: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of one side; those that the other side types differently compare as text."""
     retyped = {name for name, _ in set(side.dtypes) - set(other.dtypes)}
-    return side.select(*named({name: f"string({quoted(name)})" if name in retyped else quoted(name) for name in columns}))
+    values = {name: f"string({quoted(name)})" if name in retyped else quoted(name) for name in columns}
+    return side.selectExpr(*aliased(values))

@@ -13,9 +13,8 @@ from cardgauge.cards.jobs import load_cross_reference
 from cardgauge.config import Database
 from cardgauge.customers.jobs import load_customer_profiles
 from cardgauge.functions.protection import decrypt
-from cardgauge.plans.run import Run, side_by_side
+from cardgauge.plans.run import Run, on_previous_run_day, side_by_side
 from cardgauge.plans.trial import RUN_DAY, embedded_database, trial_run
-from cardgauge.run_days import previous_run_day
 from cardgauge.serving import jobs
 from cardgauge.serving.extracts import ENCRYPTED
 
@@ -67,7 +66,7 @@ def _serving_run(spark: SparkSession, data_dir: str, run_day: date, database: Da
 
 def _store_two_days_of_profiles(run: Run) -> None:
     load_cross_reference(run)
-    side_by_side(load_customer_profiles, lambda today: load_customer_profiles(today.on(previous_run_day(today.day))))(run)
+    side_by_side(load_customer_profiles, on_previous_run_day(load_customer_profiles))(run)
 
 
 def _with_last_four(run: Run, published: DataFrame) -> DataFrame:

@@ -17,6 +17,13 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One daily run generates several hundred classes; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the plan again after every stage, which is slow for 390 columns.
+    "spark.sql.ui.explainMode": "simple",
+    # The streams accept rows however late, so their state has to be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Keeps 256-bit keys out of printed plans and event logs.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{64}",
     "spark.ui.enabled": "false",

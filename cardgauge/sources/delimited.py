@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cardgauge.config import Source
-from cardgauge.functions.expressions import named, quoted
+from cardgauge.functions.expressions import aliased, quoted
 from cardgauge.functions.text import cleaned, read_as
 from cardgauge.sources.schemas import Schema, as_ddl
 
@@ -38,5 +38,5 @@ def read_delimited(spark: SparkSession, paths: Sequence[str], schema: Schema, so
         else:
             values[name] = read_as(cleaned(text), data_type)
             faults.append(f"({cleaned(text)} IS NOT NULL AND {values[name]} IS NULL)")
-    rows = lines.select(*named({**values, MALFORMED: " OR ".join(faults)}))
+    rows = lines.selectExpr(*aliased({**values, MALFORMED: " OR ".join(faults)}))
     return rows.where(f"NOT {MALFORMED}") if source.malformed == "drop" else rows

@@ -104,4 +104,8 @@ FEEDS = {
 }
 
 # The account dimension with its dates and count typed while reading, so that unreadable ones mark the line.
-TYPED_ACCOUNTS = FEEDS["card_accounts"] | {"open_date": "date", "last_plastic_date": "date", "nbr_of_cards_current": "int"}
+TYPED_ACCOUNTS = FEEDS["card_accounts"] | {
+    "open_date": "date",
+    "last_plastic_date": "date",
+    "nbr_of_cards_current": "int",
+}

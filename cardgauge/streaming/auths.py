@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cardgauge.accounts import lifetime
 from cardgauge.auths.feed import IS_DECIDED, IS_DECLINED, clean_auths
 from cardgauge.cards.crossref import ACCOUNT, TOKEN
-from cardgauge.functions.expressions import named, sums
+from cardgauge.functions.expressions import aliased, named, sums
 from cardgauge.functions.money import cents, from_cents
 from cardgauge.operators.joins import lookup
 
@@ -17,7 +17,7 @@ LAST_AUTH = "last_auth_ts"
 def first_sightings(raw: DataFrame, columns: Sequence[str], where: str) -> DataFrame:
     """The ``columns`` of each authorisation that meets ``where``, the first time it is seen.
 
-    No row is too late to be a repeat, so the state keeps every 32-byte auth_id and nothing else.
+    No row is too late to be a repeat, so the state keeps every 16-byte auth_id and nothing else.
     """
     return clean_auths(raw).where(where).select("auth_id", *columns).dropDuplicates(["auth_id"]).drop("auth_id")
 
@@ -63,4 +63,4 @@ def updated_accounts(current: DataFrame, additions: DataFrame) -> DataFrame:
 
 def with_totals(moments: DataFrame) -> DataFrame:
     kept = {LAST_AUTH: LAST_AUTH, "moments": f"struct({', '.join(lifetime.MOMENTS)})"}
-    return moments.select(ACCOUNT, *named(lifetime.TOTALS | kept))
+    return moments.selectExpr(ACCOUNT, *aliased(lifetime.TOTALS | kept))

@@ -8,7 +8,7 @@ from cardgauge.functions.text import DATE_PATTERN, TIME_PATTERN, matches
 from cardgauge.sources.schemas import as_ddl
 
 # The fields of a message, all read as text.
-LANDED_FIELDS = ("tran_id", "auth_decline_rsn_cd", "auth_decision_response", "transaction_date", "status", "engine_status")
+LANDED_FIELDS = "tran_id auth_decline_rsn_cd auth_decision_response transaction_date status engine_status".split()
 MESSAGE_FIELDS = ("eventName", "eventTimestamp", "requestMetadata", *LANDED_FIELDS)
 
 HOUR_KEY = ("hour_start", "auth_decision_response", "auth_decline_rsn_cd")

@@ -39,7 +39,8 @@ class KeyedTable:
         return self._newest(versions) if len(self._live_batches(before_batch)) > 1 else versions.drop("batch")
 
     def _batches(self) -> list[int]:
-        return sorted(int(path.split("/")[-2].removeprefix("batch=")) for path in self.folder.glob(f"batch=*/{COMPLETE}"))
+        markers = self.folder.glob(f"batch=*/{COMPLETE}")
+        return sorted(int(path.split("/")[-2].removeprefix("batch=")) for path in markers)
 
     def _live_batches(self, before: int | None) -> list[int]:
         batches = [batch for batch in self._batches() if before is None or batch < before]
@@ -54,5 +55,8 @@ class KeyedTable:
         return spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*paths)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        row = F.struct(*(column for column in versions.columns if column != "batch"))
-        return versions.groupBy(*self.key).agg(F.max_by(row, "batch").alias("row")).select("row.*")
+        """Each key's last version. Keys pass straight through, so a filter on them reaches the files."""
+        columns = [column for column in versions.columns if column != "batch"]
+        values = F.struct(*(column for column in columns if column not in self.key))
+        newest = versions.groupBy(*self.key).agg(F.max_by(values, "batch").alias("newest"))
+        return newest.select(*(column if column in self.key else f"newest.{column}" for column in columns))

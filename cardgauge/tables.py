@@ -9,6 +9,7 @@ GIBBERISH_SCORES = "merchant_gibberish"
 TOKEN_VAULT = "token_vault"
 
 # One partition per run day.
+AUTH_LEDGER = "auth_ledger"
 CLAIM_CASES = "claim_cases"
 CLAIM_CHARGES = "claim_transactions"
 CUSTOMER_LOSSES = "customer_losses"
@@ -29,6 +30,19 @@ CLAIM_PROPENSITY = "claim_propensity"
 AUTH_FRAUD_SCORES = "auth_fraud_scores"
 RECONCILIATION_SUMMARY = "reconciliation_summary"
 
+# Reports, also with one partition per run day.
+AUTH_FEED_AUDIT = "auth_feed_audit"
+KEY_INTEGRITY = "key_integrity_audit"
+SAME_DAY_CLAIMS = "customer_same_day_claims"
+MATCHED_CHARGES = "claim_auth_match"
+COMMON_POINTS = "common_point_of_purchase"
+TAKEOVERS = "takeover_sequences"
+LINKED_GROUPS = "linked_account_groups"
+THRESHOLD_SWEEP = "gibberish_threshold_sweep"
+DISTINCT_CARDS = "merchant_distinct_cards"
+AMOUNT_PERCENTILES = "mcc_amount_percentiles"
+SCORE_BACKTEST = "rule_score_backtest"
+
 # One partition per load day.
 LANDED_AUTHS = "landed_auths"
 

@@ -1,6 +1,7 @@
-"""Comparing a Spark result with what DuckDB makes of its SQL definition."""
+"""Comparing Spark results with expected rows, and with what DuckDB makes of a SQL definition."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -25,6 +26,16 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in frame.collect()]
 
 
+def bag(frame: DataFrame, *columns: str) -> Counter:
+    """How often each tuple of ``columns``, by default all of them, occurs in ``frame``."""
+    return Counter(tuple(row) for row in frame.select(*columns or "*").collect())
+
+
+def assert_has(row: dict, **expected: object) -> None:
+    """``row`` has the ``expected`` values, whatever its other columns hold."""
+    assert_same_rows([{name: row[name] for name in expected}], [expected])
+
+
 def keyed(frame: DataFrame, key: str) -> dict[object, dict]:
     """The rows of ``frame`` by ``key``, which must be unique."""
     rows = rows_of(frame)
