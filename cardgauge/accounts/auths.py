@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cardgauge.accounts.family import Family
 from cardgauge.auths.feed import AuthSource
 from cardgauge.cards.crossref import ACCOUNT, TOKEN
-from cardgauge.functions.expressions import age_on
+from cardgauge.functions.expressions import age_on, day_literal
 from cardgauge.functions.money import cents
 from cardgauge.merchants.gibberish import flagged_names
 from cardgauge.operators.joins import lookup, union_all
+from cardgauge.run_days import days_before
 
 
 def assign_to_accounts(auths: DataFrame, live_tokens: DataFrame, run_day: date) -> DataFrame:
@@ -30,18 +31,18 @@ def columns_read_by(families: Sequence[Family]) -> list[str]:
     return [TOKEN, "tran_date", "tran_amount", *(column for family in families for column in family.reads)]
 
 
-def recent_auths(feed: AuthSource, live_tokens: DataFrame, run_day: date, families: Sequence[Family]) -> DataFrame:
-    """The rows and columns that ``families`` need, assigned to accounts.
+def recent_auths(feed: AuthSource, run_day: date, families: Sequence[Family]) -> DataFrame:
+    """The rows and columns that ``families`` need, with amounts in cents.
 
     Older and undated authorisations matter only in that their account gets a row. They are
     therefore never shuffled: one empty row per token, which is in no window, stands in for them.
     """
-    horizon = max(family.horizon for family in families)
+    oldest = days_before(run_day, max(family.horizon for family in families))
     recent = feed.authorisations(
-        columns_read_by(families), where=f"{age_on(run_day, 'tran_date')} <= {horizon}", loaded_before=run_day
+        columns_read_by(families), where=f"tran_date >= {day_literal(oldest)}", loaded_before=run_day
     )
     ever_used = feed.copies(loaded_before=run_day).select(TOKEN).distinct()
-    return with_cents(assign_to_accounts(union_all([recent, ever_used]), live_tokens, run_day))
+    return with_cents(union_all([recent, ever_used])).drop("tran_amount")
 
 
 def mark_watched(auths: DataFrame, merchant_name: str) -> DataFrame:

@@ -260,12 +260,12 @@ def account_daily_load(spark: SparkSession, data_dir: str, run_day: date = RUN_D
 
 def window_attributes(run: Run, *families: Family) -> DataFrame:
     """The attributes of ``families`` for every live account that has ever had an authorisation."""
-    auths = recent_auths(AuthFeed.of(run), _live_tokens(run), run.day, families)
+    auths = recent_auths(AuthFeed.of(run), run.day, families)
     if activity.WATCHED_MERCHANT in families:
         auths = mark_watched(auths, run.config.needed("watched_merchant"))
     if activity.GIBBERISH_ACTIVITY in families:
         auths = mark_gibberish(auths, stored_gibberish_scores(run))
-    return compute_families(auths, families)
+    return compute_families(assign_to_accounts(auths, _live_tokens(run), run.day), families)
 
 
 def rule_scores(run: Run) -> DataFrame:

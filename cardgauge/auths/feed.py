@@ -95,16 +95,20 @@ class AuthFeed:
         This is the largest shuffle of a job, so callers name the ``columns`` they need, and ``where``
         is applied before it. Earlier loads are read only to recognise what was resent.
         """
-        bounded = loaded_from is not None and self.resend_horizon_days is not None
-        read_from = days_before(loaded_from, self.resend_horizon_days) if bounded else None
         kept = list(dict.fromkeys(columns))
-        once_each = _first_loads(loaded_between(self.raw, read_from, loaded_before), kept, where)
-        return loaded_between(once_each, loaded_from, None).selectExpr(*kept, "as_of_date")
+        loaded = loaded_between(self.raw, self.resends_reach(loaded_from), loaded_before)
+        return loaded_between(_first_loads(loaded, kept, where), loaded_from, None).selectExpr(*kept, "as_of_date")
 
     def copies(self, loaded_before: date | None = None) -> DataFrame:
         """The cleaned rows under their own load day, with resent copies left in. Nothing is shuffled."""
         return clean_auths(loaded_between(self.raw, None, loaded_before))
 
+    def resends_reach(self, loaded_from: date | None) -> date | None:
+        """The earliest load day that rows loaded from ``loaded_from`` on can repeat, if there is one."""
+        if loaded_from is None or self.resend_horizon_days is None:
+            return None
+        return days_before(loaded_from, self.resend_horizon_days)
+
 
 def clean_auths(raw: DataFrame) -> DataFrame:
     """Clean, date and classify each raw row, and give it the ``auth_id`` that its resent copies share.

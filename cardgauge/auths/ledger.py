@@ -37,8 +37,8 @@ class AuthLedger:
         """Whether all loads before ``run_day`` have been entered."""
         return any(day >= run_day for day in self.table.days())
 
-    def extend(self, raw: DataFrame, run_day: date) -> int:
-        """Enter what ``raw`` loaded before ``run_day`` and is not in an earlier partition; return how many.
+    def extend(self, feed: AuthFeed, run_day: date) -> int:
+        """Enter what ``feed`` loaded before ``run_day`` and is not in an earlier partition; return how many.
 
         A rerun replaces the run day's partition. A skipped run day was entered with the next one.
         """
@@ -46,11 +46,11 @@ class AuthLedger:
         if run_day not in days and self.covers(run_day):
             return 0
         since = max((day for day in days if day < run_day), default=None)
-        loaded = loaded_between(raw, since, run_day)
+        loaded = loaded_between(feed.raw, since, run_day)
         auths = identified_auths(loaded)
         if since:
-            entered = _dated_like(self.table.read_range(last=since), clean_auths(loaded))
-            auths = auths.join(entered.select("auth_id"), "auth_id", "anti")
+            entered = self.table.read_range(feed.resends_reach(since) or date.min, since)
+            auths = auths.join(_dated_like(entered, clean_auths(loaded)).select("auth_id"), "auth_id", "anti")
         entries = auths.withColumnRenamed("as_of_date", "loaded_on").sortWithinPartitions("tran_date")
         return self.table.write(entries, run_day)
 

@@ -69,7 +69,7 @@ def upsert_token_vault(run: Run) -> int:
     stored = vault.read() if vault.is_stored() else delivered.limit(0)
     issued = issue_tokens(known_card_numbers(run), stored.unionByName(delivered), secret)
     additions = lookup(delivered, stored, [CARD, TOKEN], "anti").unionByName(issued)
-    return vault.write(additions, "append" if vault.is_stored() else "overwrite")
+    return vault.write(additions, "append")
 
 
 def import_snapshots(run: Run) -> int:

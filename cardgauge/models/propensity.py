@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from cardgauge.accounts import activity
-from cardgauge.accounts.auths import recent_auths
+from cardgauge.accounts.auths import assign_to_accounts, recent_auths
 from cardgauge.accounts.family import compute_families
 from cardgauge.accounts.score import SCORES
 from cardgauge.auths.feed import AuthSource
@@ -65,6 +65,6 @@ def backtest(scores: DataFrame, cases: DataFrame, scored_on: date) -> DataFrame:
 
 def _features(feed: AuthSource, live_tokens: DataFrame, cases: DataFrame, day: date) -> DataFrame:
     families = (activity.VELOCITY, activity.VERIFICATION_FAILURES)
-    attributes = compute_families(recent_auths(feed, live_tokens, day, families), families)
+    attributes = compute_families(assign_to_accounts(recent_auths(feed, day, families), live_tokens, day), families)
     known = join_one_to_one(attributes, [claim_totals(reported(cases, day))], ACCOUNT)
     return known.selectExpr(ACCOUNT, *aliased({feature: f"log1p(coalesce({feature}, 0))" for feature in FEATURES}))

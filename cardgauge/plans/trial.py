@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from cardgauge.config import Config, Database
+from cardgauge.config import Config, Database, require
 from cardgauge.plans.run import Run
 from cardgauge.sources.scratch import scratch_folder
 
@@ -35,6 +35,8 @@ def trial_name() -> str:
     return f"trial_{uuid4().hex}"
 
 
-def embedded_database() -> Database:
-    """A new in-memory database inside Spark's own process, so usable in local mode only."""
+def embedded_database(spark: SparkSession) -> Database:
+    """A new in-memory database that only Spark's own process sees, so usable in local mode only."""
+    in_one_process = spark.sparkContext.master.partition("[")[0] == "local"
+    require(in_one_process, "executors cannot reach an embedded database; configure one that they can")
     return Database(f"jdbc:derby:memory:{trial_name()};create=true")

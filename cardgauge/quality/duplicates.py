@@ -17,11 +17,12 @@ def duplicate_values(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     keys = [quoted(column) for column in key]
     repeated = table.groupBy(*keys).agg(F.expr("count(*) AS dup_count")).where("dup_count > 1")
-    others = [F.col(quoted(column)).cast("string").alias(column) for column in table.columns if column not in key]
-    # The extra, always empty column lets a table that has nothing but its key be unpivoted too.
+    others = [column for column in table.columns if column not in key]
+    texts = F.expr(f"array({', '.join(f'string({quoted(column)})' for column in others)})")
+    cells = F.arrays_zip(F.lit(others).cast("array<string>"), texts.cast("array<string>"))
     values = (
         null_safe_join(table, repeated, key, "semi")
-        .unpivot(keys, [*others, F.lit(None).cast("string").alias("_nothing")], "column_name", "value")
+        .select(*keys, F.inline(cells).alias("column_name", "value"))
         .dropna(subset="value")
         .distinct()
     )

@@ -8,23 +8,33 @@ from pyspark.sql import functions as F
 
 from cardgauge.functions.expressions import aliased, named, quoted
 from cardgauge.operators.joins import lookup, null_safe_join, union_all
+from cardgauge.sources.scratch import stage
 
 # A key with more differing pairs than this is cut into blocks that separate tasks write out.
 PAIRS_PER_BLOCK = 250_000
 
+_SIDES = ("qa", "dev")
+
 
 class Comparison:
-    """The two sides reduced to their distinct rows over ``key`` and ``columns``, each with its count per side."""
+    """The two sides reduced to their distinct rows over ``key`` and ``columns``, each with its count per side.
+
+    The compared columns travel as one struct, so a table with hundreds of them has as small a plan as any.
+    """
 
     def __init__(self, qa: DataFrame, dev: DataFrame, key: Sequence[str], columns: Sequence[str]):
         self.key, self.columns = list(key), list(columns)
         self._key = [quoted(column) for column in key]
-        self._compared = [quoted(column) for column in columns]
         self._has_key = " AND ".join(f"{column} IS NOT NULL" for column in self._key)
-        both = [_comparable(side, other, [*key, *columns]) for side, other in ((qa, dev), (dev, qa))]
-        stacked = both[0].selectExpr("*", "true AS _is_qa").unionByName(both[1].selectExpr("*", "false AS _is_qa"))
-        self._versions = stacked.groupBy(*self._key, *self._compared).agg(
-            *named({"_qa_rows": "count_if(_is_qa)", "_dev_rows": "count_if(NOT _is_qa)"})
+        self._is_matched = f"{self._has_key} AND _qa_versions > 0 AND _dev_versions > 0"
+        # The constant field keeps the struct storable when only keys are compared.
+        row = f"struct({', '.join(['true AS _present', *map(quoted, columns)])}) AS _row"
+        stacked = union_all(
+            _comparable(side, other, [*key, *columns]).selectExpr(*self._key, row, f"'{name}' AS _side")
+            for name, side, other in (("qa", qa, dev), ("dev", dev, qa))
+        )
+        self._versions = stacked.groupBy(*self._key, "_row").agg(
+            *named({f"_{side}_rows": f"count_if(_side = '{side}')" for side in _SIDES})
         )
 
     def statistics(self) -> DataFrame:
@@ -32,7 +42,7 @@ class Comparison:
 
         Differences are counted from the sizes of each key's sides, without forming a single pair.
         """
-        differences = f"if({self._is_matched()}, _qa_versions * _dev_versions - _shared, _qa_versions + _dev_versions)"
+        differences = f"if({self._is_matched}, _qa_versions * _dev_versions - _shared, _qa_versions + _dev_versions)"
         totals = {
             "qa_count": "coalesce(sum(_qa_total), 0)",
             "dev_count": "coalesce(sum(_dev_total), 0)",
@@ -48,42 +58,42 @@ class Comparison:
         on both sides, its pairs grow with the product. Unless ``pair_ambiguous``, the rows of such a
         key are listed once each instead, as ``ambiguous_qa`` and ``ambiguous_dev``.
         """
+        versions = stage(self._of_differing_keys(pair_ambiguous))
+        unpaired = versions.where("_kind != 'paired'").selectExpr(
+            *self._key,
+            "concat(_kind, '_', _side) AS diff_type",
+            *(f"if(_side = '{side}', _row, NULL) AS _{side}" for side in _SIDES),
+        )
+        shown = {f"{side}_{column}": f"_{side}.{quoted(column)}" for column in self.columns for side in _SIDES}
+        return self._changed(versions).unionByName(unpaired).selectExpr(*self._key, "diff_type", *aliased(shown))
+
+    def _of_differing_keys(self, pair_ambiguous: bool) -> DataFrame:
+        """Each side's distinct rows, except for keys whose only row is on both, and what to do with them."""
         pairable = "true" if pair_ambiguous else "least(_qa_versions, _dev_versions) = 1"
         differing_keys = (
             self._per_key()
             .where(f"NOT ({self._has_key} AND _shared = 1 AND _qa_versions = 1 AND _dev_versions = 1)")
             .selectExpr(
                 *self._key,
-                f"if({self._is_matched()}, if({pairable}, 'paired', 'ambiguous'), 'only') AS _kind",
+                f"if({self._is_matched}, if({pairable}, 'paired', 'ambiguous'), 'only') AS _kind",
                 f"least(_qa_versions, _qa_versions * _dev_versions DIV {PAIRS_PER_BLOCK} + 1) AS _blocks",
             )
         )
-        versions = null_safe_join(self._versions, differing_keys, self.key)
-        qa, dev = (self._side(versions, side) for side in ("qa", "dev"))
-        unpaired = [
-            rows.where("_kind != 'paired'").selectExpr("*", f"concat(_kind, '_{side}') AS diff_type")
-            for side, rows in (("qa", qa), ("dev", dev))
-        ]
-        shown = [quoted(f"{side}_{column}") for column in self.columns for side in ("qa", "dev")]
-        return union_all([self._changed(qa, dev), *unpaired]).selectExpr(*self._key, "diff_type", *shown)
-
-    def _changed(self, qa: DataFrame, dev: DataFrame) -> DataFrame:
-        qa_values, dev_values = ([quoted(f"{side}_{column}") for column in self.columns] for side in ("qa", "dev"))
-        qa_blocks = qa.where("_kind = 'paired'").selectExpr(
-            *self._key, *qa_values, f"pmod(xxhash64({', '.join([*self._key, *qa_values])}), _blocks) AS _block"
-        )
-        dev_blocks = dev.where("_kind = 'paired'").selectExpr(
-            *self._key, *dev_values, "explode(sequence(0, _blocks - 1)) AS _block"
+        return (
+            null_safe_join(self._versions, differing_keys, self.key)
+            .selectExpr("*", "stack(2, 'qa', _qa_rows, 'dev', _dev_rows) AS (_side, _rows)")
+            .where("_rows > 0")
+            .selectExpr(*self._key, "_side", "_row", "_kind", "_blocks")
         )
+
+    def _changed(self, versions: DataFrame) -> DataFrame:
+        qa, dev = (versions.where(f"_kind = 'paired' AND _side = '{side}'") for side in _SIDES)
+        qa_blocks = qa.selectExpr(*self._key, "_row AS _qa", "pmod(xxhash64(_row), _blocks) AS _block")
+        dev_blocks = dev.selectExpr(*self._key, "_row AS _dev", "explode(sequence(0, _blocks - 1)) AS _block")
         # The partition count is explicit because Spark would merge the blocks by their small input size.
-        tasks = int(qa.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         pairs = qa_blocks.repartition(tasks, *self._key, "_block").join(dev_blocks, [*self.key, "_block"])
-        equal = " AND ".join(["true", *(f"{old} <=> {new}" for old, new in zip(qa_values, dev_values, strict=True))])
-        return pairs.where(f"NOT ({equal})").selectExpr("*", "'changed' AS diff_type")
-
-    def _side(self, versions: DataFrame, side: str) -> DataFrame:
-        values = {f"{side}_{column}": quoted(column) for column in self.columns}
-        return versions.where(f"_{side}_rows > 0").selectExpr(*self._key, "_kind", "_blocks", *aliased(values))
+        return pairs.where("_qa != _dev").selectExpr(*self._key, "'changed' AS diff_type", "_qa", "_dev")
 
     def _per_key(self) -> DataFrame:
         sizes = {
@@ -95,9 +105,6 @@ class Comparison:
         }
         return self._versions.groupBy(*self._key).agg(*named(sizes))
 
-    def _is_matched(self) -> str:
-        return f"{self._has_key} AND _qa_versions > 0 AND _dev_versions > 0"
-
 
 def column_changes(
     table: DataFrame, version: str, versions: Sequence[str], key: Sequence[str], columns: Sequence[str]

@@ -60,7 +60,7 @@ def flagged_cards_publish_encrypted(
 
 
 def _serving_run(spark: SparkSession, data_dir: str, run_day: date, database: Database | None) -> Run:
-    databases = dict.fromkeys(("tokenized", "encrypted"), database or embedded_database())
+    databases = dict.fromkeys(("tokenized", "encrypted"), database or embedded_database(spark))
     return trial_run(spark, data_dir, run_day, databases=databases)
 
 

@@ -1,6 +1,5 @@
 """Working space in the cluster's shared checkpoint folder."""
 
-import re
 import tempfile
 from uuid import uuid4
 
@@ -49,9 +48,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    require(
-        re.fullmatch(r"local(\[.*\])?", context.master),
-        "set spark.checkpoint.dir to a folder that all executors share",
-    )
+    on_one_machine = context.master.startswith("local")
+    require(on_one_machine, "set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cardgauge-"))
     return context.getCheckpointDir()

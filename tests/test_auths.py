@@ -35,10 +35,11 @@ def test_resend_horizon_still_recognises_copies_within_it(spark):
     assert bag(AuthFeed(rows, 10).authorisations(["tran_amount"], loaded_from=ago(1))) == {(2, ago(1)): 1}
 
 
-def test_ledger_built_day_by_day_equals_cleaning_the_whole_feed(make_run):
+@pytest.mark.parametrize("horizon", [None, 119])
+def test_ledger_built_day_by_day_equals_cleaning_the_whole_feed(make_run, horizon):
     firsts = [auth(age, age) for age in (120, 6, 5, 4, 3, 2, 1, 0)] + [auth(6, date_mm="13")]
     resent = [row | {"as_of_date": ago(1)} for row in firsts if row["as_of_date"] < ago(1)]
-    run = make_run({"card_auths": [*firsts, *resent, auth(120, 7, as_of_date=ago(1))]})
+    run = make_run({"card_auths": [*firsts, *resent, auth(120, 7, as_of_date=ago(1))]}, resend_horizon_days=horizon)
     ledger = AuthLedger.of(run)
     assert isinstance(known_auths(run), AuthFeed)
 

@@ -63,8 +63,8 @@ def test_vault_keeps_its_pairs_avoids_taken_tokens_and_a_rerun_adds_nothing(spar
     assert all((number, row["card_token"]) in vault for number, row in shown.items())
 
 
-def test_snapshot_import_keeps_every_row_but_no_clear_number(make_run):
-    source = embedded_database()
+def test_snapshot_import_keeps_every_row_but_no_clear_number(spark, make_run):
+    source = embedded_database(spark)
     run = make_run(
         {"card_identities": [holder(" C1"), holder(), holder("unknown", None)], "card_tokens": [vault_pair()] * 2},
         databases={"source": source},

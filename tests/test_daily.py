@@ -6,13 +6,15 @@ import pytest
 
 from cardgauge import ConfigError, MissingInputError, Run, tables
 from cardgauge.accounts import jobs as accounts
+from cardgauge.cards.crossref import ACCOUNT
 from cardgauge.cli import JOBS
-from cardgauge.config import Source
+from cardgauge.config import Source, TablePair
 from cardgauge.definitions import definition
 from cardgauge.plans.daily import STEPS, Journal, StepFailedError, run_daily, stored_row_counts
 from cardgauge.plans.trial import trial_name, trial_run
+from cardgauge.quality.jobs import findings
 from tests.building import ago
-from tests.comparing import assert_same_rows, bag, rows_of, run_sql
+from tests.comparing import assert_same_rows, bag, keyed, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +99,16 @@ def test_first_and_daily_loads_write_the_same_wide_table(run):
     assert widths == [227, 287, 390]
 
 
+def test_two_days_of_the_wide_table_can_be_reconciled(run):
+    wide = Source(table=f"{run.config.catalog_database}.{tables.ACCOUNTS}")
+    pair = TablePair("accounts", wide, wide, [ACCOUNT], None, {"as_of_date": ago(1)}, {"as_of_date": run.day})
+    JOBS["table_reconciliation"](Run(run.spark, replace(run.config, table_pairs=[pair]), run.day))
+    monday, tuesday = (keyed(run.on(day).stored(tables.ACCOUNTS), ACCOUNT) for day in (ago(1), run.day))
+    changed = {(account, "changed"): 1 for account in monday if monday[account] != tuesday[account]}
+    assert bag(findings(run, pair, "values").read(), ACCOUNT, "diff_type") == changed
+    assert bag(findings(run, pair, "statistics").read()) == {(len(monday), len(tuesday), 0, 0, len(changed)): 1}
+
+
 def test_assembly_fails_without_the_days_partitions(run):
     with pytest.raises(MissingInputError):
         accounts.load_daily_accounts(run.on(ago(-1)))

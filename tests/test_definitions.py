@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -23,11 +24,25 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_definition(spark, odd_dir, name):
-    expected = run_sql(definition(name), odd_dir)
-    assert expected, "the feeds give this query nothing to show"
-    assert_same_rows(rows_of(QUERIES[name](spark, odd_dir)), expected)
+@pytest.fixture(scope="class")
+def answers(request, spark, odd_dir):
+    """The selected queries' rows and expected rows. Small queries leave cores idle, so several run at once."""
+
+    def answer(name: str) -> tuple[list[dict], list[dict]]:
+        return rows_of(QUERIES[name](spark, odd_dir)), run_sql(definition(name), odd_dir)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "answers" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(answer, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheUsualRunDay:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_equals_its_definition(self, answers, name):
+        found, expected = answers[name].result()
+        assert expected, "the feeds give this query nothing to show"
+        assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("name", ["account_auth_velocity", "latest_statement_load", "bin6_auth_velocity"])

@@ -8,6 +8,7 @@ import pytest
 from cardgauge import ConfigError, tables
 from cardgauge.config import Source, TablePair
 from cardgauge.quality import jobs, value_diff
+from cardgauge.quality.duplicates import duplicate_keys
 from cardgauge.quality.schema_diff import columns_of, read_description, schema_differences
 from cardgauge.quality.value_diff import Comparison
 from tests.building import frame
@@ -66,6 +67,12 @@ def test_findings_are_stored_and_summarised(spark, make_run, tmp_path):
         jobs.Reconciliation(run, TablePair("wrong", qa, dev, ["id"], ["gone"]))
 
 
+def test_tables_with_nothing_but_a_key_can_be_reconciled(spark):
+    qa, dev = frame(spark, "id int", [[1], [2]]), frame(spark, "id int", [[2], [2]])
+    assert bag(Comparison(qa, dev, ["id"], []).differences()) == {(1, "only_qa"): 1}
+    assert bag(duplicate_keys(dev, ["id"])) == {(2, None, 2, None): 1}
+
+
 def test_key_with_many_rows_on_both_sides_can_be_listed_without_pairs(spark):
     qa, dev = (spark.range(first, first + 1000).selectExpr("0 AS key", "id") for first in (0, 500))
     comparison = Comparison(qa, dev, ["key"], ["id"])

@@ -116,7 +116,7 @@ def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
 
 @pytest.mark.parametrize("keys", [[], [None, None], [5, 5], [None, *range(-50, 51), 0, 10, 50]])
 def test_database_ranges_neither_lose_nor_double_rows(spark, keys):
-    database = embedded_database()
+    database = embedded_database(spark)
     assert replace_rows(frame(spark, "id bigint", [[key] for key in keys]), database, "numbers") == len(keys)
     rows = read_database_table(spark, database, "numbers", "id")
     assert bag(rows, "id") == Counter((key,) for key in keys)
@@ -124,7 +124,7 @@ def test_database_ranges_neither_lose_nor_double_rows(spark, keys):
 
 
 def test_replacing_rows_keeps_the_definition_and_survives_a_failed_computation(spark):
-    database = embedded_database()
+    database = embedded_database(spark)
     created = spark.range(5).selectExpr("id", "current_timestamp() AS load_ts", "nullif(id, 0) AS added_by_hand")
     created.write.jdbc(database.url, "numbers")
     replace_rows(spark.range(2), database, "numbers")
