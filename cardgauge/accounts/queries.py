@@ -246,7 +246,7 @@ def account_first_load(spark: SparkSession, data_dir: str, run_day: date = RUN_D
     """An overview of the first wide account rows, assembled from full history."""
     run = trial_run(spark, data_dir, run_day, catalog_database=trial_name())
     _store_precursors(run)
-    side_by_side(jobs.load_history, load_customer_losses, load_bin6_velocity)(run)
+    side_by_side(jobs.load_history, load_customer_losses)(run)
     jobs.load_first_accounts(run)
     return _overview(run, tables.ACCOUNTS, _ACCOUNT_OVERVIEW)
 
@@ -278,13 +278,13 @@ def rule_scores(run: Run) -> DataFrame:
 
 def store_daily_accounts(run: Run) -> None:
     """Fill an empty warehouse with the day's wide account rows and everything they are made from."""
-    side_by_side(_store_auths, _store_precursors)(run)
+    _store_precursors(run)
     side_by_side(jobs.load_timeboxed, _seed_and_advance, load_customer_losses)(run)
     jobs.load_daily_accounts(run)
 
 
 _store_auths = in_order(load_auth_ledger, load_bin6_velocity)
-_store_precursors = side_by_side(store_cases, load_gibberish_scores, load_statements, load_applications)
+_store_precursors = side_by_side(_store_auths, store_cases, load_gibberish_scores, load_statements, load_applications)
 _seed_and_advance = in_order(on_previous_run_day(ACCOUNT_STATE.seed), ACCOUNT_STATE.advance)
 
 

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,15 @@ from cardgauge.sources.warehouse import DailyTable
 
 log = logging.getLogger(__name__)
 
+_SPANS = "_spans"
+
 
 @dataclass(frozen=True)
 class AuthLedger:
-    """A table whose partition for a run day holds what was first loaded since the partition before it."""
+    """A table whose partition for a run day holds what was first loaded since the partition before it.
+
+    No partition repeats an earlier one, so the span of each is noted, and reading fails if there is a gap.
+    """
 
     table: DailyTable
 
@@ -49,10 +55,12 @@ class AuthLedger:
         loaded = loaded_between(feed.raw, since, run_day)
         auths = identified_auths(loaded)
         if since:
-            entered = self.table.read_range(feed.resends_reach(since) or date.min, since)
+            entered = self._entries(feed.resends_reach(since), since)
             auths = auths.join(_dated_like(entered, clean_auths(loaded)).select("auth_id"), "auth_id", "anti")
         entries = auths.withColumnRenamed("as_of_date", "loaded_on").sortWithinPartitions("tran_date")
-        return self.table.write(entries, run_day)
+        entered_rows = self.table.write(entries, run_day)
+        (self.table.folder / f"{_SPANS}/{_span(since, run_day)}").write_text("")
+        return entered_rows
 
     def authorisations(
         self,
@@ -62,7 +70,7 @@ class AuthLedger:
         loaded_before: date | None = None,
     ) -> DataFrame:
         """One row per entered authorisation that meets ``where`` and was first loaded in the given days."""
-        entries = self.table.read(*self._partitions(loaded_from, loaded_before))
+        entries = self._entries(loaded_from, loaded_before)
         by_load_day = entries.drop(PARTITION).withColumnRenamed("loaded_on", "as_of_date")
         wanted = loaded_between(by_load_day, loaded_from, loaded_before).where(where)
         return wanted.selectExpr(*dict.fromkeys(columns), "as_of_date")
@@ -70,12 +78,18 @@ class AuthLedger:
     def copies(self, loaded_before: date | None = None) -> DataFrame:
         return self.authorisations(loaded_before=loaded_before)
 
-    def _partitions(self, loaded_from: date | None, loaded_before: date | None) -> list[date]:
+    def _entries(self, loaded_from: date | None, loaded_before: date | None) -> DataFrame:
+        """The partitions that hold the given load days."""
         days, needed = self.table.days(), loaded_before or self.table.latest_day()
         last = min((day for day in days if day >= needed), default=None)
         if last is None:
             raise MissingInputError(f"the authorisation ledger does not reach {needed}")
-        return [*(day for day in days if (loaded_from or date.min) < day < last), last]
+        wanted = [*(day for day in days if (loaded_from or date.min) < day < last), last]
+        noted = {path.rpartition("/")[2] for path in self.table.folder.glob(f"{_SPANS}/*")}
+        for since, day in pairwise([None, *days]):
+            if day in wanted and _span(since, day) not in noted:
+                raise MissingInputError(f"the authorisation ledger has a gap before {day}; load that run day again")
+        return self.table.read(*wanted)
 
 
 def known_auths(run: Run) -> AuthSource:
@@ -87,6 +101,10 @@ def known_auths(run: Run) -> AuthSource:
     return AuthFeed.of(run)
 
 
+def _span(since: date | None, run_day: date) -> str:
+    return f"{since or 'start'}_to_{run_day}"
+
+
 def _dated_like(entries: DataFrame, loaded: DataFrame) -> DataFrame:
     """The ``entries`` that share a date with a ``loaded`` row; copies of one authorisation always do.
 

@@ -76,5 +76,5 @@ def live_tokens(xref: DataFrame) -> DataFrame:
 def live_tokens_from_feeds(accounts: DataFrame, tokens: DataFrame) -> DataFrame:
     """``live_tokens`` without a cross-reference, for callers that have no use for customers."""
     cards = clean_strings(accounts)
-    live_cards = lookup(cards, live_accounts(cards), ACCOUNT, "semi")
+    live_cards = lookup(cards, live_accounts(cards), ACCOUNT, "semi").select(ACCOUNT, CARD).distinct()
     return account_tokens(lookup(live_cards, clean_strings(tokens).distinct(), CARD))

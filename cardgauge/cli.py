@@ -26,15 +26,11 @@ from cardgauge.streaming import jobs as streaming
 
 log = logging.getLogger("cardgauge")
 
-JOBS: dict[str, Job] = {
+DATED_JOBS: dict[str, Job] = {
     "daily_run": run_daily,
     "account_xref_load": cards.load_cross_reference,
     "latest_statement_load": cards.load_statements,
     "latest_application_load": cards.load_applications,
-    "dealer_reference_load": cards.load_dealer_reference,
-    "token_vault_upsert": cards.upsert_token_vault,
-    "database_snapshot_import": cards.import_snapshots,
-    "auth_landing": auths.land_auths,
     "auth_partition_reload": auths.reload_auths,
     "auth_ledger_load": auths.load_auth_ledger,
     "claim_case_load": claims.load_claim_cases,
@@ -73,15 +69,23 @@ JOBS: dict[str, Job] = {
     "mcc_amount_percentiles_approx": merchants.report_amount_percentiles,
     "auth_feed_audit": auths.report_feed_audit,
     "key_integrity_audit": quality.report_key_integrity,
+    "reconciliation_summary": quality.summarise_reconciliations,
+    "flagged_cards_publish_tokenized": serving.publish_tokenized_flags,
+    "flagged_cards_publish_encrypted": serving.publish_encrypted_flags,
+    "partition_retention_purge": purge_partitions,
+}
+
+# These need no run day, so they can also be started on a Sunday.
+UNDATED_JOBS: dict[str, Job] = {
+    "dealer_reference_load": cards.load_dealer_reference,
+    "token_vault_upsert": cards.upsert_token_vault,
+    "database_snapshot_import": cards.import_snapshots,
+    "auth_landing": auths.land_auths,
     "table_reconciliation": quality.reconcile_tables,
     "reconciliation_statistics": quality.store_statistics,
-    "reconciliation_summary": quality.summarise_reconciliations,
     "profile_publish_tokenized": serving.publish_tokenized_profiles,
     "profile_publish_encrypted": serving.publish_encrypted_profiles,
-    "flagged_cards_publish_tokenized": serving.publish_tokenized_flags,
-    "flagged_cards_publish_encrypted": serving.publish_encrypted_flags,
     "published_profile_diff": serving.diff_published_profiles,
-    "partition_retention_purge": purge_partitions,
     "decision_stream_ingest": streaming.ingest_decisions,
     "decision_stream_latest": streaming.track_latest_decisions,
     "decision_stream_hourly": streaming.track_hourly_decisions,
@@ -89,6 +93,8 @@ JOBS: dict[str, Job] = {
     "auth_stream_lifetime_totals": streaming.track_lifetime_totals,
 }
 
+JOBS = DATED_JOBS | UNDATED_JOBS
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Return 0 on success, 1 if the job failed, and 2 if it was refused for its arguments or settings."""
@@ -96,21 +102,28 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        config, run_day = load_config(options.config), parse_run_day(options.run_day)
-        JOBS[options.job](Run(build_session(f"cardgauge {options.job} {run_day}"), config, run_day))
+        config = load_config(options.config)
+        run_day = parse_run_day(options.run_day) if options.run_day or options.job in DATED_JOBS else None
+        spark = build_session(f"cardgauge {options.job}", settings=config.spark)
+        JOBS[options.job](Run(spark, config, run_day) if run_day else Run.undated(spark, config))
     except JobError as error:
         log.error("%s: %s", options.job, error)
         return 2 if isinstance(error, ConfigError) else 1
-    log.info("%s finished for %s", options.job, run_day)
+    log.info("%s finished", options.job)
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
-    summaries = "\n".join(f"  {name:32} {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
-        prog="cardgauge", epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter
+        prog="cardgauge",
+        epilog=f"jobs that need a run day:\n{_summaries(DATED_JOBS)}\n\nother jobs:\n{_summaries(UNDATED_JOBS)}",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")
     parser.add_argument("--config", required=True, help="a TOML file of settings")
-    parser.add_argument("--run-day", required=True, help="yyyy-MM-dd, any day but a Sunday")
+    parser.add_argument("--run-day", help="yyyy-MM-dd, any day but a Sunday")
     return parser
+
+
+def _summaries(jobs: dict[str, Job]) -> str:
+    return "\n".join(f"  {name:32} {job.__doc__.splitlines()[0]}" for name, job in jobs.items())

@@ -165,6 +165,7 @@ class Config:
     feeds: Mapping[str, Source] = field(default_factory=dict)
     catalog_database: str | None = None
     write_mode: str = "overwrite"
+    spark: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     history_start: date | None = None
     watched_merchant: str | None = None
@@ -186,6 +187,7 @@ class Config:
     def __post_init__(self) -> None:
         require(_is_text(self.warehouse), "warehouse must name a folder")
         require_choice("write_mode", self.write_mode, WRITE_MODES)
+        require(all(name.startswith("spark.") for name in self.spark), "Spark settings need their full, quoted names")
         require(self.history_start is None or type(self.history_start) is date, "history_start must be a date")
         require(
             type(self.gibberish_threshold) in (int, float) and self.gibberish_threshold > 0,

@@ -24,6 +24,7 @@ from cardgauge.operators.joins import lookup, union_all
 from cardgauge.sources.scratch import stage
 
 CONTEXT_DAYS = 30
+WEIGHT_PENALTY = 0.00005
 
 # Most fraud is reported within two weeks, so younger approvals have no reliable label yet.
 # The 30 days before those are held out, and everything older is trained on.
@@ -67,7 +68,8 @@ def score_approvals(
 ) -> DataFrame:
     """Every approval loaded before the run day with its ``fraud_probability``, label and ``period``."""
     examples = stage(labelled_examples(feed, xref, cases, charges, run_day))
-    probability = fit_probability(examples.where("period = 'training'"), list(FEATURES), "is_disputed", regParam=1e-4)
+    training = examples.where("period = 'training'")
+    probability = fit_probability(training, list(FEATURES), "is_disputed", WEIGHT_PENALTY, standardize=True)
     shown = (TOKEN, ACCOUNT, "merchant_id", "tran_date", "tran_ts", "tran_amount", "period", "is_disputed")
     return examples.select(*shown, probability.alias("fraud_probability"))
 

@@ -2,25 +2,59 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardgauge.errors import JobError
 from cardgauge.sources.scratch import stage
 
+_NEWTON_STEPS = 25
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str, **parameters: object) -> Column:
-    """Fit Spark's logistic regression, and return the probability of ``label`` in terms of ``features``.
 
-    Equal examples are merged into weighted ones, so each iteration reads fewer rows. If all labels
-    are equal the probability is that label, and without examples it is null.
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], label: str, penalty: float, standardize: bool = False
+) -> Column:
+    """The probability of ``label`` in terms of ``features``, by Spark's logistic regression.
+
+    The loss is the mean log loss plus ``penalty`` times the sum of the squared weights, which are
+    those of the standardised features if asked. Equal examples are merged into weighted ones, so each
+    iteration reads fewer rows. If all labels are equal the probability is that label, and without
+    examples it is null.
     """
     weighted = stage(examples.groupBy(*features, F.col(label).cast("double").alias("label")).count())
     least, greatest = weighted.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
         return F.lit(least).cast("double")
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
-    model = LogisticRegression(weightCol="count", family="binomial", **parameters).fit(vectors)
-    terms = (F.col(feature) * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    regression = LogisticRegression(weightCol="count", regParam=2 * penalty, standardization=standardize)
+    model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted))
+    terms, weights = ["1", *features], np.array([model.intercept, *model.coefficients])
+    if not standardize:
+        weights = _refined(weighted, terms, weights, penalty)
+    return F.expr(_probability(terms, weights))
+
+
+def _refined(weighted: DataFrame, terms: Sequence[str], weights: np.ndarray, penalty: float) -> np.ndarray:
+    """The exact minimum near ``weights``, so that scores do not depend on where Spark's solver stopped.
+
+    Each Newton step is one aggregation and doubles the number of correct digits.
+    """
+    stiffness = np.diag([0, *[2 * penalty] * (len(terms) - 1)])
+    slopes = [f"(p - label) * {term}" for term in terms]
+    curvatures = [f"p * (1 - p) * {first} * {second}" for first in terms for second in terms]
+    for _ in range(_NEWTON_STEPS):
+        predicted = weighted.selectExpr("*", f"{_probability(terms, weights)} AS p")
+        means = predicted.selectExpr(*(f"sum(count * {value}) / sum(count)" for value in slopes + curvatures)).first()
+        gradient, *hessian = np.reshape(means, (-1, len(terms)))
+        step = np.linalg.solve(hessian + stiffness, gradient + stiffness @ weights)
+        weights = weights - step
+        if np.abs(step).max() < 1e-6:
+            return weights
+    raise JobError("the logistic regression did not converge")
+
+
+def _probability(terms: Sequence[str], weights: np.ndarray) -> str:
+    margin = " + ".join(f"{term} * {weight!r}D" for term, weight in zip(terms, weights.tolist(), strict=True))
+    return f"1 / (1 + exp(-({margin})))"

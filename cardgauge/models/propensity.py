@@ -21,7 +21,6 @@ OUTCOME_DAYS = 30
 
 FEATURES = ("declined_cnt_30d", "inquiry_cnt_30d", "sale_per_day_30d", "cvv2_fail_cnt_30d", "non_tnf_claims")
 
-# The loss is the mean log loss plus this factor times the sum of the squared weights.
 WEIGHT_PENALTY = 0.005
 
 
@@ -31,9 +30,7 @@ def claim_propensity(feed: AuthSource, live_tokens: DataFrame, cases: DataFrame,
     examples = join_one_to_one(
         _features(feed, live_tokens, cases, training_day), [later_claims(cases, training_day)], ACCOUNT
     ).selectExpr("*", "later_cases IS NOT NULL AS claimed")
-    probability = fit_probability(
-        examples, FEATURES, "claimed", regParam=2 * WEIGHT_PENALTY, standardization=False, tol=1e-12, maxIter=500
-    )
+    probability = fit_probability(examples, FEATURES, "claimed", WEIGHT_PENALTY)
     return _features(feed, live_tokens, cases, run_day).select(ACCOUNT, probability.alias("claim_probability"))
 
 

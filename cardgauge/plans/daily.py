@@ -2,7 +2,6 @@
 
 import json
 import logging
-from dataclasses import replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -90,7 +89,7 @@ class Journal:
 def run_daily(run: Run) -> None:
     """Run the daily sequence, or the rest of it if the last attempt for this run day did not finish."""
     # Any step may have to be repeated, so every step has to replace what it wrote before.
-    run = Run(run.spark, replace(run.config, write_mode="overwrite"), run.day)
+    run = run.with_settings(write_mode="overwrite")
     for setting in ("watched_merchant", "history_start"):
         run.config.needed(setting)
     journal = Journal(run)

@@ -3,6 +3,7 @@
 import copy
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 
 from pyspark import inheritable_thread_target
@@ -19,21 +20,35 @@ from cardgauge.sources.warehouse import Warehouse
 class Run:
     """The context of one run day. Building it refuses a missing or invalid configuration or day."""
 
-    def __init__(self, spark: SparkSession, config: Config, run_day: date | str):
+    def __init__(self, spark: SparkSession, config: Config, run_day: date | str | None, *, dated: bool = True):
         require(isinstance(config, Config), "a run needs a Config")
         unknown = sorted(set(config.feeds) - set(FEEDS))
         require(not unknown, f"there are no feeds called {', '.join(unknown)}")
-        self.day = parse_run_day(run_day)
+        self._day = parse_run_day(run_day) if dated else None
         self.spark = spark
         self.config = config
         self.warehouse = Warehouse(spark, config.warehouse, config.catalog_database)
 
+    @classmethod
+    def undated(cls, spark: SparkSession, config: Config) -> "Run":
+        """The context of a job that is not tied to a run day, such as a stream."""
+        return cls(spark, config, None, dated=False)
+
+    @property
+    def day(self) -> date:
+        require(self._day, "this job needs a run day")
+        return self._day
+
     def on(self, run_day: date | str) -> "Run":
         """The same feeds and warehouse on another run day."""
         other = copy.copy(self)
-        other.day = parse_run_day(run_day)
+        other._day = parse_run_day(run_day)
         return other
 
+    def with_settings(self, **settings: object) -> "Run":
+        """The same run day with some settings changed."""
+        return Run(self.spark, replace(self.config, **settings), self._day, dated=self._day is not None)
+
     def feed(self, name: str, months: Sequence[str] | None = None) -> DataFrame:
         """A raw feed with its declared schema, from wherever it is configured to be."""
         return read_feed(self.spark, self.config.source(name), FEEDS[name], months)

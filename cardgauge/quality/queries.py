@@ -1,6 +1,5 @@
 """Data checks on a folder of feeds, with monthly statement files as the versions to compare."""
 
-from dataclasses import replace
 from datetime import date
 from itertools import pairwise
 
@@ -41,7 +40,7 @@ def reconciliation_summary(spark: SparkSession, data_dir: str, run_day: date = R
     """The pass-or-fail report for each month of statements against the next."""
     run = trial_run(spark, data_dir, run_day)
     steps = [(f"step_{number}", *months) for number, months in enumerate(pairwise(_months(run)), start=1)]
-    run = Run(spark, replace(run.config, table_pairs=[_statement_pair(data_dir, *step) for step in steps]), run.day)
+    run = run.with_settings(table_pairs=[_statement_pair(data_dir, *step) for step in steps])
     jobs.store_statistics(run)
     jobs.summarise_reconciliations(run)
     months = spark.createDataFrame(steps, "pair_name string, qa_month string, dev_month string")

@@ -1,7 +1,7 @@
 """Comparing the rows of two versions of a table. Values compare as stored, and null equals only null."""
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from cardgauge.functions.expressions import aliased, named, quoted
 from cardgauge.operators.joins import lookup, null_safe_join, union_all
 from cardgauge.sources.scratch import stage
 
-# A key with more differing pairs than this is cut into blocks that separate tasks write out.
-PAIRS_PER_BLOCK = 250_000
+# Each side of a repeated key is cut into blocks of about this many rows, so that many tasks share its pairs.
+ROWS_PER_BLOCK = 1000
 
 _SIDES = ("qa", "dev")
 
@@ -76,23 +76,29 @@ class Comparison:
             .selectExpr(
                 *self._key,
                 f"if({self._is_matched}, if({pairable}, 'paired', 'ambiguous'), 'only') AS _kind",
-                f"least(_qa_versions, _qa_versions * _dev_versions DIV {PAIRS_PER_BLOCK} + 1) AS _blocks",
+                *(f"_{side}_versions DIV {ROWS_PER_BLOCK} + 1 AS _{side}_blocks" for side in _SIDES),
             )
         )
         return (
             null_safe_join(self._versions, differing_keys, self.key)
             .selectExpr("*", "stack(2, 'qa', _qa_rows, 'dev', _dev_rows) AS (_side, _rows)")
             .where("_rows > 0")
-            .selectExpr(*self._key, "_side", "_row", "_kind", "_blocks")
+            .selectExpr(*self._key, "_side", "_row", "_kind", "_qa_blocks", "_dev_blocks")
         )
 
     def _changed(self, versions: DataFrame) -> DataFrame:
-        qa, dev = (versions.where(f"_kind = 'paired' AND _side = '{side}'") for side in _SIDES)
-        qa_blocks = qa.selectExpr(*self._key, "_row AS _qa", "pmod(xxhash64(_row), _blocks) AS _block")
-        dev_blocks = dev.selectExpr(*self._key, "_row AS _dev", "explode(sequence(0, _blocks - 1)) AS _block")
+        qa, dev = (
+            versions.where(f"_kind = 'paired' AND _side = '{side}'").selectExpr(
+                *self._key,
+                f"_row AS _{side}",
+                f"pmod(xxhash64(_row), _{side}_blocks) AS _{side}_block",
+                f"explode(sequence(0, _{other}_blocks - 1)) AS _{other}_block",
+            )
+            for side, other in permutations(_SIDES)
+        )
         # The partition count is explicit because Spark would merge the blocks by their small input size.
-        tasks = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pairs = qa_blocks.repartition(tasks, *self._key, "_block").join(dev_blocks, [*self.key, "_block"])
+        tasks, blocks = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["_qa_block", "_dev_block"]
+        pairs = qa.repartition(tasks, *self._key, *blocks).join(dev, [*self.key, *blocks])
         return pairs.where("_qa != _dev").selectExpr(*self._key, "'changed' AS diff_type", "_qa", "_dev")
 
     def _per_key(self) -> DataFrame:

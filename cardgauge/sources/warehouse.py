@@ -25,6 +25,10 @@ AUDIT_COLUMNS = (PARTITION, LOAD_TIME)
 COMPLETE = "_SUCCESS"
 
 
+def with_load_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(LOAD_TIME, F.current_timestamp())
+
+
 def mark_complete(folder: Location) -> None:
     marker = folder / COMPLETE
     if not marker.exists():
@@ -62,7 +66,7 @@ class SnapshotTable(_StoredTable):
         if not self._may_write(mode):
             return 0
         written = Observation()
-        stamped = rows.selectExpr("*", f"current_timestamp() AS {LOAD_TIME}")
+        stamped = with_load_time(rows)
         stamped.observe(written, F.expr("count(*) AS row_count")).write.save(self.folder.uri, self.format, mode)
         mark_complete(self.folder)
         self._written_schema = stamped.schema
@@ -97,7 +101,7 @@ class DailyTable(_StoredTable):
         if not self._may_write(mode):
             return 0
         written = Observation()
-        stamped = rows.selectExpr("*", f"current_timestamp() AS {LOAD_TIME}")
+        stamped = with_load_time(rows)
         summary = named({"row_count": "count(*)", "days": f"collect_set({PARTITION})"})
         stamped.observe(written, *summary).write.save(
             self.folder.uri, self.format, mode, partitionBy=PARTITION, partitionOverwriteMode="dynamic"
@@ -110,7 +114,9 @@ class DailyTable(_StoredTable):
             mark_complete(self._partition(day))
         self._written_schema = stamped.schema
         if self.catalog_entry:
-            self.catalog_entry.register(self.folder, self.format, stamped.schema, all_days)
+            # A catalog that does not know the table yet learns of the older partitions too.
+            unregistered = all_days if self.catalog_entry.exists() else self.days()
+            self.catalog_entry.register(self.folder, self.format, stamped.schema, unregistered)
         log.info("loaded %d rows into %d partitions of %s", row_count, len(all_days), self.folder.uri)
         return row_count
 

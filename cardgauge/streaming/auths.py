@@ -10,21 +10,22 @@ from cardgauge.cards.crossref import ACCOUNT, TOKEN
 from cardgauge.functions.expressions import aliased, named, sums
 from cardgauge.functions.money import cents, from_cents
 from cardgauge.operators.joins import lookup
+from cardgauge.operators.repeats import first_sightings
 
 LAST_AUTH = "last_auth_ts"
 
 
-def first_sightings(raw: DataFrame, columns: Sequence[str], where: str) -> DataFrame:
+def new_auths(raw: DataFrame, columns: Sequence[str], where: str) -> DataFrame:
     """The ``columns`` of each authorisation that meets ``where``, the first time it is seen.
 
     No row is too late to be a repeat, so the state keeps every 16-byte auth_id and nothing else.
     """
-    return clean_auths(raw).where(where).select("auth_id", *columns).dropDuplicates(["auth_id"]).drop("auth_id")
+    return first_sightings(clean_auths(raw).where(where).select("auth_id", *columns), ["auth_id"]).drop("auth_id")
 
 
 def merchant_daily_totals(raw: DataFrame) -> DataFrame:
     """Authorisations and declines, counted and summed per merchant and day of purchase."""
-    auths = first_sightings(
+    auths = new_auths(
         raw,
         ["merchant_id", "tran_date", "outcome", "tran_amount"],
         where=f"{IS_DECIDED} AND merchant_id IS NOT NULL AND tran_date IS NOT NULL",
@@ -40,7 +41,7 @@ def merchant_daily_totals(raw: DataFrame) -> DataFrame:
 
 def card_auths(raw: DataFrame) -> DataFrame:
     """What ``account_additions`` needs of each authorisation that has a token."""
-    return first_sightings(raw, [TOKEN, "tran_ts", *lifetime.TOTALS_READ], where=f"{TOKEN} IS NOT NULL")
+    return new_auths(raw, [TOKEN, "tran_ts", *lifetime.TOTALS_READ], where=f"{TOKEN} IS NOT NULL")
 
 
 def account_additions(auths: DataFrame, live_tokens: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardgauge.functions.expressions import named, sums
 from cardgauge.functions.text import DATE_PATTERN, TIME_PATTERN, matches
+from cardgauge.operators.repeats import first_sightings
 from cardgauge.sources.schemas import as_ddl
 
 # The fields of a message, all read as text.
@@ -65,5 +66,5 @@ def hourly_decisions(messages: DataFrame) -> DataFrame:
     )
     # Streams have no count of distinct values, but they can count the first sighting of each.
     every_message = timed.selectExpr(*HOUR_KEY, "1 AS message_cnt", "0 AS tran_cnt")
-    first_sightings = timed.dropDuplicates().selectExpr(*HOUR_KEY, "0 AS message_cnt", "1 AS tran_cnt")
-    return every_message.unionByName(first_sightings).groupBy(*HOUR_KEY).agg(*sums(["message_cnt", "tran_cnt"]))
+    first_messages = first_sightings(timed, timed.columns).selectExpr(*HOUR_KEY, "0 AS message_cnt", "1 AS tran_cnt")
+    return every_message.unionByName(first_messages).groupBy(*HOUR_KEY).agg(*sums(["message_cnt", "tran_cnt"]))

@@ -1,7 +1,5 @@
 """Streaming jobs. Each resumes from its checkpoint after a stop, and neither loses nor doubles input."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from cardgauge import tables
@@ -10,15 +8,27 @@ from cardgauge.plans.run import Run
 from cardgauge.sources.catalog import PARTITION
 from cardgauge.sources.schemas import as_ddl
 from cardgauge.sources.scratch import stage
-from cardgauge.sources.warehouse import LOAD_TIME
+from cardgauge.sources.warehouse import with_load_time
 from cardgauge.streaming import auths, decisions
 from cardgauge.streaming.runner import feed_stream, message_stream, output_folder, run_stream
 from cardgauge.streaming.upserts import KeyedTable
 
+_KEYS = {
+    tables.LATEST_DECISIONS: ("tran_id",),
+    tables.HOURLY_DECISIONS: decisions.HOUR_KEY,
+    tables.MERCHANT_DAILY_TOTALS: ("merchant_id", "tran_date"),
+    tables.RUNNING_LIFETIME_TOTALS: (ACCOUNT,),
+}
+
+
+def streamed_table(run: Run, name: str, like: DataFrame | None = None) -> KeyedTable:
+    """One of the tables that the streams keep current. Other applications can read it while its stream runs."""
+    return KeyedTable(output_folder(run, name), _KEYS[name], None if like is None else as_ddl(dict(like.dtypes)))
+
 
 def ingest_decisions(run: Run) -> None:
     """Append every decision message to Parquet folders by arrival day."""
-    rows = decisions.landed_decisions(message_stream(run)).selectExpr("*", f"current_timestamp() AS {LOAD_TIME}")
+    rows = with_load_time(decisions.landed_decisions(message_stream(run)))
     writer = rows.writeStream.format("parquet").partitionBy(PARTITION)
     run_stream(run, tables.DECISIONS, writer.option("path", output_folder(run, tables.DECISIONS).uri))
 
@@ -31,27 +41,26 @@ def read_decisions(run: Run) -> DataFrame:
 
 def track_latest_decisions(run: Run) -> KeyedTable:
     """Keep each transaction's current decision."""
-    return _keep_current(run, tables.LATEST_DECISIONS, ["tran_id"], decisions.latest_decisions(message_stream(run)))
+    return _keep_current(run, tables.LATEST_DECISIONS, decisions.latest_decisions(message_stream(run)))
 
 
 def track_hourly_decisions(run: Run) -> KeyedTable:
     """Keep the number of approvals and declines per hour and reason."""
-    hourly = decisions.hourly_decisions(message_stream(run))
-    return _keep_current(run, tables.HOURLY_DECISIONS, decisions.HOUR_KEY, hourly)
+    return _keep_current(run, tables.HOURLY_DECISIONS, decisions.hourly_decisions(message_stream(run)))
 
 
 def track_merchant_totals(run: Run) -> KeyedTable:
     """Keep each merchant's daily authorisation and decline totals."""
     totals = auths.merchant_daily_totals(feed_stream(run, "card_auths"))
-    return _keep_current(run, tables.MERCHANT_DAILY_TOTALS, ["merchant_id", "tran_date"], totals)
+    return _keep_current(run, tables.MERCHANT_DAILY_TOTALS, totals)
 
 
 def track_lifetime_totals(run: Run) -> KeyedTable:
     """Keep the lifetime totals of the accounts that are live when the stream starts."""
     tokens = stage(live_tokens_from_feeds(run.feed("card_accounts"), run.feed("card_tokens")))
     new_auths = auths.card_auths(feed_stream(run, "card_auths"))
-    schema = auths.with_totals(auths.account_additions(new_auths, tokens)).dtypes
-    table = KeyedTable(output_folder(run, tables.RUNNING_LIFETIME_TOTALS), [ACCOUNT], as_ddl(dict(schema)))
+    layout = auths.with_totals(auths.account_additions(new_auths, tokens))
+    table = streamed_table(run, tables.RUNNING_LIFETIME_TOTALS, like=layout)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         additions = auths.account_additions(batch, tokens).persist()
@@ -66,7 +75,7 @@ def track_lifetime_totals(run: Run) -> KeyedTable:
     return table
 
 
-def _keep_current(run: Run, name: str, key: Sequence[str], aggregate: DataFrame) -> KeyedTable:
-    table = KeyedTable(output_folder(run, name), key, as_ddl(dict(aggregate.dtypes)))
+def _keep_current(run: Run, name: str, aggregate: DataFrame) -> KeyedTable:
+    table = streamed_table(run, name, like=aggregate)
     run_stream(run, name, aggregate.writeStream.outputMode("update").foreachBatch(table.upsert))
     return table

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardgauge.errors import JobError
+from cardgauge.errors import JobError, MissingInputError
 from cardgauge.sources.files import Location
-from cardgauge.sources.warehouse import COMPLETE, mark_complete
+from cardgauge.sources.warehouse import COMPLETE, LOAD_TIME, mark_complete, with_load_time
 
 BATCHES_PER_SNAPSHOT = 16
 
@@ -18,9 +18,10 @@ class KeyedTable:
     A batch writes only the rows it changed, into a folder of its own, and reading takes each key's
     newest row. A batch that is replayed after a failure replaces its own folder, so nothing is
     applied twice. Every sixteenth batch writes all rows; folders before it are never read again.
+    With a ``schema``, the table can be read even before its first batch.
     """
 
-    def __init__(self, folder: Location, key: Sequence[str], schema: str):
+    def __init__(self, folder: Location, key: Sequence[str], schema: str | None = None):
         self.folder, self.key, self.schema = folder, list(key), schema
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
@@ -30,7 +31,7 @@ class KeyedTable:
         if batch and batch % BATCHES_PER_SNAPSHOT == 0:
             changed = self._newest(self._versions(batch).unionByName(changed.withColumn("batch", F.lit(batch))))
         target = self.folder / f"batch={batch}"
-        changed.write.parquet(target.uri, mode="overwrite")
+        with_load_time(changed).write.parquet(target.uri, mode="overwrite")
         mark_complete(target)
 
     def read(self, before_batch: int | None = None) -> DataFrame:
@@ -48,11 +49,12 @@ class KeyedTable:
         return [batch for batch in batches if batch >= snapshot]
 
     def _versions(self, before: int | None) -> DataFrame:
-        spark, schema = self.folder.spark, f"{self.schema}, batch bigint"
-        paths = [f"{self.folder.uri}/batch={batch}" for batch in self._live_batches(before)]
-        if not paths:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*paths)
+        spark, schema = self.folder.spark, self.schema and f"{self.schema}, batch bigint"
+        if paths := [f"{self.folder.uri}/batch={batch}" for batch in self._live_batches(before)]:
+            return spark.read.load(paths, "parquet", schema, basePath=self.folder.uri).drop(LOAD_TIME)
+        if not schema:
+            raise MissingInputError(f"no stream has written to {self.folder.uri}")
+        return spark.createDataFrame([], schema).limit(0)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         """Each key's last version. Keys pass straight through, so a filter on them reaches the files."""

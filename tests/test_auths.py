@@ -57,6 +57,18 @@ def test_ledger_built_day_by_day_equals_cleaning_the_whole_feed(make_run, horizo
         ledger.authorisations(loaded_before=ago(-1))
 
 
+def test_gap_in_the_ledger_is_noticed_and_closed_by_loading_the_next_day_again(make_run, monkeypatch):
+    run = make_run({"card_auths": [auth(9), auth(2), auth(1)]})
+    for age in (3, 1, 0):
+        jobs.load_auth_ledger(run.on(ago(age)))
+    ledger = AuthLedger.of(run)
+    monkeypatch.setattr(ledger.table, "days", lambda: [ago(3), ago(0)])
+    with pytest.raises(MissingInputError, match="gap before 2024-07-16"):
+        ledger.authorisations()
+    jobs.load_auth_ledger(run)
+    assert ledger.authorisations().count() == 3
+
+
 def test_reload_replaces_only_the_last_seven_load_days(make_run):
     rows = [auth(age) for age in (8, 7, 1, 0)] * 2
     jobs.land_auths(make_run({"card_auths": [*rows, auth(3)]}))

@@ -41,6 +41,7 @@ def test_example_settings_load_and_hide_their_secrets(monkeypatch):
         'warehouse = "w"\nretention_days = 1.5',
         'warehouse = "w"\naccount_columns = []',
         'warehouse = "w"\nfeeds = 3',
+        'warehouse = "w"\n[spark]\nspark.sql.shuffle.partitions = 9',
     ],
 )
 def test_invalid_settings_file_is_refused(tmp_path, text):
@@ -91,6 +92,8 @@ def test_run_refuses_missing_settings_and_unknown_feeds(spark):
     for config in (None, Config("w", feeds={"card_autz": Source(path="p")})):
         with pytest.raises(ConfigError):
             Run(spark, config, "2024-07-16")
+    with pytest.raises(ConfigError, match="needs a run day"):
+        Run.undated(spark, Config("w")).stored(tables.ACCOUNTS)
 
 
 def test_command_line_tells_success_failure_and_refusal_apart(make_run, tmp_path):
@@ -98,10 +101,12 @@ def test_command_line_tells_success_failure_and_refusal_apart(make_run, tmp_path
     settings = tmp_path / "settings.toml"
     settings.write_text(f'warehouse = "{run.config.warehouse}"\nfeed_folder = "{run.config.feed_folder}"')
 
-    def status(job: str, day: str = "2024-07-16") -> int:
-        return main([job, "--config", str(settings), "--run-day", day])
+    def status(job: str, day: str | None = "2024-07-16") -> int:
+        return main([job, "--config", str(settings), *(["--run-day", day] if day else [])])
 
     assert status("account_xref_load", day="2024-07-14") == 2
+    assert status("account_xref_load", day=None) == 2
+    assert status("dealer_reference_load", day=None) == 0
     assert status("token_vault_upsert") == 2
     assert status("claim_case_load") == 1
     assert status("account_xref_load") == 0

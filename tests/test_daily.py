@@ -1,7 +1,5 @@
 """The daily sequence over two run days, with a failure and a restart, and the jobs that read its tables."""
 
-from dataclasses import replace
-
 import pytest
 
 from cardgauge import ConfigError, MissingInputError, Run, tables
@@ -22,9 +20,9 @@ def run(spark, odd_dir):
     """A warehouse after a smooth Monday and a Tuesday on which the call log came late."""
     tuesday = trial_run(spark, odd_dir, catalog_database=trial_name())
     run_daily(tuesday.on(ago(1)))
-    without_calls = replace(tuesday.config, feeds={"call_events": Source(path=f"{odd_dir}/not_delivered")})
+    without_calls = tuesday.with_settings(feeds={"call_events": Source(path=f"{odd_dir}/not_delivered")})
     with pytest.raises(StepFailedError, match="step 5"):
-        run_daily(Run(spark, without_calls, tuesday.day))
+        run_daily(without_calls)
     assert [tuesday.warehouse.daily(step.table).latest_day() for step in STEPS[3:]] == [ago(0), *[ago(1)] * 3]
     run_daily(tuesday)
     return tuesday
@@ -102,7 +100,7 @@ def test_first_and_daily_loads_write_the_same_wide_table(run):
 def test_two_days_of_the_wide_table_can_be_reconciled(run):
     wide = Source(table=f"{run.config.catalog_database}.{tables.ACCOUNTS}")
     pair = TablePair("accounts", wide, wide, [ACCOUNT], None, {"as_of_date": ago(1)}, {"as_of_date": run.day})
-    JOBS["table_reconciliation"](Run(run.spark, replace(run.config, table_pairs=[pair]), run.day))
+    JOBS["table_reconciliation"](run.with_settings(table_pairs=[pair]))
     monday, tuesday = (keyed(run.on(day).stored(tables.ACCOUNTS), ACCOUNT) for day in (ago(1), run.day))
     changed = {(account, "changed"): 1 for account in monday if monday[account] != tuesday[account]}
     assert bag(findings(run, pair, "values").read(), ACCOUNT, "diff_type") == changed

@@ -11,7 +11,7 @@ from cardgauge.auths.feed import AuthFeed
 from cardgauge.cards.crossref import ACCOUNT
 from cardgauge.cards.jobs import stored_cross_reference
 from cardgauge.claims.queries import store_cases_and_charges
-from cardgauge.definitions import with_definitions
+from cardgauge.definitions import definition
 from cardgauge.models import queries
 from cardgauge.models.auth_fraud import labelled_examples, review_curve
 from cardgauge.models.logistic import fit_probability
@@ -19,35 +19,24 @@ from cardgauge.models.propensity import FEATURES
 from tests.building import ago, auth, claims, frame, plain_accounts
 from tests.comparing import assert_has, keyed, rows_of, run_sql
 
-EXAMPLES_SQL = f"""
-SELECT orig_account_nbr, [1, {", ".join(f"ln(1 + coalesce({feature}, 0))" for feature in FEATURES)}] AS features,
-    EXISTS (
-        SELECT 1 FROM claim_case_load AS claim
-        WHERE claim.orig_account_nbr = account.orig_account_nbr AND reported_date - $run_day BETWEEN 0 AND 29
-    ) AS claimed
-FROM account_auth_velocity AS account
-JOIN account_verification_failures USING (orig_account_nbr)
-LEFT JOIN account_claim_totals USING (orig_account_nbr)
-"""
-
 
 def test_propensity_equals_a_fit_by_newtons_method(spark, odd_dir):
-    training = run_sql(with_definitions(EXAMPLES_SQL, date(2024, 6, 15)), odd_dir)
-    x, y = (np.array([row[column] for row in training], float) for column in ("features", "claimed"))
+    training = run_sql(definition("propensity_examples", date(2024, 6, 15)), odd_dir)
+    x, y = np.array([[1, *row["features"]] for row in training]), np.array([row["claimed"] for row in training])
     weights, penalty = np.zeros(x.shape[1]), np.diag([0] + [2 * 0.005] * len(FEATURES))
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
         gradient = x.T @ (p - y) / len(y) + penalty @ weights
         weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x / len(y) + penalty, gradient)
-    current = run_sql(with_definitions(EXAMPLES_SQL), odd_dir)
-    expected = {row[ACCOUNT]: 1 / (1 + np.exp(-weights @ row["features"])) for row in current}
-    assert dict(queries.claim_propensity_model(spark, odd_dir).collect()) == pytest.approx(expected, abs=1e-6)
+    current = run_sql(definition("propensity_examples"), odd_dir)
+    expected = {row[ACCOUNT]: 1 / (1 + np.exp(-weights @ [1, *row["features"]])) for row in current}
+    assert dict(queries.claim_propensity_model(spark, odd_dir).collect()) == pytest.approx(expected, rel=1e-10)
 
 
 @pytest.mark.parametrize(("labels", "probability"), [([True, True], 1.0), ([False], 0.0), ([], None)])
 def test_nothing_to_learn_gives_the_only_label(spark, labels, probability):
     examples = frame(spark, "x double, claimed boolean", list(enumerate(labels)))
-    assert spark.range(1).select(fit_probability(examples, ["x"], "claimed")).first()[0] == probability
+    assert spark.range(1).select(fit_probability(examples, ["x"], "claimed", 0.005)).first()[0] == probability
 
 
 def test_classifier_ranks_held_out_fraud_first_and_the_curve_counts_it(spark, samples):

@@ -16,7 +16,7 @@ from tests.comparing import bag
 
 
 def test_differences_cut_into_blocks_equal_comparing_every_pair(spark, monkeypatch):
-    monkeypatch.setattr(value_diff, "PAIRS_PER_BLOCK", 5)
+    monkeypatch.setattr(value_diff, "ROWS_PER_BLOCK", 2)
     draw = random.Random(9)
     qa, dev = (
         [(draw.choice([None, 0, 0, draw.randrange(20)]), draw.choice([None, "", " ", *"abc"])) for _ in range(60)]

@@ -43,6 +43,11 @@ def test_warehouse_partitions_are_unregistered_but_their_files_stay(spark, make_
     assert set(profiles.days()) - set(profiles.catalog_entry.days()) == {ago(91)}
 
 
+def test_ledger_is_never_purged(make_run):
+    with pytest.raises(ConfigError):
+        purge_partitions(make_run(purged_tables=[f"warehouse.{tables.AUTH_LEDGER}"]))
+
+
 def test_managed_table_that_the_run_did_not_make_is_refused(spark, tmp_path):
     table = managed_table(spark, str(tmp_path))
     with pytest.raises(ConfigError):

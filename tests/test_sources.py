@@ -98,6 +98,13 @@ def test_rerun_replaces_only_its_partition_even_by_nothing(spark, tmp_path, file
         table.read(ago(4))
 
 
+def test_catalog_learns_of_partitions_stored_before_it_was_configured(spark, tmp_path):
+    Warehouse(spark, str(tmp_path)).daily("numbers").write(spark.range(1), ago(2))
+    table = Warehouse(spark, str(tmp_path), trial_name()).daily("numbers")
+    table.write(spark.range(1), ago(1))
+    assert table.catalog_entry.days() == [ago(2), ago(1)]
+
+
 def test_failed_write_leaves_the_old_partition_and_no_new_one(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path)).daily("numbers")
     table.write(spark.range(3), ago(2))

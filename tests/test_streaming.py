@@ -10,15 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cardgauge import MissingInputError, Run, tables
 from cardgauge.config import Source, Streams
 from cardgauge.definitions import definition
 from cardgauge.errors import JobError
+from cardgauge.operators.repeats import first_sightings
 from cardgauge.plans.trial import trial_run
 from cardgauge.sources.files import Location
 from cardgauge.streaming import jobs, upserts
 from cardgauge.streaming.runner import from_kafka_records, kafka_options
 from cardgauge.streaming.upserts import KeyedTable
-from tests.building import frame, noon
+from tests.building import ago, auth, frame, noon
 from tests.comparing import assert_same_rows, bag, rows_of, run_sql
 
 
@@ -73,6 +75,23 @@ def test_ingest_starts_at_the_configured_offsets_and_uses_the_configured_folders
     assert "load_ts" in pq.read_table(tmp_path / "out/decisions/as_of_date=2024-07-15").column_names
 
 
+def test_another_application_can_read_a_streamed_table(make_run):
+    run = make_run({"card_auths": [auth(1, 5), auth(1, 5), auth(1, 2, trancode="MD")]})
+    with pytest.raises(MissingInputError):
+        jobs.streamed_table(run, tables.MERCHANT_DAILY_TOTALS).read()
+    jobs.track_merchant_totals(Run.undated(run.spark, run.config))
+    assert bag(jobs.streamed_table(run, tables.MERCHANT_DAILY_TOTALS).read()) == {("M1", ago(1), 2, 1, 7.0, 2.0): 1}
+
+
+def test_flood_of_one_row_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    spark.range(90_000).selectExpr("if(id % 3 = 0, NULL, id) AS key").write.parquet(str(tmp_path / "rows"))
+    rows = first_sightings(spark.readStream.schema("key bigint").parquet(str(tmp_path / "rows")), ["key"])
+    query = rows.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=str(tmp_path / "state"))
+    query.awaitTermination()
+    [state] = query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == 60_001 and state.customMetrics["numDroppedDuplicateRows"] < 300
+
+
 def test_keyed_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
     schema = "key string, value int"
