@@ -16,7 +16,6 @@ from cardgauge.sources.schemas import Schema, as_ddl, schema_from_names
 
 log = logging.getLogger(__name__)
 
-_DATA_FILES = "[^_.]*"
 _ANY_MONTH = "[0-9][0-9][0-9][0-9]-[0-9][0-9]*"
 
 
@@ -92,5 +91,5 @@ def _of_months(rows: DataFrame, months: Sequence[str]) -> DataFrame:
 
 
 def _require_files(location: Location) -> None:
-    if not (location.is_file() or location.glob(_DATA_FILES)):
+    if not location.has_data():
         raise MissingInputError(f"there is no input file at {location.uri}")

@@ -25,6 +25,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def has_data(self) -> bool:
+        """Whether this is a file, or a folder with more in it than markers and hidden files."""
+        return self.is_file() or bool(self._system.globStatus((self / "[^_.]*")._path))
+
     def glob(self, pattern: str) -> list[str]:
         """The full addresses of the entries below this folder that match ``pattern``."""
         found = self._system.globStatus((self / pattern)._path)

@@ -24,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Test queries are too short to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Dderby.system.home={folder}"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:-UseG1GC -XX:+UseParallelGC "
+            f"-Dderby.system.home={folder}"
         ),
     }
     session = build_session("tests", "local[*]", settings)

@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,11 +13,11 @@ from cardgauge import ConfigError, MissingInputError
 from cardgauge.config import Source
 from cardgauge.errors import JobError
 from cardgauge.plans.trial import embedded_database, trial_name
-from cardgauge.sources.database import read_database_table, replace_rows
+from cardgauge.sources.database import count_rows, read_database_table, replace_rows
 from cardgauge.sources.feeds import read_feed, read_folders
 from cardgauge.sources.schemas import schema_from_names
-from cardgauge.sources.scratch import stage
-from cardgauge.sources.warehouse import Warehouse
+from cardgauge.sources.scratch import scratch_folder, stage
+from cardgauge.sources.warehouse import Warehouse, with_load_time
 from tests.building import ago, frame
 from tests.comparing import bag
 
@@ -121,6 +122,13 @@ def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_nothing_machine_local_is_used_on_a_cluster():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    for make in (scratch_folder, embedded_database):
+        with pytest.raises(ConfigError):
+            make(SimpleNamespace(sparkContext=context, conf={}))
+
+
 @pytest.mark.parametrize("keys", [[], [None, None], [5, 5], [None, *range(-50, 51), 0, 10, 50]])
 def test_database_ranges_neither_lose_nor_double_rows(spark, keys):
     database = embedded_database(spark)
@@ -130,6 +138,19 @@ def test_database_ranges_neither_lose_nor_double_rows(spark, keys):
     assert rows.rdd.getNumPartitions() == (database.connections if len(keys) > 2 else 1)
 
 
+def test_rows_inserted_twice_by_a_repeated_task_are_replaced(spark, monkeypatch):
+    database = embedded_database(spark)
+
+    def count_after_a_repeated_task(*arguments) -> int:
+        monkeypatch.undo()
+        with_load_time(spark.range(1)).write.jdbc(database.url, "numbers", "append")
+        return count_rows(*arguments)
+
+    monkeypatch.setattr("cardgauge.sources.database.count_rows", count_after_a_repeated_task)
+    assert replace_rows(spark.range(2), database, "numbers") == 2
+    assert bag(spark.read.jdbc(database.url, "numbers"), "id") == {(0,): 1, (1,): 1}
+
+
 def test_replacing_rows_keeps_the_definition_and_survives_a_failed_computation(spark):
     database = embedded_database(spark)
     created = spark.range(5).selectExpr("id", "current_timestamp() AS load_ts", "nullif(id, 0) AS added_by_hand")
