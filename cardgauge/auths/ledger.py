@@ -1,8 +1,8 @@
 """The ledger: every authorisation once, cleaned, and entered on the first run day after it was loaded.
 
 Telling a new authorisation from a resent one takes a shuffle of the feed's history. With the ledger
-that is done once a day, for the new loads only, and every other job just scans the columns and run
-days it needs. Jobs give the same results without it; they then clean the raw feed themselves.
+that is done once a day, for the new loads only, and the account and risk jobs just scan the columns
+and run days they need. They give the same results without it, by cleaning the raw feed themselves.
 """
 
 import logging
@@ -50,6 +50,7 @@ class AuthLedger:
         """
         days = self.table.days()
         if run_day not in days and self.covers(run_day):
+            log.warning("the authorisation ledger already reaches %s; nothing is entered for %s", days[-1], run_day)
             return 0
         since = max((day for day in days if day < run_day), default=None)
         loaded = loaded_between(feed.raw, since, run_day)

@@ -23,34 +23,33 @@ class KeyedTable:
 
     def __init__(self, folder: Location, key: Sequence[str], schema: str | None = None):
         self.folder, self.key, self.schema = folder, list(key), schema
+        self._in_step = False
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
-        """Make ``changed``, which has one row per key, current."""
-        if any(stored > batch for stored in self._batches()):
-            raise JobError(f"{self.folder.uri} is ahead of the stream's checkpoint; they must be reset together")
+        """Make ``changed``, which has one row per key, current. ``batch`` is the next one, or the last again."""
+        self._in_step = self._in_step or self._next_batch() in (batch, batch + 1)
+        if not self._in_step:
+            raise JobError(f"{self.folder.uri} is out of step with the stream's checkpoint; reset them together")
         if batch and batch % BATCHES_PER_SNAPSHOT == 0:
-            changed = self._newest(self._versions(batch).unionByName(changed.withColumn("batch", F.lit(batch))))
+            earlier = self._versions(_live_batches(batch))
+            changed = self._newest(earlier.unionByName(changed.withColumn("batch", F.lit(batch))))
         target = self.folder / f"batch={batch}"
         with_load_time(changed).write.parquet(target.uri, mode="overwrite")
         mark_complete(target)
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or those that were current when ``before_batch`` began."""
-        versions = self._versions(before_batch)
-        return self._newest(versions) if len(self._live_batches(before_batch)) > 1 else versions.drop("batch")
+        batches = _live_batches(self._next_batch() if before_batch is None else before_batch)
+        versions = self._versions(batches)
+        return self._newest(versions) if len(batches) > 1 else versions.drop("batch")
 
-    def _batches(self) -> list[int]:
+    def _next_batch(self) -> int:
         markers = self.folder.glob(f"batch=*/{COMPLETE}")
-        return sorted(int(path.split("/")[-2].removeprefix("batch=")) for path in markers)
+        return max((int(path.split("/")[-2].removeprefix("batch=")) + 1 for path in markers), default=0)
 
-    def _live_batches(self, before: int | None) -> list[int]:
-        batches = [batch for batch in self._batches() if before is None or batch < before]
-        snapshot = max((batch for batch in batches if batch % BATCHES_PER_SNAPSHOT == 0), default=0)
-        return [batch for batch in batches if batch >= snapshot]
-
-    def _versions(self, before: int | None) -> DataFrame:
+    def _versions(self, batches: range) -> DataFrame:
         spark, schema = self.folder.spark, self.schema and f"{self.schema}, batch bigint"
-        if paths := [f"{self.folder.uri}/batch={batch}" for batch in self._live_batches(before)]:
+        if paths := [f"{self.folder.uri}/batch={batch}" for batch in batches]:
             return spark.read.load(paths, "parquet", schema, basePath=self.folder.uri).drop(LOAD_TIME)
         if not schema:
             raise MissingInputError(f"no stream has written to {self.folder.uri}")
@@ -62,3 +61,9 @@ class KeyedTable:
         values = F.struct(*(column for column in columns if column not in self.key))
         newest = versions.groupBy(*self.key).agg(F.max_by(values, "batch").alias("newest"))
         return newest.select(*(column if column in self.key else f"newest.{column}" for column in columns))
+
+
+def _live_batches(before: int) -> range:
+    """The batches that make up the table when batch ``before`` begins: the last full one and those after it."""
+    last = max(before - 1, 0)
+    return range(last - last % BATCHES_PER_SNAPSHOT, before)

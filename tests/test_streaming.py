@@ -101,8 +101,9 @@ def test_keyed_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path, mon
         table.upsert(frame(spark, schema, [(key, batch) for key in keys]), batch)
     assert dict(table.read().collect()) == {"a": 0, "b": 1, "c": 2, None: 3}
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=2", "batch=3"}
-    with pytest.raises(JobError, match="ahead of the stream's checkpoint"):
-        table.upsert(frame(spark, schema, []), 0)
+    for first_batch_after_a_restart in (0, 2, 5):
+        with pytest.raises(JobError, match="out of step with the stream's checkpoint"):
+            KeyedTable(table.folder, ["key"], schema).upsert(frame(spark, schema, []), first_batch_after_a_restart)
 
 
 def test_kafka_settings_and_records_are_translated(spark):
