@@ -41,8 +41,7 @@ def recent_auths(feed: AuthSource, run_day: date, families: Sequence[Family]) ->
     recent = feed.authorisations(
         columns_read_by(families), where=f"tran_date >= {day_literal(oldest)}", loaded_before=run_day
     )
-    ever_used = feed.copies(loaded_before=run_day).select(TOKEN).distinct()
-    return with_cents(union_all([recent, ever_used])).drop("tran_amount")
+    return with_cents(union_all([recent, feed.used_tokens(run_day)])).drop("tran_amount")
 
 
 def mark_watched(auths: DataFrame, merchant_name: str) -> DataFrame:

@@ -146,8 +146,7 @@ def account_last_ten(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
     run = trial_run(spark, data_dir, run_day)
     feed, tokens = AuthFeed.of(run), _live_tokens(run)
     auths = lookup(feed.authorisations([TOKEN, *lifetime.SLOTS_READ], loaded_before=run.day), tokens, TOKEN)
-    ever_used = feed.copies(loaded_before=run.day).select(TOKEN).distinct()
-    accounts = lookup(ever_used, tokens, TOKEN).select(ACCOUNT).distinct()
+    accounts = lookup(feed.used_tokens(run.day), tokens, TOKEN).select(ACCOUNT).distinct()
     listed = join_one_to_one(accounts, [lifetime.most_recent(auths)], ACCOUNT)
     return listed.selectExpr(ACCOUNT, *aliased(lifetime.SLOT_ATTRIBUTES))
 

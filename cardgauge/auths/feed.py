@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardgauge.cards.crossref import TOKEN
 from cardgauge.functions.codes import OUTCOME_TRANCODES
 from cardgauge.functions.expressions import aliased, classify, day_literal
 from cardgauge.functions.text import (
@@ -71,6 +72,9 @@ class AuthSource(Protocol):
     def copies(self, loaded_before: date | None = None) -> DataFrame:
         """Each authorisation at least once, for uses that repeats cannot change."""
 
+    def used_tokens(self, loaded_before: date) -> DataFrame:
+        """Each card_token that has any authorisation, however old."""
+
 
 @dataclass(frozen=True)
 class AuthFeed:
@@ -103,6 +107,9 @@ class AuthFeed:
         """The cleaned rows under their own load day, with resent copies left in. Nothing is shuffled."""
         return clean_auths(loaded_between(self.raw, None, loaded_before))
 
+    def used_tokens(self, loaded_before: date) -> DataFrame:
+        return self.copies(loaded_before).select(TOKEN).dropna().distinct()
+
     def resends_reach(self, loaded_from: date | None) -> date | None:
         """The earliest load day that rows loaded from ``loaded_from`` on can repeat, if there is one."""
         if loaded_from is None or self.resend_horizon_days is None:

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from cardgauge import tables
 from cardgauge.auths.feed import AUTH_COLUMNS, AuthFeed, AuthSource, clean_auths, identified_auths, loaded_between
+from cardgauge.cards.crossref import TOKEN
 from cardgauge.errors import MissingInputError
-from cardgauge.plans.run import Run
+from cardgauge.plans.run import Run, side_by_side
 from cardgauge.sources.catalog import PARTITION
 from cardgauge.sources.warehouse import DailyTable
 
@@ -31,37 +33,33 @@ class AuthLedger:
     """A table whose partition for a run day holds what was first loaded since the partition before it.
 
     No partition repeats an earlier one, so the span of each is noted, and reading fails if there is a gap.
+    ``tokens`` lists in the same way when each card was first used, which would otherwise take a scan of it all.
     """
 
     table: DailyTable
+    tokens: DailyTable
 
     @classmethod
     def of(cls, run: Run) -> "AuthLedger":
-        return cls(run.warehouse.daily(tables.AUTH_LEDGER))
+        return cls(run.warehouse.daily(tables.AUTH_LEDGER), run.warehouse.daily(tables.LEDGER_TOKENS))
 
     def covers(self, run_day: date) -> bool:
         """Whether all loads before ``run_day`` have been entered."""
         return any(day >= run_day for day in self.table.days())
 
-    def extend(self, feed: AuthFeed, run_day: date) -> int:
-        """Enter what ``feed`` loaded before ``run_day`` and is not in an earlier partition; return how many.
+    def extend(self, run: Run) -> int:
+        """Enter what the feed loaded before the run day and is not in an earlier partition; return how many.
 
         A rerun replaces the run day's partition. A skipped run day was entered with the next one.
         """
         days = self.table.days()
-        if run_day not in days and self.covers(run_day):
-            log.warning("the authorisation ledger already reaches %s; nothing is entered for %s", days[-1], run_day)
+        if run.day not in days and self.covers(run.day):
+            log.warning("the authorisation ledger already reaches %s; nothing is entered for %s", days[-1], run.day)
             return 0
-        since = max((day for day in days if day < run_day), default=None)
-        loaded = loaded_between(feed.raw, since, run_day)
-        auths = identified_auths(loaded)
-        if since:
-            entered = self._entries(feed.resends_reach(since), since)
-            auths = auths.join(_dated_like(entered, clean_auths(loaded)).select("auth_id"), "auth_id", "anti")
-        entries = auths.withColumnRenamed("as_of_date", "loaded_on").sortWithinPartitions("tran_date")
-        entered_rows = self.table.write(entries, run_day)
-        (self.table.folder / f"{_SPANS}/{_span(since, run_day)}").write_text("")
-        return entered_rows
+        since = max((day for day in days if day < run.day), default=None)
+        entered, _ = side_by_side(partial(self._enter_auths, since), partial(self._enter_tokens, since))(run)
+        (self.table.folder / f"{_SPANS}/{_span(since, run.day)}").write_text("")
+        return entered
 
     def authorisations(
         self,
@@ -71,7 +69,7 @@ class AuthLedger:
         loaded_before: date | None = None,
     ) -> DataFrame:
         """One row per entered authorisation that meets ``where`` and was first loaded in the given days."""
-        entries = self._entries(loaded_from, loaded_before)
+        entries = self.table.read(*self._partitions(loaded_from, loaded_before))
         by_load_day = entries.drop(PARTITION).withColumnRenamed("loaded_on", "as_of_date")
         wanted = loaded_between(by_load_day, loaded_from, loaded_before).where(where)
         return wanted.selectExpr(*dict.fromkeys(columns), "as_of_date")
@@ -79,7 +77,27 @@ class AuthLedger:
     def copies(self, loaded_before: date | None = None) -> DataFrame:
         return self.authorisations(loaded_before=loaded_before)
 
-    def _entries(self, loaded_from: date | None, loaded_before: date | None) -> DataFrame:
+    def used_tokens(self, loaded_before: date) -> DataFrame:
+        first_uses = self.tokens.read(*self._partitions(None, loaded_before))
+        return first_uses.where(F.col("loaded_on") < loaded_before).select(TOKEN)
+
+    def _enter_auths(self, since: date | None, run: Run) -> int:
+        feed = AuthFeed.of(run)
+        loaded = loaded_between(feed.raw, since, run.day)
+        auths = identified_auths(loaded).withColumnRenamed("as_of_date", "loaded_on")
+        if since:
+            entered = self.table.read(*self._partitions(feed.resends_reach(since), since))
+            auths = auths.join(_dated_like(entered, clean_auths(loaded)).select("auth_id"), "auth_id", "anti")
+        return self.table.write(auths.sortWithinPartitions("tran_date"), run.day)
+
+    def _enter_tokens(self, since: date | None, run: Run) -> int:
+        loaded = loaded_between(AuthFeed.of(run).copies(), since, run.day)
+        first_uses = loaded.dropna(subset=TOKEN).groupBy(TOKEN).agg(F.min("as_of_date").alias("loaded_on"))
+        if since:
+            first_uses = first_uses.join(self.used_tokens(since), TOKEN, "anti")
+        return self.tokens.write(first_uses, run.day)
+
+    def _partitions(self, loaded_from: date | None, loaded_before: date | None) -> list[date]:
         """The partitions that hold the given load days."""
         days, needed = self.table.days(), loaded_before or self.table.latest_day()
         last = min((day for day in days if day >= needed), default=None)
@@ -90,7 +108,7 @@ class AuthLedger:
         for since, day in pairwise([None, *days]):
             if day in wanted and _span(since, day) not in noted:
                 raise MissingInputError(f"the authorisation ledger has a gap before {day}; load that run day again")
-        return self.table.read(*wanted)
+        return wanted
 
 
 def known_auths(run: Run) -> AuthSource:

@@ -69,7 +69,7 @@ def purge_partitions(run: Run) -> int:
     """Purge the configured catalog tables, by default the customer profiles; returns the partitions dropped."""
     names = run.config.purged_tables or [f"{run.config.needed('catalog_database')}.{tables.CUSTOMER_PROFILES}"]
     require(
-        all(name.rpartition(".")[2] != tables.AUTH_LEDGER for name in names),
+        all(name.rpartition(".")[2] not in (tables.AUTH_LEDGER, tables.LEDGER_TOKENS) for name in names),
         "the authorisation ledger cannot be purged, since later partitions do not repeat earlier ones",
     )
     outcomes = [purge(CatalogTable(run.spark, name), run.day, run.config.retention_days) for name in names]

@@ -83,13 +83,12 @@ def on_previous_run_day(job: Job) -> Job:
     return lambda run: job(run.on(previous_run_day(run.day)))
 
 
-def side_by_side(*jobs: Job) -> Job:
+def side_by_side(*jobs: Job) -> Callable[[Run], list]:
     """One job that submits independent ``jobs`` at once, so that one's last tasks leave no cores idle."""
 
-    def run_all(run: Run) -> None:
+    def run_all(run: Run) -> list:
         with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
             started = [pool.submit(inheritable_thread_target(run.spark)(job), run) for job in jobs]
-        for outcome in started:
-            outcome.result()
+        return [outcome.result() for outcome in started]
 
     return run_all

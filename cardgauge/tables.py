@@ -10,6 +10,7 @@ TOKEN_VAULT = "token_vault"
 
 # One partition per run day.
 AUTH_LEDGER = "auth_ledger"
+LEDGER_TOKENS = "auth_ledger_tokens"
 CLAIM_CASES = "claim_cases"
 CLAIM_CHARGES = "claim_transactions"
 CUSTOMER_LOSSES = "customer_losses"

@@ -37,7 +37,7 @@ def test_resend_horizon_still_recognises_copies_within_it(spark):
 
 @pytest.mark.parametrize("horizon", [None, 119])
 def test_ledger_built_day_by_day_equals_cleaning_the_whole_feed(make_run, horizon):
-    firsts = [auth(age, age) for age in (120, 6, 5, 4, 3, 2, 1, 0)] + [auth(6, date_mm="13")]
+    firsts = [auth(age, age, f"T{age % 5}") for age in (120, 6, 5, 4, 3, 2, 1, 0)] + [auth(6, 1, None, date_mm="13")]
     resent = [row | {"as_of_date": ago(1)} for row in firsts if row["as_of_date"] < ago(1)]
     run = make_run({"card_auths": [*firsts, *resent, auth(120, 7, as_of_date=ago(1))]}, resend_horizon_days=horizon)
     ledger = AuthLedger.of(run)
@@ -50,6 +50,7 @@ def test_ledger_built_day_by_day_equals_cleaning_the_whole_feed(make_run, horizo
     for first, before in ((None, ago(0)), (ago(5), ago(4)), (ago(4), ago(2)), (ago(1), ago(0)), (None, ago(200))):
         span = {"loaded_from": first, "loaded_before": before}
         assert bag(ledger.authorisations(**span)) == bag(AuthFeed.of(run).authorisations(**span))
+        assert bag(ledger.used_tokens(before)) == bag(AuthFeed.of(run).used_tokens(before))
 
     yesterday = ledger.authorisations(loaded_from=ago(1), loaded_before=ago(0))
     assert all(f"{tables.AUTH_LEDGER}/as_of_date={run.day}/" in path for path in yesterday.inputFiles())

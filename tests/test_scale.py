@@ -2,10 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from cardgauge import tables
+from cardgauge.accounts import activity
 from cardgauge.accounts import queries as accounts
+from cardgauge.accounts.auths import recent_auths
 from cardgauge.auths import jobs as auth_jobs
 from cardgauge.auths.feed import AuthFeed
 from cardgauge.auths.ledger import known_auths
@@ -82,6 +86,16 @@ def test_load_days_prune_the_partitions_of_the_feed(make_run):
     assert f">= {ago(100)}" in pruning and f"< {run.day}" in pruning
 
 
+def test_ledger_files_are_sorted_by_date_so_that_windows_can_skip_them(make_run):
+    run = make_run({"card_auths": [auth(1 + amount % 100, amount) for amount in range(2000)]})
+    auth_jobs.load_auth_ledger(run)
+    for path in run.stored(tables.AUTH_LEDGER).inputFiles():
+        dates = pq.read_table(path, columns=["tran_date"])["tran_date"].to_pylist()
+        assert dates == sorted(dates)
+    plan = executed_plan(recent_auths(known_auths(run), run.day, [activity.HIGH_RISK_ACTIVITY]))
+    assert f"GreaterThanOrEqual(tran_date,{ago(7)})" in plan and "Exchange" not in plan
+
+
 def test_risk_from_the_ledger_takes_one_narrow_scan_and_one_shuffle(make_run):
     run = make_run({"card_auths": [auth(1)]})
     auth_jobs.load_auth_ledger(run)
