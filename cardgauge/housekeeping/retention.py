@@ -1,8 +1,9 @@
 """Dropping old daily partitions, and those whose storage has gone.
 
 The purge only ever asks the catalog to drop partitions. For an external table that leaves the
-files, and the folders are logged for whoever owns the storage. For a managed table the catalog
-deletes the files as well, which is allowed only if this run made the table in its own scratch space.
+files, so their folders are marked as purged, which hides them from the jobs, and are logged for whoever
+owns the storage. For a managed table the catalog deletes the files as well, which is allowed only if
+this run made the table in its own scratch space.
 """
 
 import logging
@@ -16,6 +17,7 @@ from cardgauge.plans.run import Run
 from cardgauge.run_days import days_before
 from cardgauge.sources.catalog import PARTITION, CatalogTable
 from cardgauge.sources.scratch import is_own_scratch
+from cardgauge.sources.warehouse import PURGED
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +52,11 @@ def purge(table: CatalogTable, run_day: date, retention_days: int) -> dict[date,
         not managed or all(is_own_scratch(folder) or not folder.exists() for folder in dropped.values()),
         f"{table.name} is a managed table, so purging it would delete files that this run did not make",
     )
-    table.drop_partitions(dropped)
     for day, folder in dropped.items():
-        if actions[day] == EXPIRED and not managed:
-            log.info("%s is no longer registered and can be removed", folder.uri)
+        if actions[day] == EXPIRED and not managed and folder.exists():
+            (folder / PURGED).write_text("")
+            log.info("%s is purged and can be removed", folder.uri)
+    table.drop_partitions(dropped)
     log.info("dropped %d of %d partitions of %s", len(dropped), len(actions), table.name)
     return actions
 

@@ -1,6 +1,7 @@
 """The serving tables as read back after publishing a folder of feeds.
 
-Without a ``database``, an embedded one is used, which works in local mode only.
+Without a ``database``, an embedded one is used, which works in local mode only. Card numbers go
+to any other database only under a ``secret`` of the caller's.
 """
 
 from datetime import date
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardgauge.accounts.queries import store_daily_accounts
 from cardgauge.cards.jobs import load_cross_reference
-from cardgauge.config import Database
+from cardgauge.config import Database, require
 from cardgauge.customers.jobs import load_customer_profiles
 from cardgauge.functions.protection import decrypt
 from cardgauge.plans.run import Run, on_previous_run_day, side_by_side
@@ -30,10 +31,14 @@ def profile_publish_tokenized(
 
 
 def profile_publish_encrypted(
-    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, database: Database | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_day: date = RUN_DAY,
+    database: Database | None = None,
+    secret: str | None = None,
 ) -> DataFrame:
     """The published customer profiles by encrypted card number, with the last four digits decrypted."""
-    run = _serving_run(spark, data_dir, run_day, database)
+    run = _encrypting_run(spark, data_dir, run_day, database, secret)
     _store_two_days_of_profiles(run)
     jobs.publish_encrypted_profiles(run)
     return _with_last_four(run, jobs.ENCRYPTED_PROFILES.read(run))
@@ -50,10 +55,14 @@ def flagged_cards_publish_tokenized(
 
 
 def flagged_cards_publish_encrypted(
-    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, database: Database | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_day: date = RUN_DAY,
+    database: Database | None = None,
+    secret: str | None = None,
 ) -> DataFrame:
     """The published flagged cards by encrypted card number, with the last four digits decrypted."""
-    run = _serving_run(spark, data_dir, run_day, database)
+    run = _encrypting_run(spark, data_dir, run_day, database, secret)
     store_daily_accounts(run)
     jobs.publish_encrypted_flags(run)
     return _with_last_four(run, jobs.ENCRYPTED_FLAGS.read(run))
@@ -64,6 +73,14 @@ def _serving_run(spark: SparkSession, data_dir: str, run_day: date, database: Da
     return trial_run(spark, data_dir, run_day, databases=databases)
 
 
+def _encrypting_run(
+    spark: SparkSession, data_dir: str, run_day: date, database: Database | None, secret: str | None
+) -> Run:
+    require(secret or not database, "publishing encrypted card numbers to a database needs a secret")
+    run = _serving_run(spark, data_dir, run_day, database)
+    return run.with_settings(secret=secret) if secret else run
+
+
 def _store_two_days_of_profiles(run: Run) -> None:
     load_cross_reference(run)
     side_by_side(load_customer_profiles, on_previous_run_day(load_customer_profiles))(run)

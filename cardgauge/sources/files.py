@@ -1,5 +1,8 @@
 """Folder listings and small marker files on whatever file system Spark is set up to reach."""
 
+import json
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +51,16 @@ class Location:
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        """The file's content, or None if there is no file or a crash cut it off."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else None
+        except json.JSONDecodeError:
+            return None
+
+    def write_json(self, content: Any) -> None:
+        self.write_text(json.dumps(content))
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

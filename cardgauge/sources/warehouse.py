@@ -1,7 +1,8 @@
 """The tables that jobs store for each other.
 
 A table or partition counts as stored only once its ``_SUCCESS`` marker exists, so the remains of
-an interrupted write are never read. Every stored row carries the time it was loaded.
+an interrupted write are never read. What a write replaces stays readable until the new files are
+complete. Every stored row carries the time it was loaded.
 """
 
 import logging
@@ -23,6 +24,10 @@ log = logging.getLogger(__name__)
 LOAD_TIME = "load_ts"
 AUDIT_COLUMNS = (PARTITION, LOAD_TIME)
 COMPLETE = "_SUCCESS"
+PURGED = "_PURGED"
+
+_NOTE = "_made_from.json"
+_VERSION, _CURRENT = "stored_version", "current"
 
 
 def with_load_time(rows: DataFrame) -> DataFrame:
@@ -35,6 +40,10 @@ def mark_complete(folder: Location) -> None:
         marker.write_text("")
 
 
+def _write_no_rows(like: DataFrame, folder: Location, file_format: str, mode: str) -> None:
+    like.sparkSession.createDataFrame([], like.schema).limit(0).write.save(folder.uri, file_format, mode)
+
+
 class _StoredTable:
     def __init__(self, folder: Location, file_format: str):
         self.folder = folder
@@ -54,31 +63,48 @@ class _StoredTable:
         for folder in folders:
             if not (folder / COMPLETE).exists():
                 raise MissingInputError(f"{folder.uri} has not been stored")
+            if (folder / PURGED).exists():
+                raise MissingInputError(f"{folder.uri} has been purged")
         reader = self.folder.spark.read.format(self.format).option("basePath", self.folder.uri)
         return reader.load([folder.uri for folder in folders], schema=self._written_schema).drop(LOAD_TIME)
 
 
 class SnapshotTable(_StoredTable):
-    """A table without partitions, normally replaced as a whole."""
+    """A table without days, normally replaced as a whole.
+
+    Its files are one constant partition, because Spark swaps a partition only once its replacement is
+    complete, whereas it empties a plain folder before it starts.
+    """
+
+    def __init__(self, folder: Location, file_format: str):
+        super().__init__(folder, file_format)
+        self.files = folder / f"{_VERSION}={_CURRENT}"
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> int:
-        """Store ``rows`` and return how many were loaded."""
+        """Store ``rows``, which may be computed from this table itself, and return how many were loaded."""
         if not self._may_write(mode):
             return 0
         written = Observation()
-        stamped = with_load_time(rows)
-        stamped.observe(written, F.expr("count(*) AS row_count")).write.save(self.folder.uri, self.format, mode)
-        mark_complete(self.folder)
+        stamped = with_load_time(rows).withColumn(_VERSION, F.lit(_CURRENT))
+        stamped.observe(written, F.expr("count(*) AS row_count")).write.save(
+            self.folder.uri, self.format, mode, partitionBy=_VERSION, partitionOverwriteMode="dynamic"
+        )
+        if not (row_count := written.get["row_count"]):
+            _write_no_rows(stamped.drop(_VERSION), self.files, self.format, mode)
+        mark_complete(self.files)
         self._written_schema = stamped.schema
-        row_count = written.get["row_count"]
         log.info("loaded %d rows into %s", row_count, self.folder.uri)
         return row_count
 
     def is_stored(self) -> bool:
-        return (self.folder / COMPLETE).exists()
+        return (self.files / COMPLETE).exists()
 
     def read(self) -> DataFrame:
-        return self._load([self.folder])
+        return self._load([self.files]).drop(_VERSION)
+
+    def note(self) -> Location:
+        """A file in which a job can record what the table was made from. It goes when that is replaced."""
+        return self.files / _NOTE
 
 
 class DailyTable(_StoredTable):
@@ -110,7 +136,7 @@ class DailyTable(_StoredTable):
         all_days = sorted(filled_days.union(days))
         for day in all_days:
             if day not in filled_days:
-                stamped.drop(PARTITION).limit(0).write.save(self._partition(day).uri, self.format, mode)
+                _write_no_rows(stamped.drop(PARTITION), self._partition(day), self.format, mode)
             mark_complete(self._partition(day))
         self._written_schema = stamped.schema
         if self.catalog_entry:
@@ -121,8 +147,9 @@ class DailyTable(_StoredTable):
         return row_count
 
     def days(self) -> list[date]:
-        """The completely stored partitions, oldest first."""
-        return partition_days(self.folder.glob(f"{PARTITION}=*/{COMPLETE}"))
+        """The partitions that are completely stored and not purged, oldest first."""
+        complete, purged = (partition_days(self.folder.glob(f"{PARTITION}=*/{name}")) for name in (COMPLETE, PURGED))
+        return sorted(set(complete) - set(purged))
 
     def latest_day(self) -> date:
         if not (days := self.days()):
@@ -142,6 +169,10 @@ class DailyTable(_StoredTable):
         """The rows of the stored partitions from ``first`` to ``last``, both included."""
         return self.read(*(day for day in self.days() if first <= day <= last))
 
+    def note(self, day: date) -> Location:
+        """A file in which a job can record what the partition was made from. It goes when that is replaced."""
+        return self._partition(day) / _NOTE
+
     def _partition(self, day: date) -> Location:
         return self.folder / partition_name(day)
 

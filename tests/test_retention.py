@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from cardgauge import ConfigError, tables
+from cardgauge import ConfigError, MissingInputError, tables
 from cardgauge.housekeeping.retention import purge, purge_partitions
 from cardgauge.plans.trial import RUN_DAY, trial_name
 from cardgauge.sources.catalog import CatalogTable
@@ -35,12 +35,18 @@ def test_expired_and_missing_partitions_go_and_a_second_purge_drops_nothing(spar
     assert spark.table(table.name).count() == 3
 
 
-def test_warehouse_partitions_are_unregistered_but_their_files_stay(spark, make_run):
+def test_purged_warehouse_partitions_keep_their_files_but_cannot_be_read(spark, make_run):
     run = make_run(catalog_database=trial_name())
     profiles = run.warehouse.daily(tables.CUSTOMER_PROFILES)
     profiles.write_days(one_row_a_day(spark), days=[ago(2)])
     assert [purge_partitions(run), purge_partitions(run)] == [1, 0]
-    assert set(profiles.days()) - set(profiles.catalog_entry.days()) == {ago(91)}
+    assert profiles.days() == profiles.catalog_entry.days() and ago(91) not in profiles.days()
+    assert profiles.read_range().count() == len(DAYS) - 1
+    assert (profiles.folder / f"as_of_date={ago(91)}").has_data()
+    with pytest.raises(MissingInputError, match="purged"):
+        profiles.read(ago(91))
+    profiles.write(one_row_a_day(spark).select("id"), ago(91))
+    assert profiles.read(ago(91)).count() == len(DAYS)
 
 
 def test_ledger_is_never_purged(make_run):

@@ -82,7 +82,23 @@ def test_snapshot_write_modes(spark, tmp_path):
     with pytest.raises(ConfigError):
         table.write(spark.range(9), "merge")
     assert bag(table.read()) == {(0,): 2, (1,): 2}
-    assert spark.read.parquet(table.folder.uri).columns == ["id", "load_ts"]
+    assert spark.read.parquet(table.files.uri).columns == ["id", "load_ts"]
+
+
+def test_failed_snapshot_write_leaves_the_old_table(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).snapshot("numbers")
+    table.write(spark.range(3))
+    with pytest.raises(PySparkException):
+        table.write(spark.range(100).selectExpr("if(id = 99, raise_error('lost'), id) AS id"))
+    assert Warehouse(spark, str(tmp_path)).snapshot("numbers").read().count() == 3
+
+
+def test_snapshot_can_be_replaced_by_part_of_itself_or_by_nothing(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).snapshot("numbers")
+    table.write(spark.range(3))
+    for least, left in ((1, {(1,): 1, (2,): 1}), (9, {})):
+        table.write(table.read().where(f"id >= {least}"))
+        assert bag(Warehouse(spark, str(tmp_path)).snapshot("numbers").read()) == left
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
