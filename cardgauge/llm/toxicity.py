@@ -3,7 +3,8 @@
 A few words make a long text toxic, and over all words its nearest neighbours would merely share its
 topic. So texts are TF-IDF vectors over the terms that the labels single out, as is usual for nearest
 neighbours on text (Yang and Pedersen 1997). The search over those vectors is exact. Neighbours vote
-by their closeness, and a logistic curve fitted on cross-validated votes makes a probability of that.
+by their closeness. A logistic curve fitted on cross-validated votes makes a probability of that, and
+learns how much less a vote is worth that rests on a single stray word.
 """
 
 from collections import Counter
@@ -14,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,53 +34,61 @@ STEM_LETTERS = 5
 _DOUBT = 0.1
 
 _FOLDS = 4
+_SHINGLE_WORDS = 5
 _EVIDENCE = "array<struct<doc_id: long, cosine: double, toxic: int>>"
 
 
 class Examples(NamedTuple):
-    """Labelled texts as postings (``rows``, ``terms``, TF-IDF ``weights``) sorted by row, and each row's label."""
+    """Labelled texts as postings (``rows``, ``terms``, ``counts``) sorted by row, and each row's label."""
 
     rows: np.ndarray
     terms: np.ndarray
-    weights: np.ndarray
+    counts: np.ndarray
     labels: np.ndarray
 
     def where(self, chosen: np.ndarray) -> "Examples":
-        return Examples(self.rows[chosen], self.terms[chosen], self.weights[chosen], self.labels)
+        return Examples(self.rows[chosen], self.terms[chosen], self.counts[chosen], self.labels)
 
 
 class Jury:
     """The index of ``examples`` over the ``selected`` terms, and how their ``k`` nearest vote."""
 
-    def __init__(self, examples: Examples, n_terms: int, k: int):
-        self.selected, self.labels, self.k = _telling_terms(examples, n_terms), examples.labels, k
-        rows, terms, weights, _ = examples.where(self.selected[examples.terms])
+    def __init__(self, examples: Examples, idf: np.ndarray, k: int):
+        self.selected, self.labels, self.idf, self.k = _telling_terms(examples, len(idf)), examples.labels, idf, k
+        rows, terms, counts, _ = examples.where(self.selected[examples.terms])
+        weights = (1 + np.log(counts)) * idf[terms]
+        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
         # Examples with the same heaviest term share blocks, which keeps the bounds of the others low.
         heaviest = np.lexsort([-weights, rows])[run_starts(rows)]
         self.members = rows[heaviest][np.argsort(terms[heaviest], kind="stable")]
         number = np.zeros(len(self.labels), np.int64)
         number[self.members] = np.arange(len(self.members))
-        self.index = BlockMaxIndex(number[rows], terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows], n_terms)
+        self.index = BlockMaxIndex(number[rows], terms, weights, len(idf))
 
-    def vote(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The toxic share of the votes on a text, and the rows and cosines of the voters."""
+    def vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The outcome for a text, and the rows and cosines of the voters.
+
+        The outcome is the toxic share of the votes, and that share times the log of the text's use of the terms.
+        """
         known = self.selected[terms]
         if not known.any():
-            return 0.0, self.members[:0], weights[:0]
-        found, cosines = self.index.nearest(terms[known], weights[known] / np.linalg.norm(weights[known]), self.k)
+            return np.zeros(2), self.members[:0], np.empty(0)
+        uses = 1 + np.log(counts[known])
+        weights = uses * self.idf[terms[known]]
+        found, cosines = self.index.nearest(terms[known], weights / np.linalg.norm(weights), self.k)
         voters, votes = self.members[found], cosines**2
-        return votes @ self.labels[voters] / (votes.sum() + _DOUBT), voters, cosines
+        share = votes @ self.labels[voters] / (votes.sum() + _DOUBT)
+        return share * np.array([1, np.log(uses.sum())]), voters, cosines
 
 
 class ToxicityModel(NamedTuple):
-    """The probability is the logistic function of ``intercept`` + ``slope`` * the jury's vote."""
+    """The probability is the logistic function of ``intercept`` plus ``slopes`` times the jury's outcome."""
 
     vocabulary: dict[str, int]
-    idf: np.ndarray
     jury: Jury
     doc_ids: np.ndarray
     intercept: float
-    slope: float
+    slopes: np.ndarray
 
 
 def fit_toxicity_model(
@@ -93,19 +103,19 @@ def fit_toxicity_model(
     """Index at most ``max_examples`` labelled documents, of at most ``max_bytes`` in all, by at most ``max_terms``.
 
     ``labels`` has ``doc_id`` and the column ``label``, 1 for toxic. Null labels are ignored, and repeated
-    ones go by majority. Document frequencies are counted over all of ``docs``.
+    ones go by majority. Copies of a text count as one example. Document frequencies cover all of ``docs``.
     """
     require(k >= 1, "k must be at least 1")
-    drawn = stage(binary_examples(docs, labels, label, max_examples, max_bytes))
+    drawn = _without_copies(binary_examples(docs, labels, label, max_examples, max_bytes))
     candidates = {term: number for number, term in enumerate(_candidate_terms(drawn, max_terms))}
     idf = _inverse_document_frequencies(docs, candidates)
     sample = with_fields(drawn, _term_counts(candidates)).drop("text").toArrow().sort_by("key").combine_chunks()
     terms, counts = (pc.list_flatten(sample[name]).to_numpy() for name in ("terms", "counts"))
     rows = pc.list_parent_indices(sample["terms"]).to_numpy()
-    examples = Examples(rows, terms, (1 + np.log(counts)) * idf[terms], sample["label"].to_numpy())
-    jury = Jury(examples, len(candidates), k)
+    examples = Examples(rows, terms, counts, sample["label"].to_numpy())
+    jury = Jury(examples, idf, k)
     vocabulary = {term: number for term, number in candidates.items() if jury.selected[number]}
-    return ToxicityModel(vocabulary, idf, jury, sample["doc_id"].to_numpy(), *_calibrate(examples, len(candidates), k))
+    return ToxicityModel(vocabulary, jury, sample["doc_id"].to_numpy(), *_calibrate(examples, idf, k))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -114,17 +124,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text without any of the model's terms, such as a null or empty one, has no neighbours and gets the
     score of no votes. That is 0 if no example was toxic. Tied neighbours go by their place in the index.
     """
-    judge = partial(_judge, character_classes(), model)
-    return with_fields(docs, per_text(judge, f"struct<score: double, matched_terms: array<string>, neighbours: {_EVIDENCE}>"))
+    result_type = f"struct<score: double, matched_terms: array<string>, neighbours: {_EVIDENCE}>"
+    return with_fields(docs, per_text(partial(_judge, character_classes(), model), result_type))
 
 
 def _judge(class_of: np.ndarray, model: ToxicityModel, text: bytes) -> tuple:
     uses = Counter(filter(model.vocabulary.__contains__, _terms(class_of, text)))
     matched = sorted(uses)
     terms = np.array([model.vocabulary[term] for term in matched], np.int64)
-    vote, voters, cosines = model.jury.vote(terms, (1 + np.log([uses[term] for term in matched])) * model.idf[terms])
+    outcome, voters, cosines = model.jury.vote(terms, np.array([uses[term] for term in matched]))
     evidence = zip(model.doc_ids[voters].tolist(), cosines.tolist(), model.jury.labels[voters].tolist(), strict=True)
-    return float(sigmoid(model.intercept + model.slope * vote)), matched, list(evidence)
+    return float(sigmoid(model.intercept + model.slopes @ outcome)), matched, list(evidence)
 
 
 def _terms(class_of: np.ndarray, text: bytes) -> Iterable[str]:
@@ -144,6 +154,19 @@ def _term_counts(vocabulary: dict[str, int]) -> Column:
     return per_text(count, "struct<terms: array<int>, counts: array<int>>")
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One example per label and least shingle hash, which copies share and near copies mostly do."""
+
+    def least_shingle(text: bytes) -> bytes:
+        words = text.split()
+        starts = range(max(1, len(words) - _SHINGLE_WORDS + 1))
+        return min(xxhash.xxh3_64_digest(b" ".join(words[at : at + _SHINGLE_WORDS])) for at in starts)
+
+    marked = stage(examples.withColumn("mark", per_text(least_shingle, "binary")))
+    firsts = marked.groupBy("mark", "label").agg(F.min("key").alias("key"))
+    return marked.join(F.broadcast(firsts), "key", "semi").drop("mark")
+
+
 def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms of two or more toxic examples that at least triple the odds of one, best by chi-square first."""
     class_of = character_classes()
@@ -163,12 +186,13 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: dict[str, int]) -
     return 1 + np.log((1 + docs.count()) / (1 + holders))
 
 
-def _telling_terms(examples: Examples, n_terms: int, passes: int = 30, min_strength: float = 0.1) -> np.ndarray:
+def _telling_terms(examples: Examples, n_terms: int, passes: int = 10, min_blame: float = 0.5) -> np.ndarray:
     """Which terms explain toxic labels that other terms do not.
 
-    The rare words of a much-copied toxic text go with the label as surely as its insults do. So each
+    Rare words that happen to stand only in toxic texts go with the label as surely as insults do. So each
     toxic example shares the blame among its terms by their strength, the chance that a term alone makes
-    a text toxic, and the strengths are estimated anew from the blame (a noisy-or model).
+    a text toxic, and the strengths are estimated anew from the blame (a noisy-or model). A term is
+    kept if it is left with ``min_blame`` examples' worth.
     """
     rows, terms, _, labels = examples.where(examples.labels[examples.rows] > 0)
     holders = np.bincount(examples.terms, minlength=n_terms)
@@ -176,19 +200,18 @@ def _telling_terms(examples: Examples, n_terms: int, passes: int = 30, min_stren
     for _ in range(passes):
         explained = 1 - 0.999 * np.exp(np.bincount(rows, np.log1p(-strength)[terms], len(labels)))
         strength = strength * np.bincount(terms, 1 / explained[rows], n_terms) / (holders + 1)
-    return strength >= min_strength
+    return strength * (holders + 1) >= min_blame
 
 
-def _calibrate(examples: Examples, n_terms: int, k: int) -> tuple[float, float]:
+def _calibrate(examples: Examples, idf: np.ndarray, k: int) -> tuple[float, np.ndarray]:
     """The logistic curve through the votes on each example by a jury chosen without it."""
     if not examples.labels.any():
-        return -np.inf, 0.0
-    votes = np.zeros(len(examples.labels))
-    starts = np.searchsorted(examples.rows, np.arange(len(votes) + 1))
+        return -np.inf, np.zeros(2)
+    count = len(examples.labels)
+    outcomes, starts = np.zeros((count, 2)), np.searchsorted(examples.rows, np.arange(count + 1))
     for fold in range(_FOLDS):
-        jury = Jury(examples.where(examples.rows % _FOLDS != fold), n_terms, k)
-        for row in range(fold, len(votes), _FOLDS):
+        jury = Jury(examples.where(examples.rows % _FOLDS != fold), idf, k)
+        for row in range(fold, count, _FOLDS):
             own = slice(starts[row], starts[row + 1])
-            votes[row] = jury.vote(examples.terms[own], examples.weights[own])[0]
-    intercept, (slope,) = fit_lasso_logistic(votes[:, None], examples.labels, np.ones(len(votes)), 0.5 / len(votes))
-    return intercept, float(slope)
+            outcomes[row] = jury.vote(examples.terms[own], examples.counts[own])[0]
+    return fit_lasso_logistic(outcomes, examples.labels, np.ones(count), 0.5 / count)

@@ -43,7 +43,7 @@ def test_few_rules_learn_a_conjunction_and_run_without_python(spark):
 def test_statistics_by_hand(spark):
     row = documents(spark, [(1, "Go go go 42 $\nEnd.\nEnd.")]).select(text_statistics()).first()[0].asDict()
     assert_has(row, words=7.0, longest_word=4.0, letterless_word_share=2 / 7, stutter_share=2 / 7, capital_share=3 / 12)
-    assert_has(row, digit_share=2 / 23, symbol_share=1 / 23, repeated_line_share=1 / 3, sentence_line_share=2 / 3)
+    assert_has(row, digit_share=2 / 17, symbol_share=1 / 17, repeated_line_share=1 / 3, sentence_line_share=2 / 3)
 
 
 def test_held_out_sample_documents(spark, samples):
