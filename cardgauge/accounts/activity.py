@@ -10,7 +10,7 @@ from cardgauge.auths.feed import IS_APPROVED, IS_DECIDED, IS_DECLINED, check_fai
 from cardgauge.cards.crossref import ACCOUNT
 from cardgauge.functions.codes import CRYPTO_CONDITION, HOME_COUNTRY, ONLINE_ENTRY_MODE, WORLD_TIER
 from cardgauge.functions.expressions import aliased, named, sums
-from cardgauge.functions.money import amount_deviation, deviation, mean_amount, ratio, squared
+from cardgauge.functions.money import amount_deviation, count_deviation, mean_amount, ratio, square_parts, squared_count
 from cardgauge.functions.windows import LOOK_BACK_DAYS, WINDOWS, amounts, counts, per_window, total
 
 FINE_WINDOWS = (1, 2, 7, 30, 60, 90)
@@ -22,6 +22,9 @@ _BAND_ENDS = (1, 2, 7, 14, 30, 60, 90)
 # Spark stops compiling an aggregation into one loop at 100 columns, and an attribute may need two.
 _ATTRIBUTES_PER_LOOP = 50
 
+_SPEND_SQUARES = square_parts("spend_squares", "sale_cents")
+_DAILY_SQUARES = _SPEND_SQUARES | {"tickets_squared": squared_count("tickets")}
+
 
 def sum_measures(auths: DataFrame, families: Sequence[Family]) -> DataFrame:
     """Compute ``families`` from their measures summed over windows.
@@ -40,10 +43,10 @@ def sum_measures(auths: DataFrame, families: Sequence[Family]) -> DataFrame:
 
 
 def sum_days(auths: DataFrame, families: Sequence[Family]) -> DataFrame:
-    """Compute ``families`` from each measure's daily total and, as ``<measure>_squared``, that total's square."""
+    """Compute ``families`` from each measure's daily total, and from the ``_DAILY_SQUARES`` of those totals."""
     measures = merged(family.measures for family in families)
     days = _subtotals(auths, f"if(age BETWEEN 1 AND {LOOK_BACK_DAYS}, age, NULL)", measures)
-    with_squares = days.selectExpr("*", *aliased({f"{name}_squared": squared(name) for name in measures}))
+    with_squares = days.selectExpr("*", *aliased(_DAILY_SQUARES))
     return with_squares.groupBy(ACCOUNT).agg(*named(merged(family.attributes for family in families)))
 
 
@@ -148,14 +151,17 @@ def _ticket_mean(days: int, youngest: int | None = None) -> str:
     return mean_amount(total("tickets", days, youngest), total("sale_cents", days, youngest))
 
 
+_TICKET_SQUARES = square_parts("ticket_squares", _SALES["sale_cents"])
+
+
 def _ticket_deviation(days: int) -> str:
-    return amount_deviation(total("tickets", days), total("sale_cents", days), total("ticket_squares", days))
+    return amount_deviation(*(total(measure, days) for measure in ("tickets", "sale_cents", *_TICKET_SQUARES)))
 
 
 TICKET_STATS = Family(
     sum_measures,
     reads=("outcome",),
-    measures=_SALES | {"ticket_squares": f"if({IS_APPROVED}, {squared('cents')}, NULL)"},
+    measures=_SALES | _TICKET_SQUARES,
     attributes=per_window("ticket_mean", _ticket_mean) | per_window("ticket_std", _ticket_deviation),
 )
 
@@ -181,16 +187,21 @@ SPEND_TRENDS = Family(
 )
 
 
-def _daily_deviation(measure: str, unit: int, days: int) -> str:
-    """The deviation of a daily total over all ``days``; idle days add to neither sum, so they need no rows."""
-    spread = deviation(str(days), total(measure, days), total(f"{measure}_squared", days))
-    return f"if({total('tickets', days)} > 0, {spread} / {unit}, NULL)"
+def _daily_count_deviation(days: int) -> str:
+    """The deviation over all ``days``; idle days add to no sum, so they need no rows."""
+    spread = count_deviation(str(days), total("tickets", days), total("tickets_squared", days))
+    return f"if({total('tickets', days)} > 0, {spread}, NULL)"
+
+
+def _daily_spend_deviation(days: int) -> str:
+    spread = amount_deviation(str(days), *(total(measure, days) for measure in ("sale_cents", *_SPEND_SQUARES)))
+    return f"if({total('tickets', days)} > 0, {spread}, NULL)"
 
 
 DAILY_VOLATILITY = Family(
     sum_days,
     reads=("outcome",),
     measures={name: _SALES[name] for name in ("tickets", "sale_cents")},
-    attributes=per_window("sale_per_day_std", partial(_daily_deviation, "tickets", 1), VOLATILITY_WINDOWS)
-    | per_window("sale_amt_per_day_std", partial(_daily_deviation, "sale_cents", 100), VOLATILITY_WINDOWS),
+    attributes=per_window("sale_per_day_std", _daily_count_deviation, VOLATILITY_WINDOWS)
+    | per_window("sale_amt_per_day_std", _daily_spend_deviation, VOLATILITY_WINDOWS),
 )

@@ -28,7 +28,7 @@ from cardgauge.claims.totals import claim_totals, reported
 from cardgauge.customers.jobs import load_customer_losses
 from cardgauge.customers.queries import store_losses
 from cardgauge.functions.expressions import aliased
-from cardgauge.merchants.jobs import load_gibberish_scores, stored_gibberish_scores
+from cardgauge.merchants.jobs import current_gibberish_model, load_gibberish_scores, stored_gibberish_scores
 from cardgauge.operators.cleaning import clean_strings
 from cardgauge.operators.joins import join_one_to_one, lookup, union_all
 from cardgauge.plans.run import Run, in_order, on_previous_run_day, side_by_side
@@ -206,7 +206,7 @@ def account_history_load(spark: SparkSession, data_dir: str, run_day: date = RUN
 def account_timeboxed_load(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """An overview of the stored 1- to 90-day attributes."""
     run = trial_run(spark, data_dir, run_day)
-    side_by_side(store_cases, load_gibberish_scores, _store_auths)(run)
+    side_by_side(store_cases, _store_auths)(run)
     jobs.load_timeboxed(run)
     return _overview(run, tables.ACCOUNT_TIMEBOXED, _WINDOW_OVERVIEW + _SURROUNDINGS_OVERVIEW)
 
@@ -217,7 +217,7 @@ def account_delta_load(spark: SparkSession, data_dir: str, run_day: date = RUN_D
     side_by_side(store_cases, load_auth_ledger)(run)
     _seed_and_advance(run)
     slots = {name: [f"{name}_{slot}" for slot in lifetime.SLOTS] for name in ("last_vaa", "last_r3", "last_ems")}
-    hidden = ["moments", "as_of_date", *(column for columns in slots.values() for column in columns)]
+    hidden = ["as_of_date", *(column for columns in slots.values() for column in columns)]
     return run.stored(tables.ACCOUNT_STATE, dated=True).selectExpr(
         f"* EXCEPT ({', '.join(hidden)})",
         *(f"array({', '.join(columns)}) AS {name}" for name, columns in slots.items()),
@@ -282,8 +282,10 @@ def store_daily_accounts(run: Run) -> None:
     jobs.load_daily_accounts(run)
 
 
-_store_auths = in_order(load_auth_ledger, load_bin6_velocity)
-_store_precursors = side_by_side(_store_auths, store_cases, load_gibberish_scores, load_statements, load_applications)
+_store_auths = in_order(
+    side_by_side(load_auth_ledger, current_gibberish_model), side_by_side(load_bin6_velocity, load_gibberish_scores)
+)
+_store_precursors = side_by_side(_store_auths, store_cases, load_statements, load_applications)
 _seed_and_advance = in_order(on_previous_run_day(ACCOUNT_STATE.seed), ACCOUNT_STATE.advance)
 
 

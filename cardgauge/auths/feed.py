@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardgauge.auths.loads import Loads, current_loads
 from cardgauge.cards.crossref import TOKEN
 from cardgauge.functions.codes import OUTCOME_TRANCODES
 from cardgauge.functions.expressions import aliased, classify, day_literal
@@ -23,10 +24,11 @@ from cardgauge.functions.text import (
     matches,
     packed,
     read_as,
+    row_hash,
     zero_padded,
 )
+from cardgauge.operators.joins import null_safe_join
 from cardgauge.plans.run import Run
-from cardgauge.run_days import days_before
 from cardgauge.sources.schemas import FEEDS
 
 IS_APPROVED = "outcome = 'approved'"
@@ -70,22 +72,24 @@ class AuthSource(Protocol):
         """The ``columns`` and as_of_date of each authorisation that meets ``where`` and was first loaded then."""
 
     def copies(self, loaded_before: date | None = None) -> DataFrame:
-        """Each authorisation at least once, for uses that repeats cannot change."""
+        """Each authorisation at least once, with its ``auth_id``, for uses that repeats cannot change."""
 
     def used_tokens(self, loaded_before: date) -> DataFrame:
         """Each card_token that has any authorisation, however old."""
 
+    def loads(self, loaded_before: date) -> Loads:
+        """The deliveries that the authorisations come from."""
+
 
 @dataclass(frozen=True)
 class AuthFeed:
-    """The raw feed, and how many days after its first load a row may be sent again (``None``: any)."""
+    """The raw feed, in which a row may be sent again after any number of days."""
 
     raw: DataFrame
-    resend_horizon_days: int | None = None
 
     @classmethod
     def of(cls, run: Run) -> "AuthFeed":
-        return cls(run.feed("card_auths"), run.config.resend_horizon_days)
+        return cls(run.feed("card_auths"))
 
     def authorisations(
         self,
@@ -97,11 +101,19 @@ class AuthFeed:
         """One row per authorisation that meets ``where`` and was first loaded in the given days.
 
         This is the largest shuffle of a job, so callers name the ``columns`` they need, and ``where``
-        is applied before it. Earlier loads are read only to recognise what was resent.
+        is applied before it. Earlier loads matter only to recognise what was resent, so only their
+        rows with the date of a wanted row are shuffled. Two-digit years allow 36,525 such dates at most.
         """
         kept = list(dict.fromkeys(columns))
-        loaded = loaded_between(self.raw, self.resends_reach(loaded_from), loaded_before)
-        return loaded_between(_first_loads(loaded, kept, where), loaded_from, None).selectExpr(*kept, "as_of_date")
+        rows = _clean(loaded_between(self.raw, loaded_from, loaded_before), kept).where(where)
+        if loaded_from is not None:
+            earlier = _clean(loaded_between(self.raw, None, loaded_from), kept).where(where)
+            dates = F.broadcast(rows.select("tran_date").distinct())
+            rows = rows.union(null_safe_join(earlier, dates, "tran_date", "semi"))
+        # Whatever else tells authorisations apart travels as 128 bits.
+        rest = [F.expr(row_hash(["remainder", *_NUMBER_FIELDS], seed)) for seed in (1, 2)]
+        first_loads = rows.groupBy(*kept, *rest).agg(F.min("as_of_date").alias("as_of_date"))
+        return loaded_between(first_loads, loaded_from, None).selectExpr(*kept, "as_of_date")
 
     def copies(self, loaded_before: date | None = None) -> DataFrame:
         """The cleaned rows under their own load day, with resent copies left in. Nothing is shuffled."""
@@ -110,11 +122,8 @@ class AuthFeed:
     def used_tokens(self, loaded_before: date) -> DataFrame:
         return self.copies(loaded_before).select(TOKEN).dropna().distinct()
 
-    def resends_reach(self, loaded_from: date | None) -> date | None:
-        """The earliest load day that rows loaded from ``loaded_from`` on can repeat, if there is one."""
-        if loaded_from is None or self.resend_horizon_days is None:
-            return None
-        return days_before(loaded_from, self.resend_horizon_days)
+    def loads(self, loaded_before: date) -> Loads:
+        return current_loads(loaded_between(self.raw, None, loaded_before), {})
 
 
 def clean_auths(raw: DataFrame) -> DataFrame:
@@ -127,7 +136,8 @@ def clean_auths(raw: DataFrame) -> DataFrame:
 
 def identified_auths(raw: DataFrame) -> DataFrame:
     """``clean_auths`` with only the first copy of each authorisation."""
-    return _with_auth_id(_first_loads(raw, AUTH_COLUMNS))
+    copies = _clean(raw, AUTH_COLUMNS).groupBy(*AUTH_COLUMNS, "remainder")
+    return _with_auth_id(copies.agg(F.min("as_of_date").alias("as_of_date")))
 
 
 def check_failed(outcome: str) -> str:
@@ -150,11 +160,6 @@ def _clean(raw: DataFrame, kept: Sequence[str]) -> DataFrame:
     return raw.selectExpr(*aliased(_CLEAN | {"remainder": remainder}), "as_of_date")
 
 
-def _first_loads(raw: DataFrame, kept: Sequence[str], where: str = "true") -> DataFrame:
-    identity = dict.fromkeys([*kept, *_NUMBER_FIELDS, "remainder"])
-    return _clean(raw, kept).where(where).groupBy(*identity).agg(F.expr("min(as_of_date) AS as_of_date"))
-
-
 def _with_auth_id(auths: DataFrame) -> DataFrame:
     fields = [name for name in AUTH_COLUMNS if name in FEEDS["card_auths"]]
     return auths.selectExpr(f"{fingerprint([*fields, 'remainder'])} AS auth_id", *AUTH_COLUMNS, "as_of_date")

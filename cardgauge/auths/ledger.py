@@ -1,64 +1,69 @@
-"""The ledger: every authorisation once, cleaned, and entered on the first run day after it was loaded.
+"""The ledger: every authorisation once, cleaned, and entered under the first run day after it was loaded.
 
 Telling a new authorisation from a resent one takes a shuffle of the feed's history. With the ledger
-that is done once a day, for the new loads only, and the account and risk jobs just scan the columns
-and run days they need. They give the same results without it, by cleaning the raw feed themselves.
+that is done once a day, for the new loads only, and other jobs just scan the columns and run days
+they need. Each load of the ledger first compares the feed with what was entered before, and enters
+again from the earliest day that arrived late or was corrected. It then equals the cleaned feed.
 """
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import partial
-from itertools import pairwise
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardgauge import tables
 from cardgauge.auths.feed import AUTH_COLUMNS, AuthFeed, AuthSource, clean_auths, identified_auths, loaded_between
+from cardgauge.auths.loads import Loads, changed_days, current_loads, loads_as_json, loads_from_json
 from cardgauge.cards.crossref import TOKEN
 from cardgauge.errors import MissingInputError
+from cardgauge.functions.expressions import day_literal
 from cardgauge.plans.run import Run, side_by_side
 from cardgauge.sources.catalog import PARTITION
-from cardgauge.sources.warehouse import DailyTable
 
 log = logging.getLogger(__name__)
 
-_SPANS = "_spans"
 
-
-@dataclass(frozen=True)
 class AuthLedger:
     """A table whose partition for a run day holds what was first loaded since the partition before it.
 
-    No partition repeats an earlier one, so the span of each is noted, and reading fails if there is a gap.
+    No partition repeats an earlier one, so a register lists them, and reading fails if one is missing.
     ``tokens`` lists in the same way when each card was first used, which would otherwise take a scan of it all.
     """
 
-    table: DailyTable
-    tokens: DailyTable
-
-    @classmethod
-    def of(cls, run: Run) -> "AuthLedger":
-        return cls(run.warehouse.daily(tables.AUTH_LEDGER), run.warehouse.daily(tables.LEDGER_TOKENS))
+    def __init__(self, run: Run):
+        self._run = run
+        self.table, self.tokens = run.warehouse.daily(tables.AUTH_LEDGER), run.warehouse.daily(tables.LEDGER_TOKENS)
+        self._register = self.table.folder / "_register.json"
 
     def covers(self, run_day: date) -> bool:
-        """Whether all loads before ``run_day`` have been entered."""
-        return any(day >= run_day for day in self.table.days())
+        """Whether the ledger has been loaded on ``run_day`` or later."""
+        return any(day >= run_day for day in self._entered()[0])
 
-    def extend(self, run: Run) -> int:
-        """Enter what the feed loaded before the run day and is not in an earlier partition; return how many.
+    def extend(self) -> int:
+        """Bring the ledger up to date with the feed's loads before the run day; return how many rows that wrote.
 
-        A rerun replaces the run day's partition. A skipped run day was entered with the next one.
+        A rerun writes nothing unless the feed has changed. A skipped run day was entered with the next one.
         """
-        days = self.table.days()
-        if run.day not in days and self.covers(run.day):
-            log.warning("the authorisation ledger already reaches %s; nothing is entered for %s", days[-1], run.day)
-            return 0
-        since = max((day for day in days if day < run.day), default=None)
-        entered, _ = side_by_side(partial(self._enter_auths, since), partial(self._enter_tokens, since))(run)
-        (self.table.folder / f"{_SPANS}/{_span(since, run.day)}").write_text("")
+        (registered, seen), stored = self._entered(), self.table.days()
+        end = max([self._run.day, *registered, *stored])
+        days = sorted({*stored, end})
+        loads = current_loads(loaded_between(self._feed.raw, None, end), seen)
+        # The leading partitions that are registered, still stored, and older than every change can stay.
+        sound = min(
+            bisect_right(days, min(changed_days(seen, loads), default=date.max)),
+            bisect_left(days, min({*days, *registered} - set(registered).intersection(stored), default=date.max)),
+        )
+        entered = 0
+        if sound < len(days):
+            since = days[sound - 1] if sound else None
+            if days[sound] in registered:
+                log.warning("past loads of the feed have changed; entering all again from %s", since or "the start")
+            entered = self._enter(since, days[sound:])
+        self._register.write_json({"days": [day.isoformat() for day in days], "loads": loads_as_json(loads)})
         return entered
 
     def authorisations(
@@ -68,62 +73,88 @@ class AuthLedger:
         loaded_from: date | None = None,
         loaded_before: date | None = None,
     ) -> DataFrame:
-        """One row per entered authorisation that meets ``where`` and was first loaded in the given days."""
-        entries = self.table.read(*self._partitions(loaded_from, loaded_before))
-        by_load_day = entries.drop(PARTITION).withColumnRenamed("loaded_on", "as_of_date")
-        wanted = loaded_between(by_load_day, loaded_from, loaded_before).where(where)
-        return wanted.selectExpr(*dict.fromkeys(columns), "as_of_date")
+        """One row per authorisation that meets ``where`` and was first loaded in the given days.
+
+        Days that the ledger does not reach yet are taken from the feed.
+        """
+        partitions = self._partitions(loaded_from, loaded_before)
+        entries = self.table.read(*partitions).drop(PARTITION)
+        if (loaded_before or date.max) > partitions[-1]:
+            entries = entries.unionByName(self._new_auths(partitions[-1], loaded_before))
+        wanted = loaded_between(entries.withColumnRenamed("loaded_on", "as_of_date"), loaded_from, loaded_before)
+        return wanted.where(where).selectExpr(*dict.fromkeys(columns), "as_of_date")
 
     def copies(self, loaded_before: date | None = None) -> DataFrame:
-        return self.authorisations(loaded_before=loaded_before)
+        return self.authorisations(["auth_id", *AUTH_COLUMNS], loaded_before=loaded_before)
 
     def used_tokens(self, loaded_before: date) -> DataFrame:
+        self._require_reach(loaded_before)
         first_uses = self.tokens.read(*self._partitions(None, loaded_before))
         return first_uses.where(F.col("loaded_on") < loaded_before).select(TOKEN)
 
-    def _enter_auths(self, since: date | None, run: Run) -> int:
-        feed = AuthFeed.of(run)
-        loaded = loaded_between(feed.raw, since, run.day)
+    def loads(self, loaded_before: date) -> Loads:
+        self._require_reach(loaded_before)
+        return {day: load for day, load in self._entered()[1].items() if day < loaded_before}
+
+    @cached_property
+    def _feed(self) -> AuthFeed:
+        return AuthFeed.of(self._run)
+
+    def _entered(self) -> tuple[list[date], Loads]:
+        """The partitions and the feed's loads as of the last complete load of the ledger."""
+        noted = self._register.read_json() or {"days": [], "loads": {}}
+        return [date.fromisoformat(day) for day in noted["days"]], loads_from_json(noted["loads"])
+
+    def _enter(self, since: date | None, days: Sequence[date]) -> int:
+        """Replace the partitions ``days``, which follow that of ``since``, in one pass."""
+        branches = " ".join(f"WHEN loaded_on < {day} THEN {day}" for day in map(day_literal, days))
+        partition = F.expr(f"CASE {branches} END")
+        auths = self._new_auths(since, days[-1]).withColumn(PARTITION, partition)
+        first_uses = self._new_tokens(since, days[-1]).withColumn(PARTITION, partition)
+        entered, _ = side_by_side(
+            lambda _: self.table.write_days(auths.sortWithinPartitions(PARTITION, "tran_date"), days),
+            lambda _: self.tokens.write_days(first_uses, days),
+        )(self._run)
+        return entered
+
+    def _new_auths(self, since: date | None, before: date | None) -> DataFrame:
+        loaded = loaded_between(self._feed.raw, since, before)
         auths = identified_auths(loaded).withColumnRenamed("as_of_date", "loaded_on")
-        if since:
-            entered = self.table.read(*self._partitions(feed.resends_reach(since), since))
-            auths = auths.join(_dated_like(entered, clean_auths(loaded)).select("auth_id"), "auth_id", "anti")
-        return self.table.write(auths.sortWithinPartitions("tran_date"), run.day)
+        if since is None:
+            return auths
+        earlier = _dated_like(self.table.read(*self._partitions(None, since)), clean_auths(loaded))
+        return auths.join(earlier.select("auth_id"), "auth_id", "anti")
 
-    def _enter_tokens(self, since: date | None, run: Run) -> int:
-        loaded = loaded_between(AuthFeed.of(run).copies(), since, run.day)
+    def _new_tokens(self, since: date | None, before: date) -> DataFrame:
+        loaded = loaded_between(self._feed.copies(), since, before)
         first_uses = loaded.dropna(subset=TOKEN).groupBy(TOKEN).agg(F.min("as_of_date").alias("loaded_on"))
-        if since:
-            first_uses = first_uses.join(self.used_tokens(since), TOKEN, "anti")
-        return self.tokens.write(first_uses, run.day)
+        return first_uses if since is None else first_uses.join(self.used_tokens(since), TOKEN, "anti")
 
     def _partitions(self, loaded_from: date | None, loaded_before: date | None) -> list[date]:
-        """The partitions that hold the given load days."""
-        days, needed = self.table.days(), loaded_before or self.table.latest_day()
-        last = min((day for day in days if day >= needed), default=None)
-        if last is None:
-            raise MissingInputError(f"the authorisation ledger does not reach {needed}")
-        wanted = [*(day for day in days if (loaded_from or date.min) < day < last), last]
-        noted = {path.rpartition("/")[2] for path in self.table.folder.glob(f"{_SPANS}/*")}
-        for since, day in pairwise([None, *days]):
-            if day in wanted and _span(since, day) not in noted:
-                raise MissingInputError(f"the authorisation ledger has a gap before {day}; load that run day again")
+        """The partitions that hold any of the given load days, or the last one if those are all later."""
+        days, stored = self._entered()[0], self.table.days()
+        if not days:
+            raise MissingInputError("the authorisation ledger has not been loaded")
+        *earlier, last = days[: bisect_left(days, loaded_before or date.max) + 1]
+        wanted = [*(day for day in earlier if day > (loaded_from or date.min)), last]
+        if missing := set(wanted) - set(stored):
+            raise MissingInputError(f"the authorisation ledger has lost its partition {min(missing)}; load it again")
         return wanted
 
+    def _require_reach(self, run_day: date) -> None:
+        if not self.covers(run_day):
+            raise MissingInputError(f"the authorisation ledger does not reach {run_day}")
+
 
 def known_auths(run: Run) -> AuthSource:
-    """The authorisations loaded before the run day: from the ledger if it has them, else from the feed."""
-    ledger = AuthLedger.of(run)
+    """The authorisations: from the ledger if it has been compared with the feed for the run day, else from the feed."""
+    ledger = AuthLedger(run)
     if ledger.covers(run.day):
         return ledger
     log.info("the authorisation ledger does not reach %s; reading the raw feed", run.day)
     return AuthFeed.of(run)
 
 
-def _span(since: date | None, run_day: date) -> str:
-    return f"{since or 'start'}_to_{run_day}"
-
-
 def _dated_like(entries: DataFrame, loaded: DataFrame) -> DataFrame:
     """The ``entries`` that share a date with a ``loaded`` row; copies of one authorisation always do.
 

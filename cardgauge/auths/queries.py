@@ -26,7 +26,7 @@ def auth_ledger_load(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
     run = trial_run(spark, data_dir, run_day)
     jobs.load_auth_ledger(run.on(previous_run_day(run.day)))
     jobs.load_auth_ledger(run)
-    return AuthLedger.of(run).authorisations()
+    return AuthLedger(run).authorisations(loaded_before=run.day)
 
 
 def auth_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:

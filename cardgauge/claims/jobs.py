@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from cardgauge import tables
-from cardgauge.auths.feed import AuthFeed
 from cardgauge.auths.ledger import known_auths
 from cardgauge.cards.jobs import stored_cross_reference
 from cardgauge.claims import investigations
@@ -39,7 +38,7 @@ def report_same_day_claims(run: Run) -> int:
 
 def report_matched_charges(run: Run) -> int:
     """Store each fraudulent charge with the authorisation that most likely approved it."""
-    matched = investigations.match_charges(run.stored(tables.CLAIM_CHARGES), AuthFeed.of(run))
+    matched = investigations.match_charges(run.stored(tables.CLAIM_CHARGES), known_auths(run))
     return run.store(tables.MATCHED_CHARGES, matched)
 
 

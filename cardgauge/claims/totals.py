@@ -22,6 +22,9 @@ CLAIM_TYPES["non_tnf"] = f"NOT {CLAIM_TYPES['tnf']}"
 
 _VALUED_TYPES = ("tnf", "non_tnf")
 
+# Cases hold their amounts as doubles, in which the largest of 18 digits is rounded up to 19.
+_AMOUNT_DIGITS = 19
+
 CLAIM_COUNTS = {f"{name}_claims": f"count_if({condition})" for name, condition in CLAIM_TYPES.items()}
 CLAIM_AMOUNTS = {
     f"{name}_{amount}_amt": from_cents(f"sum({amount}_cents) FILTER (WHERE {CLAIM_TYPES[name]})")
@@ -43,8 +46,8 @@ def once_per(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
         CASE,
         "loss_type_cd",
         "reported_date",
-        f"{cents('gross_fraud_amt')} AS gross_cents",
-        f"{cents('net_fraud_amt')} AS net_cents",
+        f"{cents('gross_fraud_amt', _AMOUNT_DIGITS)} AS gross_cents",
+        f"{cents('net_fraud_amt', _AMOUNT_DIGITS)} AS net_cents",
     ).distinct()
 
 

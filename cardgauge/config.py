@@ -92,7 +92,8 @@ class Streams:
     Decisions come from Kafka when ``kafka`` holds its reader options, and from the files of the
     decision_messages feed otherwise. ``starting_position`` is earliest, latest (Kafka only) or
     the first offset to read per partition. Tables and checkpoints default to the warehouse.
-    Without ``trigger_interval`` a job takes what has arrived and stops.
+    Without ``trigger_interval`` a job takes what has arrived and stops. A new table of current rows
+    is divided into ``table_parts`` parts, of which a batch touches only those with changes.
     """
 
     kafka: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -101,9 +102,11 @@ class Streams:
     checkpoint: str | None = None
     trigger_interval: str | None = None
     max_bytes_per_batch: int = 64 * 2**30
+    table_parts: int = 16
 
     def __post_init__(self) -> None:
         _require_count("max_bytes_per_batch", self.max_bytes_per_batch, 1)
+        _require_count("table_parts", self.table_parts, 1)
         if self.kafka:
             needed = {"kafka.bootstrap.servers", "subscribe"}
             require(needed <= set(self.kafka), f"the kafka options must include {sorted(needed)}")
@@ -170,13 +173,14 @@ class Config:
     history_start: date | None = None
     watched_merchant: str | None = None
     gibberish_threshold: float = 50
-    resend_horizon_days: int | None = None
     account_columns: Sequence[str] | None = None
 
     backfill_days: int = 15
     reload_days: int = 7
     retention_days: int = 90
     purged_tables: Sequence[str] | None = None
+    drift_tables: Sequence[str] | None = None
+    drift_base_day: date | None = None
 
     secret: str | None = field(default=None, repr=False)
     databases: Mapping[str, Database] = field(default_factory=dict)
@@ -188,7 +192,9 @@ class Config:
         require(_is_text(self.warehouse), "warehouse must name a folder")
         require_choice("write_mode", self.write_mode, WRITE_MODES)
         require(all(name.startswith("spark.") for name in self.spark), "Spark settings need their full, quoted names")
-        require(self.history_start is None or type(self.history_start) is date, "history_start must be a date")
+        for setting in ("history_start", "drift_base_day"):
+            value = getattr(self, setting)
+            require(value is None or type(value) is date, f"{setting} must be a date")
         require(
             type(self.gibberish_threshold) in (int, float) and self.gibberish_threshold > 0,
             "gibberish_threshold must be a positive number",
@@ -198,11 +204,9 @@ class Config:
             require(value is None or _is_text(value), f"{setting} must be text and not blank")
         for setting in ("backfill_days", "reload_days", "retention_days"):
             _require_count(setting, getattr(self, setting), 1)
-        for setting in ("account_columns", "purged_tables"):
+        for setting in ("account_columns", "purged_tables", "drift_tables"):
             if getattr(self, setting) is not None:
                 _require_names(setting, getattr(self, setting))
-        if self.resend_horizon_days is not None:
-            _require_count("resend_horizon_days", self.resend_horizon_days, 0)
         if self.table_pairs:
             _require_names("table_pairs", [pair.name for pair in self.table_pairs])
 

@@ -1,31 +1,38 @@
 """Exact totals, means and deviations of amounts.
 
-Amounts are summed as whole cents held in doubles. Such sums are exact, and so independent of row
-order, up to 90 trillion; they cost a fraction of decimal arithmetic and cannot overflow. Squares
-outgrow that range, so they alone are summed as decimals. Count, sum and sum of squares simply add
-up across days, which lets stored statistics be advanced for years without drifting.
+Amounts are summed as whole cents in decimals and become doubles last, so totals are exact and
+independent of row order at every size. Count, sum and sum of squares simply add up across days,
+which lets stored statistics be advanced for years without drifting.
+
+Decimals have 38 digits and the square of one amount may have 36, so squares are summed in two parts.
+That leaves room for a hundred million of the largest amounts in a group, and a million on one day.
 """
 
+_BASE = 10**12
+
 
-def cents(amount: str) -> str:
-    """An amount with two decimals as a whole number of cents."""
-    return f"rint(double({amount}) * 100)"
+def cents(amount: str, digits: int = 18) -> str:
+    """An amount of so many ``digits``, two of them decimals, as a whole number of cents."""
+    return f"CAST(CAST({amount} AS DECIMAL({digits}, 2)) * 100 AS DECIMAL({digits}, 0))"
 
 
 def from_cents(total: str) -> str:
     """A total of cents as an amount; an empty total is 0."""
-    return f"coalesce({total}, 0D) / 100"
+    return f"coalesce(double({total}), 0D) / 100"
 
 
-def squared(whole_number: str) -> str:
-    """The exact square of a count or of a number of cents."""
-    exact = f"CAST(try_cast({whole_number} AS BIGINT) AS DECIMAL(19, 0))"
-    return f"{exact} * {exact}"
+def square_parts(name: str, whole_number: str) -> dict[str, str]:
+    """The measures ``<name>_high`` and ``<name>_low``, whose sums ``deviation`` takes for the sum of squares."""
+    exact = f"CAST({whole_number} AS DECIMAL(25, 0))"
+    return {
+        f"{name}_high": f"if(abs({whole_number}) < {_BASE}, NULL, ({whole_number} DIV {_BASE}) * {exact})",
+        f"{name}_low": f"if(abs({whole_number}) < {_BASE}, {whole_number}, {whole_number} % {_BASE}) * {exact}",
+    }
 
 
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient that is null for a zero denominator and never negative zero."""
-    return f"(try_divide({numerator}, {denominator}) + 0D)"
+    return f"(try_divide(double({numerator}), double({denominator})) + 0D)"
 
 
 def mean_amount(count: str, total: str) -> str:
@@ -33,22 +40,39 @@ def mean_amount(count: str, total: str) -> str:
     return ratio(total, f"100 * {count}")
 
 
-def deviation(count: str, total: str, squares: str) -> str:
+def deviation(count: str, total: str, high: str, low: str) -> str:
     """The population standard deviation of whole numbers: exactly 0 if all are equal, null if there are none.
 
-    The subtraction is done in decimals, where nothing cancels; doubles take over beyond 38 digits.
+    ``high`` and ``low`` are the sums of their ``square_parts``. Part by part and in decimals, these become
+    the sum of squared distances from the mean's whole part, so nothing cancels once doubles take over.
     """
-    whole = f"CAST({total} AS DECIMAL(38, 0))"
-    exact = f"try_subtract(try_multiply({squares}, {count}), try_multiply({whole}, {whole}))"
-    approximate = f"double({squares}) * {count} - pow({total}, 2)"
-    return f"try_divide(sqrt(greatest(coalesce(double({exact}), {approximate}), 0D)), {count})"
+    rest = f"try_mod({total}, {count})"
+    mean, factor = _whole(f"try_divide({_whole(total)} - {rest}, {count})"), f"({total} + {rest})"
+    high, low = f"({high} - ({mean} DIV {_BASE}) * {factor})", f"({low} - ({mean} % {_BASE}) * {factor})"
+    carry = _whole(f"({low} - {low} % {_BASE}) / {_BASE}")
+    distances = f"(double({high} + {carry}) * {_BASE} + double({low} % {_BASE}))"
+    return f"try_divide(sqrt({distances} * {count} - pow({rest}, 2)), {count})"
 
 
-def amount_deviation(count: str, total: str, squares: str) -> str:
+def amount_deviation(count: str, total: str, high: str, low: str) -> str:
     """``deviation`` of cents, as an amount."""
-    return f"{deviation(count, total, squares)} / 100"
+    return f"{deviation(count, total, high, low)} / 100"
+
+
+def squared_count(count: str) -> str:
+    """The exact square of a number of rows, which is small enough to need no parts."""
+    return f"CAST({count} AS DECIMAL(14, 0)) * CAST({count} AS DECIMAL(14, 0))"
+
+
+def count_deviation(count: str, total: str, squares: str) -> str:
+    """``deviation`` of numbers of rows, from the sum of their ``squared_count``."""
+    return f"try_divide(sqrt({squares} * {count} - {squared_count(total)}), {count})"
 
 
 def rounded(number: str, decimals: int = 2) -> str:
     """Half away from zero. Going through six decimals first keeps 1.00499999999 from missing its half."""
     return f"round(round({number}, 6), {decimals})"
+
+
+def _whole(number: str) -> str:
+    return f"CAST({number} AS DECIMAL(38, 0))"

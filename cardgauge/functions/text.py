@@ -51,3 +51,8 @@ def packed(values: Iterable[str]) -> str:
 def fingerprint(values: Iterable[str]) -> str:
     """A 16-byte identity for rows that have no id: the first half of the SHA-256 of their cleaned values."""
     return f"unhex(left(sha2({packed(values)}, 256), 32))"
+
+
+def row_hash(values: Iterable[str], seed: int = 0) -> str:
+    """A fast 64-bit hash of ``values``. Unlike Spark's own, it tells apart where the nulls are."""
+    return f"xxhash64({seed}, {', '.join(f'{value}, isnull({value})' for value in values)})"

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardgauge.auths.feed import IS_APPROVED, IS_DECIDED, AuthFeed
+from cardgauge.auths.feed import IS_APPROVED, IS_DECIDED, AuthSource
 from cardgauge.cards.crossref import TOKEN
 from cardgauge.functions.expressions import age_on, named
 from cardgauge.functions.windows import LOOK_BACK_DAYS, per_window
@@ -45,7 +45,7 @@ def distinct_cards(sketches: DataFrame, run_day: date) -> DataFrame:
     )
 
 
-def amount_percentiles(feed: AuthFeed) -> DataFrame:
+def amount_percentiles(feed: AuthSource) -> DataFrame:
     """The number of approved amounts per merchant category, and estimates of their percentiles."""
     sales = feed.authorisations(["mcc", "tran_amount"], where=f"{IS_APPROVED} AND tran_amount IS NOT NULL")
     fractions = [percentile / 100 for percentile in PERCENTILES]

@@ -16,6 +16,7 @@ from cardgauge.cards.crossref import TOKEN
 from cardgauge.functions.expressions import named
 from cardgauge.functions.money import ratio
 from cardgauge.operators.joins import join_one_to_one, null_safe_join
+from cardgauge.sources.scratch import stage
 
 ALPHABET = string.ascii_lowercase + " "
 
@@ -68,8 +69,9 @@ def score_names(rows: DataFrame, model: DataFrame, threshold: float) -> DataFram
 
 def score_card_names(auths: DataFrame, model: DataFrame, threshold: float) -> DataFrame:
     """``score_names`` for each pair of token and name in ``auths``. A name is scored once for all its cards."""
-    scores = score_names(auths.select("merchant_name").distinct(), model, threshold)
-    return null_safe_join(auths.select(TOKEN, "merchant_name").distinct(), scores, "merchant_name")
+    pairs = stage(auths.select(TOKEN, "merchant_name").distinct())
+    scores = score_names(pairs.select("merchant_name").distinct(), model, threshold)
+    return null_safe_join(pairs, scores, "merchant_name")
 
 
 def flagged_names(scores: DataFrame) -> DataFrame:

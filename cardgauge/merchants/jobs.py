@@ -1,20 +1,34 @@
 """Jobs that store the merchant tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardgauge import tables
-from cardgauge.auths.feed import AuthFeed, loaded_between
+from cardgauge.auths.feed import loaded_between
+from cardgauge.auths.ledger import known_auths
+from cardgauge.auths.loads import changed_days, loads_as_json, loads_from_json
 from cardgauge.functions.windows import LOOK_BACK_DAYS
 from cardgauge.merchants.baselines import amount_percentiles, card_sketches, distinct_cards
 from cardgauge.merchants.gibberish import score_card_names, threshold_sweep, train_model
 from cardgauge.plans.run import Run
 from cardgauge.run_days import days_before
+from cardgauge.sources.feeds import delivery_mark
+
+
+def current_gibberish_model(run: Run) -> DataFrame:
+    """The stored name model, which is trained again on the whole corpus whenever that has changed."""
+    corpus, model = run.feed("documents"), run.warehouse.snapshot(tables.GIBBERISH_MODEL)
+    mark = corpus.agg(delivery_mark(corpus)).first()[0]
+    if mark is None or mark != model.note().read_json():
+        model.write(train_model(corpus))
+        model.note().write_json(mark)
+    return model.read()
 
 
 def load_gibberish_scores(run: Run) -> int:
-    """Train the name model and store the score of each merchant name on each card of the last 90 days."""
-    recent = loaded_between(AuthFeed.of(run).copies(), days_before(run.day, LOOK_BACK_DAYS), run.day)
-    scores = score_card_names(recent, train_model(run.feed("documents")), run.config.gibberish_threshold)
+    """Store the gibberish score of each merchant name on each card of the last 90 days."""
+    recent = loaded_between(known_auths(run).copies(run.day), days_before(run.day, LOOK_BACK_DAYS), run.day)
+    scores = score_card_names(recent, current_gibberish_model(run), run.config.gibberish_threshold)
     return run.warehouse.snapshot(tables.GIBBERISH_SCORES).write(scores, run.config.write_mode)
 
 
@@ -23,10 +37,17 @@ def stored_gibberish_scores(run: Run) -> DataFrame:
 
 
 def load_card_sketches(run: Run) -> int:
-    """Store sketches of the cards per merchant and date for the loads since the last stored run day."""
-    earlier = [day for day in run.warehouse.daily(tables.CARD_SKETCHES).days() if day < run.day]
-    loaded = loaded_between(AuthFeed.of(run).copies(), max(earlier, default=None), run.day)
-    return run.store(tables.CARD_SKETCHES, card_sketches(loaded, run.day))
+    """Store sketches of the cards per merchant and date for the loads that earlier sketches lack.
+
+    Loads that came late or changed are added too. A sketch cannot forget rows that were withdrawn.
+    """
+    table, auths = run.warehouse.daily(tables.CARD_SKETCHES), known_auths(run)
+    earlier, loads = [day for day in table.days() if day < run.day], auths.loads(run.day)
+    sketched = loads_from_json((table.note(earlier[-1]).read_json() or {}) if earlier else {})
+    loaded = auths.copies(run.day).where(F.col("as_of_date").isin(changed_days(sketched, loads)))
+    stored = run.store(tables.CARD_SKETCHES, card_sketches(loaded, run.day))
+    table.note(run.day).write_json(loads_as_json(loads))
+    return stored
 
 
 def build_distinct_cards(run: Run) -> DataFrame:
@@ -51,4 +72,4 @@ def report_threshold_sweep(run: Run) -> int:
 
 def report_amount_percentiles(run: Run) -> int:
     """Store the typical and extreme approved amounts of each merchant category."""
-    return run.store(tables.AMOUNT_PERCENTILES, amount_percentiles(AuthFeed.of(run)))
+    return run.store(tables.AMOUNT_PERCENTILES, amount_percentiles(known_auths(run)))

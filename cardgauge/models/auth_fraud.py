@@ -18,7 +18,7 @@ from cardgauge.claims.investigations import MATCH_REACH
 from cardgauge.claims.totals import once_per, reported
 from cardgauge.functions.codes import HOME_COUNTRY, ONLINE_ENTRY_MODE
 from cardgauge.functions.expressions import age_on, aliased, named, sums
-from cardgauge.functions.money import cents, from_cents, ratio
+from cardgauge.functions.money import cents, from_cents, mean_amount, ratio
 from cardgauge.models.logistic import fit_probability
 from cardgauge.operators.joins import lookup, union_all
 from cardgauge.sources.scratch import stage
@@ -57,7 +57,7 @@ FEATURES = {
             "activity": "log1p({side}_sales)",
             "decline_rate": "{side}_declines / ({side}_sales + {side}_declines + 1)",
             "claim_rate": "{side}_claims / ({side}_sales + {side}_claims + 10)",
-            "amount_excess": "log1p(abs(double(tran_amount))) - log1p(try_divide({side}_spend, 100 * {side}_sales))",
+            "amount_excess": f"log1p(abs(double(tran_amount))) - log1p({mean_amount('{side}_sales', '{side}_spend')})",
         }.items()
     },
 }

@@ -9,22 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardgauge.errors import JobError
-from cardgauge.sources.scratch import stage
 
 _NEWTON_STEPS = 25
 
 
 def fit_probability(
-    examples: DataFrame, features: Sequence[str], label: str, penalty: float, standardize: bool = False
+    examples: DataFrame, features: Sequence[str], label: str, penalty: float, standardize: bool = False, count: str = "1"
 ) -> Column:
     """The probability of ``label`` in terms of ``features``, by Spark's logistic regression.
 
     The loss is the mean log loss plus ``penalty`` times the sum of the squared weights, which are
-    those of the standardised features if asked. Equal examples are merged into weighted ones, so each
-    iteration reads fewer rows. If all labels are equal the probability is that label, and without
-    examples it is null.
+    those of the standardised features if asked. A row stands for ``count`` examples, and the rows are
+    read several times, so they should be stored. If all labels are equal the probability is that label,
+    and without examples it is null.
     """
-    weighted = stage(examples.groupBy(*features, F.col(label).cast("double").alias("label")).count())
+    weighted = examples.selectExpr(*features, f"double({label}) AS label", f"{count} AS count")
     least, greatest = weighted.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
         return F.lit(least).cast("double")

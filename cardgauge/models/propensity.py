@@ -16,6 +16,7 @@ from cardgauge.functions.money import from_cents, ratio
 from cardgauge.models.logistic import fit_probability
 from cardgauge.operators.joins import join_one_to_one
 from cardgauge.run_days import days_before, previous_run_day
+from cardgauge.sources.scratch import stage
 
 OUTCOME_DAYS = 30
 
@@ -30,7 +31,9 @@ def claim_propensity(feed: AuthSource, live_tokens: DataFrame, cases: DataFrame,
     examples = join_one_to_one(
         _features(feed, live_tokens, cases, training_day), [later_claims(cases, training_day)], ACCOUNT
     ).selectExpr("*", "later_cases IS NOT NULL AS claimed")
-    probability = fit_probability(examples, FEATURES, "claimed", WEIGHT_PENALTY)
+    # The features are small counts, so most accounts merge into a few rows.
+    merged = stage(examples.groupBy(*FEATURES, "claimed").count())
+    probability = fit_probability(merged, FEATURES, "claimed", WEIGHT_PENALTY, count="count")
     return _features(feed, live_tokens, cases, run_day).select(ACCOUNT, probability.alias("claim_probability"))
 
 

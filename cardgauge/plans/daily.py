@@ -49,7 +49,7 @@ def _advance_state(run: Run) -> None:
 
 
 _load_from_feeds = side_by_side(
-    load_auth_ledger, load_cross_reference, load_statements, load_applications, load_gibberish_scores
+    in_order(load_auth_ledger, load_gibberish_scores), load_cross_reference, load_statements, load_applications
 )
 
 STEPS = (

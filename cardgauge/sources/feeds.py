@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardgauge.config import Source, require
@@ -64,6 +65,24 @@ def read_folders(spark: SparkSession, source: Source, schema: Schema, months: Se
     return union_all(parts) if parts else spark.createDataFrame([], as_ddl(schema))
 
 
+def delivery_mark(rows: DataFrame) -> Column:
+    """An aggregate that changes whenever files of ``rows`` are added, removed or rewritten, and reads no column.
+
+    It is null for rows that do not come straight from files.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.max(F.lit(None).cast("string"))
+    return hash_total(F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"]))
+
+
+def hash_total(hashes: Column) -> Column:
+    """An aggregate of 64-bit ``hashes`` as text, the same in any order. Its sums have room for 2^41 rows."""
+    thirds = (F.sum(F.shiftrightunsigned(hashes, low).bitwiseAND((1 << 22) - 1)) for low in (0, 22, 44))
+    return F.concat_ws("-", F.count("*"), *thirds)
+
+
 def _folder_columns(source: Source) -> list[str]:
     return [column for column, applies in (("portfolio", source.portfolios), ("file_month", source.monthly)) if applies]
 

@@ -6,6 +6,9 @@ STATEMENTS = "latest_statements"
 APPLICATIONS = "latest_applications"
 DEALERS = "dealer_reference"
 GIBBERISH_SCORES = "merchant_gibberish"
+GIBBERISH_MODEL = "gibberish_model"
+CARD_HISTORY = "card_status_history"
+CARD_CYCLES = "card_statement_cycles"
 TOKEN_VAULT = "token_vault"
 
 # One partition per run day.
@@ -43,6 +46,7 @@ THRESHOLD_SWEEP = "gibberish_threshold_sweep"
 DISTINCT_CARDS = "merchant_distinct_cards"
 AMOUNT_PERCENTILES = "mcc_amount_percentiles"
 SCORE_BACKTEST = "rule_score_backtest"
+RESTATEMENTS = "account_state_restatement"
 
 # One partition per load day.
 LANDED_AUTHS = "landed_auths"
@@ -53,3 +57,4 @@ LATEST_DECISIONS = "latest_decisions"
 HOURLY_DECISIONS = "hourly_decisions"
 MERCHANT_DAILY_TOTALS = "merchant_daily_totals"
 RUNNING_LIFETIME_TOTALS = "running_lifetime_totals"
+CUSTOMER_SCREENING = "customer_screening"

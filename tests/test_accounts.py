@@ -6,15 +6,19 @@ import pytest
 
 from cardgauge import MissingInputError, tables
 from cardgauge.accounts import activity, habits
-from cardgauge.accounts.queries import window_attributes
+from cardgauge.accounts.jobs import restate_accounts
+from cardgauge.accounts.queries import account_lifetime_totals, window_attributes
 from cardgauge.accounts.score import with_rule_score
 from cardgauge.accounts.state import ACCOUNT_STATE, LIFETIME_TOTALS
+from cardgauge.auths.jobs import load_auth_ledger
 from cardgauge.cards.crossref import ACCOUNT
 from cardgauge.cards.jobs import load_cross_reference
 from cardgauge.claims.queries import store_cases
-from tests.building import ago, auth, claims, frame, noon, plain_accounts
+from tests.building import ago, auth, card, claims, frame, noon, plain_accounts, vault_pair
 from tests.comparing import assert_has, bag, keyed
 
+LARGEST = "9999999999999999.99"
+
 
 @pytest.fixture
 def attributes(make_run):
@@ -61,6 +65,23 @@ def test_leading_codes_keep_exact_ties(attributes):
     assert_has(found["A2"], top_mcc_90d=None, entry_shift_90d=None, mccs_90d=0)
 
 
+def test_a_cent_decides_the_lead_among_huge_amounts(attributes):
+    rows = [auth(1, "100000000000000.01", mcc="1"), auth(1, "100000000000000.02", mcc="2")]
+    assert attributes(rows, habits.TOP_MCC)["A1"]["top_mcc_1d"] == ["2"]
+
+
+def test_the_largest_amounts_are_summed_exactly_and_overflow_nothing(spark, make_run):
+    refunded = [auth(1, LARGEST), auth(2, f"-{LARGEST}"), auth(3, "0.25")]
+    fillers = [auth(1 + n % 30, LARGEST, "T2", r3_score=n) for n in range(120)]
+    near = [auth(1, f"9999999999999999.{97 + 2 * (n % 2)}", "T3", r3_score=n) for n in range(120)]
+    run = make_run(plain_accounts(3) | {"card_auths": refunded + fillers + near})
+    totals = keyed(account_lifetime_totals(spark, run.config.feed_folder), ACCOUNT)
+    assert totals["A1"]["sales_amt"] == 0.25
+    assert (totals["A2"]["sales_amt"], totals["A2"]["sales_amt_std"], totals["A3"]["sales_amt_std"]) == (1.2e18, 0, 0.01)
+    windowed = keyed(window_attributes(run, activity.TICKET_STATS, activity.DAILY_VOLATILITY), ACCOUNT)
+    assert_has(windowed["A2"], ticket_std_30d=0.0, sale_amt_per_day_std_30d=0.0, sale_amt_per_day_std_60d=2e16)
+
+
 def test_a_merchant_is_new_after_ninety_days_away(attributes):
     yesterday = [auth(1, amount, merchant_id=name) for amount, name in ((1, "seen"), (2, "long ago"), (4, None))]
     earlier = [auth(91, None, merchant_id="seen"), auth(92, merchant_id="long ago"), auth(2, token="T2")]
@@ -112,6 +133,70 @@ def test_advancing_the_state_over_a_weekend_equals_seeding_it(make_run):
     assert advanced == keyed(monday.stored(tables.ACCOUNT_STATE), ACCOUNT)
 
 
+def changing_feeds(stage: int) -> dict[str, list[dict]]:
+    """The feeds as delivered on three successive run days."""
+    accounts = [
+        card("C1", "A1", external_status="C" if stage == 1 else "A"),
+        card("C2", "A2" if stage == 0 else "A3"),
+        *(card(f"C{n}", f"A{n}") for n in range(3, 9)),
+    ]
+    auths = [auth(age, n + age, f"T{n}") for n in range(1, 9) for age in (9, 1)]
+    late_load, withdrawn = [auth(6, 50, "T6"), auth(2, 60, "T6")], [auth(3, 70, "T7")]
+    return plain_accounts(8) | {
+        "card_accounts": accounts,
+        "card_tokens": [vault_pair(f"C{n}", f"T{n}") for n in range(1, 9) if n != 4 or stage == 2],
+        "card_auths": auths + (late_load if stage == 2 else withdrawn),
+        **claims(("K1", "T2", 30, "03", 5), *[("K2", "T5", 2, "06", 7)][: stage // 2]),
+    }
+
+
+@pytest.mark.parametrize("with_ledger", [True, False])
+def test_advancing_equals_seeding_while_cards_claims_and_past_loads_change(make_run, tmp_path, with_ledger):
+    for stage, age in enumerate((3, 1, 0)):
+        run = make_run(changing_feeds(stage)).on(ago(age))
+        store_cases(run)
+        if with_ledger:
+            load_auth_ledger(run)
+        if stage == 0:
+            ACCOUNT_STATE.seed(run)
+            continue
+        ACCOUNT_STATE.advance(run)
+        afresh = run.with_settings(warehouse=str(tmp_path / f"afresh_{stage}"))
+        store_cases(afresh)
+        ACCOUNT_STATE.seed(afresh)
+        advanced = keyed(run.stored(tables.ACCOUNT_STATE), ACCOUNT)
+        assert advanced == keyed(afresh.stored(tables.ACCOUNT_STATE), ACCOUNT)
+    sales = {account: row["sales_cnt"] for account, row in advanced.items()}
+    assert sales == {"A1": 2, "A3": 4, "A4": 2, "A5": 2, "A6": 4, "A7": 2, "A8": 2}
+    assert (advanced["A3"]["tnf_claims"], advanced["A5"]["cnp_claims"]) == (1, 1)
+    assert len(run.stored(tables.ACCOUNT_STATE, dated=True).columns) == 70
+
+
+def test_restating_tells_what_changed_and_changes_nothing_a_second_time(make_run):
+    monday = make_run(changing_feeds(0)).on(ago(1))
+    with pytest.raises(MissingInputError):
+        restate_accounts(monday)
+    ACCOUNT_STATE.seed(monday)
+    make_run(changing_feeds(2))
+    restate_accounts(monday)
+    changes = dict(monday.stored(tables.RESTATEMENTS).select(ACCOUNT, "change").collect())
+    restated = dict.fromkeys(["A3", "A5", "A6", "A7"], "restated")
+    assert changes == restated | {"A1": "unchanged", "A2": "removed", "A4": "added", "A8": "unchanged"}
+    assert bag(ACCOUNT_STATE.restate(monday), "change") == {("unchanged",): 7}
+    ACCOUNT_STATE.advance(monday.on(ago(0)))
+    assert keyed(monday.on(ago(0)).stored(tables.ACCOUNT_STATE), ACCOUNT)["A6"]["sales_amt"] == 15 + 7 + 50 + 60
+
+
+def test_the_last_ten_of_an_account_with_many_cards(make_run):
+    cards = plain_accounts(14) | {"card_accounts": [card(f"C{n}", "A1") for n in range(1, 15)]}
+    auths = [auth(age, age, f"T{n}") for n in range(1, 14) for age in (3 * n, 3 * n + 1 + 30 * (n > 1))]
+    run = make_run(cards | {"card_auths": [*auths, auth(1, token="T14", trancode="AS")]})
+    store_cases(run)
+    ACCOUNT_STATE.seed(run)
+    row = run.stored(tables.ACCOUNT_STATE).first()
+    assert [row[f"last_amt_{slot}"] for slot in range(1, 11)] == [3, 4, *range(6, 28, 3)]
+
+
 def test_catching_up_resumes_after_the_last_complete_day(make_run):
     run = make_run(plain_accounts(1) | {"card_auths": [auth(age) for age in range(7)]})
     load_cross_reference(run)

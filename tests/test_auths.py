@@ -8,6 +8,8 @@ from cardgauge import MissingInputError, tables
 from cardgauge.auths import jobs
 from cardgauge.auths.feed import AuthFeed
 from cardgauge.auths.ledger import AuthLedger, known_auths
+from cardgauge.auths.loads import changed_days, current_loads
+from cardgauge.sources.warehouse import PURGED
 from tests.building import ago, auth, feed, noon
 from tests.comparing import bag
 
@@ -30,41 +32,79 @@ def test_impossible_dates_and_times_become_null(spark):
     assert bag(cleaned, "tran_date", "tran_ts") == {(ago(1), noon(1)): 1, (None, None): 4, (ago(1), None): 5}
 
 
-def test_resend_horizon_still_recognises_copies_within_it(spark):
-    rows = feed(spark, "card_auths", [auth(11, 1), auth(11, 1, as_of_date=ago(1)), auth(1, 2)])
-    assert bag(AuthFeed(rows, 10).authorisations(["tran_amount"], loaded_from=ago(1))) == {(2, ago(1)): 1}
+def test_copies_are_recognised_however_long_ago_the_first_was_loaded(spark):
+    firsts = [auth(400, 1), auth(400, 2, date_mm="13")]
+    rows = feed(spark, "card_auths", [*firsts, *(row | {"as_of_date": ago(1)} for row in firsts), auth(1, 3)])
+    assert bag(AuthFeed(rows).authorisations(["tran_amount"], loaded_from=ago(1))) == {(3, ago(1)): 1}
 
 
-@pytest.mark.parametrize("horizon", [None, 119])
-def test_ledger_built_day_by_day_equals_cleaning_the_whole_feed(make_run, horizon):
+def test_a_value_in_another_column_is_another_authorisation(spark):
+    rows = [auth(1, **{column: 1}) for column in ("vaa_score", "r3_score")] + [auth(1, mcc="1"), auth(1, strategy="1")]
+    assert AuthFeed(feed(spark, "card_auths", rows)).authorisations(["card_token"]).count() == 4
+
+
+def test_ledger_built_day_by_day_equals_cleaning_the_whole_feed(make_run):
     firsts = [auth(age, age, f"T{age % 5}") for age in (120, 6, 5, 4, 3, 2, 1, 0)] + [auth(6, 1, None, date_mm="13")]
-    resent = [row | {"as_of_date": ago(1)} for row in firsts if row["as_of_date"] < ago(1)]
-    run = make_run({"card_auths": [*firsts, *resent, auth(120, 7, as_of_date=ago(1))]}, resend_horizon_days=horizon)
-    ledger = AuthLedger.of(run)
+    resent = [row | {"as_of_date": ago(age)} for row in firsts for age in (1, -1) if row["as_of_date"] < ago(age)]
+    run = make_run({"card_auths": [*firsts, *resent, auth(120, 7, as_of_date=ago(1))]})
+    ledger = AuthLedger(run)
     assert isinstance(known_auths(run), AuthFeed)
 
     # Thursday starts it, Friday is skipped and then run late, and Saturday is repeated.
     entered = [jobs.load_auth_ledger(run.on(ago(age))) for age in (5, 3, 4, 1, 3, 0)]
-    assert entered == [3, 2, 0, 2, 2, 2]
+    assert entered == [3, 2, 0, 2, 0, 2]
     assert isinstance(known_auths(run), AuthLedger)
     for first, before in ((None, ago(0)), (ago(5), ago(4)), (ago(4), ago(2)), (ago(1), ago(0)), (None, ago(200))):
         span = {"loaded_from": first, "loaded_before": before}
         assert bag(ledger.authorisations(**span)) == bag(AuthFeed.of(run).authorisations(**span))
         assert bag(ledger.used_tokens(before)) == bag(AuthFeed.of(run).used_tokens(before))
+    for beyond in ({}, {"loaded_before": ago(-1)}, {"loaded_from": ago(0)}):
+        assert bag(ledger.authorisations(**beyond)) == bag(AuthFeed.of(run).authorisations(**beyond))
 
     yesterday = ledger.authorisations(loaded_from=ago(1), loaded_before=ago(0))
     assert all(f"{tables.AUTH_LEDGER}/as_of_date={run.day}/" in path for path in yesterday.inputFiles())
     with pytest.raises(MissingInputError):
-        ledger.authorisations(loaded_before=ago(-1))
+        ledger.used_tokens(ago(-1))
+
+
+def test_ledger_equals_the_feed_after_late_grown_corrected_and_withdrawn_loads(make_run):
+    old, sunday = auth(101, 1), auth(2, 2, "T2")
+    rows = [old, auth(5, 3), auth(3, 4)]
+    resent = [old | {"as_of_date": ago(1)}, sunday | {"as_of_date": ago(1)}]
+    feed_by_age = {
+        3: rows,
+        1: rows,
+        0: [*rows, *resent],
+        -1: [*rows, *resent, sunday, auth(2, 5, "T3")],
+        -2: [old, auth(5, 3), auth(3, 40), *resent, sunday, auth(2, 5, "T3"), auth(2, 6)],
+        -3: [auth(5, 3), *resent],
+    }
+    written = []
+    for age, delivered in feed_by_age.items():
+        run = make_run({"card_auths": delivered}).on(ago(age))
+        written.append(jobs.load_auth_ledger(run))
+        ledger, raw = AuthLedger(run), AuthFeed.of(run)
+        assert bag(ledger.authorisations(loaded_before=run.day)) == bag(raw.authorisations(loaded_before=run.day))
+        assert bag(ledger.used_tokens(run.day)) == bag(raw.used_tokens(run.day))
+    assert written == [2, 1, 1, 3, 4, 3]
+
+
+def test_loads_whose_files_are_untouched_are_not_read_again(make_run):
+    run = make_run({"card_auths": [auth(3), auth(2)]})
+    jobs.land_auths(run)
+    landed = jobs.landed_auths(run)
+    known = {day: load._replace(content="as noted") for day, load in current_loads(landed.read_range(), {}).items()}
+    landed.write_days(feed(run.spark, "card_auths", [auth(2, 5), auth(1)]))
+    assert changed_days(known, current_loads(landed.read_range(), known)) == [ago(2), ago(1)]
 
 
-def test_gap_in_the_ledger_is_noticed_and_closed_by_loading_the_next_day_again(make_run, monkeypatch):
+def test_lost_partition_is_noticed_and_made_good_by_the_next_load(make_run):
     run = make_run({"card_auths": [auth(9), auth(2), auth(1)]})
     for age in (3, 1, 0):
         jobs.load_auth_ledger(run.on(ago(age)))
-    ledger = AuthLedger.of(run)
-    monkeypatch.setattr(ledger.table, "days", lambda: [ago(3), ago(0)])
-    with pytest.raises(MissingInputError, match="gap before 2024-07-16"):
+    ledger = AuthLedger(run)
+    (ledger.table.folder / f"as_of_date={ago(1)}/{PURGED}").write_text("")
+    with pytest.raises(MissingInputError, match="lost its partition 2024-07-15"):
         ledger.authorisations()
     jobs.load_auth_ledger(run)
     assert ledger.authorisations().count() == 3

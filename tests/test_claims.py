@@ -47,6 +47,13 @@ def test_cards_holders_and_queues_multiply_no_amount(run):
     assert_has(losses[2], cust_fraud_loss_cnt=1, cust_total_loss_amt=70.5, cust_tnf_claims=1, cust_same_day_flag=0)
 
 
+def test_garbled_write_off_of_any_size_is_summed(run, make_run):
+    statement = {"current_account_nbr": "C1", "file_month": "2024-07", "external_status": "Z"}
+    load_statements(make_run({"card_statements": [statement | {"writeoff_amt": digit * 27} for digit in "12"]}))
+    load_customer_losses(run)
+    assert_has(keyed(run.stored(tables.CUSTOMER_LOSSES), "customer_id")[2], cust_total_loss_amt=float("3" * 27))
+
+
 def test_each_backfilled_day_sees_only_what_was_known_by_then(run):
     backfill_merchant_risk(run)
     risk = run.warehouse.daily(tables.MERCHANT_RISK).read_range()

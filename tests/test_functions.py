@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cardgauge.functions.money import amount_deviation, cents, from_cents, ratio, rounded, squared
+from cardgauge.functions.money import amount_deviation, cents, from_cents, ratio, rounded, square_parts
 from cardgauge.functions.protection import decrypt, encrypt, new_token
 from cardgauge.functions.text import cleaned, fingerprint, read_as, zero_padded
 from tests.building import frame
@@ -45,13 +45,17 @@ def test_fingerprint_keeps_shifted_values_apart(spark):
         ["0.10", "0.20", "-0.30"],
         ["19.99"] * 49,
         ["987654321098.01", "987654321098.02", "987654321098.04"],
-        ["9999999999999999.99", "-9999999999999999.99"] * 20,
+        ["9999999999999999.99", "-9999999999999999.99"] * 200,
+        ["9999999999999999.99"] * 500 + ["9999999999999999.98"],
+        ["-9999999999.99", "-10000000000.00", "-10000000000.02"],
+        ["9999999999999999.99", "-9999999999999999.99", "0.25"],
     ],
 )
 def test_totals_and_deviations_lose_nothing_to_cancellation(spark, amounts):
     exact = [Decimal(amount) for amount in amounts]
     total = f"sum({cents('x')})"
-    spread = amount_deviation("count(x)", total, f"sum({squared(cents('x'))})")
+    squares = (f"coalesce(sum({part}), 0)" for part in square_parts("squares", cents("x")).values())
+    spread = amount_deviation("count(x)", total, *squares)
     [(found_total, found_spread)] = evaluate(spark, f"struct({from_cents(total)}, {spread})", exact, "decimal(18,2)")
     assert found_total == float(sum(exact))
     assert found_spread == pytest.approx(float(statistics.pstdev(exact)), rel=1e-12, abs=0)

@@ -34,6 +34,20 @@ def test_english_prose_tells_random_letters_from_names(spark, samples):
     assert flagged <= noise and len(flagged) > 0.95 * len(noise)
 
 
+def test_stored_model_is_trained_again_only_when_the_corpus_changes(make_run):
+    run = make_run({"documents": [{"text": "ab", "lang": "en"}]})
+    assert jobs.current_gibberish_model(run).inputFiles() == jobs.current_gibberish_model(run).inputFiles()
+    retrained = jobs.current_gibberish_model(make_run({"documents": [{"text": "cd", "lang": "en"}]}))
+    assert bag(retrained.where("pair_count > 0"), "first_char", "second_char") == {("c", "d"): 1}
+
+
+def test_sketches_take_in_a_load_that_came_late(make_run):
+    jobs.load_card_sketches(make_run({"card_auths": [auth(5)]}).on(ago(1)))
+    run = make_run({"card_auths": [auth(5), auth(3, token="T2"), auth(1, token="T3")]})
+    assert jobs.load_card_sketches(run) == 2
+    assert jobs.build_distinct_cards(run).first().cards_7d == 3
+
+
 def test_sketches_stored_on_several_days_estimate_the_distinct_cards(make_run):
     draw = random.Random(2)
     visits = [(f"M{int(draw.paretovariate(1))}", draw.randint(0, 100), draw.randrange(30_000)) for _ in range(60_000)]

@@ -14,6 +14,8 @@ from cardgauge.auths import jobs as auth_jobs
 from cardgauge.auths.feed import AuthFeed
 from cardgauge.auths.ledger import known_auths
 from cardgauge.cards.crossref import cross_reference
+from cardgauge.merchants import jobs as merchant_jobs
+from cardgauge.merchants.gibberish import score_card_names
 from cardgauge.operators.joins import attach_all, lookup
 from cardgauge.operators.latest import latest_versions
 from cardgauge.quality import queries as quality
@@ -78,12 +80,15 @@ def test_last_ten_are_chosen_before_the_shuffle_too(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", executed_plan(accounts.account_last_ten(spark, odd_dir)))
 
 
-def test_load_days_prune_the_partitions_of_the_feed(make_run):
+def test_old_loads_and_unwanted_columns_stay_out_of_the_shuffle(make_run):
     run = make_run({"card_auths": [auth(1), auth(200)]})
     auth_jobs.land_auths(run)
-    auths = decided_auths(AuthFeed(auth_jobs.landed_auths(run).read_range(), 10), ["mcc"], [run.day])
-    pruning = re.search(r"PartitionFilters: \[(.*?)\]", executed_plan(auths)).group(1)
-    assert f">= {ago(100)}" in pruning and f"< {run.day}" in pruning
+    plan = executed_plan(decided_auths(AuthFeed(auth_jobs.landed_auths(run).read_range()), ["mcc"], [run.day]))
+    pruning = re.search(r"PartitionFilters: \[(.*?)\]", plan).group(1)
+    assert f">= {ago(90)}" in pruning and f"< {run.day}" in pruning
+    assert re.search(r"BroadcastHashJoin .*tran_date.* LeftSemi", plan)
+    shuffled = re.search(r"Exchange hashpartitioning\((.*?), 32\)", plan).group(1)
+    assert [name.partition("#")[0] for name in shuffled.split(", ")][:-2] == ["mcc", "tran_date", "tran_amount"]
 
 
 def test_ledger_files_are_sorted_by_date_so_that_windows_can_skip_them(make_run):
@@ -104,3 +109,14 @@ def test_risk_from_the_ledger_takes_one_narrow_scan_and_one_shuffle(make_run):
     [read] = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", read) == ["tran_date", "outcome", "tran_amount", "mcc", "loaded_on"]
     assert "In(outcome" in plan and f"GreaterThanOrEqual(loaded_on,{ago(90)})" in plan
+
+
+def test_calls_are_cut_to_the_checked_ones_before_they_meet_the_tokens(spark, odd_dir):
+    joins = re.findall(r"Join \[coalesce\((\w+)#.*\], (\w+)", executed_plan(accounts.account_caller_checks(spark, odd_dir)))
+    assert joins[:3] == [("interaction_id", "Inner"), ("card_token", "Inner"), ("interaction_id", "LeftSemi")]
+
+
+def test_gibberish_scores_scan_the_authorisations_once(make_run):
+    run = make_run({"card_auths": [auth(1)]})
+    scores = score_card_names(AuthFeed.of(run).copies(), merchant_jobs.current_gibberish_model(run), 50)
+    assert "card_auths" not in executed_plan(scores)

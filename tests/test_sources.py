@@ -154,6 +154,13 @@ def test_database_ranges_neither_lose_nor_double_rows(spark, keys):
     assert rows.rdd.getNumPartitions() == (database.connections if len(keys) > 2 else 1)
 
 
+def test_database_ranges_of_a_skewed_column_are_about_even(spark):
+    database = embedded_database(spark)
+    replace_rows(spark.range(2000).selectExpr("CAST(exp(id / 100) - 50 AS DECIMAL(14, 2)) AS due"), database, "dues")
+    sizes = bag(read_database_table(spark, database, "dues", "due").selectExpr("spark_partition_id()"))
+    assert len(sizes) == 10 and sizes.total() == 2000 and all(150 <= size <= 250 for size in sizes.values())
+
+
 def test_rows_inserted_twice_by_a_repeated_task_are_replaced(spark, monkeypatch):
     database = embedded_database(spark)
 
