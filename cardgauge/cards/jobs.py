@@ -1,11 +1,16 @@
 """Jobs that store the card tables which all later jobs read."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardgauge import tables
 from cardgauge.cards.credit import STATEMENT_MONTHS, latest_applications, latest_statements
 from cardgauge.cards.crossref import CARD, TOKEN, cross_reference
 from cardgauge.cards.dealers import dealer_reference
+from cardgauge.cards.history import statement_cycles, valid_on, validity_periods
 from cardgauge.cards.vault import issue_tokens, tokenize, vault_pairs
 from cardgauge.config import require
 from cardgauge.operators.cleaning import clean_strings
@@ -13,6 +18,7 @@ from cardgauge.operators.joins import lookup, union_all
 from cardgauge.plans.run import Run
 from cardgauge.run_days import recent_months
 from cardgauge.sources.database import read_database_table
+from cardgauge.sources.scratch import stage
 
 
 def build_cross_reference(run: Run) -> DataFrame:
@@ -53,6 +59,42 @@ def load_dealer_reference(run: Run) -> int:
     return run.warehouse.snapshot(tables.DEALERS).write(dealers, run.config.write_mode)
 
 
+def load_status_history(run: Run) -> int:
+    """Merge the two latest months of statements into the cards' history, or start it from all months."""
+    if not run.warehouse.snapshot(tables.CARD_HISTORY).is_stored():
+        return start_status_history(run, run.feed("card_statements"))
+    return merge_statement_months(run, recent_months(run.day, STATEMENT_MONTHS))
+
+
+def start_status_history(run: Run, statements: DataFrame) -> int:
+    """Store the history that ``statements`` give, and beside it their cycles, which periods alone do not tell."""
+    cycles = run.warehouse.snapshot(tables.CARD_CYCLES)
+    cycles.write(statement_cycles(statements))
+    return run.warehouse.snapshot(tables.CARD_HISTORY).write(validity_periods(cycles.read()))
+
+
+def merge_statement_months(run: Run, months: Sequence[str]) -> int:
+    """Make the periods anew for the cards that ``months`` name, or named before, and carry the others over.
+
+    The cycles are stored last, so a merge that was cut short is completed by repeating it.
+    """
+    history, cycles = (run.warehouse.snapshot(name) for name in (tables.CARD_HISTORY, tables.CARD_CYCLES))
+    arrived = stage(statement_cycles(run.feed("card_statements", months)))
+    replaced = F.col("file_month").isin(*months).eqNullSafe(True)
+    named = arrived.union(cycles.read().where(replaced)).select(CARD).distinct()
+    merged = arrived.union(cycles.read().where(~replaced))
+    renewed = validity_periods(lookup(merged, named, CARD, "semi"))
+    periods = history.write(lookup(history.read(), named, CARD, "anti").union(renewed))
+    cycles.write(merged)
+    return periods
+
+
+def stored_status_history(run: Run, day: date | None = None) -> DataFrame:
+    """All periods of all cards, or those that were valid on ``day``."""
+    history = run.warehouse.snapshot(tables.CARD_HISTORY).read()
+    return history if day is None else valid_on(history, day)
+
+
 def known_card_numbers(run: Run) -> DataFrame:
     """The card numbers in the account dimension and the vault feed, repeats and nulls included."""
     return clean_strings(union_all(run.feed(name).select(CARD) for name in ("card_accounts", "card_tokens")))

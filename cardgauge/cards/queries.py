@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardgauge import tables
 from cardgauge.cards import jobs
@@ -40,6 +41,16 @@ def dealer_reference_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.warehouse.snapshot(tables.DEALERS).read()
 
 
+def card_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's periods of status and limit, after merging the latest month into the history of all earlier ones."""
+    run = trial_run(spark, data_dir)
+    statements, month = run.feed("card_statements"), F.trim("file_month")
+    latest = statements.agg(F.max(month)).first()[0] or ""
+    jobs.start_status_history(run, statements.where(~month.eqNullSafe(latest)))
+    jobs.merge_statement_months(run, [latest])
+    return jobs.stored_status_history(run)
+
+
 def token_vault_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card number with its token in the completed vault, and whether that token is new."""
     run = trial_run(spark, data_dir)

@@ -31,6 +31,7 @@ DATED_JOBS: dict[str, Job] = {
     "account_xref_load": cards.load_cross_reference,
     "latest_statement_load": cards.load_statements,
     "latest_application_load": cards.load_applications,
+    "card_status_history": cards.load_status_history,
     "auth_partition_reload": auths.reload_auths,
     "auth_ledger_load": auths.load_auth_ledger,
     "claim_case_load": claims.load_claim_cases,
@@ -52,6 +53,7 @@ DATED_JOBS: dict[str, Job] = {
     "account_state_seed": ACCOUNT_STATE.seed,
     "account_delta_load": ACCOUNT_STATE.advance,
     "account_state_catch_up": ACCOUNT_STATE.catch_up,
+    "account_state_restatement": accounts.restate_accounts,
     "lifetime_totals_seed": LIFETIME_TOTALS.seed,
     "lifetime_totals_catch_up": LIFETIME_TOTALS.catch_up,
     "account_first_load": accounts.load_first_accounts,
@@ -69,6 +71,7 @@ DATED_JOBS: dict[str, Job] = {
     "mcc_amount_percentiles_approx": merchants.report_amount_percentiles,
     "auth_feed_audit": auths.report_feed_audit,
     "key_integrity_audit": quality.report_key_integrity,
+    "account_attribute_drift": quality.report_attribute_drift,
     "reconciliation_summary": quality.summarise_reconciliations,
     "flagged_cards_publish_tokenized": serving.publish_tokenized_flags,
     "flagged_cards_publish_encrypted": serving.publish_encrypted_flags,
@@ -91,6 +94,7 @@ UNDATED_JOBS: dict[str, Job] = {
     "decision_stream_hourly": streaming.track_hourly_decisions,
     "auth_stream_merchant_daily": streaming.track_merchant_totals,
     "auth_stream_lifetime_totals": streaming.track_lifetime_totals,
+    "customer_stream_screening": streaming.screen_customers,
 }
 
 JOBS = DATED_JOBS | UNDATED_JOBS

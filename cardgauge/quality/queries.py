@@ -6,14 +6,20 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from cardgauge import tables
+from cardgauge.accounts.jobs import load_timeboxed
+from cardgauge.auths.jobs import load_auth_ledger
 from cardgauge.cards.crossref import CARD
+from cardgauge.cards.jobs import load_cross_reference
+from cardgauge.claims.jobs import load_claim_cases
 from cardgauge.config import Source, TablePair
-from cardgauge.plans.run import Run
+from cardgauge.merchants.jobs import load_gibberish_scores
+from cardgauge.plans.run import Run, side_by_side
 from cardgauge.plans.trial import RUN_DAY, trial_run
 from cardgauge.quality import jobs
 from cardgauge.quality.duplicates import duplicate_keys
 from cardgauge.quality.keys import key_integrity
 from cardgauge.quality.value_diff import column_changes
+from cardgauge.risk.jobs import load_bin6_velocity
 
 _COMPARED = ("external_status", "credit_limit_amt", "writeoff_amt")
 
@@ -67,6 +73,19 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_integrity(trial_run(spark, data_dir).feed)
 
 
+def account_attribute_drift(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, base_day: date = date(2024, 6, 15)
+) -> DataFrame:
+    """How the distribution of each numeric time-boxed attribute moved from ``base_day`` to the run day."""
+    run = trial_run(spark, data_dir, run_day)
+    side_by_side(load_cross_reference, load_auth_ledger)(run)
+    for day in (base_day, run.day):
+        side_by_side(load_claim_cases, load_gibberish_scores, load_bin6_velocity)(run.on(day))
+        load_timeboxed(run.on(day))
+    jobs.report_drift(run, tables.ACCOUNT_TIMEBOXED, base_day)
+    return run.stored(f"{tables.ACCOUNT_TIMEBOXED}_drift")
+
+
 def _statement_pair(data_dir: str, name: str, qa_month: str, dev_month: str) -> TablePair:
     statements = Source(path=f"{data_dir}/card_statements.parquet")
     partitions = {"qa_partition": {"file_month": qa_month}, "dev_partition": {"file_month": dev_month}}

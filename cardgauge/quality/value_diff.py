@@ -51,44 +51,48 @@ class Comparison:
         }
         return self._per_key().agg(*named(totals))
 
-    def differences(self, pair_ambiguous: bool = True) -> DataFrame:
+    def differing_rows(self) -> DataFrame:
+        """Each distinct row of every key that differs, once, with the ``diff_side`` it is on: qa, dev or both.
+
+        This is never larger than the tables, and ``differences`` follow from it: per non-null key on
+        both sides, its qa rows paired with its dev rows, except a row with itself.
+        """
+        side = "CASE WHEN _dev_rows = 0 THEN 'qa' WHEN _qa_rows = 0 THEN 'dev' ELSE 'both' END AS diff_side"
+        shown = {column: f"_row.{quoted(column)}" for column in self.columns}
+        return self._of_differing_keys().selectExpr(*self._key, side, *aliased(shown))
+
+    def differences(self) -> DataFrame:
         """Each differing pair of rows with the same key as ``changed``, and rows without a partner.
 
         Those are ``only_qa`` or ``only_dev``; a null key has no partner. When a key has several rows
-        on both sides, its pairs grow with the product. Unless ``pair_ambiguous``, the rows of such a
-        key are listed once each instead, as ``ambiguous_qa`` and ``ambiguous_dev``.
+        on both sides, its pairs grow with the product.
         """
-        versions = stage(self._of_differing_keys(pair_ambiguous))
-        unpaired = versions.where("_kind != 'paired'").selectExpr(
+        by_side = self._of_differing_keys().selectExpr("*", "stack(2, 'qa', _qa_rows, 'dev', _dev_rows) AS (_side, _rows)")
+        versions = stage(by_side.where("_rows > 0").drop("_qa_rows", "_dev_rows", "_rows"))
+        unpaired = versions.where("NOT _paired").selectExpr(
             *self._key,
-            "concat(_kind, '_', _side) AS diff_type",
+            "concat('only_', _side) AS diff_type",
             *(f"if(_side = '{side}', _row, NULL) AS _{side}" for side in _SIDES),
         )
         shown = {f"{side}_{column}": f"_{side}.{quoted(column)}" for column in self.columns for side in _SIDES}
         return self._changed(versions).unionByName(unpaired).selectExpr(*self._key, "diff_type", *aliased(shown))
 
-    def _of_differing_keys(self, pair_ambiguous: bool) -> DataFrame:
-        """Each side's distinct rows, except for keys whose only row is on both, and what to do with them."""
-        pairable = "true" if pair_ambiguous else "least(_qa_versions, _dev_versions) = 1"
+    def _of_differing_keys(self) -> DataFrame:
+        """The distinct rows, except for keys whose only row is on both sides, and whether they have partners."""
         differing_keys = (
             self._per_key()
             .where(f"NOT ({self._has_key} AND _shared = 1 AND _qa_versions = 1 AND _dev_versions = 1)")
             .selectExpr(
                 *self._key,
-                f"if({self._is_matched}, if({pairable}, 'paired', 'ambiguous'), 'only') AS _kind",
+                f"{self._is_matched} AS _paired",
                 *(f"_{side}_versions DIV {ROWS_PER_BLOCK} + 1 AS _{side}_blocks" for side in _SIDES),
             )
         )
-        return (
-            null_safe_join(self._versions, differing_keys, self.key)
-            .selectExpr("*", "stack(2, 'qa', _qa_rows, 'dev', _dev_rows) AS (_side, _rows)")
-            .where("_rows > 0")
-            .selectExpr(*self._key, "_side", "_row", "_kind", "_qa_blocks", "_dev_blocks")
-        )
+        return null_safe_join(self._versions, differing_keys, self.key)
 
     def _changed(self, versions: DataFrame) -> DataFrame:
         qa, dev = (
-            versions.where(f"_kind = 'paired' AND _side = '{side}'").selectExpr(
+            versions.where(f"_paired AND _side = '{side}'").selectExpr(
                 *self._key,
                 f"_row AS _{side}",
                 f"pmod(xxhash64(_row), _{side}_blocks) AS _{side}_block",

@@ -53,15 +53,11 @@ def account_additions(auths: DataFrame, live_tokens: DataFrame) -> DataFrame:
 def updated_accounts(current: DataFrame, additions: DataFrame) -> DataFrame:
     """The new rows of the accounts that ``additions`` touch: their totals and the moments behind them."""
     touched = lookup(current, additions.select(ACCOUNT).distinct(), ACCOUNT, "semi")
-    return (
-        touched.selectExpr(ACCOUNT, "moments.*", LAST_AUTH)
-        .unionByName(additions)
-        .groupBy(ACCOUNT)
-        .agg(*sums(lifetime.MOMENTS), *named({LAST_AUTH: f"max({LAST_AUTH})"}))
-        .transform(with_totals)
-    )
+    return account_totals(touched.selectExpr(ACCOUNT, "moments.*", LAST_AUTH).unionByName(additions))
 
 
-def with_totals(moments: DataFrame) -> DataFrame:
+def account_totals(parts: DataFrame) -> DataFrame:
+    """Add up each account's ``parts`` to its stored row."""
+    moments = parts.groupBy(ACCOUNT).agg(*sums(lifetime.MOMENTS), *named({LAST_AUTH: f"max({LAST_AUTH})"}))
     kept = {LAST_AUTH: LAST_AUTH, "moments": f"struct({', '.join(lifetime.MOMENTS)})"}
     return moments.selectExpr(ACCOUNT, *aliased(lifetime.TOTALS | kept))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cardgauge.functions.expressions import named, sums
 from cardgauge.functions.text import DATE_PATTERN, TIME_PATTERN, matches
+from cardgauge.operators.json_fields import with_json_fields
 from cardgauge.operators.repeats import first_sightings
-from cardgauge.sources.schemas import as_ddl
 
 # The fields of a message, all read as text.
 LANDED_FIELDS = "tran_id auth_decline_rsn_cd auth_decision_response transaction_date status engine_status".split()
@@ -15,25 +15,13 @@ MESSAGE_FIELDS = ("eventName", "eventTimestamp", "requestMetadata", *LANDED_FIEL
 HOUR_KEY = ("hour_start", "auth_decision_response", "auth_decline_rsn_cd")
 
 _DECISION = ("auth_decision_response", "auth_decline_rsn_cd", "status", "engine_status")
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the message fields and the ``event_ts``; all are null unless the value is one complete JSON object.
-
-    Spark stops reading at the end of the first object. Putting the value inside an envelope makes it
-    read on, so that whatever trails the object is noticed.
-    """
-    envelope = F.concat(F.lit('{"message":'), F.col("msg_value"), F.lit(',"whole":true}'))
-    schema = f"message struct<{as_ddl(dict.fromkeys(MESSAGE_FIELDS, 'string'))}>, whole boolean, broken string"
+    """Add the message fields and the ``event_ts``; all are null unless the value is one complete JSON object."""
     well_formed = matches("eventTimestamp", f"{DATE_PATTERN}T{TIME_PATTERN}Z")
-    return (
-        messages.withColumn("envelope", F.from_json(envelope, schema, _STRICT_JSON))
-        .selectExpr("*", "if(envelope.whole AND envelope.broken IS NULL, envelope.message, NULL) AS message")
-        # A generator keeps later filters from being pushed below it, where each would parse the text again.
-        .selectExpr(*messages.columns, "inline_outer(array(message))")
-        .selectExpr("*", f"if({well_formed}, try_cast(left(eventTimestamp, 19) AS TIMESTAMP_NTZ), NULL) AS event_ts")
-    )
+    event_ts = f"if({well_formed}, try_cast(left(eventTimestamp, 19) AS TIMESTAMP_NTZ), NULL) AS event_ts"
+    return with_json_fields(messages, "msg_value", MESSAGE_FIELDS).selectExpr("*", event_ts)
 
 
 def landed_decisions(messages: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
 """Streaming jobs. Each resumes from its checkpoint after a stop, and neither loses nor doubles input."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cardgauge import tables
@@ -9,21 +13,24 @@ from cardgauge.sources.catalog import PARTITION
 from cardgauge.sources.schemas import as_ddl
 from cardgauge.sources.scratch import stage
 from cardgauge.sources.warehouse import with_load_time
-from cardgauge.streaming import auths, decisions
+from cardgauge.streaming import auths, decisions, screening
 from cardgauge.streaming.runner import feed_stream, message_stream, output_folder, run_stream
 from cardgauge.streaming.upserts import KeyedTable
 
-_KEYS = {
-    tables.LATEST_DECISIONS: ("tran_id",),
-    tables.HOURLY_DECISIONS: decisions.HOUR_KEY,
-    tables.MERCHANT_DAILY_TOTALS: ("merchant_id", "tran_date"),
-    tables.RUNNING_LIFETIME_TOTALS: (ACCOUNT,),
+# Each table's key, and the column of that key which tells its day.
+_LAYOUTS = {
+    tables.LATEST_DECISIONS: (("tran_id",), None),
+    tables.HOURLY_DECISIONS: (decisions.HOUR_KEY, "hour_start"),
+    tables.MERCHANT_DAILY_TOTALS: (("merchant_id", "tran_date"), "tran_date"),
+    tables.RUNNING_LIFETIME_TOTALS: ((ACCOUNT,), None),
+    tables.CUSTOMER_SCREENING: (screening.KEY, "tran_date"),
 }
 
 
 def streamed_table(run: Run, name: str, like: DataFrame | None = None) -> KeyedTable:
     """One of the tables that the streams keep current. Other applications can read it while its stream runs."""
-    return KeyedTable(output_folder(run, name), _KEYS[name], None if like is None else as_ddl(dict(like.dtypes)))
+    (key, day), schema = _LAYOUTS[name], None if like is None else as_ddl(dict(like.dtypes))
+    return KeyedTable(output_folder(run, name), key, schema, run.config.streams.table_parts, day)
 
 
 def ingest_decisions(run: Run) -> None:
@@ -59,22 +66,57 @@ def track_lifetime_totals(run: Run) -> KeyedTable:
     """Keep the lifetime totals of the accounts that are live when the stream starts."""
     tokens = stage(live_tokens_from_feeds(run.feed("card_accounts"), run.feed("card_tokens")))
     new_auths = auths.card_auths(feed_stream(run, "card_auths"))
-    layout = auths.with_totals(auths.account_additions(new_auths, tokens))
-    table = streamed_table(run, tables.RUNNING_LIFETIME_TOTALS, like=layout)
+    layout = auths.account_totals(auths.account_additions(new_auths, tokens))
+    additions = partial(auths.account_additions, live_tokens=tokens)
+    return _accumulate(run, tables.RUNNING_LIFETIME_TOTALS, new_auths, layout, additions, auths.updated_accounts)
+
+
+def screen_customers(run: Run) -> KeyedTable:
+    """Keep scores of how unusual each customer's day is, against the stored profile in force on it.
+
+    Each batch sees the profiles stored by then, and a day is scored by the newest that any of its batches saw.
+    """
+    profiles = run.warehouse.daily(tables.CUSTOMER_PROFILES)
+    new_auths = screening.screened_auths(feed_stream(run, "card_auths"))
+
+    def additions(batch: DataFrame) -> DataFrame:
+        days = screening.days_in_force(batch, profiles.days())
+        return screening.customer_additions(batch, profiles.read(*days), days)
+
+    layout = screening.with_scores(additions(run.spark.createDataFrame([], new_auths.schema).limit(0)))
+    return _accumulate(run, tables.CUSTOMER_SCREENING, new_auths, layout, additions, screening.updated_scores)
+
+
+def _accumulate(
+    run: Run,
+    name: str,
+    stream: DataFrame,
+    layout: DataFrame,
+    additions_of: Callable[[DataFrame], DataFrame],
+    updated: Callable[[DataFrame, DataFrame], DataFrame],
+) -> KeyedTable:
+    """Add each batch to the stored rows that it touches. Only the parts of the table that hold those are read."""
+    table = streamed_table(run, name, like=layout)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        additions = auths.account_additions(batch, tokens).persist()
-        try:
-            # Counting runs the whole batch exactly once, which is what commits its de-duplication state.
-            additions.count()
-            table.upsert(auths.updated_accounts(table.read(before_batch=batch_id), additions), batch_id)
-        finally:
-            additions.unpersist()
-
-    run_stream(run, tables.RUNNING_LIFETIME_TOTALS, new_auths.writeStream.foreachBatch(add_batch))
+        with _cached(batch):
+            # Counting runs the whole batch, which is what commits its de-duplication state.
+            batch.count()
+            with _cached(additions_of(batch)) as additions:
+                table.upsert(updated(table.read(batch_id, keys=additions), additions), batch_id)
+
+    run_stream(run, name, stream.writeStream.foreachBatch(add_batch))
     return table
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _keep_current(run: Run, name: str, aggregate: DataFrame) -> KeyedTable:
     table = streamed_table(run, name, like=aggregate)
     run_stream(run, name, aggregate.writeStream.outputMode("update").foreachBatch(table.upsert))

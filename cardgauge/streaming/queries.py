@@ -1,8 +1,13 @@
 """The streamed tables after everything in a folder of feeds has been consumed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cardgauge.plans.trial import trial_run
+from cardgauge.cards.jobs import load_cross_reference
+from cardgauge.customers.jobs import load_customer_profiles
+from cardgauge.plans.run import on_previous_run_day, side_by_side
+from cardgauge.plans.trial import RUN_DAY, trial_run
 from cardgauge.streaming import jobs
 
 
@@ -31,3 +36,11 @@ def auth_stream_merchant_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def auth_stream_lifetime_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live account's lifetime totals and the time of its last authorisation."""
     return jobs.track_lifetime_totals(trial_run(spark, data_dir)).read().drop("moments")
+
+
+def customer_stream_screening(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """How unusual each customer's days are against the profiles of the run day and the two run days before."""
+    run, of_day_before = trial_run(spark, data_dir, run_day), on_previous_run_day(load_customer_profiles)
+    load_cross_reference(run)
+    side_by_side(load_customer_profiles, of_day_before, on_previous_run_day(of_day_before))(run)
+    return jobs.screen_customers(run).read().drop("profile")

@@ -12,6 +12,8 @@ from cardgauge.plans.run import Run
 from cardgauge.sources.files import Location
 from cardgauge.sources.schemas import FEEDS, as_ddl
 
+KAFKA_DEFAULTS = {"failOnDataLoss": "true", "maxOffsetsPerTrigger": "50000000"}
+
 
 def feed_stream(run: Run, feed: str) -> DataFrame:
     """The files of a feed as a stream, in batches of bounded size."""
@@ -41,11 +43,11 @@ def message_stream(run: Run) -> DataFrame:
 
 
 def kafka_options(settings: Streams) -> dict[str, str]:
-    """Options for Spark's Kafka source. Messages that the topic has already expired do not stop the stream."""
+    """Options for Spark's Kafka source. Unless configured otherwise, lost messages stop it and batches are bounded."""
     position = settings.starting_position
     if isinstance(position, Mapping):
         position = json.dumps({settings.kafka["subscribe"]: dict(position)})
-    return {"failOnDataLoss": "false", **settings.kafka, "startingOffsets": position}
+    return {**KAFKA_DEFAULTS, **settings.kafka, "startingOffsets": position}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

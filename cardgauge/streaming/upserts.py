@@ -1,59 +1,101 @@
 """Upserts into plain Parquet, for streams whose results change."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardgauge.errors import JobError, MissingInputError
 from cardgauge.sources.files import Location
-from cardgauge.sources.warehouse import COMPLETE, LOAD_TIME, mark_complete, with_load_time
+from cardgauge.sources.warehouse import LOAD_TIME, with_load_time
 
-BATCHES_PER_SNAPSHOT = 16
+VERSIONS_PER_COMPACTION = 16
+
+
+class _Commit(NamedTuple):
+    """A complete ``batch``, and how many ``versions`` each part had been given by its end."""
+
+    batch: int
+    versions: list[int]
 
 
 class KeyedTable:
-    """A table with one current row per key.
+    """A table with one current row per key, divided into parts by the key's ``day`` or else by its hash.
+
+    A batch writes only the rows it changed, as a new version of each part that has any, and reading
+    takes each key's newest row. A part's sixteenth version is followed by one with all its rows.
+    Versions take turns in a ring of folders, so a part never holds more than two full copies, and no
+    write touches a folder that is still read. A batch counts once its commit file is complete; one that
+    is replayed after a failure starts from the commit before it, so nothing is applied twice.
 
-    A batch writes only the rows it changed, into a folder of its own, and reading takes each key's
-    newest row. A batch that is replayed after a failure replaces its own folder, so nothing is
-    applied twice. Every sixteenth batch writes all rows; folders before it are never read again.
-    With a ``schema``, the table can be read even before its first batch.
+    With a ``schema``, the table can be read even before its first batch. A stored table keeps its
+    number of ``parts``.
     """
 
-    def __init__(self, folder: Location, key: Sequence[str], schema: str | None = None):
-        self.folder, self.key, self.schema = folder, list(key), schema
-        self._in_step = False
+    def __init__(
+        self, folder: Location, key: Sequence[str], schema: str | None = None, parts: int = 16, day: str | None = None
+    ):
+        self.folder, self.key, self.schema, self.day = folder, list(key), schema, day
+        self._empty = _Commit(-1, [0] * parts)
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Make ``changed``, which has one row per key, current. ``batch`` is the next one, or the last again."""
-        self._in_step = self._in_step or self._next_batch() in (batch, batch + 1)
-        if not self._in_step:
-            raise JobError(f"{self.folder.uri} is out of step with the stream's checkpoint; reset them together")
-        if batch and batch % BATCHES_PER_SNAPSHOT == 0:
-            earlier = self._versions(_live_batches(batch))
-            changed = self._newest(earlier.unionByName(changed.withColumn("batch", F.lit(batch))))
-        target = self.folder / f"batch={batch}"
-        with_load_time(changed).write.parquet(target.uri, mode="overwrite")
-        mark_complete(target)
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The current rows, or those that were current when ``before_batch`` began."""
-        batches = _live_batches(self._next_batch() if before_batch is None else before_batch)
-        versions = self._versions(batches)
-        return self._newest(versions) if len(batches) > 1 else versions.drop("batch")
-
-    def _next_batch(self) -> int:
-        markers = self.folder.glob(f"batch=*/{COMPLETE}")
-        return max((int(path.split("/")[-2].removeprefix("batch=")) + 1 for path in markers), default=0)
-
-    def _versions(self, batches: range) -> DataFrame:
-        spark, schema = self.folder.spark, self.schema and f"{self.schema}, batch bigint"
-        if paths := [f"{self.folder.uri}/batch={batch}" for batch in batches]:
-            return spark.read.load(paths, "parquet", schema, basePath=self.folder.uri).drop(LOAD_TIME)
-        if not schema:
-            raise MissingInputError(f"no stream has written to {self.folder.uri}")
-        return spark.createDataFrame([], schema).limit(0)
+        versions = list(self._commit_before(batch).versions)
+        touched = self._add_version(changed, batch, versions)
+        if full := [part for part in touched if versions[part] % VERSIONS_PER_COMPACTION == 0]:
+            self._add_version(self._current(versions, full), batch, versions)
+        self._commit_file(batch).write_json(_Commit(batch, versions))
+
+    def read(self, before_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those when ``before_batch`` began; with ``keys``, only of the parts that those are in."""
+        commit = max(self._commits()) if before_batch is None else self._commit_before(before_batch)
+        parts = range(len(commit.versions))
+        if keys is not None:
+            parts = keys.agg(F.collect_set(self._part(len(parts)))).first()[0]
+        return self._current(commit.versions, parts)
+
+    def _commit_file(self, batch: int) -> Location:
+        return self.folder / f"_commit_{batch % 2}.json"
+
+    def _commits(self) -> list[_Commit]:
+        """The last two commits, where the empty table counts as the one before the first."""
+        stored = [_Commit(*noted) for batch in (0, 1) if (noted := self._commit_file(batch).read_json())]
+        return stored if any(commit.batch for commit in stored) else [self._empty, *stored]
+
+    def _commit_before(self, batch: int) -> _Commit:
+        for commit in self._commits():
+            if commit.batch == batch - 1:
+                return commit
+        raise JobError(f"{self.folder.uri} is out of step with the stream's checkpoint; reset them together")
+
+    def _part(self, parts: int) -> Column:
+        number = F.coalesce(F.unix_date(F.to_date(self.day)), F.lit(0)) if self.day else F.xxhash64(*self.key)
+        return F.pmod(number, F.lit(parts)).cast("int")
+
+    def _add_version(self, rows: DataFrame, batch: int, versions: list[int]) -> list[int]:
+        """Write ``rows`` as the next version of their parts, count that in ``versions``, and return those parts."""
+        slots = F.lit(np.array([_slot(version) for version in versions]))
+        placed = rows.withColumns({"batch": F.lit(batch).cast("long"), "part": self._part(len(versions))})
+        placed = with_load_time(placed).hint("rebalance", "part").withColumn("slot", slots[F.col("part")])
+        written = Observation()
+        placed.observe(written, F.collect_set("part").alias("parts")).write.save(
+            self.folder.uri, "parquet", "overwrite", ["part", "slot"], partitionOverwriteMode="dynamic"
+        )
+        for part in (touched := list(written.get["parts"])):
+            versions[part] += 1
+        return touched
+
+    def _current(self, versions: list[int], parts: Iterable[int]) -> DataFrame:
+        spark, live = self.folder.spark, {part: _live_versions(versions[part]) for part in parts}
+        paths = [f"{self.folder.uri}/part={part}/slot={_slot(version)}" for part in live for version in live[part]]
+        if not paths:
+            if not self.schema:
+                raise MissingInputError(f"no stream has written to {self.folder.uri}")
+            return spark.createDataFrame([], self.schema).limit(0)
+        rows = spark.read.load(paths, "parquet", self.schema and f"{self.schema}, batch bigint").drop(LOAD_TIME)
+        return self._newest(rows) if max(map(len, live.values())) > 1 else rows.drop("batch")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         """Each key's last version. Keys pass straight through, so a filter on them reaches the files."""
@@ -63,7 +105,11 @@ class KeyedTable:
         return newest.select(*(column if column in self.key else f"newest.{column}" for column in columns))
 
 
-def _live_batches(before: int) -> range:
-    """The batches that make up the table when batch ``before`` begins: the last full one and those after it."""
-    last = max(before - 1, 0)
-    return range(last - last % BATCHES_PER_SNAPSHOT, before)
+def _slot(version: int) -> int:
+    return version % (2 * VERSIONS_PER_COMPACTION)
+
+
+def _live_versions(count: int) -> range:
+    """Of a part's first ``count`` versions, the last full one and those after it."""
+    last = max(count - 1, 0)
+    return range(last - last % VERSIONS_PER_COMPACTION, count)

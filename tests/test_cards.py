@@ -1,6 +1,7 @@
 """The cross-reference, statements, the token vault and snapshot imports."""
 
 from collections import Counter
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -48,6 +49,30 @@ def test_statements_come_from_two_months_and_an_absent_one_is_reported(make_run,
     assert "no rows for 2024-07" in caplog.text
 
 
+def test_late_and_corrected_cycles_split_and_join_periods(make_run):
+    def statement(number: str, filed: int, billed: int, limit: str | None, status: str | None = None) -> dict:
+        dates = {"file_month": f"2024-0{filed}", "billing_cycle_date": f"2024-0{billed}-09"}
+        return {"current_account_nbr": number, "credit_limit_amt": limit, "external_status": status, **dates}
+
+    early = [statement("split", month, month, "5") for month in (1, 3)] + [statement("idle", 1, 1, "x", "Z")]
+    early += [statement("joined", month, month, limit) for month, limit in ((1, "5"), (2, "9"), (3, "5"))]
+    late = [statement("split", 7, 2, "5", "C"), statement("joined", 7, 2, "5", "A"), statement("joined", 7, 2, None)]
+    assert jobs.load_status_history(make_run({"card_statements": [*early, statement("withdrawn", 7, 7, "1")]})) == 6
+    run = make_run({"card_statements": early + late})
+    assert [jobs.load_status_history(run), jobs.load_status_history(run)] == [5, 5]
+    january, february, march = (date(2024, month, 9) for month in (1, 2, 3))
+    assert set(bag(jobs.stored_status_history(run))) == {
+        ("split", january, february, "open", 5),
+        ("split", february, march, "closed", 5),
+        ("split", march, None, "open", 5),
+        ("joined", january, None, "open", 5),
+        ("idle", january, None, "written_off", None),
+    }
+    assert set(bag(jobs.stored_status_history(run, february), "status")) == {("closed",), ("open",), ("written_off",)}
+    assert jobs.stored_status_history(run, february).count() == 3
+    assert jobs.stored_status_history(run, date(2024, 1, 8)).isEmpty()
+
+
 def test_vault_keeps_its_pairs_avoids_taken_tokens_and_a_rerun_adds_nothing(spark, make_run):
     [taken] = spark.range(1).select(new_token(F.lit("C2"), SAMPLE_SETTINGS["secret"])).first()
     pairs = [("C1", "T1"), ("C1", "T0"), ("C9", taken)]

@@ -102,8 +102,9 @@ def test_two_days_of_the_wide_table_can_be_reconciled(run):
     pair = TablePair("accounts", wide, wide, [ACCOUNT], None, {"as_of_date": ago(1)}, {"as_of_date": run.day})
     JOBS["table_reconciliation"](run.with_settings(table_pairs=[pair]))
     monday, tuesday = (keyed(run.on(day).stored(tables.ACCOUNTS), ACCOUNT) for day in (ago(1), run.day))
-    changed = {(account, "changed"): 1 for account in monday if monday[account] != tuesday[account]}
-    assert bag(findings(run, pair, "values").read(), ACCOUNT, "diff_type") == changed
+    changed = [account for account in monday if monday[account] != tuesday[account]]
+    both_versions = {(account, side): 1 for account in changed for side in ("qa", "dev")}
+    assert bag(findings(run, pair, "values").read(), ACCOUNT, "diff_side") == both_versions
     assert bag(findings(run, pair, "statistics").read()) == {(len(monday), len(tuesday), 0, 0, len(changed)): 1}
 
 

@@ -1,18 +1,21 @@
 """Reconciling two versions of a table."""
 
+import math
 import random
+import statistics
 from collections import Counter
 
 import pytest
 
-from cardgauge import ConfigError, tables
+from cardgauge import ConfigError, MissingInputError, tables
 from cardgauge.config import Source, TablePair
 from cardgauge.quality import jobs, value_diff
+from cardgauge.quality.drift import attribute_drift
 from cardgauge.quality.duplicates import duplicate_keys
 from cardgauge.quality.schema_diff import columns_of, read_description, schema_differences
 from cardgauge.quality.value_diff import Comparison
-from tests.building import frame
-from tests.comparing import bag
+from tests.building import ago, frame
+from tests.comparing import assert_has, bag, keyed
 
 
 def test_differences_cut_into_blocks_equal_comparing_every_pair(spark, monkeypatch):
@@ -32,6 +35,13 @@ def test_differences_cut_into_blocks_equal_comparing_every_pair(spark, monkeypat
     assert bag(comparison.differences()) == expected
     assert comparison.statistics().first().disc_count == expected.total()
 
+    listed = bag(comparison.differing_rows(), "key", "diff_side")
+    derived = 0
+    for key in {key for key, _ in listed}:
+        in_qa, in_dev = (listed[key, side] + listed[key, "both"] for side in ("qa", "dev"))
+        derived += in_qa * in_dev - listed[key, "both"] if key is not None and in_qa and in_dev else in_qa + in_dev
+    assert derived == expected.total()
+
 
 def test_findings_are_stored_and_summarised(spark, make_run, tmp_path):
     def stored(name: str, schema: str, rows: list[tuple]) -> Source:
@@ -55,7 +65,7 @@ def test_findings_are_stored_and_summarised(spark, make_run, tmp_path):
     assert found(pairs[0]) == [
         {("a.b", "int", "a.b", "bigint"), ("gone", "int", "CNF", "DTNF")},
         {(4, "a.b", 2, "4"), (4, "a.b", 2, "5")},
-        {(2, "changed", "2", None), (3, "only_qa", "3", None), (4, "only_dev", None, "4"), (4, "only_dev", None, "5")},
+        {(2, "qa", "2"), (2, "dev", None), (3, "qa", "3"), (4, "dev", "4"), (4, "dev", "5")},
     ]
     assert found(pairs[1]) == [set(), set(), set()]
     assert set(bag(run.stored(tables.RECONCILIATION_SUMMARY))) == {
@@ -73,11 +83,10 @@ def test_tables_with_nothing_but_a_key_can_be_reconciled(spark):
     assert bag(duplicate_keys(dev, ["id"])) == {(2, None, 2, None): 1}
 
 
-def test_key_with_many_rows_on_both_sides_can_be_listed_without_pairs(spark):
+def test_key_with_many_rows_on_both_sides_is_listed_without_pairs(spark):
     qa, dev = (spark.range(first, first + 1000).selectExpr("0 AS key", "id") for first in (0, 500))
     comparison = Comparison(qa, dev, ["key"], ["id"])
-    listed = comparison.differences(pair_ambiguous=False)
-    assert bag(listed, "diff_type") == {("ambiguous_qa",): 1000, ("ambiguous_dev",): 1000}
+    assert bag(comparison.differing_rows(), "diff_side") == {("qa",): 500, ("both",): 500, ("dev",): 500}
     assert comparison.statistics().first().disc_count == 1000 * 1000 - 500
 
 
@@ -87,3 +96,37 @@ def test_description_is_read_without_its_headings_and_repeats(spark, tmp_path):
     described = read_description(spark, str(tmp_path / "described.txt"))
     assert bag(described) == {("id", "bigint"): 1, ("day", "date"): 1}
     assert bag(schema_differences(described, columns_of(spark.range(1)))) == {("day", "date", "CNF", "DTNF"): 1}
+
+
+def plain_stability_index(base: list, current: list) -> float:
+    known = sorted(value for value in base if value is not None)
+    edges = [known[math.ceil(k * len(known) / 10) - 1] for k in range(1, 10) if known]
+    bins = [Counter(None if v is None else sum(edge < v for edge in edges) for v in side) for side in (base, current)]
+    shares = [[max(side[number] / side.total(), 0.0001) for side in bins] for number in bins[0] | bins[1]]
+    return sum((new - old) * math.log(new / old) for old, new in shares)
+
+
+def test_drift_of_every_numeric_column_equals_binning_at_the_deciles(spark, make_run):
+    draw, run = random.Random(3), make_run(drift_tables=["figures"], drift_base_day=ago(7))
+    base, current = (
+        [("x", round(draw.gauss(shift, 900), 2), draw.choice([None, 0, 0, 0, 1, shift]), shift or None) for _ in range(n)]
+        for shift, n in ((0, 997), (400, 500))
+    )
+    schema = "name string, spread double, tied int, new bigint"
+    run.store("figures", frame(spark, schema, current))
+    with pytest.raises(MissingInputError):
+        jobs.report_attribute_drift(run)
+    run.on(ago(7)).store("figures", frame(spark, schema, base))
+    assert jobs.report_attribute_drift(run) == 3
+    found = keyed(run.stored("figures_drift"), "attribute")
+    for at, name in enumerate(["spread", "tied", "new"], 1):
+        old, new = ([row[at] for row in side] for side in (base, current))
+        assert_has(found[name], base_rows=997, current_rows=500, psi=plain_stability_index(old, new))
+        assert_has(found[name], base_nulls=old.count(None), current_mean=statistics.fmean(v for v in new if v is not None))
+
+
+def test_drift_rounds_first_and_has_no_index_for_an_empty_day(spark):
+    base, current = frame(spark, "x double", [[1.005], [-0.001]]), frame(spark, "x double", [[1.0149], [0.0]])
+    assert bag(attribute_drift(base, current)) == {("x", 2, 2, 0, 0, 0.505, 0.505, 0.0): 1}
+    assert bag(attribute_drift(base.limit(0), current)) == {("x", 0, 2, 0, 0, None, 0.505, None): 1}
+    assert bag(attribute_drift(base.limit(0), current.limit(0))) == {("x", 0, 0, 0, 0, None, None, None): 1}

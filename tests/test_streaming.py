@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from datetime import UTC
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardgauge import MissingInputError, Run, tables
 from cardgauge.config import Source, Streams
+from cardgauge.customers.queries import store_profiles
 from cardgauge.definitions import definition
 from cardgauge.errors import JobError
 from cardgauge.operators.repeats import first_sightings
@@ -29,12 +31,20 @@ def landed(run):
     return jobs.read_decisions(run)
 
 
+def screened(run):
+    if not run.warehouse.daily(tables.CUSTOMER_PROFILES).days():
+        for age in (3, 1, 0):
+            store_profiles(run.with_settings(feeds={}).on(ago(age)))
+    return jobs.screen_customers(run).read().drop("profile")
+
+
 STREAMS = {
     "decision_stream_ingest": ("decision_messages", landed),
     "decision_stream_latest": ("decision_messages", lambda run: jobs.track_latest_decisions(run).read()),
     "decision_stream_hourly": ("decision_messages", lambda run: jobs.track_hourly_decisions(run).read()),
     "auth_stream_merchant_daily": ("card_auths", lambda run: jobs.track_merchant_totals(run).read()),
     "auth_stream_lifetime_totals": ("card_auths", lambda run: jobs.track_lifetime_totals(run).read().drop("moments")),
+    "customer_stream_screening": ("card_auths", screened),
 }
 
 
@@ -92,25 +102,86 @@ def test_flood_of_one_row_is_thinned_out_before_the_shuffle(spark, tmp_path):
     assert state.numRowsUpdated == 60_001 and state.customMetrics["numDroppedDuplicateRows"] < 300
 
 
-def test_keyed_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
+def test_keyed_table_keeps_the_newest_rows_in_a_bounded_number_of_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "VERSIONS_PER_COMPACTION", 2)
     schema = "key string, value int"
-    table = KeyedTable(Location(spark, str(tmp_path)), ["key"], schema)
+    table = KeyedTable(Location(spark, str(tmp_path)), ["key"], schema, parts=1)
     assert table.read().count() == 0
-    for batch, keys in [(0, ["a", "b", None]), (1, ["b"]), (2, ["c"]), (2, ["c"]), (3, [None])]:
+    for batch, keys in [(0, ["a", "b", None]), (1, ["b"]), (2, ["d"]), (2, ["c"]), (3, [None]), (4, []), (5, ["a"])]:
         table.upsert(frame(spark, schema, [(key, batch) for key in keys]), batch)
-    assert dict(table.read().collect()) == {"a": 0, "b": 1, "c": 2, None: 3}
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=2", "batch=3"}
-    for first_batch_after_a_restart in (0, 2, 5):
+    assert dict(table.read().collect()) == {"a": 5, "b": 1, "c": 2, None: 3}
+    assert dict(table.read(before_batch=5).collect())["a"] == 0
+    assert len(list(tmp_path.glob("part=*/slot=*"))) == 4
+    for first_batch_after_a_restart in (0, 4, 7):
         with pytest.raises(JobError, match="out of step with the stream's checkpoint"):
             KeyedTable(table.folder, ["key"], schema).upsert(frame(spark, schema, []), first_batch_after_a_restart)
 
 
+@pytest.mark.parametrize("day", [None, "key"])
+def test_batch_with_one_key_reads_and_rewrites_only_its_own_part(spark, tmp_path, monkeypatch, day):
+    monkeypatch.setattr(upserts, "VERSIONS_PER_COMPACTION", 2)
+    schema, folder = "key date, value int", Location(spark, str(tmp_path))
+    KeyedTable(folder, ["key"], schema, 8, day).upsert(frame(spark, schema, [(ago(n), 0) for n in range(80)]), 0)
+    table, one = KeyedTable(folder, ["key"], schema, 3, day), frame(spark, schema, [(ago(7), 1)])
+    before, read = set(tmp_path.rglob("*.parquet")), {path.split("/")[-3] for path in table.read(1, one).inputFiles()}
+    table.upsert(one, 1)
+    assert len(read) == 1 and {path.parts[-3] for path in set(tmp_path.rglob("*.parquet")) ^ before} == read
+    assert dict(table.read().collect()) == {ago(n): int(n == 7) for n in range(80)}
+
+
+# Made-up messages, most of them broken on purpose, and the tran_id that each has.
+MESSAGES = {
+    '{@"tran_id":"a"},"x":1': None,
+    '{@"tran_id":"c"},"whole":true} junk': None,
+    '{@"tran_id":"b1"},"message":{@"tran_id":"b2"}': None,
+    '{@"tran_id":"d"},{"_seal":"#"}]} junk': None,
+    '{@"tran_id":"e"},{@"tran_id":"f"}': None,
+    '[{@"tran_id":"g"}]': None,
+    '{@"tran_id":"h",1:2}': None,
+    '{@"tran_id":01}': None,
+    '{@"tran_id":1.}': None,
+    '{@"tran_id":"i","x":[': None,
+    '{@"tran_id":1.50}': "1.50",
+    '{@"tran_id":20240709.0}': "20240709.0",
+    '{@"tran_id" : 12345678901234567890.12 }': "12345678901234567890.12",
+    '{@"x":"\\" 1, \\\\","tran_id":-0E+3,"broken":1}': "-0E+3",
+    '{@"tran_id":{"a": [1.0, "2.0", true]}}': '{"a":[1.0,"2.0",true]}',
+    '\n{@"x":"' + "\\n" * 100_000 + '","tran_id":"7, \\u0038]"} ': "7, 8]",
+}
+
+
+def test_only_whole_objects_are_parsed_and_numbers_keep_their_spelling(make_run):
+    values = [text.replace("@", '"eventTimestamp":"2024-07-15T12:30:00Z",') for text in MESSAGES]
+    rows = [{"msg_partition": 0, "msg_offset": n, "msg_ts": noon(1), "msg_value": text} for n, text in enumerate(values)]
+    run, ids = make_run({"decision_messages": rows}), [(tran_id,) for tran_id in MESSAGES.values() if tran_id]
+    assert bag(landed(run), "tran_id") == Counter((tran_id,) for tran_id in MESSAGES.values())
+    assert bag(jobs.track_latest_decisions(run).read(), "tran_id") == Counter(ids)
+    assert bag(jobs.track_hourly_decisions(run).read()) == {(noon(1), None, None, len(ids), len(ids)): 1}
+
+
+def test_customers_are_screened_against_the_profile_in_force(spark, make_run):
+    resent = auth(2, 30, "T2", as_of_date=ago(0))
+    ignored = [auth(4), auth(2, None), auth(2, 99, trancode="AP"), auth(2, 99, date_mm="13"), auth(1, 99, "T2")]
+    run = make_run({"card_auths": [auth(2, 5), auth(2, 30, "T2"), resent, auth(-400, 7), *ignored]})
+    with pytest.raises(MissingInputError):
+        jobs.screen_customers(run)
+    measures = "amt_mean_30d amt_std_30d daily_cnt_mean_30d daily_cnt_std_30d".split()
+    schema = ", ".join(["as_of_date date, customer_id bigint, card_token string", *(f"{name} int" for name in measures)])
+    saturday = [(ago(3), 1, token, 10, 8, 1, 2) for token in ("T1", "T1", "T2")] + [(ago(3), 2, "T2", 40, 5, 1, 0)]
+    run.warehouse.daily(tables.CUSTOMER_PROFILES).write_days(frame(spark, schema, [*saturday, (ago(1), 1, "T1", 7, 0, 3, 4)]))
+    assert set(bag(jobs.screen_customers(run).read().drop("profile"))) == {
+        (1, ago(2), ago(3), 2, 30, 2.5, 0.5),
+        (2, ago(2), ago(3), 1, 30, -2.0, None),
+        (1, ago(-400), ago(1), 1, 7, None, -0.5),
+    }
+
+
 def test_kafka_settings_and_records_are_translated(spark):
     kafka = {"kafka.bootstrap.servers": "broker.example.com:9093", "subscribe": "decisions"}
     options = kafka_options(Streams(kafka, starting_position={"0": 7}))
     assert json.loads(options.pop("startingOffsets")) == {"decisions": {"0": 7}}
-    assert options == kafka | {"failOnDataLoss": "false"}
+    assert int(options.pop("maxOffsetsPerTrigger")) > 0 and options == kafka | {"failOnDataLoss": "true"}
+    assert kafka_options(Streams(kafka | {"failOnDataLoss": "false"}))["failOnDataLoss"] == "false"
     record = {"offset": 7, "partition": 0, "timestamp": noon(1).replace(tzinfo=UTC), "key": b"k", "value": b"{}"}
     records = spark.range(1).withColumns({name: F.lit(value) for name, value in record.items()})
     assert bag(from_kafka_records(records)) == {(7, 0, noon(1), "k", "{}"): 1}
