@@ -16,7 +16,9 @@ _SLACK = 1e-9
 class BlockMaxIndex:
     """The postings (``examples``, ``terms``, ``weights``), with positive weights and terms below ``n_terms``."""
 
-    def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = 32):
+    def __init__(
+        self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = 32
+    ):
         order = np.lexsort([examples, terms])
         self.block_size, self.n_blocks = block_size, int(examples.max(initial=0)) // block_size + 1
         self.slots, self.weights = examples[order] % block_size, weights[order]
@@ -43,7 +45,8 @@ class BlockMaxIndex:
             scores = self._scores(cells[due], factors[due], turns[due] - done)
             hits = np.flatnonzero(scores >= cosines[-1] if len(found) == k else scores)
             block, slot = np.divmod(hits, self.block_size)
-            found, cosines = np.append(found, queue[done + block] * self.block_size + slot), np.append(cosines, scores[hits])
+            found = np.append(found, queue[done + block] * self.block_size + slot)
+            cosines = np.append(cosines, scores[hits])
             best = np.lexsort([found, -cosines])[:k]
             found, cosines, done = found[best], cosines[best], until
             if len(found) == k:

@@ -15,7 +15,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardgauge.functions.expressions import quoted
@@ -29,7 +29,7 @@ BLOCK_BYTES = 8 << 20
 _ROW_BYTES = 64
 
 
-def texts_and_rows(docs: DataFrame, keep: Sequence[str], *more: F.Column) -> tuple[DataFrame, str]:
+def texts_and_rows(docs: DataFrame, keep: Sequence[str], *more: Column) -> tuple[DataFrame, str]:
     """Each ``text``, null as empty, and a struct ``row`` of the columns to ``keep``; also the type of that struct."""
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     row = F.struct(*(F.col(quoted(name)).alias(f"column_{number}") for number, name in enumerate(keep)))

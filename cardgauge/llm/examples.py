@@ -14,7 +14,8 @@ def binary_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples
 
     Null labels and null ids are ignored. Several labels of an id go by majority, and a tie is 1.
     """
-    votes = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg((F.avg(label) >= 0.5).cast("int").alias("label"))
+    majority = (F.avg(label) >= 0.5).cast("int")
+    votes = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(majority.alias("label"))
     candidates = lookup(docs.select("doc_id", *_key_and_size()), votes, "doc_id").drop("doc_id").distinct()
     return _draw(docs, candidates.orderBy("key"), max_examples, max_bytes)
 

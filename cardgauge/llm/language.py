@@ -28,7 +28,7 @@ FEATURE_BITS = 18
 # The odd number nearest to 2^32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# Every so-manieth example of a language is set aside for the temperature.
+# One in this many examples of a language is set aside for the temperature.
 _CALIBRATION_EVERY = 5
 
 SparseVector = tuple[np.ndarray, np.ndarray]
@@ -82,7 +82,8 @@ def fit_language_model(
     fitting, aside = by_language[turn % _CALIBRATION_EVERY > 0], by_language[turn % _CALIBRATION_EVERY == 0]
     row_of, weights = _follow_leader([vectors[at] for at in fitting], labels[fitting], len(languages), ftrl)
     model = LanguageModel(languages.tolist(), idf, row_of, weights)
-    return model._replace(temperature=_temperature(np.array([model.margins(vectors[at]) for at in aside]), labels[aside]))
+    margins = np.array([model.margins(vectors[at]) for at in aside])
+    return model._replace(temperature=_temperature(margins, labels[aside]))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

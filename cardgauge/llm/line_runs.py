@@ -76,8 +76,8 @@ def _document() -> Column:
 def _repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs (``doc``, ``start``, ``length``) of non-blank lines that start earlier too, all maximal ones among them."""
     stretches = stage(_repeated_stretches(docs))
-    earliest = stretches.groupBy("symbols").agg(F.min(F.struct("doc", "start")).alias("place"))
-    firsts = stage(earliest.orderBy("place").select("place.*", "symbols", F.monotonically_increasing_id().alias("sequence")))
+    earliest = stretches.groupBy("symbols").agg(F.min(F.struct("doc", "start")).alias("place")).orderBy("place")
+    firsts = stage(earliest.select("place.*", "symbols", F.monotonically_increasing_id().alias("sequence")))
     partly = longest_repeats(firsts).join(firsts, "sequence").selectExpr("doc", "start + offset AS start", "length")
     sized = stretches.selectExpr("doc", "start", "size(symbols) AS length")
     return partly.union(sized.join(firsts, ["doc", "start"], "anti"))

@@ -30,8 +30,8 @@ def source_targets(docs: DataFrame, weights: Weights, total: float = 1.0, max_ra
     require(given and min(total, max_rate, *given) >= 0, "give weights, and no negative weight, total or max_rate")
     sizes = docs.select("source", word_count().alias("size")).groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = _weighted(sizes, weights).withColumn("room", F.col("source_size") * float(max_rate))
-    share = F.col("weight") * _words_per_weight(sources, total)
-    rate = F.when(F.col("source_size") > 0, F.least(share / F.col("source_size"), F.lit(float(max_rate)))).otherwise(0.0)
+    share, size = F.col("weight") * _words_per_weight(sources, total), F.col("source_size")
+    rate = F.when(size > 0, F.least(share / size, F.lit(float(max_rate)))).otherwise(0.0)
     return sources.select("source", "source_size", F.least(share, "room").alias("target"), rate.alias("rate"))
 
 

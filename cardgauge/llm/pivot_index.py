@@ -64,7 +64,8 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, index: PivotIn
     degrees = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     links = found.selectExpr("node AS a", "root AS b")
     groups = with_group_minimum(nodes.drop("vector"), links, "least", "leader").join(degrees, "node", "left")
-    return null_safe_join(rows.select("vec_id", F.when(usable, digest).alias("digest")), groups, "digest", "left").selectExpr(
+    members = rows.select("vec_id", F.when(usable, digest).alias("digest"))
+    return null_safe_join(members, groups, "digest", "left").selectExpr(
         "vec_id",
         "coalesce(copies - 1, 0) + coalesce(neighbours, 0) AS n_links",
         "bigint(coalesce(leader, vec_id)) AS component_id",
@@ -99,7 +100,8 @@ def _described(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataF
         found = _nearest_pivots(vectors, shared.value, length)
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * length, found.ravel())
 
-    return stage(nodes.select("node", "copies", "vector", F.size("vector").alias("width"), nearest("vector").alias("nearest")))
+    described = {"width": F.size("vector"), "nearest": nearest("vector")}
+    return stage(nodes.select("node", "copies", "vector").withColumns(described))
 
 
 def _search(described: DataFrame, n_pivots: int, threshold: float, index: PivotIndex) -> DataFrame:
@@ -113,7 +115,8 @@ def _search(described: DataFrame, n_pivots: int, threshold: float, index: PivotI
     def compare(members: pa.Table) -> pa.Table:
         return _compare_tiles(members, n_pivots, threshold, index)
 
-    return meetings.groupBy("width", "pivot", "low", "high").applyInArrow(compare, "node long, neighbours long, root long")
+    tile_pairs = meetings.groupBy("width", "pivot", "low", "high")
+    return tile_pairs.applyInArrow(compare, "node long, neighbours long, root long")
 
 
 def _nearest_pivots(vectors: pa.Array, pivots: np.ndarray, length: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardgauge.config import require
-from cardgauge.llm.frames import attach, per_text, unused_name
+from cardgauge.llm.frames import per_text, unused_name
 from cardgauge.llm.links import star_links, with_group_minimum
 from cardgauge.operators.joins import lookup
 from cardgauge.sources.scratch import stage, stage_and_count

@@ -49,8 +49,8 @@ def suffix_array(sequences: DataFrame) -> tuple[DataFrame, int]:
     """
     levels = _rank_levels(sequences)
     whole = union_all(level.where(F.col("size") <= 1 << number) for number, level in enumerate(levels))
-    array, count = numbered(whole.selectExpr("sequence", "offset", "size - offset AS remaining", "ranks"),
-                            "ranks", "sequence", "offset")
+    suffixes = whole.selectExpr("sequence", "offset", "size - offset AS remaining", "ranks")
+    array, count = numbered(suffixes, "ranks", "sequence", "offset")
     before = array.selectExpr("index + 1 AS index", "struct(sequence, offset, remaining, ranks) AS other")
     equal_levels = "size(filter(zip_with(ranks, other.ranks, (own, its) -> own = its), equal -> equal))"
     neighbours = array.join(before, "index", "left").selectExpr(

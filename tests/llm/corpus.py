@@ -39,7 +39,7 @@ def with_clashes(docs: DataFrame) -> DataFrame:
 def odd_rows(first_id: int) -> list[tuple[int | None, str | None]]:
     """``ODD_TEXTS``, a very long text, a repeated row, two texts under one id, and rows without an id."""
     rows = list(enumerate([*ODD_TEXTS, prose(random.Random(first_id), 60_000)], first_id))
-    return [*rows, rows[4], (rows[3][0], "another text under the same id"), (None, "a text without an id"), (None, None)]
+    return [*rows, rows[4], (rows[3][0], "a second text under this id"), (None, "a text without an id"), (None, None)]
 
 
 def prose(chance: random.Random, words: int, syllables: str = "ta ne ri so lu ma ke di po wen") -> str:

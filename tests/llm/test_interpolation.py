@@ -87,10 +87,10 @@ def test_scores_and_weights_against_plain_counting(spark):
         assert np.log(estimates @ best / (estimates @ weights[bucket])).sum() < 1 + 0.005 * len(estimates)
 
     estimate = plain_estimator(retained + deleted, vocabulary)
-    expected = [
-        {"doc_id": doc_id, "score": sum(math.log10(weights[at] @ values) for at, values in map(estimate, trigrams(text)))}
-        for doc_id, text, _ in rows
-    ]
+    expected = []
+    for doc_id, text, _ in rows:
+        probabilities = (weights[bucket] @ estimates for bucket, estimates in map(estimate, trigrams(text)))
+        expected.append({"doc_id": doc_id, "score": sum(map(math.log10, probabilities))})
     found = score_texts(docs, training, deleted_share=0.3, block_bytes=9000, keys_per_shard=4000)
     assert_same_rows(rows_of(found.select("doc_id", "score")), expected)
 

@@ -20,7 +20,8 @@ def texts_in(chance, languages, words):
 
 def test_held_out_sample_documents(spark, samples):
     folder = str(samples / "sf0.01")
-    judged = language_predictions(spark, folder).where("held_out").join(read_table(spark, folder, "documents"), "doc_id")
+    held_out = language_predictions(spark, folder).where("held_out")
+    judged = held_out.join(read_table(spark, folder, "documents"), "doc_id")
     count, accuracy, confidence = judged.selectExpr("count(*)", "avg(int(lang = lang_pred))", "avg(score)").first()
     assert count > 200 and accuracy >= 0.98 and confidence == pytest.approx(accuracy, abs=0.04)
 

@@ -43,7 +43,8 @@ def test_a_dense_group_copies_and_a_chain_equal_brute_force(spark):
     chain = [others[1]]
     for _ in range(12):
         chain.append(turned(random, chain[-1], 0.972))
-    vectors = np.vstack([others, turned(random, np.tile(others[0], (300, 1)), 0.995), chain, others[:5], 3 * others[:9]])
+    dense = turned(random, np.tile(others[0], (300, 1)), 0.995)
+    vectors = np.vstack([others, dense, chain, others[:5], 3 * others[:9]])
     close = units(vectors) @ units(vectors).T >= 0.95
     leaders = [min(group) for group in groups_of(len(vectors), np.argwhere(close).tolist())]
     found = embedding_groups(embeddings(spark, list(enumerate(vectors.tolist()))), index=PivotIndex(tile_size=64))
@@ -64,5 +65,5 @@ def test_empty_table(spark):
 
 def test_query_has_a_row_per_vector(spark, samples):
     found = embedding_components(spark, str(samples / "sf0.001"))
-    assert found.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert found.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
     assert bag(found, "vec_id") == bag(spark.read.parquet(str(samples / "sf0.001/embeddings.parquet")), "vec_id")

@@ -46,7 +46,7 @@ def test_evidence_and_the_rare_words_of_a_much_copied_text(spark):
     copied = f"quixo {prose(chance, 150)} vyvyx grumph zixxle"
     rows += [(n, f"{copied} {prose(chance, 1)}") for n in range(400, 550, 5)]
     labels = labels_of(spark, [*((n, int(n % 5 == 0)) for n, _ in rows), (1, None), (None, 1), (5, 1)])
-    probes = [(900, "quixo tane vyvyx"), (901, f"{prose(chance, 5000)} «GRUMPH», fnarp"), (902, "you blorghing zixxlers")]
+    probes = [(900, "quixo tane vyvyx"), (901, f"{prose(chance, 5000)} «GRUMPH», fnarp"), (902, "blorghing zixxlers")]
     docs = with_clashes(documents(spark, [*rows, *probes, *odd_rows(1000)]))
     found = score_toxicity(docs, fit_toxicity_model(docs, labels)).collect()
     assert len(found) == docs.count()
