@@ -14,7 +14,12 @@ _NEWTON_STEPS = 25
 
 
 def fit_probability(
-    examples: DataFrame, features: Sequence[str], label: str, penalty: float, standardize: bool = False, count: str = "1"
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    penalty: float,
+    standardize: bool = False,
+    count: str = "1",
 ) -> Column:
     """The probability of ``label`` in terms of ``features``, by Spark's logistic regression.
 

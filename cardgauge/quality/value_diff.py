@@ -67,8 +67,9 @@ class Comparison:
         Those are ``only_qa`` or ``only_dev``; a null key has no partner. When a key has several rows
         on both sides, its pairs grow with the product.
         """
-        by_side = self._of_differing_keys().selectExpr("*", "stack(2, 'qa', _qa_rows, 'dev', _dev_rows) AS (_side, _rows)")
-        versions = stage(by_side.where("_rows > 0").drop("_qa_rows", "_dev_rows", "_rows"))
+        sides = "stack(2, 'qa', _qa_rows, 'dev', _dev_rows) AS (_side, _rows)"
+        by_side = self._of_differing_keys().selectExpr("*", sides).where("_rows > 0")
+        versions = stage(by_side.drop("_qa_rows", "_dev_rows", "_rows"))
         unpaired = versions.where("NOT _paired").selectExpr(
             *self._key,
             "concat('only_', _side) AS diff_type",

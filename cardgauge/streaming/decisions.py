@@ -1,7 +1,6 @@
 """Authorisation decisions, from JSON messages. Every function here works on batch and streaming input alike."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardgauge.functions.expressions import named, sums
 from cardgauge.functions.text import DATE_PATTERN, TIME_PATTERN, matches

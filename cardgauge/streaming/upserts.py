@@ -49,7 +49,7 @@ class KeyedTable:
         self._commit_file(batch).write_json(_Commit(batch, versions))
 
     def read(self, before_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those when ``before_batch`` began; with ``keys``, only of the parts that those are in."""
+        """The current rows, or those when ``before_batch`` began; with ``keys``, only the parts that hold them."""
         commit = max(self._commits()) if before_batch is None else self._commit_before(before_batch)
         parts = range(len(commit.versions))
         if keys is not None:

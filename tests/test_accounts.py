@@ -77,7 +77,8 @@ def test_the_largest_amounts_are_summed_exactly_and_overflow_nothing(spark, make
     run = make_run(plain_accounts(3) | {"card_auths": refunded + fillers + near})
     totals = keyed(account_lifetime_totals(spark, run.config.feed_folder), ACCOUNT)
     assert totals["A1"]["sales_amt"] == 0.25
-    assert (totals["A2"]["sales_amt"], totals["A2"]["sales_amt_std"], totals["A3"]["sales_amt_std"]) == (1.2e18, 0, 0.01)
+    assert (totals["A2"]["sales_amt"], totals["A2"]["sales_amt_std"]) == (1.2e18, 0)
+    assert totals["A3"]["sales_amt_std"] == 0.01
     windowed = keyed(window_attributes(run, activity.TICKET_STATS, activity.DAILY_VOLATILITY), ACCOUNT)
     assert_has(windowed["A2"], ticket_std_30d=0.0, sale_amt_per_day_std_30d=0.0, sale_amt_per_day_std_60d=2e16)
 

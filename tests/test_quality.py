@@ -108,10 +108,11 @@ def plain_stability_index(base: list, current: list) -> float:
 
 def test_drift_of_every_numeric_column_equals_binning_at_the_deciles(spark, make_run):
     draw, run = random.Random(3), make_run(drift_tables=["figures"], drift_base_day=ago(7))
-    base, current = (
-        [("x", round(draw.gauss(shift, 900), 2), draw.choice([None, 0, 0, 0, 1, shift]), shift or None) for _ in range(n)]
-        for shift, n in ((0, 997), (400, 500))
-    )
+
+    def figures(shift: int) -> tuple:
+        return "x", round(draw.gauss(shift, 900), 2), draw.choice([None, 0, 0, 0, 1, shift]), shift or None
+
+    base, current = [figures(0) for _ in range(997)], [figures(400) for _ in range(500)]
     schema = "name string, spread double, tied int, new bigint"
     run.store("figures", frame(spark, schema, current))
     with pytest.raises(MissingInputError):
@@ -122,7 +123,8 @@ def test_drift_of_every_numeric_column_equals_binning_at_the_deciles(spark, make
     for at, name in enumerate(["spread", "tied", "new"], 1):
         old, new = ([row[at] for row in side] for side in (base, current))
         assert_has(found[name], base_rows=997, current_rows=500, psi=plain_stability_index(old, new))
-        assert_has(found[name], base_nulls=old.count(None), current_mean=statistics.fmean(v for v in new if v is not None))
+        mean = statistics.fmean(value for value in new if value is not None)
+        assert_has(found[name], base_nulls=old.count(None), current_mean=mean)
 
 
 def test_drift_rounds_first_and_has_no_index_for_an_empty_day(spark):

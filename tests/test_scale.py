@@ -112,7 +112,8 @@ def test_risk_from_the_ledger_takes_one_narrow_scan_and_one_shuffle(make_run):
 
 
 def test_calls_are_cut_to_the_checked_ones_before_they_meet_the_tokens(spark, odd_dir):
-    joins = re.findall(r"Join \[coalesce\((\w+)#.*\], (\w+)", executed_plan(accounts.account_caller_checks(spark, odd_dir)))
+    plan = executed_plan(accounts.account_caller_checks(spark, odd_dir))
+    joins = re.findall(r"Join \[coalesce\((\w+)#.*\], (\w+)", plan)
     assert joins[:3] == [("interaction_id", "Inner"), ("card_token", "Inner"), ("interaction_id", "LeftSemi")]
 
 

@@ -152,7 +152,8 @@ MESSAGES = {
 
 def test_only_whole_objects_are_parsed_and_numbers_keep_their_spelling(make_run):
     values = [text.replace("@", '"eventTimestamp":"2024-07-15T12:30:00Z",') for text in MESSAGES]
-    rows = [{"msg_partition": 0, "msg_offset": n, "msg_ts": noon(1), "msg_value": text} for n, text in enumerate(values)]
+    arrival = {"msg_partition": 0, "msg_ts": noon(1)}
+    rows = [arrival | {"msg_offset": offset, "msg_value": text} for offset, text in enumerate(values)]
     run, ids = make_run({"decision_messages": rows}), [(tran_id,) for tran_id in MESSAGES.values() if tran_id]
     assert bag(landed(run), "tran_id") == Counter((tran_id,) for tran_id in MESSAGES.values())
     assert bag(jobs.track_latest_decisions(run).read(), "tran_id") == Counter(ids)
@@ -165,10 +166,11 @@ def test_customers_are_screened_against_the_profile_in_force(spark, make_run):
     run = make_run({"card_auths": [auth(2, 5), auth(2, 30, "T2"), resent, auth(-400, 7), *ignored]})
     with pytest.raises(MissingInputError):
         jobs.screen_customers(run)
-    measures = "amt_mean_30d amt_std_30d daily_cnt_mean_30d daily_cnt_std_30d".split()
-    schema = ", ".join(["as_of_date date, customer_id bigint, card_token string", *(f"{name} int" for name in measures)])
+    measures = "amt_mean_30d int, amt_std_30d int, daily_cnt_mean_30d int, daily_cnt_std_30d int"
+    schema = f"as_of_date date, customer_id bigint, card_token string, {measures}"
     saturday = [(ago(3), 1, token, 10, 8, 1, 2) for token in ("T1", "T1", "T2")] + [(ago(3), 2, "T2", 40, 5, 1, 0)]
-    run.warehouse.daily(tables.CUSTOMER_PROFILES).write_days(frame(spark, schema, [*saturday, (ago(1), 1, "T1", 7, 0, 3, 4)]))
+    monday = [(ago(1), 1, "T1", 7, 0, 3, 4)]
+    run.warehouse.daily(tables.CUSTOMER_PROFILES).write_days(frame(spark, schema, saturday + monday))
     assert set(bag(jobs.screen_customers(run).read().drop("profile"))) == {
         (1, ago(2), ago(3), 2, 30, 2.5, 0.5),
         (2, ago(2), ago(3), 1, 30, -2.0, None),

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import UTC, datetime, time
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -57,7 +58,8 @@ def test_customer_profiles(answer):
     # Amounts 10, 20, 30 and 40; daily counts 2, 0, 1 and 1.
     shared = (25, Decimal("11.18"), 1, Decimal("0.71"), 4, 2, "N")
     halves_round_up = (Decimal("0.02"), Decimal("0.01"), 0, 0, 2, 2, "Y")
-    assert found == Counter([(1, "T1", *shared), (1, "T2", *shared), (3, "T3", *[0] * 5, 4, "N"), (4, "T4", *halves_round_up)])
+    unpriced = (0, 0, 0, 0, 0, 4, "N")
+    assert found == Counter([(1, "T1", *shared), (1, "T2", *shared), (3, "T3", *unpriced), (4, "T4", *halves_round_up)])
 
 
 def test_caller_checks(answer):
@@ -66,7 +68,8 @@ def test_caller_checks(answer):
         return {"feed": feed, "interaction_id": call, "event_ms": midnight + milliseconds, **results}
 
     legs = [("I1", "T1"), (" I1", "T1"), ("I1", "T2"), (None, "T3")]
-    calls = [{"feed": "call", "interaction_id": call, "card_token": token, "call_date": ago(400)} for call, token in legs]
+    old_call = {"feed": "call", "call_date": ago(400)}
+    calls = [old_call | {"interaction_id": call, "card_token": token} for call, token in legs]
     around_midnight = [check(age, shift, passive_result="2.0") for age in (0, 1, 7, 30) for shift in (0, -1)]
     others = [
         *[check(1, 5, phone_result=result) for result in ("2", " 2 ", " ")],
@@ -77,7 +80,7 @@ def test_caller_checks(answer):
     rows = plain_accounts(3) | {"call_events": calls + around_midnight + others}
     found = keyed(answer(accounts.account_caller_checks, rows), ACCOUNT)
     expected = {"passive_pass": [2, 4, 6], "phone_fail": [1, 1, 1], "link_pass": [0, 1, 1], "photo_fail": [0, 0, 1]}
-    for name in (f"{method}_{outcome}" for method in ("passive", "phone", "link", "photo") for outcome in ("pass", "fail")):
+    for name in map("_".join, product(("passive", "phone", "link", "photo"), ("pass", "fail"))):
         counts = [across_windows(found[account], name, (1, 7, 30)) for account in ("A1", "A2", "A3")]
         assert counts == [*[expected.get(name, [0, 0, 0])] * 2, [0, 0, 0]]
 
@@ -86,7 +89,8 @@ def test_maintenance_counts(answer):
     addresses = [change(age, "7") for age in EDGES] + [change(1, " 7", loaded=5), change(None, "7")]
     pins = [change(-3, "42", loaded=loaded, tran_tm=str(loaded)) for loaded in (0, 1, 90, 91)]
     events = [*addresses, *pins, change(8, "36"), change(8, "189"), change(1, "007"), change(1, None)]
-    found = keyed(answer(accounts.account_maintenance_counts, plain_accounts(2) | {"maintenance_events": events}), ACCOUNT)
+    rows = plain_accounts(2) | {"maintenance_events": events}
+    found = keyed(answer(accounts.account_maintenance_counts, rows), ACCOUNT)
     assert_has(found["A1"], chg_address=[1, 3, 5, 7, 9], chg_pin=[2] * 5, chg_birth_date=[0, 0, 2, 2, 2])
     assert_has(found["A1"], chg_total=[5, 7, 11, 13, 15], chg_email=[0] * 5)
     assert found["A2"]["chg_total"] == [0] * 5
@@ -107,7 +111,8 @@ def test_dealer_reference(answer):
         *(version("K3", 1, "tied", *codes) for codes in (("P", "US"), ("P", None), (None, "CA"), ("Q", None))),
         *(version("K4", 1, "tied", product, client=" ") for product in ("P", None)),
     ]
-    rows = {"card_accounts": [*cards, sold(None, "K1"), sold("P5", "K1", portfolio="P5")], "card_applications": applications}
+    left_out = [sold(None, "K1"), sold("P5", "K1", portfolio="P5")]
+    rows = {"card_accounts": cards + left_out, "card_applications": applications}
     assert bag(answer(dealer_reference_load, rows), "agent", "dealer_name", "prod_code", "country_code") == Counter(
         [
             ("new", "latest", None, None),
@@ -123,9 +128,12 @@ def test_dealer_reference(answer):
 def test_card_rollup(answer):
     cards = [
         card("C2", sys="1136", bin="2", open_date=str(ago(10)), nbr_of_cards_current="10", external_status="A"),
-        card("C1", sys="999", bin="1", open_date=str(ago(30)), nbr_of_cards_current="9", last_plastic_date=str(ago(-2))),
+        card("C1", sys="999", bin="1", open_date=str(ago(30)), nbr_of_cards_current="9"),
+        card("C1", last_plastic_date=str(ago(-2))),
         card("C3", sys="6362", bin="3", open_date=str(ago(99)), external_status="C"),
-        *(card("C9", "bare", open_date="2024-02-30"), card("C4", "shut", external_status="Z"), card("C4", PLACEHOLDER_ACCOUNT)),
+        card("C9", "bare", open_date="2024-02-30"),
+        card("C4", "shut", external_status="Z"),
+        card("C4", PLACEHOLDER_ACCOUNT),
     ]
     found = keyed(answer(accounts.account_card_rollup, plain_accounts(4) | {"card_accounts": cards}), ACCOUNT)
     assert found.keys() == {"A1", "bare"}
@@ -140,26 +148,33 @@ def test_credit_position(answer):
         statement(number, credit_limit_amt=limit, curr_mnth_balance_amt=balance, external_status=status)
         for number, limit, balance, status in [*figures, ("C3", "1,000", "5", None)]
     ]
-    versions = [application("A1", entered_date=ago(age), credit_limit_amt=limit) for age, limit in ((5, 30), (5, 40), (6, 90))]
+    approved = ((5, 30), (5, 40), (6, 90))
+    versions = [application("A1", entered_date=ago(age), credit_limit_amt=limit) for age, limit in approved]
     rows = plain_accounts(4) | {"card_statements": statements, "card_applications": versions}
     assert bag(answer(accounts.account_credit_position, rows)) == Counter(
-        [("A1", 100, 150, -50, 1.5, 40), ("A2", 0, 5, -5, None, None), ("A3", None, 5, *[None] * 3), ("A4", *[None] * 5)]
+        [
+            ("A1", 100, 150, -50, 1.5, 40),
+            ("A2", 0, 5, -5, None, None),
+            ("A3", None, 5, None, None, None),
+            ("A4", None, None, None, None, None),
+        ]
     )
 
 
 def test_high_risk_activity(answer):
     crypto = [auth(age, 2**at, special_cond="7", as_of_date=ago(1)) for at, age in enumerate((-1, 1, 2, 7, 8))]
     risky = [auth(1, None, special_cond=" 7", trancode="AS"), auth(1, special_cond="77"), auth(1, special_cond=" ")]
-    attempts = [auth(1, 1, aav_ctrl="kc9"), auth(1, 2, aav_ctrl="h"), auth(1, 64, aav_ctrl="xH"), auth(2, aav_ctrl="KE")]
-    home = [auth(1, 4, ecom_ind="06", country_cd="840"), auth(1, 8, ucaf_cd="212", country_cd="840"), auth(1, ecom_ind="05")]
-    rows = plain_accounts(1) | {"card_auths": crypto + risky + attempts + home}
+    attempts = [auth(1, 1, aav_ctrl="kc9"), auth(1, 2, aav_ctrl="h")]
+    home = [auth(1, 4, ecom_ind="06", country_cd="840"), auth(1, 8, ucaf_cd="212", country_cd="840")]
+    neither = [auth(1, aav_ctrl="xH"), auth(2, aav_ctrl="KE"), auth(1, ecom_ind="05")]
+    rows = plain_accounts(1) | {"card_auths": crypto + risky + attempts + home + neither}
     assert bag(answer(accounts.account_high_risk_activity, rows)) == {("A1", 3, 5, 4, 6, 3, 15, 3, 2, 7, 12): 1}
 
 
 def test_watched_merchant(answer):
     name = "Hanthera PLUS "
     watched = [auth(age, age, merchant_name=name) for age in EDGES] + [auth(2, None, merchant_name=name, trancode="MD")]
-    others = [auth(merchant_name=f"{name}2"), auth(merchant_name=name, trancode="AS"), auth(merchant_name=name, date_dd="")]
+    others = [watched[0] | differs for differs in ({"merchant_name": f"{name}2"}, {"trancode": "AS"}, {"date_dd": ""})]
     row = answer(accounts.account_watched_merchant, plain_accounts(1) | {"card_auths": watched + others}).first()
     assert across_windows(row, "watched_cnt") == [1, 4, 6, 8, 10]
     assert across_windows(row, "watched_amt") == [1, 10, 48, 139, 290]
@@ -181,20 +196,22 @@ def test_prefix_claim_windows(answer):
 
 def test_takeover_sequences(answer):
     contacts = [change(age, code) for age, code in ((49, "7"), (50, "793"), (57, "37"), (58, "56"), (51, "42"))]
-    first = [*contacts, change(57, "37", loaded=9), change(50, "200"), change(50, "200", tran_tm="1"), change(20, "200")]
+    rushes = [change(50, "200"), change(50, "200", tran_tm="1"), change(20, "200")]
+    first = [*contacts, change(57, "37", loaded=9), *rushes]
     second = [change(40, "200", "T2"), change(41, "7", "T2"), change(40, "7", "T2", loaded=0)]
     third = [change(2, "200", "T3"), change(2, "56", "T3")]
     reports = [("T1", 51), ("T1", 20), ("T1", 19), ("T2", 9), ("T3", 0)]
     cases = claims(*((f"K{age}", token, age, "06", 1) for token, age in reports))
-    found = answer(claim_queries.takeover_sequences, plain_accounts(3) | cases | {"maintenance_events": first + second + third})
-    assert bag(found) == Counter(
+    rows = plain_accounts(3) | cases | {"maintenance_events": first + second + third}
+    assert bag(answer(claim_queries.takeover_sequences, rows)) == Counter(
         [("A1", ago(50), 2, ago(50), ago(20)), ("A2", ago(40), 1, ago(41), None), ("A3", ago(2), 1, ago(2), None)]
     )
 
 
 def test_common_point_of_purchase(answer):
     # T1 to T3 are hit. T4 reported too late, T5 on the day itself, and T6 disputed this very merchant.
-    visits_and_reports = {"T1": (90, 30), "T2": (2, 1), "T3": (9, 5), "T4": (70, 9), "T5": (5, 5), "T6": (9, 5), "T7": (91, 80)}
+    ages = [(90, 30), (2, 1), (9, 5), (70, 9), (5, 5), (9, 5), (91, 80)]
+    visits_and_reports = {f"T{number}": pair for number, pair in enumerate(ages, 1)}
     visits = [auth(age, amount, token) for token, (age, _) in visits_and_reports.items() for amount in (1, 2)]
     elsewhere = [auth(9, 1, token, merchant_id="M2") for token in ("T6", "T8", "T9", "T10")]
     rows = plain_accounts(7) | claims(*((token, token, age, "06", 1) for token, (_, age) in visits_and_reports.items()))
@@ -206,12 +223,13 @@ def test_common_point_of_purchase(answer):
 def test_column_changes(answer):
     statuses = {"same": ("A", "A"), "padded": ("A", "A "), "lost": ("A", None), "won": (None, ""), None: ("A", "B")}
     months = ("2024-03", "2024-05")
-    rows = [statement(key, month, external_status=pair[at]) for key, pair in statuses.items() for at, month in enumerate(months)]
+    rows = [statement(key, months[at], external_status=pair[at]) for key, pair in statuses.items() for at in (0, 1)]
     conflicting = [statement("torn", month, external_status=status) for month in months for status in "AB"]
     found = answer(quality.recon_column_changes, {"card_statements": [*rows, rows[0], *conflicting, statement("new")]})
     by_column = {(row.qa_month, row.dev_month, row.column_name): row[3:] for row in found.collect()}
     assert len(by_column) == 12 and by_column[*months, "external_status"] == (4, 3, 1, 1)
-    assert by_column[*months, "writeoff_amt"] == (4, 0, 0, 0) and by_column["2024-05", "2024-07", "portfolio"] == (0,) * 4
+    assert by_column[*months, "writeoff_amt"] == (4, 0, 0, 0)
+    assert by_column["2024-05", "2024-07", "portfolio"] == (0, 0, 0, 0)
 
 
 def test_key_integrity(answer):
@@ -231,6 +249,6 @@ def test_rule_score_backtest(answer):
     auths = [auth(47, card_tier="WRLD"), auth(46, token="T2", card_tier="WRLD")]
     reports = [("T1", 46, None, 1), ("T1", 17, "03", 2), ("T2", 30, "06", 4), ("T3", 47, "06", 8), ("T4", 16, "06", 16)]
     rows = plain_accounts(4) | claims(*((f"K{report[-1]}", *report) for report in reports))
-    assert bag(answer(rule_score_backtest, rows | {"card_accounts": cards, "card_auths": auths})) == Counter(
-        [(0, 2, 1, 4, 0.5, 1), (1, 1, 0, 0, 0, 0), (2, 1, 1, 3, 1, 2), *((score, 0, 0, 0, None, None) for score in (3, 4, 5))]
-    )
+    found = bag(answer(rule_score_backtest, rows | {"card_accounts": cards, "card_auths": auths}))
+    unused = [(score, 0, 0, 0, None, None) for score in (3, 4, 5)]
+    assert found == Counter([(0, 2, 1, 4, 0.5, 1), (1, 1, 0, 0, 0, 0), (2, 1, 1, 3, 1, 2), *unused])
