@@ -5,6 +5,8 @@ tables. All but the last return the columns of ``documents``. An empty table sta
 and repeated rows fare as each stage says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cardgauge.llm.pieces import encode_pieces
 from cardgauge.llm.quality import fit_quality_rules, keep_good_documents
 from cardgauge.llm.queries import DECISION_SCORE, SOURCE_WEIGHTS, piece_model, read_table
 from cardgauge.llm.simhash import drop_near_duplicates
+from cardgauge.session import build_session
 from cardgauge.sources.scratch import stage
 
 
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
