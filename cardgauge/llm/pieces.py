@@ -34,6 +34,8 @@ from cardgauge.llm.blocks import (
     unpacked_codes,
     with_rows_unpacked,
 )
+from cardgauge.llm.frames import sparing_disk
+from cardgauge.sources.scratch import stage
 
 MARKER = "▁"
 
@@ -86,7 +88,9 @@ def encode_pieces(
 
     wanted = blocks.where("n_chunks > 0").select("block", "chunks")
     requests = wanted.mapInArrow(partial(_requests, n_shards), "block long, shard int, chunks binary")
-    replies = requests.groupBy("shard").applyInArrow(segment, "block long, shard int, sizes binary, ids binary")
+    segmented = requests.groupBy("shard").applyInArrow(segment, "block long, shard int, ids binary")
+    with sparing_disk(docs.sparkSession):
+        replies = stage(segmented)
     answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
     return with_rows_unpacked(answered.applyInArrow(assemble, f"row {row_type}, token_ids array<int>"), keep)
 
@@ -95,11 +99,10 @@ def decode_pieces(token_ids: Column | str, model: bytes) -> Column:
     """The text of each list of ids. Control ids and null ids add nothing, and a null list gives null."""
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode(lists: pa.Array) -> pa.Array:
         processor = SentencePieceProcessor(model_proto=model)
-        for lists in batches:
-            ids = (row.values.drop_null().to_numpy().tolist() if row.is_valid else None for row in lists)
-            yield pa.array([None if row is None else processor.decode(row) if row else "" for row in ids], pa.string())
+        ids = (row.values.drop_null().to_numpy().tolist() if row.is_valid else None for row in lists)
+        return pa.array([None if row is None else processor.decode(row) if row else "" for row in ids], pa.string())
 
     return decode(token_ids)
 
@@ -139,34 +142,33 @@ def _requests(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _segment(requests: pa.Table, model: bytes, id_type: np.dtype) -> pa.Table:
-    """Segment a shard's distinct chunks, and answer each request with the ids of its own in their order."""
+    """Segment a shard's distinct chunks, and answer each request with the ids of its own in their order.
+
+    The highest number of ``id_type`` is no id, and marks where a chunk ends.
+    """
     asked = _split(requests["chunks"].combine_chunks())
     coded = asked.flatten().dictionary_encode()
     processor = SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALISER)
     segmented = processor.encode(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
-    answers = pa.array(segmented, pa.list_(pa.from_numpy_dtype(id_type))).take(coded.indices)
-    per_request, per_chunk = asked.offsets.to_numpy(), answers.offsets.to_numpy()
-    return pa.table(
-        {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            "sizes": as_cells(np.diff(per_chunk), per_request),
-            "ids": as_cells(answers.flatten().to_numpy(), per_chunk[per_request]),
-        }
-    )
+    end, answer_type = np.iinfo(id_type).max, pa.list_(pa.from_numpy_dtype(id_type))
+    answers = pa.array([[*ids, end] for ids in segmented], answer_type).take(coded.indices)
+    ids = as_cells(answers.flatten().to_numpy(), answers.offsets.to_numpy()[asked.offsets.to_numpy()])
+    return pa.table({"block": requests["block"], "shard": requests["shard"], "ids": ids})
 
 
 def _assemble(block: pa.Table, replies: pa.Table, id_type: np.dtype, frame: tuple[int, ...]) -> pa.Table:
     """Put the ids of a block's chunks at all their positions, and cut them into documents."""
-    replies = replies.sort_by("shard")
-    sizes, ids = from_cells(replies["sizes"], np.int32), from_cells(replies["ids"], id_type)
+    answered = from_cells(replies.sort_by("shard")["ids"], id_type)
+    is_end = answered == np.iinfo(id_type).max
+    sizes, ids = np.diff(np.flatnonzero(is_end), prepend=-1) - 1, answered[~is_end]
     reply_of = np.argsort(np.argsort(hashed(_split(block["chunks"])[0].values), kind="stable"))
     placed = pa.ListArray.from_arrays(offsets_of(sizes), ids).take(reply_of[unpacked_codes(block["codes"][0])])
     ids, starts = placed.flatten().to_numpy(), placed.offsets.to_numpy()[from_cells(block["starts"], np.int64)]
     if frame:
         ids = np.insert(ids, np.repeat(starts, 2)[1:-1], np.tile(frame, len(starts) - 1))
         starts = starts + 2 * np.arange(len(starts))
-    return pa.table({"row": block["rows"][0].values, "token_ids": pa.ListArray.from_arrays(starts, ids.astype(np.int32))})
+    token_ids = pa.ListArray.from_arrays(starts, ids.astype(np.int32))
+    return pa.table({"row": block["rows"][0].values, "token_ids": token_ids})
 
 
 def _split(cells: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
