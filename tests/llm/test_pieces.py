@@ -50,7 +50,7 @@ def test_odd_and_random_texts_in_many_blocks_and_shards(spark, model, library):
 def test_stored_blocks_are_not_shuffled_and_leave_no_table(spark, model):
     before = spark.catalog.listTables()
     plan = encode_pieces(documents(spark, [(1, "a")]), model)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 2 and "Bucketed: true" in plan
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
     assert spark.catalog.listTables() == before
 
 
