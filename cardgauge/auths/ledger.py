@@ -49,20 +49,22 @@ class AuthLedger:
         A rerun writes nothing unless the feed has changed. A skipped run day was entered with the next one.
         """
         (registered, seen), stored = self._entered(), self.table.days()
-        end = max([self._run.day, *registered, *stored])
-        days = sorted({*stored, end})
-        loads = current_loads(loaded_between(self._feed.raw, None, end), seen)
-        # The leading partitions that are registered, still stored, and older than every change can stay.
-        sound = min(
-            bisect_right(days, min(changed_days(seen, loads), default=date.max)),
-            bisect_left(days, min({*days, *registered} - set(registered).intersection(stored), default=date.max)),
-        )
-        entered = 0
-        if sound < len(days):
-            since = days[sound - 1] if sound else None
-            if days[sound] in registered:
-                log.warning("past loads of the feed have changed; entering all again from %s", since or "the start")
-            entered = self._enter(since, days[sound:])
+        days = sorted({*stored, max([self._run.day, *registered, *stored])})
+        delivered = loaded_between(self._feed.raw, None, days[-1])
+        if registered:
+            loads = current_loads(delivered, seen)
+            # The leading partitions that are registered, still stored, and older than every change can stay.
+            unsound = {*days, *registered} - set(registered).intersection(stored)
+            sound = min(
+                bisect_right(days, min(changed_days(seen, loads), default=date.max)),
+                bisect_left(days, min(unsound, default=date.max)),
+            )
+            if redone := set(days[sound:]).intersection(registered):
+                log.warning("the ledger no longer matches the feed; entering all again from partition %s", min(redone))
+            entered = self._enter(days[sound - 1] if sound else None, days[sound:]) if days[sound:] else 0
+        else:
+            first_load = side_by_side(lambda _: current_loads(delivered, {}), lambda _: self._enter(None, days))
+            loads, entered = first_load(self._run)
         self._register.write_json({"days": [day.isoformat() for day in days], "loads": loads_as_json(loads)})
         return entered
 
