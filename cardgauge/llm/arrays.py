@@ -2,7 +2,9 @@
 
 import sys
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,12 @@ def hashed(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(values))
 
 
+def gathered(values: Iterable, data_type: pa.DataType) -> pa.Array:
+    """``values`` as a column, without ever holding more than a few of them as Python objects."""
+    parts = [pa.array(some, data_type) for some in batched(values, 256)]
+    return pa.chunked_array(parts, data_type).combine_chunks()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these ``sizes`` begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

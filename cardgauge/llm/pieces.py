@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cardgauge.config import require
-from cardgauge.llm.arrays import hashed, offsets_of
+from cardgauge.llm.arrays import gathered, hashed, offsets_of
 from cardgauge.llm.blocks import (
     BLOCK_BYTES,
     as_cells,
@@ -46,6 +46,9 @@ _WITHOUT_NORMALISER = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
 # A byte that UTF-8 never uses.
 _BETWEEN_CHUNKS = b"\xff"
 
+# Ids take several times the room of their codes, so a block's documents are assembled a few at a time.
+_DOCUMENTS_PER_BATCH = 256
+
 
 def load_piece_model(spark: SparkSession, path: str) -> bytes:
     """The content of a ``.model`` file, from this machine or from any address that Spark can read."""
@@ -84,7 +87,7 @@ def encode_pieces(
         return _segment(requests, model, id_type)
 
     def assemble(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _assemble(block, replies, id_type, frame)
+        return pa.Table.from_batches(_assemble(block, replies, id_type, frame))
 
     wanted = blocks.where("n_chunks > 0").select("block", "chunks")
     requests = wanted.mapInArrow(partial(_requests, n_shards), "block long, shard int, chunks binary")
@@ -102,7 +105,7 @@ def decode_pieces(token_ids: Column | str, model: bytes) -> Column:
     def decode(lists: pa.Array) -> pa.Array:
         processor = SentencePieceProcessor(model_proto=model)
         ids = (row.values.drop_null().to_numpy().tolist() if row.is_valid else None for row in lists)
-        return pa.array([None if row is None else processor.decode(row) if row else "" for row in ids], pa.string())
+        return gathered((None if row is None else processor.decode(row) if row else "" for row in ids), pa.string())
 
     return decode(token_ids)
 
@@ -156,19 +159,33 @@ def _segment(requests: pa.Table, model: bytes, id_type: np.dtype) -> pa.Table:
     return pa.table({"block": requests["block"], "shard": requests["shard"], "ids": ids})
 
 
-def _assemble(block: pa.Table, replies: pa.Table, id_type: np.dtype, frame: tuple[int, ...]) -> pa.Table:
+def _assemble(
+    block: pa.Table, replies: pa.Table, id_type: np.dtype, frame: tuple[int, ...]
+) -> Iterator[pa.RecordBatch]:
     """Put the ids of a block's chunks at all their positions, and cut them into documents."""
+    ids_of_code = _chunk_table(block, replies, id_type)
+    codes, code_starts = unpacked_codes(block["codes"][0]), from_cells(block["starts"], np.int64)
+    rows = block["rows"][0].values
+    for first in range(0, len(rows), _DOCUMENTS_PER_BATCH):
+        bounds = code_starts[first : first + _DOCUMENTS_PER_BATCH + 1]
+        placed = ids_of_code.take(codes[bounds[0] : bounds[-1]])
+        ids, starts = placed.flatten().to_numpy(), placed.offsets.to_numpy()[bounds - bounds[0]]
+        if frame:
+            ids = np.insert(ids, np.repeat(starts, 2)[1:-1], np.tile(frame, len(starts) - 1))
+            starts = starts + 2 * np.arange(len(starts))
+        token_ids = pa.ListArray.from_arrays(starts, ids.astype(np.int32))
+        yield pa.record_batch({"row": rows[first : first + _DOCUMENTS_PER_BATCH], "token_ids": token_ids})
+
+
+def _chunk_table(block: pa.Table, replies: pa.Table, id_type: np.dtype) -> pa.Array:
+    """The ids of each of a block's distinct chunks. The replies list them in the order of the chunks' hashes."""
+    if not len(replies):
+        return pa.array([], pa.list_(pa.int32()))
     answered = from_cells(replies.sort_by("shard")["ids"], id_type)
     is_end = answered == np.iinfo(id_type).max
-    sizes, ids = np.diff(np.flatnonzero(is_end), prepend=-1) - 1, answered[~is_end]
-    reply_of = np.argsort(np.argsort(hashed(_split(block["chunks"])[0].values), kind="stable"))
-    placed = pa.ListArray.from_arrays(offsets_of(sizes), ids).take(reply_of[unpacked_codes(block["codes"][0])])
-    ids, starts = placed.flatten().to_numpy(), placed.offsets.to_numpy()[from_cells(block["starts"], np.int64)]
-    if frame:
-        ids = np.insert(ids, np.repeat(starts, 2)[1:-1], np.tile(frame, len(starts) - 1))
-        starts = starts + 2 * np.arange(len(starts))
-    token_ids = pa.ListArray.from_arrays(starts, ids.astype(np.int32))
-    return pa.table({"row": block["rows"][0].values, "token_ids": token_ids})
+    sizes = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+    by_hash = np.argsort(hashed(_split(block["chunks"])[0].values), kind="stable")
+    return pa.ListArray.from_arrays(offsets_of(sizes), answered[~is_end]).take(np.argsort(by_hash))
 
 
 def _split(cells: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
