@@ -71,6 +71,12 @@ def numbered(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     return placed.withColumn("index", F.lit(starts)[part] + F.col("index") % (1 << _ROW_BITS)), int(starts[-1])
 
 
+def document_key() -> Column:
+    """A struct (``id``, ``digest``) that tells documents apart and orders them by id, null last, then by text hash."""
+    last = F.lit(np.iinfo(np.int64).max)
+    return F.struct(F.coalesce(F.col("doc_id"), last).alias("id"), F.xxhash64("text").alias("digest"))
+
+
 def unit_hash(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on ``values``."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

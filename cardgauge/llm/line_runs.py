@@ -11,12 +11,12 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cardgauge.llm.arrays import offsets_of
-from cardgauge.llm.frames import attach, per_text, unused_name, with_fields
+from cardgauge.llm.frames import attach, document_key, per_text, unused_name, with_fields
 from cardgauge.llm.suffix_array import longest_repeats
 from cardgauge.operators.joins import lookup
 from cardgauge.sources.scratch import stage
@@ -64,13 +64,7 @@ def _with_cleaned(docs: DataFrame, min_lines: int, min_bytes: int) -> tuple[Data
         return pa.array(map(partial(_without_runs, min_lines, min_bytes), texts, repeats), _CLEANED, size=len(texts))
 
     result = clean(F.make_valid_utf8("text").cast("binary"), runs).alias(cleaned)
-    return with_fields(attach(docs, found, {"doc": _document()}), F.struct(result)).drop(runs), cleaned
-
-
-def _document() -> Column:
-    """What tells documents apart and orders them."""
-    last = F.lit(np.iinfo(np.int64).max)
-    return F.struct(F.coalesce(F.col("doc_id"), last).alias("id"), F.xxhash64("text").alias("digest"))
+    return with_fields(attach(docs, found, {"doc": document_key()}), F.struct(result)).drop(runs), cleaned
 
 
 def _repeated_runs(docs: DataFrame) -> DataFrame:
@@ -86,7 +80,7 @@ def _repeated_runs(docs: DataFrame) -> DataFrame:
 def _repeated_stretches(docs: DataFrame) -> DataFrame:
     """Each longest stretch of lines that all occur more than once: its ``doc``, ``start`` and line ids ``symbols``."""
     hashes = per_text(_line_hashes, "array<struct<high: long, low: long>>")
-    hashed = stage(docs.select(_document().alias("doc"), hashes.alias("hashes")))
+    hashed = stage(docs.select(document_key().alias("doc"), hashes.alias("hashes")))
     lines = hashed.selectExpr("doc", "posexplode(hashes) AS (number, hash)").select("doc", "number", "hash.*")
     repeated = lines.groupBy("high", "low").count().where("count > 1").sortWithinPartitions("high", "low")
     named = lookup(lines, repeated.select("high", "low", F.monotonically_increasing_id().alias("id")), ["high", "low"])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardgauge.config import require
-from cardgauge.llm.frames import per_text, unused_name
+from cardgauge.llm.frames import document_key, per_text, unused_name
 from cardgauge.llm.links import star_links, with_group_minimum
 from cardgauge.operators.joins import lookup
 from cardgauge.sources.scratch import stage, stage_and_count
@@ -55,12 +55,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     The least id stays, null last. Ties go by a hash of the text, and a repeated row stays once.
     """
-    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
-    prints = stage(docs.select(identity.alias("identity"), simhash("text", shingle_words).alias("node")))
-    leaders = _leaders(prints, F.col("identity"), radius, tile_size).where("least = leader")
-    key = unused_name(docs, "identity")
-    once = docs.withColumn(key, identity).dropDuplicates([key])
-    return once.join(leaders.select(F.col("leader").alias(key)), key, "semi").drop(key)
+    prints = stage(docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("node")))
+    leaders = _leaders(prints, F.col("key"), radius, tile_size).where("least = leader")
+    # As plain columns, the key lets the join reuse the shuffle that drops repeated rows.
+    key = {unused_name(docs, field): document_key()[field] for field in ("id", "digest")}
+    once = docs.withColumns(key).dropDuplicates(list(key))
+    return once.join(leaders.select("leader.*").toDF(*key), list(key), "semi").drop(*key)
 
 
 def close_fingerprints(nodes: DataFrame, radius: int, tile_size: int, segments: int) -> DataFrame:
