@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardgauge.operators.joins import lookup
-from cardgauge.sources.scratch import stage
+from cardgauge.sources.scratch import restage, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = stage(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while not _is_forest_of_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = restage(links, _small_star(_large_star(links)))
     return links
 
 

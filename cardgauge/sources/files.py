@@ -66,4 +66,9 @@ class Location:
         if self.exists():
             raise FileExistsError(self.uri)
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+        self._system.deleteOnExit(self._system.makeQualified(self._path))
+
+    def remove_temporary_folder(self) -> None:
+        """Remove this folder now if ``make_temporary_folder`` made it, and otherwise do nothing."""
+        if self._system.cancelDeleteOnExit(self._system.makeQualified(self._path)):
+            self._system.delete(self._path, True)

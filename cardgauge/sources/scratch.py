@@ -2,6 +2,7 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from cardgauge.config import require
 from cardgauge.sources.files import Location
 
 _own_folders: set[str] = set()
+_staged_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -31,9 +33,19 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy outlives any executor, cuts the lineage, and lets each reader scan
     only the columns it needs.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder}/rows")
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _staged_in[staged] = folder
+    return staged
+
+
+def restage(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """``stage`` the successor of ``earlier``. If ``stage`` made that too, its files go, so a chain keeps one copy."""
+    staged = stage(rows)
+    if folder := _staged_in.pop(earlier, None):
+        Location(rows.sparkSession, folder).remove_temporary_folder()
+    return staged
 
 
 def stage_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

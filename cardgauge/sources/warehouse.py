@@ -52,7 +52,7 @@ class _StoredTable:
 
     def _may_write(self, mode: str) -> bool:
         require_choice("the write mode", mode, WRITE_MODES)
-        if mode in ("overwrite", "append") or not self.folder.exists():
+        if mode in ("overwrite", "append") or not self.folder.has_data():
             return True
         if mode == "error":
             raise JobError(f"{self.folder.uri} already exists")

@@ -15,8 +15,9 @@ from cardgauge.errors import JobError
 from cardgauge.plans.trial import embedded_database, trial_name
 from cardgauge.sources.database import count_rows, read_database_table, replace_rows
 from cardgauge.sources.feeds import read_feed, read_folders
+from cardgauge.sources.files import Location
 from cardgauge.sources.schemas import schema_from_names
-from cardgauge.sources.scratch import scratch_folder, stage
+from cardgauge.sources.scratch import restage, scratch_folder, stage
 from cardgauge.sources.warehouse import Warehouse, with_load_time
 from tests.building import ago, frame
 from tests.comparing import bag
@@ -138,6 +139,14 @@ def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_restaging_removes_the_earlier_copy_but_nothing_that_was_not_staged(spark, tmp_path):
+    spark.range(4).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = restage(given, given.where("id > 0"))
+    assert restage(first, first.where("id > 1")).count() == 2 and given.count() == 4
+    assert not any(Location(spark, path).exists() for path in first.inputFiles())
+
+
 def test_nothing_machine_local_is_used_on_a_cluster():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     for make in (scratch_folder, embedded_database):
