@@ -17,7 +17,7 @@ from cardgauge.llm.quality import fit_quality_rules, keep_good_documents
 from cardgauge.llm.queries import DECISION_SCORE, SOURCE_WEIGHTS, piece_model, read_table
 from cardgauge.llm.simhash import drop_near_duplicates
 from cardgauge.session import build_session
-from cardgauge.sources.scratch import stage
+from cardgauge.sources.scratch import restage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +58,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to scratch space and read back for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *preparing, (_, finish) = STAGES
+    for _, apply in preparing:
+        docs = restage(docs, apply(spark, docs, sf_dir))
+    return finish(spark, docs, sf_dir)
 
 
 def main() -> None:
