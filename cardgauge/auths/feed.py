@@ -105,11 +105,10 @@ class AuthFeed:
         rows with the date of a wanted row are shuffled. Two-digit years allow 36,525 such dates at most.
         """
         kept = list(dict.fromkeys(columns))
-        rows = _clean(loaded_between(self.raw, loaded_from, loaded_before), kept).where(where)
+        rows = _clean(loaded_between(self.raw, None, loaded_before), kept).where(where)
         if loaded_from is not None:
-            earlier = _clean(loaded_between(self.raw, None, loaded_from), kept).where(where)
-            dates = F.broadcast(rows.select("tran_date").distinct())
-            rows = rows.union(null_safe_join(earlier, dates, "tran_date", "semi"))
+            dates = loaded_between(rows, loaded_from, None).select("tran_date").distinct()
+            rows = null_safe_join(rows, F.broadcast(dates), "tran_date", "semi")
         # Whatever else tells authorisations apart travels as 128 bits.
         rest = [F.expr(row_hash(["remainder", *_NUMBER_FIELDS], seed)) for seed in (1, 2)]
         first_loads = rows.groupBy(*kept, *rest).agg(F.min("as_of_date").alias("as_of_date"))

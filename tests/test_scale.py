@@ -84,8 +84,8 @@ def test_old_loads_and_unwanted_columns_stay_out_of_the_shuffle(make_run):
     run = make_run({"card_auths": [auth(1), auth(200)]})
     auth_jobs.land_auths(run)
     plan = executed_plan(decided_auths(AuthFeed(auth_jobs.landed_auths(run).read_range()), ["mcc"], [run.day]))
-    pruning = re.search(r"PartitionFilters: \[(.*?)\]", plan).group(1)
-    assert f">= {ago(90)}" in pruning and f"< {run.day}" in pruning
+    of_rows, of_dates = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
+    assert f"< {run.day}" in of_rows and f">= {ago(90)}" in of_dates and f"< {run.day}" in of_dates
     assert re.search(r"BroadcastHashJoin .*tran_date.* LeftSemi", plan)
     shuffled = re.search(r"Exchange hashpartitioning\((.*?), 32\)", plan).group(1)
     assert [name.partition("#")[0] for name in shuffled.split(", ")][:-2] == ["mcc", "tran_date", "tran_amount"]
