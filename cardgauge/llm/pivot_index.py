@@ -28,11 +28,14 @@ _CELLS_PER_STEP = 1 << 21
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """How vectors are indexed. The defaults find over 99% of the pairs at a cosine of 0.95.
+    """How vectors are indexed.
 
     There are ``pivots_per_root`` pivots times the square root of the number of distinct vectors, drawn
     from a sample of at most ``max_pivot_values`` numbers in all. A vector is described by its ``nearest``
     pivots and listed under the first ``listed``. Candidates have ``min_shared`` pivots in common.
+
+    Of random 64-dimensional pairs at a cosine of exactly 0.95, the defaults find 99% with up to 16,000
+    pivots, and 93% with the most that they allow. Closer pairs are found more surely.
     """
 
     pivots_per_root: float = 4.0

@@ -28,6 +28,9 @@ SEED = 42
 # Sending a fingerprint to another task costs about as much as this many comparisons.
 _COMPARISONS_PER_COPY = 500
 
+# Hashes whose bits are spread out and counted at once.
+_HASHES_PER_STEP = 1 << 15
+
 
 def simhash(text: Column | str = "text", shingle_words: int = 3) -> Column:
     """The 64-bit fingerprint of ``text`` as a signed long.
@@ -115,7 +118,10 @@ def _fingerprint(shingle_words: int, text: bytes) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _HASHES_PER_STEP):
+        bits = np.unpackbits(hashes[start : start + _HASHES_PER_STEP].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
 
 

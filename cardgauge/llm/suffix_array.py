@@ -68,7 +68,8 @@ def suffix_array(sequences: DataFrame) -> tuple[DataFrame, int]:
 def _rank_levels(sequences: DataFrame) -> list[DataFrame]:
     """Per level, the suffixes still being ranked, with their ``rank`` there and their ``ranks`` up to there."""
     longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 1
-    symbols = sequences.selectExpr("sequence", "size(symbols) AS size", "posexplode(symbols) AS (offset, rank)")
+    sized = sequences.withColumn("size", F.size("symbols"))
+    symbols = sized.selectExpr("sequence", "size", "posexplode(symbols) AS (offset, rank)")
     levels = [symbols.withColumn("ranks", F.array("rank"))]
     along = Window.partitionBy("sequence").orderBy("offset")
     for step in (1 << number for number in range((longest - 1).bit_length())):
