@@ -8,7 +8,7 @@ all its positions; see ``blocks``.
 
 import math
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -39,6 +39,8 @@ from cardgauge.sources.scratch import stage
 
 MARKER = "▁"
 
+_OUTPUT_TYPES = {"token_ids": "array<int>", "token_bytes": "binary", "decoded_text": "string"}
+
 # Protocol-buffer fields which, appended to a model, switch its normaliser off: no character map, no
 # dummy prefix and no removal of white space. Chunks are cut from text that is normalised already.
 _WITHOUT_NORMALISER = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
@@ -63,13 +65,17 @@ def encode_pieces(
     model: bytes,
     keep: Sequence[str] = ("doc_id",),
     begin_and_end: bool = True,
+    outputs: Sequence[str] = ("token_ids",),
     block_bytes: int = BLOCK_BYTES,
     chunks_per_shard: int = 1 << 17,
 ) -> DataFrame:
-    """Per row, the columns to ``keep`` and the ``token_ids`` that the library gives its text, without sampling.
+    """Per row, the columns to ``keep`` and the ids that the library gives its text, without sampling.
 
+    ``outputs`` chooses among the list ``token_ids``, the same as little-endian 32-bit ``token_bytes``, and
+    the ``decoded_text`` of those ids, which is cheaper to get here than by ``decode_pieces`` afterwards.
     A null or empty text gives only the begin and end ids. A model whose pieces span words is refused.
     """
+    require(outputs and set(outputs) <= set(_OUTPUT_TYPES), f"outputs must be among {', '.join(_OUTPUT_TYPES)}")
     processor = SentencePieceProcessor(model_proto=model)
     pieces = processor.id_to_piece(list(range(len(processor))))
     splits_at_markers = MARKER in pieces and not any(MARKER in piece.lstrip(MARKER) for piece in pieces)
@@ -87,7 +93,11 @@ def encode_pieces(
         return _segment(requests, model, id_type)
 
     def assemble(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_assemble(block, replies, id_type, frame))
+        forms = {"token_ids": lambda ids: ids, "token_bytes": _as_bytes, "decoded_text": _decoder(model)}
+        return pa.Table.from_batches(
+            pa.record_batch({"row": rows} | {name: forms[name](ids) for name in outputs})
+            for rows, ids in _assemble(block, replies, id_type, frame)
+        )
 
     wanted = blocks.where("n_chunks > 0").select("block", "chunks")
     requests = wanted.mapInArrow(partial(_requests, n_shards), "block long, shard int, chunks binary")
@@ -95,7 +105,8 @@ def encode_pieces(
     with sparing_disk(docs.sparkSession):
         replies = stage(segmented)
     answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-    return with_rows_unpacked(answered.applyInArrow(assemble, f"row {row_type}, token_ids array<int>"), keep)
+    columns = ", ".join(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs)
+    return with_rows_unpacked(answered.applyInArrow(assemble, f"row {row_type}, {columns}"), keep)
 
 
 def decode_pieces(token_ids: Column | str, model: bytes) -> Column:
@@ -103,11 +114,23 @@ def decode_pieces(token_ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        processor = SentencePieceProcessor(model_proto=model)
+        return _decoder(model)(lists)
+
+    return decode(token_ids)
+
+
+def _decoder(model: bytes) -> Callable[[pa.Array], pa.Array]:
+    processor = SentencePieceProcessor(model_proto=model)
+
+    def decode(lists: pa.Array) -> pa.Array:
         ids = (row.values.drop_null().to_numpy().tolist() if row.is_valid else None for row in lists)
         return gathered((None if row is None else processor.decode(row) if row else "" for row in ids), pa.string())
 
-    return decode(token_ids)
+    return decode
+
+
+def _as_bytes(lists: pa.Array) -> pa.Array:
+    return as_cells(lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy())
 
 
 def _chunk_blocks(model: bytes, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +184,8 @@ def _segment(requests: pa.Table, model: bytes, id_type: np.dtype) -> pa.Table:
 
 def _assemble(
     block: pa.Table, replies: pa.Table, id_type: np.dtype, frame: tuple[int, ...]
-) -> Iterator[pa.RecordBatch]:
-    """Put the ids of a block's chunks at all their positions, and cut them into documents."""
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Put the ids of a block's chunks at all their positions, and cut them into rows and their lists of ids."""
     ids_of_code = _chunk_table(block, replies, id_type)
     codes, code_starts = unpacked_codes(block["codes"][0]), from_cells(block["starts"], np.int64)
     rows = block["rows"][0].values
@@ -173,8 +196,7 @@ def _assemble(
         if frame:
             ids = np.insert(ids, np.repeat(starts, 2)[1:-1], np.tile(frame, len(starts) - 1))
             starts = starts + 2 * np.arange(len(starts))
-        token_ids = pa.ListArray.from_arrays(starts, ids.astype(np.int32))
-        yield pa.record_batch({"row": rows[first : first + _DOCUMENTS_PER_BATCH], "token_ids": token_ids})
+        yield rows[first : first + _DOCUMENTS_PER_BATCH], pa.ListArray.from_arrays(starts, ids.astype(np.int32))
 
 
 def _chunk_table(block: pa.Table, replies: pa.Table, id_type: np.dtype) -> pa.Array:

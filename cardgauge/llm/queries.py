@@ -4,10 +4,8 @@ The folder holds ``documents``, ``labels`` and ``embeddings`` as Parquet. Querie
 of the documents out, chosen by a checksum of the id, so that their results can be judged on it.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from cardgauge.llm.interpolation import score_texts
 from cardgauge.llm.language import fit_language_model, identify_language
 from cardgauge.llm.line_runs import drop_repeated_lines
 from cardgauge.llm.mixing import plan_mix, source_targets, word_count
-from cardgauge.llm.pieces import decode_pieces, encode_pieces, load_piece_model
+from cardgauge.llm.pieces import encode_pieces, load_piece_model
 from cardgauge.llm.pivot_index import embedding_groups
 from cardgauge.llm.quality import fit_quality_rules, score_quality
 from cardgauge.llm.simhash import simhash_groups
@@ -72,17 +70,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    model = piece_model(spark, tokenizer_dir)
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    return encode_pieces(read_table(spark, data_dir, "documents"), model).select(
+    docs, model = read_table(spark, data_dir, "documents"), piece_model(spark, tokenizer_dir)
+    return encode_pieces(docs, model, outputs=("token_bytes", "decoded_text")).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2(decode_pieces("token_ids", model), 256).alias("decoded_sha256"),
+        "length(token_bytes) DIV 4 AS n_tokens",
+        "sha2(token_bytes, 256) AS ids_sha256",
+        "sha2(decoded_text, 256) AS decoded_sha256",
     )
 
 
