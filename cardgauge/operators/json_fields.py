@@ -2,8 +2,8 @@
 
 Spark's parser stops at the end of the first object, whatever follows, and writes numbers anew, so
 that 1.50 becomes 1.5. Both are mended with a seal: the digest of the text, which the text itself
-cannot contain. The text is parsed as the first of two items, of which the second must be the seal, and
-its numbers are passed through the parser as strings between seals.
+cannot contain. The text is parsed in a list, where it must be the only item between two seals, and its
+numbers pass through the parser as strings between seals.
 """
 
 from collections.abc import Sequence
@@ -30,10 +30,12 @@ def with_json_fields(rows: DataFrame, column: str, fields: Sequence[str]) -> Dat
     """
     seal, items = F.col("_seal"), F.col("_parsed.items")
     protected = F.regexp_replace(column, _NEXT_NUMBER, F.concat(F.lit('$1"'), seal, F.lit("$2"), seal, F.lit('"')))
-    envelope = F.concat(F.lit('{"items":['), protected, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    guard = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    envelope = F.concat(F.lit('{"items":['), guard, F.lit(","), protected, F.lit(","), guard, F.lit("]}"))
     schema = f"items array<struct<{as_ddl(dict.fromkeys([*fields, '_seal'], 'string'))}>>, broken string"
-    is_whole = F.col("_parsed.broken").isNull() & (F.array_size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
-    values = F.struct(*(_unsealed(F.get(items, 0)[name], seal).alias(name) for name in fields))
+    is_sealed = (F.get(items, 0)["_seal"] == seal) & (F.get(items, 2)["_seal"] == seal)
+    is_whole = F.col("_parsed.broken").isNull() & is_sealed
+    values = F.struct(*(_unsealed(F.get(items, 1)[name], seal).alias(name) for name in fields))
     return (
         rows.withColumn("_seal", F.concat(F.lit("#"), F.sha1(column)))
         # Generators keep the optimiser from parsing the text again for each field and each later filter.

@@ -78,7 +78,10 @@ class KeyedTable:
         """Write ``rows`` as the next version of their parts, count that in ``versions``, and return those parts."""
         slots = F.lit(np.array([_slot(version) for version in versions]))
         placed = rows.withColumns({"batch": F.lit(batch).cast("long"), "part": self._part(len(versions))})
-        placed = with_load_time(placed).hint("rebalance", "part").withColumn("slot", slots[F.col("part")])
+        if not self.day:
+            # One file per part. Days are left spread over all tasks, since one of them has most of a batch.
+            placed = placed.repartition("part")
+        placed = with_load_time(placed).withColumn("slot", slots[F.col("part")])
         written = Observation()
         placed.observe(written, F.collect_set("part").alias("parts")).write.save(
             self.folder.uri, "parquet", "overwrite", ["part", "slot"], partitionOverwriteMode="dynamic"

@@ -4,18 +4,21 @@ import math
 import random
 import statistics
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from cardgauge import ConfigError, MissingInputError, tables
 from cardgauge.config import Source, TablePair
+from cardgauge.definitions import definition
 from cardgauge.quality import jobs, value_diff
 from cardgauge.quality.drift import attribute_drift
 from cardgauge.quality.duplicates import duplicate_keys
+from cardgauge.quality.queries import account_attribute_drift
 from cardgauge.quality.schema_diff import columns_of, read_description, schema_differences
 from cardgauge.quality.value_diff import Comparison
 from tests.building import ago, frame
-from tests.comparing import assert_has, bag, keyed
+from tests.comparing import assert_has, bag, keyed, run_sql
 
 
 def test_differences_cut_into_blocks_equal_comparing_every_pair(spark, monkeypatch):
@@ -127,6 +130,18 @@ def test_drift_of_every_numeric_column_equals_binning_at_the_deciles(spark, make
         assert_has(found[name], base_nulls=old.count(None), current_mean=mean)
 
 
+def test_drift_of_the_window_attributes_follows_from_their_definitions(spark, odd_dir):
+    def rounded(value: float | None) -> float | None:
+        return value and float(round(Decimal(value), 6).quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+    found = keyed(account_attribute_drift(spark, odd_dir), "attribute")
+    base, current = (run_sql(definition("window_attributes", day), odd_dir) for day in (ago(31), ago(0)))
+    assert len(found) == 270 and len(found.keys() & base[0].keys()) > 140
+    for name in found.keys() & base[0].keys():
+        old, new = ([rounded(row[name]) for row in side] for side in (base, current))
+        assert_has(found[name], base_rows=len(old), current_nulls=new.count(None), psi=plain_stability_index(old, new))
+
+
 def test_drift_rounds_first_and_has_no_index_for_an_empty_day(spark):
     base, current = frame(spark, "x double", [[1.005], [-0.001]]), frame(spark, "x double", [[1.0149], [0.0]])
     assert bag(attribute_drift(base, current)) == {("x", 2, 2, 0, 0, 0.505, 0.505, 0.0): 1}

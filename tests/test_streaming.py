@@ -136,6 +136,7 @@ MESSAGES = {
     '{@"tran_id":"b1"},"message":{@"tran_id":"b2"}': None,
     '{@"tran_id":"d"},{"_seal":"#"}]} junk': None,
     '{@"tran_id":"e"},{@"tran_id":"f"}': None,
+    '{}],"items":[{},{@"tran_id":"f"}': None,
     '[{@"tran_id":"g"}]': None,
     '{@"tran_id":"h",1:2}': None,
     '{@"tran_id":01}': None,
