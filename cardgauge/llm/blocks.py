@@ -2,14 +2,15 @@
 
 Documents are cut into blocks of a few megabytes, and each block is stored as its distinct values
 plus one code per position. Only the distinct values travel, to shards chosen by their hash, so even
-the most frequent one is sent once per block. The replies are joined to the stored blocks, which
-are bucketed and stay where they are.
+the most frequent one is sent once per block, and a shard that too many blocks ask hears from them
+through relays. The replies are joined to the stored blocks, which are bucketed and stay where they are.
 
 What a block sends to a shard, or gets back, is one row whose binary cells hold raw numpy arrays.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
@@ -21,14 +22,31 @@ from pyspark.sql import functions as F
 from cardgauge.functions.expressions import quoted
 from cardgauge.llm.arrays import run_starts
 from cardgauge.llm.frames import sparing_disk
-from cardgauge.sources.scratch import scratch_folder
+from cardgauge.operators.joins import lookup
+from cardgauge.sources.scratch import restage, scratch_folder, stage
 
 BLOCK_BYTES = 8 << 20
 
+# About the most requests that a shard or a relay holds at once.
+MAX_REQUESTS = 1 << 21
+
 # What a document counts towards its block besides its text, so that empty texts fill blocks too.
 _ROW_BYTES = 64
 
 
+class ShardedTable(NamedTuple):
+    """What the shards of a table do with requests. Requests and replies name their ``block`` and ``shard``.
+
+    ``answer`` replies to all requests of a shard. A relay uses ``merge`` to ask for each distinct value
+    of its requests once, and ``pass_on`` to reply to those requests from the replies that it got.
+    """
+
+    answer: Callable[[pa.Table], pa.Table]
+    merge: Callable[[pa.Table], pa.Table]
+    pass_on: Callable[[pa.Table, pa.Table], pa.Table]
+    reply_layout: str
+
+
 def texts_and_rows(docs: DataFrame, keep: Sequence[str], *more: Column) -> tuple[DataFrame, str]:
     """Each ``text``, null as empty, and a struct ``row`` of the columns to ``keep``; also the type of that struct."""
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
@@ -77,6 +95,40 @@ def store_blocks(blocks: DataFrame) -> DataFrame:
     return stored
 
 
+def ask(table: ShardedTable, requests: DataFrame, n_blocks: int, max_requests: int) -> DataFrame:
+    """The stored replies to ``requests``, of which each of ``n_blocks`` sends at most one to a shard.
+
+    Every block asks the shard of a very frequent word. Beyond ``max_requests``, such a shard's requests
+    are salted over relays, so that no task holds a number of them that grows with the corpus.
+    """
+
+    def answer(received: pa.Table) -> pa.Table:
+        return table.answer(received)
+
+    def merge(received: pa.Table) -> pa.Table:
+        merged = table.merge(received)
+        relay, shard = (pa.repeat(received[name][0], len(merged)) for name in ("relay", "shard"))
+        return merged.append_column("block", relay).append_column("shard", shard)
+
+    def pass_on(received: pa.Table, replies: pa.Table) -> pa.Table:
+        return table.pass_on(received, replies)
+
+    def answered(asked: DataFrame) -> DataFrame:
+        return asked.groupBy("shard").applyInArrow(answer, table.reply_layout)
+
+    with sparing_disk(requests.sparkSession):
+        if n_blocks <= max_requests:
+            return stage(answered(requests))
+        requests = stage(requests)
+        loads = requests.groupBy("shard").agg(F.ceil(F.count("*") / max_requests).alias("relays"))
+        crowded = stage(loads.where("relays > 1"))
+        salted = lookup(requests, crowded, "shard").withColumn("relay", F.pmod(F.xxhash64("block"), "relays"))
+        at_relays = salted.groupBy("shard", "relay")
+        for_relays = stage(answered(at_relays.applyInArrow(merge, requests.schema)))
+        relayed = at_relays.cogroup(for_relays.groupBy("shard", "block")).applyInArrow(pass_on, table.reply_layout)
+        return restage(requests, answered(lookup(requests, crowded, "shard", "anti")).union(relayed))
+
+
 def dictionary_coded(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct ``values``, most frequent first, and each value's place among them."""
     coded = values.dictionary_encode()

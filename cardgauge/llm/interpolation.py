@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardgauge.config import require
-from cardgauge.llm.blocks import BLOCK_BYTES, with_rows_unpacked
+from cardgauge.llm.blocks import BLOCK_BYTES, MAX_REQUESTS, with_rows_unpacked
 from cardgauge.llm.frames import unit_hash
 from cardgauge.llm.ngram_counts import (
     DELETED,
@@ -45,6 +45,7 @@ def score_texts(
     keep: Sequence[str] = ("doc_id",),
     block_bytes: int = BLOCK_BYTES,
     keys_per_shard: int = 1 << 20,
+    max_requests: int = MAX_REQUESTS,
 ) -> DataFrame:
     """Learn from the rows where ``training`` is true and score all rows. Beside the columns to ``keep``:
 
@@ -59,7 +60,8 @@ def score_texts(
     require(1 <= order <= 5 and 0 <= deleted_share < 1, "order must be from 1 to 5, and deleted_share in [0, 1)")
     # Chosen by text, so that no deleted text finds its own copy among the retained ones.
     part = F.when(unit_hash("text") < deleted_share, DELETED).otherwise(RETAINED)
-    corpus = count_ngrams(docs, F.when(training, part).otherwise(UNCOUNTED), order, keep, block_bytes, keys_per_shard)
+    role = F.when(training, part).otherwise(UNCOUNTED)
+    corpus = count_ngrams(docs, role, order, keep, block_bytes, keys_per_shard, max_requests)
     weights, tokens, vocabulary = learn_weights(corpus, order), corpus.tokens, corpus.vocabulary
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:

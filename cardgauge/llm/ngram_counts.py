@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from cardgauge.llm.arrays import GOLDEN, hashed, mixed, offsets_of, run_starts
 from cardgauge.llm.blocks import (
+    MAX_REQUESTS,
+    ShardedTable,
     as_cells,
+    ask,
     cut_blocks,
     deal,
     dictionary_coded,
@@ -28,9 +31,7 @@ from cardgauge.llm.blocks import (
     texts_and_rows,
     unpacked_codes,
 )
-from cardgauge.llm.frames import sparing_disk
 from cardgauge.operators.joins import union_all
-from cardgauge.sources.scratch import stage
 
 # The roles of documents: not counted; counted; counted, but also to be seen without its own part.
 UNCOUNTED, RETAINED, DELETED = range(3)
@@ -51,31 +52,35 @@ class CountedCorpus(NamedTuple):
 
 
 def count_ngrams(
-    docs: DataFrame, role: Column, order: int, keep: Sequence[str], block_bytes: int, keys_per_shard: int
+    docs: DataFrame,
+    role: Column,
+    order: int,
+    keep: Sequence[str],
+    block_bytes: int,
+    keys_per_shard: int,
+    max_requests: int = MAX_REQUESTS,
 ) -> CountedCorpus:
     """Count the n-grams up to ``order``, one length after another so that only one shuffle is on disk at a time."""
     texts, row_type = texts_and_rows(docs, keep, role.alias("role"))
     layout = f"role long, rows array<{row_type}>, codes binary, words binary, n_tokens long, n_words long"
     blocks = store_blocks(texts.mapInArrow(partial(_token_blocks, block_bytes), layout))
     totals = blocks.selectExpr(
+        "count(*)",
         "sum(n_words)",
         "sum(n_tokens)",
         f"sum(n_tokens) FILTER (WHERE role != {UNCOUNTED})",
         f"sum(n_tokens) FILTER (WHERE role = {RETAINED})",
     )
-    words, positions, tokens, retained_tokens = (total or 0 for total in totals.first())
+    n_blocks, words, positions, tokens, retained_tokens = (total or 0 for total in totals.first())
 
-    replies = []
+    reply_layout = "block long, shard int, counts binary, retained binary, distinct_counted long"
+    table, replies = ShardedTable(_count_shard, _merge, _pass_on, reply_layout), []
     for length in range(1, order + 1):
         n_shards = max(1, math.ceil((words if length == 1 else positions) / keys_per_shard))
         requests = blocks.select("block", "role", "codes", "words").mapInArrow(
             partial(_requests, length, n_shards), "block long, role long, shard int, keys binary, uses binary"
         )
-        counted = requests.groupBy("shard").applyInArrow(
-            _count_shard, "block long, shard int, counts binary, retained binary, distinct_counted long"
-        )
-        with sparing_disk(docs.sparkSession):
-            replies.append(stage(counted).withColumn("length", F.lit(length)))
+        replies.append(ask(table, requests, n_blocks, max_requests).withColumn("length", F.lit(length)))
     vocabulary = replies[0].select("shard", "distinct_counted").distinct().agg(F.sum("distinct_counted")).first()[0]
     return CountedCorpus(blocks, union_all(replies), row_type, tokens, retained_tokens, vocabulary or 0)
 
@@ -144,14 +149,45 @@ def _requests(length: int, n_shards: int, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _count_shard(requests: pa.Table) -> pa.Table:
-    """Answer each request with its n-grams' ``counts``, and the deleted part also with those in the ``retained``."""
+    _, ngram = _distinct_ngrams(requests)
+    counts, retained = _totals(requests, ngram)
+    return _replies(requests, ngram, counts, retained, np.count_nonzero(counts))
+
+
+def _merge(requests: pa.Table) -> pa.Table:
+    """All the n-grams of ``requests`` twice: with their uses in the retained part, and in the deleted one."""
+    keys, ngram = _distinct_ngrams(requests)
+    counts, retained = _totals(requests, ngram)
+    uses = [retained.tobytes(), (counts - retained).tobytes()]
+    return pa.table({"role": [RETAINED, DELETED], "keys": [keys.tobytes()] * 2, "uses": uses})
+
+
+def _pass_on(requests: pa.Table, replies: pa.Table) -> pa.Table:
+    reply = replies.filter(pc.is_valid(replies["retained"]))
+    counts, retained = (from_cells(reply[name], np.int64) for name in ("counts", "retained"))
+    return _replies(requests, _distinct_ngrams(requests)[1], counts, retained, reply["distinct_counted"][0].as_py())
+
+
+def _distinct_ngrams(requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys asked for in ascending order, and the place among them of each key of each request."""
+    return np.unique(from_cells(requests["keys"], np.uint64), return_inverse=True)
+
+
+def _totals(requests: pa.Table, ngram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct n-gram's uses in all counted texts and in the retained. Blocks send 32-bit uses, relays 64."""
     sizes, roles = pc.binary_length(requests["keys"]).to_numpy() // 8, requests["role"].to_numpy()
-    ngram = np.unique(from_cells(requests["keys"], np.uint64), return_inverse=True)[1]
-    uses, deleted = from_cells(requests["uses"], np.int32), roles == DELETED
+    sent = from_cells(requests["uses"], np.uint8)
+    uses = sent.view(f"<i{len(sent) // len(ngram)}")
     counts, retained = (
         np.bincount(ngram, uses * np.repeat(chosen, sizes)).astype(np.int64)
         for chosen in (roles != UNCOUNTED, roles == RETAINED)
     )
+    return counts, retained
+
+
+def _replies(requests: pa.Table, ngram: np.ndarray, counts: np.ndarray, retained: np.ndarray, known: int) -> pa.Table:
+    """Answer each request with its n-grams' ``counts``, and the deleted part also with those in the ``retained``."""
+    sizes, deleted = pc.binary_length(requests["keys"]).to_numpy() // 8, requests["role"].to_numpy() == DELETED
     for_deleted = as_cells(retained[ngram[np.repeat(deleted, sizes)]], offsets_of(sizes * deleted))
     return pa.table(
         {
@@ -159,6 +195,6 @@ def _count_shard(requests: pa.Table) -> pa.Table:
             "shard": requests["shard"],
             "counts": as_cells(counts[ngram], offsets_of(sizes)),
             "retained": pc.if_else(deleted, for_deleted, None),
-            "distinct_counted": np.full(len(sizes), np.count_nonzero(counts)),
+            "distinct_counted": np.full(len(sizes), known),
         }
     )

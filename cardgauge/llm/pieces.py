@@ -22,7 +22,10 @@ from cardgauge.config import require
 from cardgauge.llm.arrays import gathered, hashed, offsets_of
 from cardgauge.llm.blocks import (
     BLOCK_BYTES,
+    MAX_REQUESTS,
+    ShardedTable,
     as_cells,
+    ask,
     cut_blocks,
     deal,
     dictionary_coded,
@@ -34,8 +37,6 @@ from cardgauge.llm.blocks import (
     unpacked_codes,
     with_rows_unpacked,
 )
-from cardgauge.llm.frames import sparing_disk
-from cardgauge.sources.scratch import stage
 
 MARKER = "▁"
 
@@ -68,6 +69,7 @@ def encode_pieces(
     outputs: Sequence[str] = ("token_ids",),
     block_bytes: int = BLOCK_BYTES,
     chunks_per_shard: int = 1 << 17,
+    max_requests: int = MAX_REQUESTS,
 ) -> DataFrame:
     """Per row, the columns to ``keep`` and the ids that the library gives its text, without sampling.
 
@@ -87,10 +89,8 @@ def encode_pieces(
     texts, row_type = texts_and_rows(docs, keep)
     layout = f"rows array<{row_type}>, starts binary, codes binary, chunks binary, n_chunks long"
     blocks = store_blocks(texts.mapInArrow(partial(_chunk_blocks, model, block_bytes), layout))
-    n_shards = math.ceil((blocks.agg(F.sum("n_chunks")).first()[0] or 1) / chunks_per_shard)
-
-    def segment(requests: pa.Table) -> pa.Table:
-        return _segment(requests, model, id_type)
+    n_blocks, n_chunks = blocks.agg(F.count("*"), F.sum("n_chunks")).first()
+    n_shards = math.ceil((n_chunks or 1) / chunks_per_shard)
 
     def assemble(block: pa.Table, replies: pa.Table) -> pa.Table:
         forms = {"token_ids": lambda ids: ids, "token_bytes": _as_bytes, "decoded_text": _decoder(model)}
@@ -101,9 +101,9 @@ def encode_pieces(
 
     wanted = blocks.where("n_chunks > 0").select("block", "chunks")
     requests = wanted.mapInArrow(partial(_requests, n_shards), "block long, shard int, chunks binary")
-    segmented = requests.groupBy("shard").applyInArrow(segment, "block long, shard int, ids binary")
-    with sparing_disk(docs.sparkSession):
-        replies = stage(segmented)
+    segment, pass_on = partial(_segment, model, id_type), partial(_pass_on, id_type)
+    table = ShardedTable(segment, _merge, pass_on, "block long, shard int, ids binary")
+    replies = ask(table, requests, n_blocks, max_requests)
     answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
     columns = ", ".join(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs)
     return with_rows_unpacked(answered.applyInArrow(assemble, f"row {row_type}, {columns}"), keep)
@@ -167,18 +167,38 @@ def _requests(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             yield pa.record_batch({"block": np.full(len(shards), block), "shard": shards, "chunks": chunks})
 
 
-def _segment(requests: pa.Table, model: bytes, id_type: np.dtype) -> pa.Table:
-    """Segment a shard's distinct chunks, and answer each request with the ids of its own in their order.
+def _segment(model: bytes, id_type: np.dtype, requests: pa.Table) -> pa.Table:
+    """Segment a shard's distinct chunks. The highest number of ``id_type`` is no id, and marks where a chunk ends."""
+    chunks, places = _distinct_chunks(requests)
+    processor = SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALISER)
+    segmented = processor.encode(chunks.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
+    end, answer_type = np.iinfo(id_type).max, pa.list_(pa.from_numpy_dtype(id_type))
+    return _replies(requests, places, pa.array([[*ids, end] for ids in segmented], answer_type))
 
-    The highest number of ``id_type`` is no id, and marks where a chunk ends.
-    """
+
+def _merge(requests: pa.Table) -> pa.Table:
+    return pa.table({"chunks": pc.binary_join(single_list(_distinct_chunks(requests)[0]), _BETWEEN_CHUNKS)})
+
+
+def _pass_on(id_type: np.dtype, requests: pa.Table, reply: pa.Table) -> pa.Table:
+    ids = from_cells(reply["ids"], id_type)
+    answers = pa.ListArray.from_arrays(np.append(0, np.flatnonzero(ids == np.iinfo(id_type).max) + 1), ids)
+    return _replies(requests, _distinct_chunks(requests)[1], answers)
+
+
+def _distinct_chunks(requests: pa.Table) -> tuple[pa.Array, pa.ListArray]:
+    """The chunks asked for, sorted so that the order of requests does not matter, and each request's places there."""
     asked = _split(requests["chunks"].combine_chunks())
     coded = asked.flatten().dictionary_encode()
-    processor = SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALISER)
-    segmented = processor.encode(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
-    end, answer_type = np.iinfo(id_type).max, pa.list_(pa.from_numpy_dtype(id_type))
-    answers = pa.array([[*ids, end] for ids in segmented], answer_type).take(coded.indices)
-    ids = as_cells(answers.flatten().to_numpy(), answers.offsets.to_numpy()[asked.offsets.to_numpy()])
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    places = np.argsort(order)[coded.indices.to_numpy()]
+    return coded.dictionary.take(order), pa.ListArray.from_arrays(asked.offsets, places)
+
+
+def _replies(requests: pa.Table, places: pa.ListArray, answers: pa.ListArray) -> pa.Table:
+    """Answer each request with the ids of its own chunks in their order."""
+    placed = answers.take(places.values)
+    ids = as_cells(placed.flatten().to_numpy(), placed.offsets.to_numpy()[places.offsets.to_numpy()])
     return pa.table({"block": requests["block"], "shard": requests["shard"], "ids": ids})
 
 

@@ -95,6 +95,13 @@ def test_scores_and_weights_against_plain_counting(spark):
     assert_same_rows(rows_of(found.select("doc_id", "score")), expected)
 
 
+def test_relays_change_no_score(spark):
+    docs = documents(spark, [(n, f"the w{n % 40} v{n % 7}" if n % 9 else None) for n in range(120)])
+    training = F.col("doc_id") % 5 > 0
+    relayed = score_texts(docs, training, 2, 0.3, block_bytes=150, keys_per_shard=20, max_requests=20)
+    assert_same_rows(rows_of(relayed), rows_of(score_texts(docs, training, 2, 0.3)))
+
+
 def test_without_training_rows_all_scores_are_zero(spark):
     found = score_texts(documents(spark, [(1, "a b"), (2, None)]), F.lit(None).cast("boolean"), order=2)
     assert bag(found) == {(1, 3, 0, 0, 0.0, 0.0): 1, (2, 1, 0, 0, 0.0, 0.0): 1}

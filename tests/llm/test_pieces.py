@@ -47,6 +47,12 @@ def test_odd_and_random_texts_in_many_blocks_and_shards(spark, model, library):
     )
 
 
+def test_a_word_in_every_block_is_answered_through_relays(spark, model, library):
+    rows = [(n, f"the w{n} 語{n % 7} the") for n in range(150)] + [(150, None)]
+    encoded = encode_pieces(documents(spark, rows), model, block_bytes=200, chunks_per_shard=12, max_requests=16)
+    assert {doc_id: ids for doc_id, ids in encoded.collect()} == {n: library.encode(text or "") for n, text in rows}
+
+
 def test_stored_blocks_are_not_shuffled_and_leave_no_table(spark, model):
     before = spark.catalog.listTables()
     plan = encode_pieces(documents(spark, [(1, "a")]), model)._jdf.queryExecution().executedPlan().toString()
