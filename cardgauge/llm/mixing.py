@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardgauge.config import require
 from cardgauge.llm.frames import attach, numbered, per_text, unit_hash, unused_name
 from cardgauge.operators.joins import null_safe_join
-from cardgauge.sources.scratch import stage
+from cardgauge.sources.scratch import restage, stage
 
 # Weights by source, where sources left out weigh 0; or weights that the sources take in turn, by code point, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -19,43 +19,65 @@ def word_count(text: Column | str = "text") -> Column:
     return per_text(lambda value: len(value.split()), "long", text)
 
 
-def source_targets(docs: DataFrame, weights: Weights, total: float = 1.0, max_rate: float = 3.0) -> DataFrame:
-    """Per ``source``: its words ``source_size``, the ``target`` to take, and their ratio ``rate``.
+def source_targets(
+    docs: DataFrame, weights: Weights, total: float = 1.0, max_rate: float = 3.0, seeds: Sequence[int] = range(32)
+) -> DataFrame:
+    """Per ``source``: its words ``source_size``, the ``target`` to take, their ratio ``rate``, and a ``seed``.
 
     The sources share ``total`` times all words by weight. No target exceeds ``max_rate`` times its
     source; the excess goes to the others by weight, and is not taken if none has room. Null is a
     source of its own, repeated rows count each time, and a source without words has the rate 0.
+
+    A few long documents can throw a small source far off its target. So each source gets that of
+    the ``seeds`` whose draws come nearest, the least on a tie. One seed gives fully independent draws.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     require(given and min(total, max_rate, *given) >= 0, "give weights, and no negative weight, total or max_rate")
-    sizes = docs.select("source", word_count().alias("size")).groupBy("source").agg(F.sum("size").alias("source_size"))
+    require(seeds, "give at least one seed")
+    measured = stage(docs.select("source", word_count().alias("size"), _document_hash().alias("document")))
+    sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = _weighted(sizes, weights).withColumn("room", F.col("source_size") * float(max_rate))
     share, size = F.col("weight") * _words_per_weight(sources, total), F.col("source_size")
     rate = F.when(size > 0, F.least(share / size, F.lit(float(max_rate)))).otherwise(0.0)
-    return sources.select("source", "source_size", F.least(share, "room").alias("target"), rate.alias("rate"))
+    targets = sources.select("source", "source_size", F.least(share, "room").alias("target"), rate.alias("rate"))
+    return restage(measured, _with_nearest_seed(targets, measured, seeds))
 
 
-def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def plan_mix(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the columns of ``source_targets``, and the number of ``copies`` that ``mix_sources`` emits."""
-    return attach(docs, targets, {"source": F.col("source")}).withColumn("copies", _copies(F.col("rate"), seed))
+    planned = attach(docs, targets, {"source": F.col("source")})
+    return planned.withColumn("copies", _copies(_document_hash(), F.col("rate"), F.col("seed")))
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Emit each row floor(rate) times, and once more with the probability of the rate's fraction.
 
-    The draw is a hash of ``seed``, id and text, so reruns agree and repeated rows fare alike. Columns
-    are unchanged, and sources that ``targets`` lacks are left out.
+    The draw is a hash of id, text and the source's seed, so reruns agree and repeated rows fare alike.
+    Columns are unchanged, and sources that ``targets`` lacks are left out.
     """
-    rate, copy = unused_name(docs, "rate"), unused_name(docs, "copy")
-    rated = attach(docs, targets.select("source", F.col("rate").alias(rate)), {"source": F.col("source")})
-    return rated.withColumn(copy, F.explode(F.array_repeat(F.lit(0), _copies(F.col(rate), seed)))).drop(rate, copy)
+    rate, seed, copy = (unused_name(docs, name) for name in ("rate", "seed", "copy"))
+    rates = targets.select("source", F.col("rate").alias(rate), F.col("seed").alias(seed))
+    copies = F.array_repeat(F.lit(0), _copies(_document_hash(), F.col(rate), F.col(seed)))
+    return attach(docs, rates, {"source": F.col("source")}).withColumn(copy, F.explode(copies)).drop(rate, seed, copy)
+
+
+def _document_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
-def _copies(rate: Column, seed: int) -> Column:
-    one_more = unit_hash(F.lit(seed), "doc_id", "text") < rate - F.floor(rate)
+def _copies(document: Column, rate: Column, seed: Column) -> Column:
+    one_more = unit_hash(seed.cast("long"), document) < rate - F.floor(rate)
     return F.coalesce(F.floor(rate).cast("int") + one_more.cast("int"), F.lit(0))
 
 
+def _with_nearest_seed(targets: DataFrame, measured: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Try all ``seeds`` in one pass over the documents' sizes, which are summed before any shuffle."""
+    trials = null_safe_join(measured, targets, "source").withColumn("seed", F.explode(F.lit(list(seeds))))
+    taken = F.sum(F.col("size") * _copies(F.col("document"), F.col("rate"), F.col("seed")))
+    outcomes = trials.groupBy(*targets.columns, "seed").agg(taken.alias("taken"))
+    return outcomes.groupBy(targets.columns).agg(F.expr("min_by(seed, (abs(taken - target), seed)) AS seed"))
+
+
 def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         rows = [(source, float(weight)) for source, weight in weights.items()]

@@ -18,6 +18,11 @@ def test_sample_documents_equal_sql(spark, samples):
     assert found.where("taken > 3 * size OR taken != size * copies").isEmpty()
 
 
+def test_small_sources_with_long_documents_come_near_their_targets(spark, samples):
+    sources = source_mix(spark, str(samples / "sf0.01")).groupBy("source", "target").sum("taken").collect()
+    assert [taken for _, _, taken in sources] == pytest.approx([target for _, target, _ in sources], rel=0.05)
+
+
 def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
     words = {"B": 10, "a": 95, "é": 800, "z": 0, None: 95}
     docs = documents(spark, [(1, "w " * count, source) for source, count in words.items()], "source")
@@ -28,13 +33,14 @@ def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
 def test_copies_meet_the_targets_and_reruns_agree(spark):
     rows = [(n, "a b c", "hot" if n < 6000 else "small" if n < 7900 else "unwanted") for n in range(8000)]
     docs = documents(spark, rows, "source")
-    targets = source_targets(docs, {"hot": 2, "small": 3, "absent": 5})
+    weights = {"hot": 2, "small": 3, "absent": 5}
+    targets = source_targets(docs, weights)
     mixed = bag(mix_sources(docs, targets), "source", "doc_id")
     for source, copies, total in (("hot", {1}, 3200), ("small", {2, 3}, 4800), ("unwanted", set(), 0)):
         counts = [count for (name, _), count in mixed.items() if name == source]
         assert set(counts) == copies and sum(counts) == pytest.approx(total, rel=0.03)
     assert mixed == bag(mix_sources(docs.repartition(5), targets), "source", "doc_id")
-    assert mixed != bag(mix_sources(docs, targets, seed=1), "source", "doc_id")
+    assert mixed != bag(mix_sources(docs, source_targets(docs, weights, seeds=[99])), "source", "doc_id")
     assert mixed == +Counter({(row.source, row.doc_id): row.copies for row in plan_mix(docs, targets).collect()})
 
 
