@@ -63,7 +63,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, index: PivotIn
     nodes, count = stage_and_count(distinct.withColumns({"digest": digest, "node": F.monotonically_increasing_id()}))
 
     pivots = _choose_pivots(nodes, count, threshold, index)
-    found = stage(_search(_described(nodes, pivots, index), len(pivots), threshold, index))
+    found = stage(_search(_described(nodes, pivots, index), threshold, index))
     degrees = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     links = found.selectExpr("node AS a", "root AS b")
     groups = with_group_minimum(nodes.drop("vector"), links, "least", "leader").join(degrees, "node", "left")
@@ -107,7 +107,7 @@ def _described(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataF
     return stage(nodes.select("node", "copies", "vector").withColumns(described))
 
 
-def _search(described: DataFrame, n_pivots: int, threshold: float, index: PivotIndex) -> DataFrame:
+def _search(described: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """Per pair of tiles and ``node`` with links in it: the rows it links to, and a ``root`` it is connected to."""
     entries = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.listed)))
     lists = entries.groupBy("width", "pivot").count().where("count > 1")
@@ -116,7 +116,7 @@ def _search(described: DataFrame, n_pivots: int, threshold: float, index: PivotI
     meetings = visits.withColumns({"low": F.least("part", "visited"), "high": F.greatest("part", "visited")})
 
     def compare(members: pa.Table) -> pa.Table:
-        return _compare_tiles(members, n_pivots, threshold, index)
+        return _compare_tiles(members, threshold, index)
 
     tile_pairs = meetings.groupBy("width", "pivot", "low", "high")
     return tile_pairs.applyInArrow(compare, "node long, neighbours long, root long")
@@ -137,12 +137,12 @@ def _nearest_pivots(vectors: pa.Array, pivots: np.ndarray, length: int) -> np.nd
     return found
 
 
-def _compare_tiles(members: pa.Table, n_pivots: int, threshold: float, index: PivotIndex) -> pa.Table:
+def _compare_tiles(members: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
     pivot, low, high = (members[name][0].as_py() for name in ("pivot", "low", "high"))
     left, right = (np.flatnonzero(members["part"].to_numpy() == part) for part in (low, high))
     nearest = _matrix(members["nearest"])
-    count_shared = partial(_shared_pivots, nearest[left], nearest[right], n_pivots)
-    candidates = count_shared(index.nearest, n_pivots) >= min(index.min_shared, nearest.shape[1])
+    count_shared = partial(_shared_pivots, nearest[left], nearest[right])
+    candidates = count_shared(index.nearest) >= min(index.min_shared, nearest.shape[1])
     # A pair that is in several lists counts only in that of the lowest pivot.
     candidates &= count_shared(index.listed, pivot) == 0
     if low == high:
@@ -161,11 +161,17 @@ def _compare_tiles(members: pa.Table, n_pivots: int, threshold: float, index: Pi
     return pa.table({"node": nodes, "neighbours": neighbours, "root": roots}).filter(neighbours > 0)
 
 
-def _shared_pivots(left: np.ndarray, right: np.ndarray, n_pivots: int, first: int, below: int) -> np.ndarray:
-    """For each row of ``left`` and of ``right``, how many pivots under ``below`` are among the ``first`` of both."""
-    holds = np.zeros((n_pivots, len(right)), np.uint8)
-    holds[right[:, :first], np.arange(len(right))[:, None]] = right[:, :first] < below
-    return sum(holds[pivots] for pivots in left.T[:first])
+def _shared_pivots(left: np.ndarray, right: np.ndarray, first: int, below: float = math.inf) -> np.ndarray:
+    """For each row of ``left`` and of ``right``, how many pivots under ``below`` are among the ``first`` of both.
+
+    Only pivots on both sides get a row of the table, so its size does not follow that of the index.
+    """
+    left, right = left[:, :first], right[:, :first]
+    common = np.intersect1d(left, right[right < below])
+    left, right = (np.where(np.isin(side, common), common.searchsorted(side), len(common)) for side in (left, right))
+    holds = np.zeros((len(common) + 1, len(right)), np.uint8)
+    holds[right, np.arange(len(right))[:, None]] = right < len(common)
+    return sum(holds[pivots] for pivots in left.T)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
