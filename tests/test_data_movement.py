@@ -5,10 +5,12 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from cardgauge.auths.feed import AuthFeed
+from cardgauge import Run
+from cardgauge.auths.feed import AuthFeed, identified_auths
 from cardgauge.claims import investigations
+from cardgauge.operators import sieve
 from cardgauge.sources.scratch import stage
-from tests.building import ago, auth, frame
+from tests.building import ago, auth, frame, plain_accounts
 
 
 def plan_nodes(node) -> Iterator:
@@ -57,3 +59,24 @@ def test_reports_are_not_multiplied_by_the_days_they_expose(spark, make_run, not
     found = investigations.common_points_of_purchase(AuthFeed.of(run), cases, charges, run.day)
     assert {row.merchant_id: row.lift for row in found.collect()} == {"day before": 2.0, "last day": 2.0}
     assert max(exchanged(staged[0], "card_token")) == len(tokens) * len(ages)
+
+
+@pytest.fixture
+def resent(make_run, nothing_is_small) -> Run:
+    """201 authorisations, of which one was sent again with padding and two differ only in a code."""
+    again = auth(5, 1, " T1 ", as_of_date=ago(3), mcc=" ")
+    return make_run(plain_accounts(1) | {"card_auths": [*(auth(5, n) for n in range(200)), again, auth(5, 2, mcc="1")]})
+
+
+@pytest.mark.parametrize("words", [4, sieve.FILTER_WORDS])
+def test_sieve_loses_no_row_and_no_match_however_full_it_is(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "FILTER_WORDS", words)
+    parts = sieve.sift(spark.range(1000), spark.range(0, 1000, 10), ["id"])
+    passed, held = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(passed + held) == list(range(1000)) and set(passed) >= set(range(0, 1000, 10))
+
+
+def test_ledger_entries_are_shuffled_only_if_they_may_have_a_copy(resent):
+    entries = identified_auths(resent.feed("card_auths"))
+    assert exchanged(entries, "merchant_name") == [3]
+    assert [row.as_of_date for row in entries.collect()] == [ago(5)] * 201
