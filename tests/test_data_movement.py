@@ -5,11 +5,15 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from cardgauge import Run
+from cardgauge import Run, tables
+from cardgauge.accounts.state import LIFETIME_TOTALS
 from cardgauge.auths.feed import AuthFeed, identified_auths
+from cardgauge.auths.jobs import load_auth_ledger
+from cardgauge.cards.jobs import load_cross_reference
 from cardgauge.claims import investigations
 from cardgauge.operators import sieve
 from cardgauge.sources.scratch import stage
+from cardgauge.sources.warehouse import DailyTable
 from tests.building import ago, auth, frame, plain_accounts
 
 
@@ -80,3 +84,29 @@ def test_ledger_entries_are_shuffled_only_if_they_may_have_a_copy(resent):
     entries = identified_auths(resent.feed("card_auths"))
     assert exchanged(entries, "merchant_name") == [3]
     assert [row.as_of_date for row in entries.collect()] == [ago(5)] * 201
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """The rows that were last written to each daily table, by its name."""
+    seen, write_days = {}, DailyTable.write_days
+
+    def record(table: DailyTable, rows: DataFrame, *days: object) -> int:
+        seen[table.folder.uri.rpartition("/")[2]] = rows
+        return write_days(table, rows, *days)
+
+    monkeypatch.setattr(DailyTable, "write_days", record)
+    return seen
+
+
+def test_late_load_does_not_shuffle_the_history_of_other_cards(make_run, nothing_is_small, written):
+    history = [auth(9, amount, token) for amount in range(100) for token in ("T1", "T2")]
+    run = make_run(plain_accounts(2) | {"card_auths": history})
+    load_cross_reference(run)
+    LIFETIME_TOTALS.seed(run.on(ago(1)))
+    run = make_run({"card_auths": [*history, auth(5)]})
+    load_auth_ledger(run)
+    LIFETIME_TOTALS.advance(run)
+    cards = written[f"{tables.LIFETIME_TOTALS}_cards"]
+    assert max(exchanged(cards, "card_token")) <= 2
+    assert {row.card_token: row.sales_cnt for row in cards.collect()} == {"T1": 101, "T2": 100}
