@@ -14,6 +14,7 @@ from cardgauge.functions.expressions import age_on, day_literal
 from cardgauge.functions.money import cents
 from cardgauge.merchants.gibberish import flagged_names
 from cardgauge.operators.joins import lookup, union_all
+from cardgauge.operators.sieve import sift
 from cardgauge.run_days import days_before
 
 
@@ -52,8 +53,10 @@ def mark_watched(auths: DataFrame, merchant_name: str) -> DataFrame:
 
 
 def mark_gibberish(auths: DataFrame, scores: DataFrame) -> DataFrame:
-    """Add ``is_gibberish``: whether the merchant name was flagged on any card."""
-    return lookup(auths, flagged_names(scores).selectExpr("*", "true AS is_gibberish"), "merchant_name", "left")
+    """Add ``is_gibberish``: whether the merchant name was flagged on any card. Most rows skip the join."""
+    flagged = flagged_names(scores).selectExpr("*", "true AS is_gibberish")
+    suspects, others = sift(auths, flagged, ["merchant_name"])
+    return union_all([lookup(suspects, flagged, "merchant_name", "left"), others])
 
 
 def _ascii_lower(text: Column) -> Column:

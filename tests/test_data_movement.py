@@ -1,11 +1,13 @@
 """How much the jobs shuffle, store and hold in memory. All rows are made up for the tests."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import DataFrame
 
 from cardgauge import Run, tables
+from cardgauge.accounts.auths import mark_gibberish
 from cardgauge.accounts.state import LIFETIME_TOTALS
 from cardgauge.auths.feed import AuthFeed, identified_auths
 from cardgauge.auths.jobs import load_auth_ledger
@@ -110,3 +112,13 @@ def test_late_load_does_not_shuffle_the_history_of_other_cards(make_run, nothing
     cards = written[f"{tables.LIFETIME_TOTALS}_cards"]
     assert max(exchanged(cards, "card_token")) <= 2
     assert {row.card_token: row.sales_cnt for row in cards.collect()} == {"T1": 101, "T2": 100}
+
+
+def test_only_rows_with_a_suspect_name_are_shuffled_to_meet_the_flags(spark, nothing_is_small):
+    names = [*["SHOP"] * 100, "XQZ", None]
+    auths = frame(spark, "merchant_name string, cents int", [(name, 1) for name in names])
+    scores = frame(spark, "merchant_name string, gibberish_flag boolean", [("SHOP", False), *[("XQZ", True)] * 2])
+    marked = mark_gibberish(auths, scores)
+    assert exchanged(marked, "cents") == [1]
+    found = Counter((row.merchant_name, row.is_gibberish) for row in marked.collect())
+    assert found == {("SHOP", None): 100, ("XQZ", True): 1, (None, None): 1}
