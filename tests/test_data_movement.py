@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cardgauge import Run, tables
-from cardgauge.accounts.auths import mark_gibberish
+from cardgauge.accounts import jobs
+from cardgauge.accounts.auths import mark_gibberish, with_cents
 from cardgauge.accounts.state import LIFETIME_TOTALS
 from cardgauge.auths.feed import AuthFeed, identified_auths
 from cardgauge.auths.jobs import load_auth_ledger
@@ -122,3 +123,14 @@ def test_only_rows_with_a_suspect_name_are_shuffled_to_meet_the_flags(spark, not
     assert exchanged(marked, "cents") == [1]
     found = Counter((row.merchant_name, row.is_gibberish) for row in marked.collect())
     assert found == {("SHOP", None): 100, ("XQZ", True): 1, (None, None): 1}
+
+
+def test_codes_are_tested_before_authorisations_travel_to_their_accounts(spark, make_run, nothing_is_small, staged_by):
+    run = make_run(plain_accounts(1) | {"card_auths": [auth(1, 1, cvv2_outcome="01"), auth(1, 2)]})
+    load_cross_reference(run)
+    scores = frame(spark, "merchant_name string, gibberish_flag boolean", [("XQZ", True)])
+    run.warehouse.snapshot(tables.GIBBERISH_SCORES).write(scores)
+    staged = staged_by(jobs)
+    assigned = jobs._staged_by_card(run, with_cents(AuthFeed.of(run).copies()))
+    assert exchanged(staged[0], "cvv2_outcome") == [] and exchanged(staged[0], "cvv2_failed") == [2]
+    assert {row.cents: row.cvv2_failed for row in assigned.collect()} == {100: True, 200: False}
