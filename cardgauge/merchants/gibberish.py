@@ -30,6 +30,9 @@ SWEEP_THRESHOLDS = range(10, 101, 10)
 
 _SIZE = len(ALPHABET)
 
+# Counting takes over ten bytes of memory per byte of text, so it goes through a batch in steps of this size.
+_STEP_BYTES = 1 << 18
+
 
 def train_model(documents: DataFrame) -> DataFrame:
     """The count and log probability of all 729 character pairs in the English ``documents``."""
@@ -103,7 +106,7 @@ def threshold_sweep(scores: DataFrame, charges: DataFrame) -> DataFrame:
 def _count_pairs(texts: DataFrame) -> DataFrame:
     """Each task's count of adjacent characters within lines, by pair number.
 
-    Counting over the bytes of a whole batch avoids turning every character of the corpus into a row.
+    Counting over the bytes of a batch avoids turning every character of the corpus into a row.
     Bytes of non-ASCII characters are all above 127, so dropping them drops exactly those characters.
     """
     line_break, dropped = _SIZE, _SIZE + 1
@@ -112,14 +115,25 @@ def _count_pairs(texts: DataFrame) -> DataFrame:
     for symbol, character in enumerate(ALPHABET):
         symbol_of_byte[[ord(character), ord(character.upper())]] = symbol
 
+    def in_steps(column: pa.Array) -> Iterator[np.ndarray]:
+        """The bytes of all texts, each after a line break. A step may end anywhere in a text."""
+        binary = column.cast(pa.large_binary())
+        _, offsets, content = binary.buffers()
+        starts = np.frombuffer(offsets, np.int64)[binary.offset : binary.offset + len(binary) + 1]
+        for first in range(starts[0], starts[-1], _STEP_BYTES):
+            end = min(first + _STEP_BYTES, starts[-1])
+            low, high = np.searchsorted(starts, [first, end])
+            yield np.insert(np.frombuffer(content, np.uint8)[first:end], starts[low:high] - first, ord("\n"))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = line_break + 1
         counts = np.zeros(width * width, np.int64)
         for batch in batches:
-            text = b"\n".join(batch.column(0).cast(pa.large_binary()).to_pylist())
-            symbols = symbol_of_byte[np.frombuffer(text, np.uint8)]
-            symbols = symbols[symbols != dropped]
-            counts += np.bincount(symbols[:-1] * width + symbols[1:], minlength=counts.size)
+            symbols = np.empty(0, np.uint16)
+            for text in in_steps(batch.column(0)):
+                found = symbol_of_byte[text]
+                symbols = np.concatenate([symbols[-1:], found[found != dropped]])
+                counts += np.bincount(symbols[:-1] * width + symbols[1:], minlength=counts.size)
         within_lines = counts.reshape(width, width)[:line_break, :line_break].ravel()
         yield pa.record_batch({"pair": np.arange(within_lines.size), "pair_count": within_lines})
 

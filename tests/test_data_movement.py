@@ -1,8 +1,12 @@
 """How much the jobs shuffle, store and hold in memory. All rows are made up for the tests."""
 
+import tracemalloc
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import product
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
@@ -14,6 +18,7 @@ from cardgauge.auths.feed import AuthFeed, identified_auths
 from cardgauge.auths.jobs import load_auth_ledger
 from cardgauge.cards.jobs import load_cross_reference
 from cardgauge.claims import investigations
+from cardgauge.merchants import gibberish
 from cardgauge.operators import sieve
 from cardgauge.sources.scratch import stage
 from cardgauge.sources.warehouse import DailyTable
@@ -134,3 +139,23 @@ def test_codes_are_tested_before_authorisations_travel_to_their_accounts(spark,
     assigned = jobs._staged_by_card(run, with_cents(AuthFeed.of(run).copies()))
     assert exchanged(staged[0], "cvv2_outcome") == [] and exchanged(staged[0], "cvv2_failed") == [2]
     assert {row.cents: row.cvv2_failed for row in assigned.collect()} == {100: True, 200: False}
+
+
+def counted_pairs(texts: pa.Array) -> dict[str, int]:
+    """What one task counts in ``texts``, computed in this process."""
+    task = SimpleNamespace(mapInArrow=lambda count, _: next(count([pa.record_batch({"text": texts})])))
+    counts = gibberish._count_pairs(task)["pair_count"].to_pylist()
+    pairs = map("".join, product(gibberish.ALPHABET, repeat=2))
+    return {pair: count for pair, count in zip(pairs, counts, strict=True) if count}
+
+
+def test_counting_pairs_takes_less_memory_than_the_batch():
+    texts = pa.array(["ab" * 5_000_000, *["cd" * 1000] * 5000])
+    tracemalloc.start()
+    try:
+        counts = counted_pairs(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts == {"ab": 5_000_000, "ba": 4_999_999, "cd": 5_000_000, "dc": 4_995_000}
+    assert peak < texts.nbytes / 2
