@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from cardgauge import Run, tables
 from cardgauge.accounts import jobs
 from cardgauge.accounts.auths import mark_gibberish, with_cents
+from cardgauge.accounts.family import compute_families, gather_families
+from cardgauge.accounts.habits import TOP_MCC
 from cardgauge.accounts.state import LIFETIME_TOTALS
 from cardgauge.auths.feed import AuthFeed, identified_auths
 from cardgauge.auths.jobs import load_auth_ledger
+from cardgauge.cards.crossref import ACCOUNT
 from cardgauge.cards.jobs import load_cross_reference
 from cardgauge.claims import investigations
 from cardgauge.merchants import gibberish
@@ -159,3 +162,15 @@ def test_counting_pairs_takes_less_memory_than_the_batch():
         tracemalloc.stop()
     assert counts == {"ab": 5_000_000, "ba": 4_999_999, "cd": 5_000_000, "dc": 4_995_000}
     assert peak < texts.nbytes / 2
+
+
+@pytest.mark.parametrize("small", [1, 1000])
+def test_usual_accounts_take_one_shuffle_and_busy_ones_are_summed_first(spark, nothing_is_small, monkeypatch, small):
+    monkeypatch.setattr("cardgauge.accounts.family._SMALL_PARTITION_ROWS", small)
+    rows = [*[("busy", 3, 5, "1")] * 100, ("usual", 1, 7, "1"), ("usual", 90, 9, "2"), ("idle", 91, 4, "3")]
+    auths = stage(frame(spark, f"{ACCOUNT} string, age int, cents bigint, mcc string", rows).coalesce(1))
+    expected = sorted(compute_families(auths, [TOP_MCC]).collect())
+    gathered, split = gather_families(auths, [TOP_MCC]), gather_families(auths, [TOP_MCC], busy_rows=10)
+    assert len(exchanged(gathered, ACCOUNT)) == 1 and max(exchanged(split, ACCOUNT)) < 10
+    assert len(expected) == 3 and sorted(gathered.collect()) == sorted(split.collect()) == expected
+    assert sorted(split.join(auths.select(ACCOUNT).distinct(), ACCOUNT).collect()) == expected
