@@ -21,6 +21,7 @@ from cardgauge.functions.expressions import age_on, aliased, named, sums
 from cardgauge.functions.money import cents, from_cents, mean_amount, ratio
 from cardgauge.models.logistic import fit_probability
 from cardgauge.operators.joins import lookup, union_all
+from cardgauge.operators.sieve import sift
 from cardgauge.sources.scratch import stage
 
 CONTEXT_DAYS = 30
@@ -34,20 +35,23 @@ HELD_OUT_DAYS = 30
 REVIEW_THRESHOLDS = (0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
 
 _UPSTREAM_SCORES = ("vaa_score", "r3_score", "ems_score")
-_READ = (
-    *(TOKEN, "tran_date", "tran_ts", "outcome", "tran_amount", "merchant_id"),
-    *("entry_mode", "country_cd", "special_cond", "cvv2_outcome", "avs_outcome", *_UPSTREAM_SCORES),
-)
+_CODES = ("entry_mode", "country_cd", "special_cond", "cvv2_outcome", "avs_outcome")
+_READ = (TOKEN, "tran_date", "tran_ts", "outcome", "tran_amount", "merchant_id", *_CODES, *_UPSTREAM_SCORES)
 _CONTEXT = ("sales", "declines", "spend", "claims")
 
-FEATURES = {
-    "log_amount": "log1p(abs(double(tran_amount)))",
-    "is_refund": "tran_amount < 0",
+# These take the place of the codes before the first join.
+_CODE_FLAGS = {
     "is_online": f"entry_mode = '{ONLINE_ENTRY_MODE}'",
     "is_abroad": f"country_cd != '{HOME_COUNTRY}'",
     "is_high_risk": "special_cond IS NOT NULL",
     "cvv2_failed": check_failed("cvv2_outcome"),
     "avs_failed": check_failed("avs_outcome"),
+}
+
+FEATURES = {
+    "log_amount": "log1p(abs(double(tran_amount)))",
+    "is_refund": "tran_amount < 0",
+    **{name: name for name in _CODE_FLAGS},
     **{f"{score}_value": score for score in _UPSTREAM_SCORES},
     **{f"{score}_missing": f"{score} IS NULL" for score in _UPSTREAM_SCORES},
     **{
@@ -79,14 +83,19 @@ def labelled_examples(
 ) -> DataFrame:
     """One row per approval with all ``FEATURES``; a feature that cannot be computed is 0."""
     owners = xref.where(IS_REAL_ACCOUNT).groupBy(TOKEN).agg(F.min(ACCOUNT).alias(ACCOUNT))
-    auths = stage(lookup(feed.authorisations(_READ, loaded_before=run_day), owners, TOKEN, "left"))
+    flags = {name: f"coalesce({condition}, false)" for name, condition in _CODE_FLAGS.items()}
+    flagged = feed.authorisations(_READ, loaded_before=run_day).selectExpr("*", *aliased(flags)).drop(*_CODES)
+    auths = stage(lookup(flagged, owners, TOKEN, "left"))
     known_cases = reported(cases, run_day)
     known_charges = lookup(charges, once_per(known_cases, []).select(CASE, "reported_date"), CASE)
 
-    approvals = auths.where(IS_APPROVED)
+    charge = [TOKEN, "merchant_id", "tran_amount"]
+    purchase = [*charge, "tran_date"]
+    disputed = _disputed_purchases(known_charges, purchase)
+    suspects, undisputed = sift(auths.where(IS_APPROVED), disputed, charge)
+    approvals = union_all([lookup(suspects, disputed, purchase, "left"), undisputed])
     for side, key, claims in (("account", ACCOUNT, known_cases), ("merchant", "merchant_id", known_charges)):
         approvals = lookup(approvals, _context(auths, claims, key, side), [key, "tran_date"], "left")
-    purchase = [TOKEN, "merchant_id", "tran_amount", "tran_date"]
     age = age_on(run_day, "tran_date")
     outcome = {
         "is_disputed": "disputed IS NOT NULL",
@@ -94,8 +103,7 @@ def labelled_examples(
             WHEN {age} > {UNSETTLED_DAYS} THEN 'held_out' ELSE 'unsettled' END""",
     }
     features = {name: f"coalesce(double({expression}), 0)" for name, expression in FEATURES.items()}
-    labelled = lookup(approvals, _disputed_purchases(known_charges, purchase), purchase, "left")
-    return labelled.selectExpr(*purchase, ACCOUNT, "tran_ts", *aliased(outcome | features))
+    return approvals.selectExpr(*purchase, ACCOUNT, "tran_ts", *aliased(outcome | features))
 
 
 def review_curve(scored: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from cardgauge.cards.crossref import ACCOUNT
 from cardgauge.cards.jobs import load_cross_reference
 from cardgauge.claims import investigations
 from cardgauge.merchants import gibberish
+from cardgauge.models import auth_fraud
 from cardgauge.operators import sieve
 from cardgauge.sources.scratch import stage
 from cardgauge.sources.warehouse import DailyTable
@@ -174,3 +175,22 @@ def test_usual_accounts_take_one_shuffle_and_busy_ones_are_summed_first(spark, n
     assert len(exchanged(gathered, ACCOUNT)) == 1 and max(exchanged(split, ACCOUNT)) < 10
     assert len(expected) == 3 and sorted(gathered.collect()) == sorted(split.collect()) == expected
     assert sorted(split.join(auths.select(ACCOUNT).distinct(), ACCOUNT).collect()) == expected
+
+
+@pytest.fixture
+def fraud_inputs(spark, resent) -> tuple:
+    """What the classifier reads, with one of the approvals disputed."""
+    case = f"""'K1' AS case_id, 'T1' AS card_token, 'A1' AS {ACCOUNT}, '06' AS loss_type_cd,
+        DATE'{ago(2)}' AS reported_date, 7D AS gross_fraud_amt, 7D AS net_fraud_amt"""
+    charge = f"""'K1' AS case_id, 'T1' AS card_token, 'M1' AS merchant_id, 7.00 AS transaction_amt,
+        TIMESTAMP_NTZ'{ago(4)}' AS transaction_dt"""
+    cases, charges = spark.sql(f"SELECT {case}"), spark.sql(f"SELECT {charge}")
+    return AuthFeed.of(resent), cases.select("card_token", ACCOUNT), cases, charges, resent.day
+
+
+def test_approvals_are_not_all_shuffled_again_for_their_label(fraud_inputs, staged_by):
+    staged = staged_by(auth_fraud)
+    examples = auth_fraud.labelled_examples(*fraud_inputs)
+    shuffles = [count for rows in (*staged, examples) for count in exchanged(rows, "tran_ts")]
+    assert sorted(shuffles) == [1, 3, 201, 201, 201]
+    assert [row.tran_amount for row in examples.collect() if row.is_disputed] == [7]
