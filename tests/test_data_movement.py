@@ -194,3 +194,8 @@ def test_approvals_are_not_all_shuffled_again_for_their_label(fraud_inputs, stag
     shuffles = [count for rows in (*staged, examples) for count in exchanged(rows, "tran_ts")]
     assert sorted(shuffles) == [1, 3, 201, 201, 201]
     assert [row.tran_amount for row in examples.collect() if row.is_disputed] == [7]
+
+
+def test_first_ledger_load_shuffles_only_what_may_be_resent(resent, written):
+    assert load_auth_ledger(resent) == 201
+    assert exchanged(written[tables.AUTH_LEDGER], "merchant_name") == [3]
