@@ -71,7 +71,7 @@ def score_approvals(
     feed: AuthSource, xref: DataFrame, cases: DataFrame, charges: DataFrame, run_day: date
 ) -> DataFrame:
     """Every approval loaded before the run day with its ``fraud_probability``, label and ``period``."""
-    examples = stage(labelled_examples(feed, xref, cases, charges, run_day))
+    examples = labelled_examples(feed, xref, cases, charges, run_day)
     training = examples.where("period = 'training'")
     probability = fit_probability(training, list(FEATURES), "is_disputed", WEIGHT_PENALTY, standardize=True)
     shown = (TOKEN, ACCOUNT, "merchant_id", "tran_date", "tran_ts", "tran_amount", "period", "is_disputed")
@@ -81,7 +81,10 @@ def score_approvals(
 def labelled_examples(
     feed: AuthSource, xref: DataFrame, cases: DataFrame, charges: DataFrame, run_day: date
 ) -> DataFrame:
-    """One row per approval with all ``FEATURES``; a feature that cannot be computed is 0."""
+    """One row per approval with all ``FEATURES``; a feature that cannot be computed is 0.
+
+    The result is cheap to read again. What is staged for that are the counts, which are smaller than the features.
+    """
     owners = xref.where(IS_REAL_ACCOUNT).groupBy(TOKEN).agg(F.min(ACCOUNT).alias(ACCOUNT))
     flags = {name: f"coalesce({condition}, false)" for name, condition in _CODE_FLAGS.items()}
     flagged = feed.authorisations(_READ, loaded_before=run_day).selectExpr("*", *aliased(flags)).drop(*_CODES)
@@ -95,7 +98,10 @@ def labelled_examples(
     suspects, undisputed = sift(auths.where(IS_APPROVED), disputed, charge)
     approvals = union_all([lookup(suspects, disputed, purchase, "left"), undisputed])
     for side, key, claims in (("account", ACCOUNT, known_cases), ("merchant", "merchant_id", known_charges)):
-        approvals = lookup(approvals, _context(auths, claims, key, side), [key, "tran_date"], "left")
+        # Spark's size estimate takes a map for one entry, so the choice of join is not left to it.
+        with_days = lookup(approvals, _context(auths, claims, key, side).hint("merge"), key, "left")
+        with_totals = with_days.selectExpr("*", "try_element_at(by_day, tran_date) AS totals")
+        approvals = with_totals.select(*approvals.columns, "totals.*")
     age = age_on(run_day, "tran_date")
     outcome = {
         "is_disputed": "disputed IS NOT NULL",
@@ -103,7 +109,8 @@ def labelled_examples(
             WHEN {age} > {UNSETTLED_DAYS} THEN 'held_out' ELSE 'unsettled' END""",
     }
     features = {name: f"coalesce(double({expression}), 0)" for name, expression in FEATURES.items()}
-    return approvals.selectExpr(*purchase, ACCOUNT, "tran_ts", *aliased(outcome | features))
+    staged = stage(approvals.drop("outcome", "as_of_date"))
+    return staged.selectExpr(*purchase, ACCOUNT, "tran_ts", *aliased(outcome | features))
 
 
 def review_curve(scored: DataFrame) -> DataFrame:
@@ -131,27 +138,25 @@ def review_curve(scored: DataFrame) -> DataFrame:
 
 
 def _context(auths: DataFrame, claims: DataFrame, key: str, side: str) -> DataFrame:
-    """Per key and date of an approval, the totals that became known in the 30 days before.
+    """Per key, the map ``by_day`` from each date of an approval to the totals that became known in the 30 days before.
 
-    The window runs over daily totals, so the busiest key has one row per date in it.
+    The window runs over daily totals, so the busiest key has one row per date in it, and one entry in the map.
     """
-    activity = auths.selectExpr(
-        key,
-        "greatest(tran_date, as_of_date) AS day",
-        f"int({IS_APPROVED}) AS sales",
-        f"int({IS_DECLINED}) AS declines",
-        f"if({IS_APPROVED}, abs({cents('tran_amount')}), NULL) AS spend",
-    )
+    spend = f"if({IS_APPROVED}, abs({cents('tran_amount')}), NULL)"
+    known = f"greatest(tran_date, as_of_date), int({IS_APPROVED}), int({IS_DECLINED}), {spend}, 0"
+    wanted = f"if({IS_APPROVED}, tran_date, NULL), 0, 0, NULL, 1"
+    # Both rows mostly have the same day, and coming from one scan they are combined before the shuffle.
+    activity = auths.selectExpr(key, f"stack(2, {known}, {wanted}) AS (day, sales, declines, spend, wanted)")
     reports = claims.selectExpr(key, "reported_date AS day", CASE).distinct().selectExpr(key, "day", "1 AS claims")
-    wanted = auths.where(IS_APPROVED).selectExpr(key, "tran_date AS day", "1 AS wanted")
-    days = union_all([activity, reports, wanted]).dropna(subset=[key, "day"]).groupBy(key, "day")
+    days = union_all([activity, reports]).dropna(subset=[key, "day"]).groupBy(key, "day")
     before = Window.partitionBy(key).orderBy(F.unix_date("day")).rangeBetween(-CONTEXT_DAYS, -1)
     trailing = [F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"{side}_{name}") for name in _CONTEXT]
     return (
         days.agg(*sums([*_CONTEXT, "wanted"]))
-        .select(key, F.col("day").alias("tran_date"), "wanted", *trailing)
+        .select(key, "day", "wanted", F.struct(*trailing).alias("totals"))
         .where("wanted > 0")
-        .drop("wanted")
+        .groupBy(key)
+        .agg(F.expr("map_from_entries(collect_list(struct(day, totals))) AS by_day"))
     )
 
 

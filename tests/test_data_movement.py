@@ -199,3 +199,10 @@ def test_approvals_are_not_all_shuffled_again_for_their_label(fraud_inputs, stag
 def test_first_ledger_load_shuffles_only_what_may_be_resent(resent, written):
     assert load_auth_ledger(resent) == 201
     assert exchanged(written[tables.AUTH_LEDGER], "merchant_name") == [3]
+
+
+def test_context_is_one_row_per_key_and_features_are_not_staged(fraud_inputs, staged_by):
+    staged = staged_by(auth_fraud)
+    assert auth_fraud.score_approvals(*fraud_inputs).count() == 201
+    assert "double" not in {data_type for rows in staged for _, data_type in rows.dtypes}
+    assert exchanged(staged[-1], "by_day") == [1, 1]
