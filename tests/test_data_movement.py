@@ -206,3 +206,10 @@ def test_context_is_one_row_per_key_and_features_are_not_staged(fraud_inputs, st
     assert auth_fraud.score_approvals(*fraud_inputs).count() == 201
     assert "double" not in {data_type for rows in staged for _, data_type in rows.dtypes}
     assert exchanged(staged[-1], "by_day") == [1, 1]
+
+
+def test_flood_of_one_resent_row_leaves_the_other_rows_where_they_are(make_run, nothing_is_small):
+    flood = [auth(9, 1000, as_of_date=ago(1 + copy % 9)) for copy in range(500)]
+    entries = identified_auths(make_run({"card_auths": [*flood, *(auth(9, n) for n in range(50))]}).feed("card_auths"))
+    assert exchanged(entries, "merchant_name") == [1]
+    assert [row.as_of_date for row in entries.collect()] == [ago(9)] * 51
