@@ -213,3 +213,11 @@ def test_flood_of_one_resent_row_leaves_the_other_rows_where_they_are(make_run,
     entries = identified_auths(make_run({"card_auths": [*flood, *(auth(9, n) for n in range(50))]}).feed("card_auths"))
     assert exchanged(entries, "merchant_name") == [1]
     assert [row.as_of_date for row in entries.collect()] == [ago(9)] * 51
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 7])
+def test_pair_counts_do_not_depend_on_where_a_step_ends(monkeypatch, step):
+    monkeypatch.setattr(gibberish, "_STEP_BYTES", step)
+    texts = pa.array(["not in the batch", "Aé-b", "", "c", "123", "ab\nb a", ""])[1:]
+    assert counted_pairs(texts) == {"ab": 2, "b ": 1, " a": 1}
+    assert counted_pairs(pa.array(["", ""])) == {}
