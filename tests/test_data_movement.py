@@ -7,6 +7,7 @@ from itertools import product
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -221,3 +222,10 @@ def test_pair_counts_do_not_depend_on_where_a_step_ends(monkeypatch, step):
     texts = pa.array(["not in the batch", "Aé-b", "", "c", "123", "ab\nb a", ""])[1:]
     assert counted_pairs(texts) == {"ab": 2, "b ": 1, " a": 1}
     assert counted_pairs(pa.array(["", ""])) == {}
+
+
+def test_no_task_sorts_a_whole_split_of_the_feed_for_the_ledger(make_run):
+    run = make_run({"card_auths": [auth(1, 1, f"T{number}") for number in range(400)]})
+    load_auth_ledger(run)
+    sizes = [pq.read_table(path).num_rows for path in run.stored(tables.AUTH_LEDGER).inputFiles()]
+    assert sum(sizes) == 400 and max(sizes) < 400 / 3
