@@ -16,6 +16,7 @@ from cardgauge.accounts import jobs
 from cardgauge.accounts.auths import mark_gibberish, with_cents
 from cardgauge.accounts.family import compute_families, gather_families
 from cardgauge.accounts.habits import TOP_MCC
+from cardgauge.accounts.queries import account_auths
 from cardgauge.accounts.state import LIFETIME_TOTALS
 from cardgauge.auths.feed import AuthFeed, identified_auths
 from cardgauge.auths.jobs import load_auth_ledger
@@ -229,3 +230,7 @@ def test_no_task_sorts_a_whole_split_of_the_feed_for_the_ledger(make_run):
     load_auth_ledger(run)
     sizes = [pq.read_table(path).num_rows for path in run.stored(tables.AUTH_LEDGER).inputFiles()]
     assert sum(sizes) == 400 and max(sizes) < 400 / 3
+
+
+def test_authorisations_reach_their_accounts_in_one_shuffle(spark, resent):
+    assert sorted(exchanged(account_auths(spark, resent.config.feed_folder), "merchant_name")) == [3, 201]
