@@ -20,6 +20,7 @@ from cardgauge.accounts.queries import account_auths
 from cardgauge.accounts.state import LIFETIME_TOTALS
 from cardgauge.auths.feed import AuthFeed, identified_auths
 from cardgauge.auths.jobs import load_auth_ledger
+from cardgauge.auths.queries import auth_normalize
 from cardgauge.cards.crossref import ACCOUNT
 from cardgauge.cards.jobs import load_cross_reference
 from cardgauge.claims import investigations
@@ -234,3 +235,9 @@ def test_no_task_sorts_a_whole_split_of_the_feed_for_the_ledger(make_run):
 
 def test_authorisations_reach_their_accounts_in_one_shuffle(spark, resent):
     assert sorted(exchanged(account_auths(spark, resent.config.feed_folder), "merchant_name")) == [3, 201]
+
+
+def test_normalising_shuffles_only_what_may_be_resent(spark, resent):
+    normalised = auth_normalize(spark, resent.config.feed_folder)
+    assert exchanged(normalised, "merchant_name") == [3]
+    assert [row.as_of_date for row in normalised.collect()] == [ago(5)] * 201
