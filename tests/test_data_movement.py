@@ -27,6 +27,7 @@ from cardgauge.claims import investigations
 from cardgauge.merchants import gibberish
 from cardgauge.models import auth_fraud
 from cardgauge.operators import sieve
+from cardgauge.risk.velocity import auth_windows
 from cardgauge.sources.scratch import stage
 from cardgauge.sources.warehouse import DailyTable
 from tests.building import ago, auth, frame, plain_accounts
@@ -241,3 +242,12 @@ def test_normalising_shuffles_only_what_may_be_resent(spark, resent):
     normalised = auth_normalize(spark, resent.config.feed_folder)
     assert exchanged(normalised, "merchant_name") == [3]
     assert [row.as_of_date for row in normalised.collect()] == [ago(5)] * 201
+
+
+def test_backfill_builds_the_windows_of_a_key_in_one_task(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    day = f"DATE'{ago(20)}' - int(id DIV 5)"
+    auths = spark.range(100).selectExpr("id % 5 AS mcc", f"{day} AS as_of_date", f"{day} AS tran_date", "1 tran_amount")
+    windows = auth_windows(auths, ["mcc"], [ago(age) for age in range(14)])
+    assert max(exchanged(windows, "mcc")) == 100
+    assert [row.auth_90d for row in windows.collect()] == [20] * 5 * 14
