@@ -15,7 +15,7 @@ from cardgauge import Run, tables
 from cardgauge.accounts import jobs
 from cardgauge.accounts.auths import mark_gibberish, with_cents
 from cardgauge.accounts.family import compute_families, gather_families
-from cardgauge.accounts.habits import TOP_MCC
+from cardgauge.accounts.habits import NEW_MERCHANT_SPEND, TOP_MCC
 from cardgauge.accounts.queries import account_auths
 from cardgauge.accounts.state import LIFETIME_TOTALS
 from cardgauge.auths.feed import AuthFeed, identified_auths
@@ -251,3 +251,20 @@ def test_backfill_builds_the_windows_of_a_key_in_one_task(spark, configure):
     windows = auth_windows(auths, ["mcc"], [ago(age) for age in range(14)])
     assert max(exchanged(windows, "mcc")) == 100
     assert [row.auth_90d for row in windows.collect()] == [20] * 5 * 14
+
+
+def test_families_that_read_different_columns_share_one_shuffle(spark, nothing_is_small):
+    rows = [("A1", 1, 5, "1", "M1"), ("A1", 2, 7, "2", "M2"), ("A2", 1, 9, None, None), ("idle", 92, 4, "3", "M1")]
+    auths = stage(frame(spark, f"{ACCOUNT} string, age int, cents bigint, mcc string, merchant_id string", rows))
+    families = [TOP_MCC, NEW_MERCHANT_SPEND]
+    gathered = gather_families(auths, families)
+    assert len(exchanged(gathered, ACCOUNT)) == 1
+    assert sorted(gathered.collect()) == sorted(compute_families(auths, families).collect())
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, make_run):
+    run = make_run()
+    run.store("daily", spark.range(3))
+    run.warehouse.snapshot("whole").write(spark.range(3))
+    for rows in (run.stored("daily"), run.warehouse.snapshot("whole").read()):
+        assert {pq.read_metadata(path).row_group(0).column(0).compression for path in rows.inputFiles()} == {"ZSTD"}
