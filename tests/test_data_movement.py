@@ -17,9 +17,10 @@ from cardgauge.accounts.auths import mark_gibberish, with_cents
 from cardgauge.accounts.family import compute_families, gather_families
 from cardgauge.accounts.habits import NEW_MERCHANT_SPEND, TOP_MCC
 from cardgauge.accounts.queries import account_auths
-from cardgauge.accounts.state import LIFETIME_TOTALS
+from cardgauge.accounts.state import ACCOUNT_STATE, LIFETIME_TOTALS
 from cardgauge.auths.feed import AuthFeed, identified_auths
 from cardgauge.auths.jobs import load_auth_ledger
+from cardgauge.auths.ledger import AuthLedger
 from cardgauge.auths.queries import auth_normalize
 from cardgauge.cards.crossref import ACCOUNT
 from cardgauge.cards.jobs import load_cross_reference
@@ -268,3 +269,28 @@ def test_stored_tables_are_compressed_with_zstd(spark, make_run):
     run.warehouse.snapshot("whole").write(spark.range(3))
     for rows in (run.stored("daily"), run.warehouse.snapshot("whole").read()):
         assert {pq.read_metadata(path).row_group(0).column(0).compression for path in rows.inputFiles()} == {"ZSTD"}
+
+
+def test_ledger_stores_only_the_ids_that_it_cannot_derive(make_run, configure):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    skipped_hour = {"date_mm": "03", "date_dd": "10", "time_hh": "02", "time_mm": "30", "time_ss": " 07"}
+    timed = [auth(1), auth(1, 2, None, entry_mode="5"), auth(1, **skipped_hour)]
+    run = make_run({"card_auths": [*timed, auth(1, time_hh="24"), auth(1, time_ss="60"), auth(1, date_mm="13")]})
+    load_auth_ledger(run)
+    assert run.stored(tables.AUTH_LEDGER).where("auth_id IS NOT NULL").count() == 3
+    stored, raw = (source.copies(run.day).sort("auth_id").collect() for source in (AuthLedger(run), AuthFeed.of(run)))
+    assert len(stored) == 6 and stored == raw
+
+
+def test_last_ten_are_not_shuffled_again_once_they_are_with_their_account(resent, fraud_inputs, written):
+    load_cross_reference(resent)
+    resent.store(tables.CLAIM_CASES, fraud_inputs[2])
+    ACCOUNT_STATE.seed(resent)
+    state = written[tables.ACCOUNT_STATE]
+    assert exchanged(state, "recent") == [1, 1]
+    assert "partial_collect_list" not in "".join(
+        node.child().simpleString(100)
+        for node in plan_nodes(state._jdf.queryExecution().executedPlan())
+        if node.nodeName() == "Exchange"
+    )
+    assert [(row.sales_cnt, row.last_amt_1, row.last_amt_10) for row in state.collect()] == [(201, 199, 190)]
