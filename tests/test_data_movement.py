@@ -294,3 +294,16 @@ def test_last_ten_are_not_shuffled_again_once_they_are_with_their_account(resent
         if node.nodeName() == "Exchange"
     )
     assert [(row.sales_cnt, row.last_amt_1, row.last_amt_10) for row in state.collect()] == [(201, 199, 190)]
+
+
+def test_cards_without_news_are_carried_over_without_a_shuffle(make_run, nothing_is_small, written):
+    history = [auth(9, 1, f"T{number}") for number in range(50)]
+    run = make_run(plain_accounts(1) | {"card_auths": [*history, auth(1, 2, "T1"), auth(1, 3, "new")]})
+    load_cross_reference(run)
+    load_auth_ledger(run)
+    LIFETIME_TOTALS.seed(run.on(ago(1)))
+    LIFETIME_TOTALS.advance(run)
+    cards = written[f"{tables.LIFETIME_TOTALS}_cards"]
+    assert max(exchanged(cards, "card_token")) <= 3
+    expected = {row["card_token"]: 1 for row in history} | {"T1": 2, "new": 1}
+    assert sorted((row.card_token, row.sales_cnt) for row in cards.collect()) == sorted(expected.items())
