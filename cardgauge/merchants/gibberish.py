@@ -33,10 +33,13 @@ _SIZE = len(ALPHABET)
 # Counting takes over ten bytes of memory per byte of text, so it goes through a batch in steps of this size.
 _STEP_BYTES = 1 << 18
 
+# Spark hands Python 10,000 rows at a time, so texts travel in pieces that keep such a batch at a few megabytes.
+_PIECE_BYTES = 512
+
 
 def train_model(documents: DataFrame) -> DataFrame:
     """The count and log probability of all 729 character pairs in the English ``documents``."""
-    seen = _count_pairs(documents.where("lang = 'en' AND text IS NOT NULL").select("text"))
+    seen = _count_pairs(_in_pieces(documents.where("lang = 'en' AND text IS NOT NULL")))
     every_pair = documents.sparkSession.range(0, _SIZE * _SIZE, numPartitions=1)
     counts = (
         seen.unionByName(every_pair.selectExpr("id AS pair", "0L AS pair_count"))
@@ -103,11 +106,19 @@ def threshold_sweep(scores: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
+def _in_pieces(documents: DataFrame) -> DataFrame:
+    """The bytes of each text in consecutive rows, of which all but the first are marked by ``continues``."""
+    starts = f"explode(sequence(1, greatest(length(bytes), 1), {_PIECE_BYTES})) AS start"
+    cuts = documents.selectExpr("binary(text) AS bytes").selectExpr("bytes", starts)
+    return cuts.selectExpr(f"substr(bytes, start, {_PIECE_BYTES}) AS text", "start > 1 AS continues")
+
+
 def _count_pairs(texts: DataFrame) -> DataFrame:
     """Each task's count of adjacent characters within lines, by pair number.
 
     Counting over the bytes of a batch avoids turning every character of the corpus into a row.
     Bytes of non-ASCII characters are all above 127, so dropping them drops exactly those characters.
+    Each row is a text of its own, unless a column ``continues`` says that it goes on from the row before.
     """
     line_break, dropped = _SIZE, _SIZE + 1
     symbol_of_byte = np.full(256, dropped, np.uint16)
@@ -115,22 +126,24 @@ def _count_pairs(texts: DataFrame) -> DataFrame:
     for symbol, character in enumerate(ALPHABET):
         symbol_of_byte[[ord(character), ord(character.upper())]] = symbol
 
-    def in_steps(column: pa.Array) -> Iterator[np.ndarray]:
+    def in_steps(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         """The bytes of all texts, each after a line break. A step may end anywhere in a text."""
-        binary = column.cast(pa.large_binary())
+        binary = batch["text"].cast(pa.large_binary())
         _, offsets, content = binary.buffers()
         starts = np.frombuffer(offsets, np.int64)[binary.offset : binary.offset + len(binary) + 1]
+        continued = np.flatnonzero(batch["continues"]) if "continues" in batch.column_names else []
+        breaks = np.delete(starts, continued)
         for first in range(starts[0], starts[-1], _STEP_BYTES):
             end = min(first + _STEP_BYTES, starts[-1])
-            low, high = np.searchsorted(starts, [first, end])
-            yield np.insert(np.frombuffer(content, np.uint8)[first:end], starts[low:high] - first, ord("\n"))
+            low, high = np.searchsorted(breaks, [first, end])
+            yield np.insert(np.frombuffer(content, np.uint8)[first:end], breaks[low:high] - first, ord("\n"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = line_break + 1
         counts = np.zeros(width * width, np.int64)
+        symbols = np.empty(0, np.uint16)
         for batch in batches:
-            symbols = np.empty(0, np.uint16)
-            for text in in_steps(batch.column(0)):
+            for text in in_steps(batch):
                 found = symbol_of_byte[text]
                 symbols = np.concatenate([symbols[-1:], found[found != dropped]])
                 counts += np.bincount(symbols[:-1] * width + symbols[1:], minlength=counts.size)

@@ -307,3 +307,14 @@ def test_cards_without_news_are_carried_over_without_a_shuffle(make_run, nothing
     assert max(exchanged(cards, "card_token")) <= 3
     expected = {row["card_token"]: 1 for row in history} | {"T1": 2, "new": 1}
     assert sorted((row.card_token, row.sales_cnt) for row in cards.collect()) == sorted(expected.items())
+
+
+def test_long_texts_reach_python_in_short_pieces_and_lose_no_pair(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    texts = ["Ab é-c\nd" * 20_000, "x" + "1" * 1000 + "y", "", "é", *("z" * size for size in (1, 511, 512, 513))]
+    handed, count_pairs = [], gibberish._count_pairs
+    expected = counted_pairs(pa.array(texts))
+    monkeypatch.setattr(gibberish, "_count_pairs", lambda rows: handed.append(rows) or count_pairs(rows))
+    model = gibberish.train_model(frame(spark, "text string, lang string", [(text, "en") for text in texts]))
+    assert {row.first_char + row.second_char: row.pair_count for row in model.collect() if row.pair_count} == expected
+    assert max(len(row.text) for row in handed[0].collect()) < 1000
