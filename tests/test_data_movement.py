@@ -318,3 +318,10 @@ def test_long_texts_reach_python_in_short_pieces_and_lose_no_pair(spark, configu
     model = gibberish.train_model(frame(spark, "text string, lang string", [(text, "en") for text in texts]))
     assert {row.first_char + row.second_char: row.pair_count for row in model.collect() if row.pair_count} == expected
     assert max(len(row.text) for row in handed[0].collect()) < 1000
+
+
+def test_later_ledger_load_shuffles_only_the_entries_that_may_be_resent(make_run, nothing_is_small, written):
+    history = [auth(5, amount) for amount in range(200)]
+    run = make_run({"card_auths": [*history, *(auth(5, amount, " T1", as_of_date=ago(1)) for amount in (7, 500))]})
+    assert [load_auth_ledger(run.on(ago(1))), load_auth_ledger(run)] == [200, 1]
+    assert max(exchanged(written[tables.AUTH_LEDGER], "auth_id")) <= 2
