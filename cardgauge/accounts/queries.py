@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardgauge import tables
 from cardgauge.accounts import activity, habits, jobs, lifetime, servicing, standing
-from cardgauge.accounts.auths import assign_to_accounts, mark_gibberish, mark_watched, recent_auths
+from cardgauge.accounts.auths import assign_to_accounts, assign_whole_rows, mark_gibberish, mark_watched, recent_auths
 from cardgauge.accounts.family import Family, compute_families
 from cardgauge.accounts.score import SCORED_FAMILIES, with_rule_score
 from cardgauge.accounts.state import ACCOUNT_STATE, LIFETIME_TOTALS
@@ -59,7 +59,7 @@ _ACCOUNT_OVERVIEW = """customer_ids tokens card_network open_date balance utiliz
 def account_auths(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Every authorisation loaded before the run day, under each live account that has its token."""
     run = trial_run(spark, data_dir, run_day)
-    return assign_to_accounts(AuthFeed.of(run).authorisations(loaded_before=run.day), _live_tokens(run), run.day)
+    return assign_whole_rows(AuthFeed.of(run).authorisations(loaded_before=run.day), _live_tokens(run), run.day)
 
 
 def account_auth_velocity(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:

@@ -325,3 +325,12 @@ def test_later_ledger_load_shuffles_only_the_entries_that_may_be_resent(make_run
     run = make_run({"card_auths": [*history, *(auth(5, amount, " T1", as_of_date=ago(1)) for amount in (7, 500))]})
     assert [load_auth_ledger(run.on(ago(1))), load_auth_ledger(run)] == [200, 1]
     assert max(exchanged(written[tables.AUTH_LEDGER], "auth_id")) <= 2
+
+
+def test_only_rows_of_live_accounts_travel_and_their_codes_arrive_unchanged(spark, make_run, nothing_is_small):
+    live = [auth(1, 1, mcc="ÿ|é", strategy=" 1,2 ", aav_ctrl="\ufffd"), auth(1, 2, trancode=None, merchant_id=" ")]
+    run = make_run(plain_accounts(1) | {"card_auths": [*live, *(auth(1, n, "unknown") for n in range(100))]})
+    assigned = account_auths(spark, run.config.feed_folder)
+    assert max(exchanged(assigned, "merchant_name")) == 2 and not any(exchanged(assigned, "mcc"))
+    expected = AuthFeed.of(run).authorisations().where("card_token = 'T1'")
+    assert Counter(assigned.drop(ACCOUNT, "age").collect()) == Counter(expected.collect())
